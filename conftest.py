@@ -1,0 +1,7 @@
+"""Makes the shared fixtures available to every test."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.comparison")
+
+pytest_plugins = ["tests.support.fixtures"]

@@ -92,13 +92,18 @@ def check_primary_key(
     name: str, rows: DataFrame, key: Sequence[str], required: Sequence[str] = ()
 ) -> DataFrame:
     """Count the rows with a null in the key or a `required` column, and the repeated keys."""
-    has_null = reduce(or_, (F.col(column).isNull() for column in (*key, *required)))
-    groups = rows.groupBy(*key, has_null.alias("_has_null")).agg(F.count("*").alias("_rows"))
+
+    def any_null(*columns: str) -> Column:
+        return reduce(or_, map(F.isnull, columns))
+
+    groups = rows.groupBy(*key).agg(
+        F.count("*").alias("_rows"), F.count_if(any_null(*key, *required)).alias("_incomplete")
+    )
     report = groups.agg(
         F.lit(name).alias("table_name"),
-        F.expr("coalesce(sum(_rows), 0)").alias("row_count"),
-        F.expr("coalesce(sum(_rows) FILTER (WHERE _has_null), 0)").alias("null_key_rows"),
-        F.expr("count_if(_rows > 1 AND NOT _has_null)").alias("repeated_keys"),
+        F.zeroifnull(F.sum("_rows")).alias("row_count"),
+        F.zeroifnull(F.sum("_incomplete")).alias("null_key_rows"),
+        F.count_if((F.col("_rows") > 1) & ~any_null(*key)).alias("repeated_keys"),
     )
     return report.withColumn("passed", F.expr("null_key_rows = 0 AND repeated_keys = 0"))
 

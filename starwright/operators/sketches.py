@@ -28,7 +28,8 @@ def heavy_values(rows: DataFrame, column: str, min_share: float, tolerance: floa
         F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("summary"),
         F.count("*").alias("total"),
     )
-    merged = summaries.agg(
+    # Grouped by a constant, because combining fails in a task that has no summary at all.
+    merged = summaries.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary"),
         F.sum("total").alias("total"),
     )

@@ -260,9 +260,10 @@ AIRPORT_ARRIVAL_STATISTICS = f"""
     USING (iata_code) GROUP BY ALL
 """
 
+# DuckDB answers `isnan` from Parquet statistics, which leave NaN out, so this compares text.
 TOP_AIRLINE_PER_MONTH = f"""
     SELECT {_whole("i94yr")} AS year, {_whole("i94mon")} AS month, airline, {_RECORDS} AS visitors
-    FROM arrivals WHERE airline <> '' AND year IS NOT NULL AND month IS NOT NULL
+    FROM arrivals WHERE airline <> '' AND concat(i94yr, i94mon) NOT LIKE '%nan%'
     GROUP BY year, month, airline
     QUALIFY rank() OVER (PARTITION BY year, month ORDER BY visitors DESC) = 1
 """

@@ -25,8 +25,8 @@ def lineorder_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_brand_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the order star and report from it the discount volume by year and brand."""
-    stored = star.load_order_star(spark, data_dir, fresh_folder(spark, "order-star"))
-    return star.brand_discounts(stored)
+    warehouse = fresh_folder(spark, "order-star")
+    return star.brand_discounts(star.load_order_star(spark, data_dir, warehouse, "brand_report"))
 
 
 def ssb_one_dim(spark: SparkSession, data_dir: str, year: int = 1997) -> DataFrame:

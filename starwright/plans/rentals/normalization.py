@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starwright.functions.keys import digest_key
 from starwright.functions.text import joined
 from starwright.plans.rentals.films import ACTOR, distinct_actors
+from starwright.sources.datasets import write_table
 from starwright.sources.warehouse import create_tables_as
 
 _LANGUAGE_ROLES = ("language", "original_language")
@@ -96,6 +97,18 @@ def export_films(database: Mapping[str, DataFrame]) -> DataFrame:
     return wide.drop(*(f"{role}_id" for role in _LANGUAGE_ROLES))
 
 
+def write_exports(database: Mapping[str, DataFrame], data_dir: str) -> dict[str, DataFrame]:
+    """Write the five source tables that the reports read into a data folder that lacks them."""
+    exports = {
+        "payments": database["payment"],
+        "rentals": database["rental"],
+        "inventory": export_inventory(database),
+        "films": export_films(database),
+        "renters": export_renters(database),
+    }
+    return {name: write_table(rows, data_dir, name) for name, rows in exports.items()}
+
+
 def staff_directory(database: Mapping[str, DataFrame]) -> DataFrame:
     """Every employee with full name and address, from staff, address, city and country."""
     name = joined("first_name", " ", "last_name").alias("name")

@@ -48,6 +48,7 @@ TELLING_ENDINGS = {
 
 _SENTENCE_START = "<start>"
 _OPEN_CLASS = "<word>"
+_NUMBER = "<number>"
 _SENTENCE_ENDS = (".", "!", "?", "\n")
 _TOKEN = r"[\p{L}\p{M}]+|\p{Nd}+|[.!?\n]"
 # Features are hashed into this many slots, which bounds the model whatever the vocabulary.
@@ -91,8 +92,15 @@ def _is_capitalized() -> Column:
     return F.col("word").rlike(r"\A\p{Lu}")
 
 
+def _is_number() -> Column:
+    return F.col("word").rlike(r"\A\p{Nd}")
+
+
 def _with_habits(words: DataFrame, usages: DataFrame) -> DataFrame:
-    """Add whether a word is mostly `small` or `capital` where no sentence start demands either."""
+    """Add how a capitalised word is mostly written where no sentence start demands a capital.
+
+    That is `capital`, `small`, or `unsure` without evidence. Other words are simply `small`.
+    """
     inside = F.col("before") != _SENTENCE_START
     vote = F.when(~_is_capitalized(), -1).when(inside, 1).otherwise(0) * F.col("occurrences")
     habit = F.when(F.sum(vote) > 0, "capital").when(F.sum(vote) < 0, "small").otherwise("unsure")
@@ -100,13 +108,13 @@ def _with_habits(words: DataFrame, usages: DataFrame) -> DataFrame:
     # Most of a vocabulary is small; leaving that out keeps the lookup short.
     known = habits.where("habit != 'small'")
     joined = join_lookup(words.withColumn("lowered", F.lower("word")), known, ["lowered"], "left")
-    return joined.fillna("small", "habit")
+    return joined.withColumn("habit", F.when(_is_capitalized(), joined.habit)).fillna("small", "habit")
 
 
 def seed_tags(usages: DataFrame) -> DataFrame:
     """The usages that rules can label with confidence, with their `tag`."""
     lowered = F.col("lowered")
-    tag = F.when(F.col("word").rlike(r"\A\p{Nd}"), "CD")
+    tag = F.when(_is_number(), "CD")
     for name, words in FUNCTION_WORDS.items():
         tag = tag.when(lowered.isin(*words.split()), name)
     tag = tag.when(_is_capitalized() & (F.col("habit") == "capital"), "NNP")
@@ -119,16 +127,18 @@ def seed_tags(usages: DataFrame) -> DataFrame:
 
 
 def _with_clues(usages: DataFrame) -> DataFrame:
-    shape = F.when(_is_capitalized(), "X").when(F.col("word").rlike(r"\A\p{Nd}"), "9").otherwise("x")
-    is_function_word = F.col("lowered").isin(*_function_words())
+    word_class = (
+        F.when(F.col("lowered").isin(*_function_words()), F.col("lowered"))
+        .when(_is_number(), _NUMBER)
+        .otherwise(_OPEN_CLASS)
+    )
     clues = {
-        "word": F.col("lowered"),
-        "class": F.when(is_function_word, F.col("lowered")).otherwise(_OPEN_CLASS),
+        "word": F.when(F.col("habit") == "capital", F.col("word")).otherwise(F.col("lowered")),
+        "class": word_class,
         "last2": F.right("lowered", F.lit(2)),
         "last3": F.right("lowered", F.lit(3)),
         "before": F.col("before"),
         "habit": F.col("habit"),
-        "looks": F.when((shape == "X") & (F.col("habit") == "small"), "x").otherwise(shape),
     }
     texts = (F.concat(F.lit(f"{name}="), value) for name, value in clues.items())
     return usages.withColumn("clues", F.array(*texts))

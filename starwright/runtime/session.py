@@ -19,7 +19,8 @@ def open_session(
 ) -> SparkSession:
     """Start or reuse a session. `settings` and spark-submit options win over our own tuning.
 
-    The jobs also accept any other session: no result depends on its time zone or ANSI mode.
+    Its web page stays off. The jobs also accept any other session: no result depends on the
+    session's time zone or ANSI mode.
     """
     conf = SparkConf().setAppName(app_name).set("spark.ui.enabled", "false")
     conf.setAll(list((settings or {}).items()))

@@ -1,6 +1,7 @@
 """The source tables that the reports read: one `<name>.parquet` each, in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "play_log": """
@@ -90,3 +91,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several source tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def write_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Store a source table that does not exist yet under its declared schema, and read it back."""
+    rows.to(StructType.fromDDL(SCHEMAS[name])).write.parquet(f"{data_dir}/{name}.parquet")
+    return read_table(rows.sparkSession, data_dir, name)

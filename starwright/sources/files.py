@@ -93,7 +93,11 @@ def write_csv(
     compression: str | None = None,
     mode: str = "errorifexists",
 ) -> None:
-    """Write files from which `read_csv` gets every value back, except that empty text is null."""
+    """Write files from which `read_csv` gets the values back.
+
+    There are two exceptions: empty text becomes null, and Spark's CSV library loses a NUL
+    character from a value that also holds a quote or a line feed.
+    """
     writer = rows.write.partitionBy(*partition_by).options(**CSV_OPTIONS, **_MICROSECOND_FORMATS)
     writer.csv(
         path, mode=mode, sep=separator, header=header, quoteAll=quote_all, compression=compression

@@ -153,6 +153,14 @@ def noted_spec(spark: SparkSession, path: str) -> TableSpec | None:
     return TableSpec(**json.loads(note)) if note else None
 
 
+def read_folder(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet folder whose spec the caller does not have: as noted, or else as inferred."""
+    spec = noted_spec(spark, path)
+    if spec is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(spec.schema).parquet(path).to(spec.schema)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that Spark knows to be empty, so joins and unions with it cost nothing."""
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)

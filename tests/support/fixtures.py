@@ -1,0 +1,69 @@
+"""The session and the data folders that tests share."""
+
+import os
+
+import pytest
+
+from starwright.runtime.session import open_session
+from tests.support.awkward_tables import write_awkward_tables
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    """A local session whose time zone is not UTC, since no result may depend on that."""
+    home = tmp_path_factory.mktemp("spark")
+    session = open_session(
+        "starwright tests",
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "America/Los_Angeles",
+            "spark.checkpoint.dir": str(home / "shared"),
+            "spark.sql.warehouse.dir": str(home / "catalog"),
+            "spark.ui.showConsoleProgress": "false",
+        },
+    )
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
+@pytest.fixture(scope="session")
+def sample_dir():
+    """The smallest of the generated data folders."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def larger_dir():
+    """A data folder with enough rows that estimates are not simply exact."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    """A data folder full of nulls, repeats, ties and unreadable values."""
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def warehouse(tmp_path):
+    """A warehouse root that does not exist yet."""
+    return str(tmp_path / "warehouse")
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings for the length of one test."""
+    before = {}
+
+    def change(values: dict[str, object]) -> None:
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
