@@ -69,13 +69,17 @@ def parse_quarter_date(text: ColumnOrName) -> Column:
         for start, length in ((2, 1), (3, 2), (5, 4))
     )
     day = F.date_add(F.make_date(year, quarter * 3 - 2, F.lit(1)), days)
-    return F.when(matches_whole(text, r"Q[1-4]\d\d(?!0000)\d{4}"), _within_calendar(day))
+    # The two exclusions are the year 0 and the days that run past the year 9999.
+    return F.when(matches_whole(text, r"(?!Q49[2-9]9999)Q[1-4]\d\d(?!0000)\d{4}"), day)
 
 
 def parse_compact_date(text: ColumnOrName, layout: str) -> Column:
-    """Read eight digits in a `layout` such as `MMddyyyy`, or else a quarter date."""
-    day = _within_calendar(F.try_to_date(text, layout))
-    return F.when(matches_whole(text, r"\d{8}"), day).otherwise(parse_quarter_date(text))
+    """Read eight digits in a `layout` made of `yyyy`, `MM` and `dd`, or else a quarter date."""
+    parts = (F.substring(text, layout.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd"))
+    # Casting ISO text is several times as fast as parsing with a layout.
+    day = F.concat_ws("-", *parts).try_cast("date")
+    is_compact = matches_whole(text, rf"(?!.{{{layout.index('yyyy')}}}0000)\d{{8}}")
+    return F.when(is_compact, day).otherwise(parse_quarter_date(text))
 
 
 def date_key(day: ColumnOrName) -> Column:

@@ -26,7 +26,9 @@ def empty_to_null(text: ColumnOrName) -> Column:
 
 def fit_text(text: ColumnOrName, width: int) -> Column:
     """Null for empty or all-space text; other text cut to `width` characters."""
-    return F.when(F.trim(text) != "", F.substring(text, 1, width))
+    # Nearly all values are short and unpadded, and pass through without being copied.
+    fitted = F.when(F.octet_length(text) > width, F.substring(text, 1, width))
+    return F.when(F.ltrim(text) != "", F.coalesce(fitted, text))
 
 
 def joined(first: ColumnOrName, separator: str, second: ColumnOrName) -> Column:

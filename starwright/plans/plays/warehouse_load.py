@@ -10,7 +10,7 @@ from starwright.operators.numbering import number_rows
 from starwright.plans.plays import dimensions, facts, feeds, staged_star
 from starwright.runtime.parallel import run_together
 from starwright.runtime.scratch import Scratch
-from starwright.sources.files import read_json_paths
+from starwright.sources.json_paths import read_json_paths
 from starwright.sources.tables import TableSpec
 from starwright.sources.warehouse import Warehouse
 

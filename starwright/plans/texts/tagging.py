@@ -3,9 +3,9 @@
 The model is naive Bayes over a word's spelling, the word before it, and how the collection
 usually capitalises it. The last tells a name from an ordinary word that merely opens a sentence.
 
-It learns from any tagged words. Where there are none, `seed_tags` labels those that simple rules
-are sure about and the model generalises to the rest. The seeds are English, so other languages
-get a useful split into names and other words, but no finer tags.
+It learns from any tagged words. Where there are none, `seed_tags` labels by rule those whose
+capitalisation the collection settles, and the model generalises to the rest. The rules are for
+English, so other languages get a useful split into names and other words, but no finer tags.
 """
 
 from dataclasses import dataclass
@@ -13,10 +13,9 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, StringIndexer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starwright.operators.joins import join_lookup
 from starwright.plans.texts.counting import PROPER_NOUN_TAGS
 from starwright.runtime.scratch import Scratch
 
@@ -46,6 +45,7 @@ TELLING_ENDINGS = {
     "VBG": "ing",
 }
 
+_LEXICON = {word: tag for tag, words in FUNCTION_WORDS.items() for word in words.split()}
 _SENTENCE_START = "<start>"
 _OPEN_CLASS = "<word>"
 _NUMBER = "<number>"
@@ -55,10 +55,6 @@ _TOKEN = r"[\p{L}\p{M}]+|\p{Nd}+|[.!?\n]"
 _FEATURE_SLOTS = 2**16
 
 
-def _function_words() -> list[str]:
-    return [word for words in FUNCTION_WORDS.values() for word in words.split()]
-
-
 def words_in_context(texts: DataFrame, *keep: str, column: str = "text") -> DataFrame:
     """Every word or number as (`position`, `word`, `before`), beside the `keep` columns.
 
@@ -68,7 +64,7 @@ def words_in_context(texts: DataFrame, *keep: str, column: str = "text") -> Data
     split = texts.select(*keep, F.regexp_extract_all(column, F.lit(_TOKEN), 0).alias("tokens"))
     tokens = split.select("*", F.posexplode_outer("tokens").alias("position", "word"))
     previous = F.get("tokens", F.col("position") - 1)
-    spellings = [spelling for word in _function_words() for spelling in (word, word.title())]
+    spellings = [spelling for word in _LEXICON for spelling in (word, word.title())]
     before = (
         F.when(previous.isin(*spellings), F.lower(previous))
         .when(previous.isNull() | previous.isin(*_SENTENCE_ENDS), _SENTENCE_START)
@@ -82,10 +78,14 @@ def word_usages(words: DataFrame, *keep: str) -> DataFrame:
     """Each distinct word in context with its `occurrences` and its capitalisation `habit`.
 
     The tagger cannot tell two occurrences of one usage apart, so training and counting work on
-    this table, which grows with the vocabulary and not with the texts.
+    this table, which grows with the vocabulary and not with the texts. It is stored, so that the
+    texts are split into words only once.
     """
-    usages = words.groupBy("word", "before", *keep).agg(F.count("*").alias("occurrences"))
-    return _with_habits(usages, usages)
+    spark = words.sparkSession
+    counted = words.groupBy("word", "before", *keep).agg(F.count("*").alias("occurrences"))
+    with Scratch(spark, "word-counts") as scratch:
+        usages = scratch.materialize(counted)
+        return Scratch(spark, "word-usages").materialize(_with_habits(usages))
 
 
 def _is_capitalized() -> Column:
@@ -96,39 +96,37 @@ def _is_number() -> Column:
     return F.col("word").rlike(r"\A\p{Nd}")
 
 
-def _with_habits(words: DataFrame, usages: DataFrame) -> DataFrame:
+def _with_habits(usages: DataFrame) -> DataFrame:
     """Add how a capitalised word is mostly written where no sentence start demands a capital.
 
-    That is `capital`, `small`, or `unsure` without evidence. Other words are simply `small`.
+    That is `capital`, `small`, or null without evidence. Other words are simply `small`.
     """
     inside = F.col("before") != _SENTENCE_START
     vote = F.when(~_is_capitalized(), -1).when(inside, 1).otherwise(0) * F.col("occurrences")
-    habit = F.when(F.sum(vote) > 0, "capital").when(F.sum(vote) < 0, "small").otherwise("unsure")
-    habits = usages.groupBy(F.lower("word").alias("lowered")).agg(habit.alias("habit"))
-    # Most of a vocabulary is small; leaving that out keeps the lookup short.
-    known = habits.where("habit != 'small'")
-    joined = join_lookup(words.withColumn("lowered", F.lower("word")), known, ["lowered"], "left")
-    return joined.withColumn("habit", F.when(_is_capitalized(), joined.habit)).fillna("small", "habit")
+    # A spelling has at most one usage per casing and preceding mark, so these groups are small.
+    votes = F.sum(vote).over(Window.partitionBy("lowered"))
+    habit = F.when(~_is_capitalized() | (votes < 0), "small").when(votes > 0, "capital")
+    return usages.withColumn("lowered", F.lower("word")).withColumn("habit", habit)
 
 
 def seed_tags(usages: DataFrame) -> DataFrame:
-    """The usages that rules can label with confidence, with their `tag`."""
+    """The usages whose capitalisation is settled, with the `tag` that simple rules give them."""
     lowered = F.col("lowered")
-    tag = F.when(_is_number(), "CD")
-    for name, words in FUNCTION_WORDS.items():
-        tag = tag.when(lowered.isin(*words.split()), name)
-    tag = tag.when(_is_capitalized() & (F.col("habit") == "capital"), "NNP")
-    is_ordinary = F.col("habit") == "small"
+    listed_tag = F.map_from_arrays(F.lit(list(_LEXICON)), F.lit(list(_LEXICON.values())))[lowered]
+    tag = (
+        F.when(lowered.isin(*_LEXICON), listed_tag)
+        .when(_is_number(), "CD")
+        .when(F.col("habit") == "capital", "NNP")
+        .when(F.col("before").isin(*FUNCTION_WORDS["MD"].split()), "VB")
+    )
     for name, endings in TELLING_ENDINGS.items():
-        tag = tag.when(is_ordinary & lowered.rlike(rf"...(?:{endings})\z"), name)
-    tag = tag.when(is_ordinary & F.col("before").isin(*FUNCTION_WORDS["DT"].split()), "NN")
-    tag = tag.when(is_ordinary & F.col("before").isin(*FUNCTION_WORDS["MD"].split()), "VB")
-    return usages.withColumn("tag", tag).where("tag IS NOT NULL")
+        tag = tag.when(lowered.rlike(rf"...(?:{endings})\z"), name)
+    return usages.where("habit IS NOT NULL").withColumn("tag", tag.otherwise("NN"))
 
 
 def _with_clues(usages: DataFrame) -> DataFrame:
     word_class = (
-        F.when(F.col("lowered").isin(*_function_words()), F.col("lowered"))
+        F.when(F.col("lowered").isin(*_LEXICON), F.col("lowered"))
         .when(_is_number(), _NUMBER)
         .otherwise(_OPEN_CLASS)
     )
@@ -138,10 +136,11 @@ def _with_clues(usages: DataFrame) -> DataFrame:
         "last2": F.right("lowered", F.lit(2)),
         "last3": F.right("lowered", F.lit(3)),
         "before": F.col("before"),
-        "habit": F.col("habit"),
     }
-    texts = (F.concat(F.lit(f"{name}="), value) for name, value in clues.items())
-    return usages.withColumn("clues", F.array(*texts))
+    texts = [F.concat(F.lit(f"{name}="), value) for name, value in clues.items()]
+    # The clues above largely repeat each other, so the habit counts as much as all of them.
+    habit = F.array_repeat("habit", F.when(F.isnull("habit"), 0).otherwise(len(texts)))
+    return usages.withColumn("clues", F.concat(F.array(*texts), habit))
 
 
 @dataclass(frozen=True)
@@ -173,8 +172,8 @@ class Tagger:
     def tag_texts(self, texts: DataFrame, key: str, column: str = "text") -> DataFrame:
         """Every word of every text as (key, `position`, `word`, `tag`)."""
         words = words_in_context(texts, key, column=column)
-        usages = words.groupBy("word", "before").agg(F.count("*").alias("occurrences"))
-        return self.tag_usages(_with_habits(words, usages)).select(key, "position", "word", "tag")
+        tagged = self.tag_usages(word_usages(words))
+        return words.join(tagged, ["word", "before"]).select(key, "position", "word", "tag")
 
 
 def count_proper_nouns(
@@ -184,8 +183,7 @@ def count_proper_nouns(
 
     Without a tagger, one is trained on the collection's own seed tags.
     """
-    scratch = Scratch(texts.sparkSession, "word-usages")
-    usages = scratch.materialize(word_usages(words_in_context(texts, column=column)))
+    usages = word_usages(words_in_context(texts, column=column))
     if tagger is None and (seeds := seed_tags(usages)).isEmpty():
         tagged = seeds
     else:

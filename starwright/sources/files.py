@@ -7,8 +7,6 @@ than quietly store nulls.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 JSON_TREE_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.{json,json.gz}"}
 
@@ -30,22 +28,6 @@ def read_json(spark: SparkSession, root: str, schema: str | None = None) -> Data
     return reader.json(root, schema=schema, mode="FAILFAST")
 
 
-def read_json_paths(
-    spark: SparkSession, root: str, schema: str, paths: Sequence[str]
-) -> DataFrame:
-    """JSON lines whose n-th column comes from the n-th path, such as `$.user.id` or `$['ts']`."""
-    fields = StructType.fromDDL(schema).fields
-    if len(fields) != len(paths):
-        raise ValueError(f"{len(fields)} columns need as many paths, not {len(paths)}")
-    reader = spark.read.options(**JSON_TREE_OPTIONS, singleVariantColumn="record")
-    return reader.json(root, mode="FAILFAST").select(
-        *(
-            F.variant_get("record", path, field.dataType.simpleString()).alias(field.name)
-            for field, path in zip(fields, paths)
-        )
-    )
-
-
 def read_csv(
     spark: SparkSession,
     path: str | list[str],

@@ -34,6 +34,8 @@ def test_compact_dates_need_a_real_day_or_a_quarter(spark):
         "Q4142016": date(2016, 10, 15),
         "Q1002016": date(2016, 1, 1),
         "Q4992016": date(2017, 1, 8),
+        "Q4919999": date.max,
+        "Q4929999": None,
     }
     junk = ["D/S", "02302016", "1012016", " 10292016", "01010000", "Q5012016", "Q12016", "", None]
     cases = readable | dict.fromkeys(junk)

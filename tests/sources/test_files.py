@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from starwright.sources import files
+from starwright.sources.json_paths import read_json_paths
 from starwright.sources.packed import csv_records, json_items, pack_files
 from starwright.sources.sas import locate_in_task, read_sas
 from tests.support.frames import frame, tuples, write_json_lines
@@ -30,10 +31,12 @@ def test_json_paths_feed_columns_by_position(spark, tmp_path):
     record = {"user": {"id": 7, "tags": ["a", "b"]}, "odd name": 0.1 + 0.2}
     write_json_lines(tmp_path / "a.json", record, {})
     paths = ["$.user.tags[1]", "$['odd name']", "$['user'].id", "$.user.tags[5]"]
-    rows = files.read_json_paths(spark, str(tmp_path), "a string, b double, c int, d string", paths)
+    rows = read_json_paths(spark, str(tmp_path), "a string, b double, c int, d int", paths)
     assert tuples(rows) == [(None, None, None, None), ("b", 0.1 + 0.2, 7, None)]
     with pytest.raises(ValueError, match="paths"):
-        files.read_json_paths(spark, str(tmp_path), "a string", paths)
+        read_json_paths(spark, str(tmp_path), "a string", paths)
+    with pytest.raises(ValueError, match="not a path"):
+        read_json_paths(spark, str(tmp_path), "a string", ["$.user.*"])
 
 
 @pytest.mark.parametrize("quote_all", [False, True])
