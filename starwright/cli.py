@@ -10,6 +10,7 @@ from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
+import starwright
 from starwright import jobs
 from starwright.operators.checks import QualityError, enforce
 from starwright.operators.profiling import row_counts
@@ -79,7 +80,7 @@ def _add_job(commands, name: str, job: Callable) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
-    parser = argparse.ArgumentParser(prog="starwright", description=sys.modules["starwright"].__doc__)
+    parser = argparse.ArgumentParser(prog="starwright", description=starwright.__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     for command, (named_jobs, summary) in _COMMANDS.items():
         group = commands.add_parser(command, help=summary, description=summary)

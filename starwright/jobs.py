@@ -20,8 +20,8 @@ from starwright.plans.plays.scheduled_load import load_scheduled_star
 from starwright.plans.plays.upsert_load import load_upsert_star
 from starwright.plans.plays.warehouse_load import load_warehouse_star
 from starwright.plans.quality import queries as quality_queries
+from starwright.plans.rentals import exports, normalization
 from starwright.plans.rentals import loads as rental_loads
-from starwright.plans.rentals import normalization
 from starwright.plans.rentals import queries as rental_queries
 from starwright.plans.rentals.star import load_sales_star
 from starwright.plans.texts import queries as text_queries
@@ -48,7 +48,7 @@ def rental_exports(spark: SparkSession, database_dump: str, data_dir: str) -> Ta
     """Flatten a dump of the normalised rental database, a folder per table, into a data folder."""
     names = filesystem.subfolders(spark, database_dump)
     database = {name: read_folder(spark, f"{database_dump}/{name}") for name in names}
-    return normalization.write_exports(database, data_dir)
+    return exports.write_exports(database, data_dir)
 
 
 def sales_star(spark: SparkSession, data_dir: str, warehouse: str, load_date: date) -> Tables:
@@ -100,7 +100,8 @@ def code_tables(spark: SparkSession, small_files: str, lake: str) -> DataFrame:
 
 def arrival_model(spark: SparkSession, lake: str, small_files: str, warehouse: str) -> Tables:
     """Build and check the arrivals model from the staging lake and the label file."""
-    staged = {name: read_folder(spark, f"{lake}/{name}") for name in snowflake.FACT_SOURCES.values()}
+    names = snowflake.FACT_SOURCES.values()
+    staged = {name: read_folder(spark, f"{lake}/{name}") for name in names}
     return snowflake.load_snowflake(staged, pack_files(spark, small_files), warehouse)
 
 

@@ -165,7 +165,7 @@ def key_usage(
         union_all(defined + used)
         .where("defining OR value IS NOT NULL")
         .groupBy("dimension", "value")
-        .agg(F.count_if("defining").alias("definitions"), F.count_if(~F.col("defining")).alias("uses"))
+        .agg(F.expr("count_if(defining) AS definitions"), F.expr("count_if(NOT defining) AS uses"))
     )
 
 

@@ -37,7 +37,8 @@ def upsert(
     names = stored.columns
 
     def packed(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select(*(F.col(k).alias(f"{side}_{k}") for k in key), F.struct(*names).alias(side))
+        keys = (F.col(name).alias(f"{side}_{name}") for name in key)
+        return rows.select(*keys, F.struct(*names).alias(side))
 
     def version(side: str) -> Column:
         return F.struct(*(f"{side}.{name}" for name in newest_by))
@@ -46,12 +47,14 @@ def upsert(
     same_key = [F.col(f"old_{name}").eqNullSafe(F.col(f"new_{name}")) for name in key]
     pairs = packed(stored, "old").join(packed(changes, "new"), same_key, "full")
 
-    keeps_old = F.col("new").isNull()
+    old, new = F.col("old"), F.col("new")
+    keeps_old = new.isNull()
     if newest_by:
         keeps_old |= version("old") > version("new")
-    stamps = on_update or {}
-    updated = F.struct(*(stamps.get(name, F.col(f"new.{name}")).alias(name) for name in names))
-    row = F.when(F.col("old").isNull(), F.col("new")).when(keeps_old, F.col("old")).otherwise(updated)
+    updated = new
+    for name, value in (on_update or {}).items():
+        updated = updated.withField(name, value)
+    row = F.when(old.isNull(), new).when(keeps_old, old).otherwise(updated)
     return pairs.select(row.alias("row")).select("row.*")
 
 

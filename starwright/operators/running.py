@@ -60,6 +60,22 @@ def find_hot_keys(rows: DataFrame, key: str, min_rows: int = MIN_HOT_ROWS) -> li
     return [row[key] for row in hot.collect()]
 
 
+def fill_down(rows: DataFrame, position: str, column: str, chunk_size: int = 100_000) -> DataFrame:
+    """Replace each null in `column` by the nearest value above it; `position` numbers the rows.
+
+    Every chunk of positions is filled on its own, and only its last value passes on to the next.
+    """
+    chunked = rows.withColumn("_chunk", F.floor(F.col(position) / chunk_size))
+    last_value = F.max_by(column, F.when(F.isnotnull(column), F.col(position))).alias("_last")
+    earlier = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    inherited = F.last("_last", ignorenulls=True).over(earlier).alias("_inherited")
+    chunks = chunked.groupBy("_chunk").agg(last_value).select("_chunk", inherited)
+
+    above = F.last(column, ignorenulls=True).over(Window.partitionBy("_chunk").orderBy(position))
+    filled = chunked.join(chunks, "_chunk").withColumn(column, F.coalesce(above, "_inherited"))
+    return filled.select(*rows.columns)
+
+
 @dataclass(frozen=True)
 class _Total:
     key: str

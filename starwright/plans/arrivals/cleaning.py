@@ -15,7 +15,7 @@ from starwright.functions.places import (
 from starwright.functions.text import empty_to_null
 from starwright.operators.cleaning import cast_columns
 from starwright.plans.arrivals.geography import with_states
-from starwright.sources.packed import csv_records
+from starwright.sources.packed import csv_header, csv_records
 
 # One column is always 1; the others are almost always empty.
 UNINFORMATIVE_COLUMNS = ("count", "entdepu", "occup", "insnum")
@@ -59,8 +59,9 @@ def clean_arrivals(raw: DataFrame, dropped: Collection[str] = UNINFORMATIVE_COLU
 
 
 def airport_records(lines: DataFrame, path: str = "airports.csv") -> DataFrame:
-    """The records of the packed airport file, as text."""
-    return csv_records(lines, path, _AIRPORT_FIELDS, null_word="null").select(*_AIRPORT_FIELDS)
+    """The records of the packed airport file, as text. Its header tells where each field is."""
+    header = csv_header(lines, path) or _AIRPORT_FIELDS
+    return csv_records(lines, path, header, null_word="null").select(*_AIRPORT_FIELDS)
 
 
 def clean_airports(records: DataFrame, countries: Collection[str] = HOME_CODES) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.numbers import parse_digits
 from starwright.functions.text import empty_to_null
 from starwright.operators.joins import union_all
 from starwright.operators.merging import latest_per_key
+from starwright.operators.running import fill_down
 from starwright.sources.packed import csv_records
 from starwright.sources.tables import Table, TableSpec
 
@@ -27,20 +28,11 @@ _ENTRY_LINE = r"\A\s*(\d+|'[^']*')\s*=\s*'([^']*+(?:''[^']*+)*+)'\s*+;?\s*\z"
 
 
 def code_entries(lines: DataFrame, path: str = "labels.sas") -> DataFrame:
-    """Every `code = 'label'` line of a SAS label file, with its block and its `line_no`.
-
-    Only the few lines that open blocks are put in order; entries find their block by line number.
-    """
-    numbered = lines.where(F.col("path") == path)
-    next_block = F.lead("line_no").over(Window.partitionBy("path").orderBy("line_no"))
-    blocks = numbered.where(F.col("line").rlike(_BLOCK_LINE)).select(
-        "path",
-        F.regexp_extract("line", _BLOCK_LINE, 1).alias("format_name"),
-        F.col("line_no").alias("opens"),
-        next_block.alias("closes"),
-    )
-    entries = numbered.where(F.col("line").rlike(_ENTRY_LINE)).join(blocks, "path")
-    return entries.where("line_no > opens AND (closes IS NULL OR line_no < closes)").select(
+    """Every `code = 'label'` line of a SAS label file, with its block's name and its `line_no`."""
+    opened_block = empty_to_null(F.regexp_extract("line", _BLOCK_LINE, 1)).alias("format_name")
+    numbered = lines.where(F.col("path") == path).select("line_no", "line", opened_block)
+    in_blocks = fill_down(numbered, "line_no", "format_name").where("format_name IS NOT NULL")
+    return in_blocks.where(F.col("line").rlike(_ENTRY_LINE)).select(
         "format_name",
         F.btrim(F.regexp_extract("line", _ENTRY_LINE, 1), F.lit("'")).alias("code"),
         F.replace(F.regexp_extract("line", _ENTRY_LINE, 2), F.lit("''"), F.lit("'")).alias("label"),

@@ -141,7 +141,9 @@ def facts(staged: Mapping[str, DataFrame], entries: DataFrame) -> dict[str, Data
     }
 
 
-def check_completeness(model: Mapping[str, DataFrame], staged: Mapping[str, DataFrame]) -> DataFrame:
+def check_completeness(
+    model: Mapping[str, DataFrame], staged: Mapping[str, DataFrame]
+) -> DataFrame:
     """Report for each fact whether it has as many rows as its staged table."""
     stored = row_counts({fact: model[fact] for fact in FACT_SOURCES})
     expected = row_counts({fact: staged[source] for fact, source in FACT_SOURCES.items()})

@@ -48,11 +48,11 @@ def load_stations(
     records = csv_records(lines, path, names).withColumns(
         {field.name: _typed(field.name, field.dataType.simpleString()) for field in STATIONS.schema}
     )
-    is_complete = reduce(and_, (F.isnotnull(name) for name in names), F.isnull(MALFORMED))
+    is_valid = reduce(and_, (F.isnotnull(name) for name in names), F.isnull(MALFORMED))
 
     specs = (STATIONS, REJECTED_STATIONS, CITY_STATION_COUNTS)
     tables = Warehouse(lines.sparkSession, warehouse, specs)
-    tables.replace(stations=records.where(is_complete), rejected_stations=records.where(~is_complete))
+    tables.replace(stations=records.where(is_valid), rejected_stations=records.where(~is_valid))
     stations = tables["stations"].read()
     enforce(check_has_rows({"stations": stations}))
     tables.replace(city_station_counts=stations.groupBy("city").agg(F.count("*").alias("stations")))

@@ -60,8 +60,8 @@ def trade_between(
     of_month = orders.where(during("o_orderdate", month_start(month), month_start(month, 1)))
     buyers = customers.where(F.col("c_nation").isin(*nations))
     sellers = suppliers.where(F.col("s_nation").isin(*nations))
-    purchases = of_month.join(buyers, F.expr("o_custkey = c_custkey")).select(
-        "o_orderkey", F.col("c_nation").alias("customer_nation"), F.year("o_orderdate").alias("year")
+    purchases = of_month.join(buyers, F.expr("o_custkey = c_custkey")).selectExpr(
+        "o_orderkey", "c_nation AS customer_nation", "year(o_orderdate) AS year"
     )
     return (
         lineitem.join(purchases, F.expr("l_orderkey = o_orderkey"))

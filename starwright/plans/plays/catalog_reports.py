@@ -87,9 +87,9 @@ def artist_identity_groups(catalog: DataFrame) -> DataFrame:
     linking all pairs would, with one link per id and name.
     """
     identified = catalog.where("artist_id IS NOT NULL")
-    credits = identified.where(has_text("artist_name")).select("artist_name", "artist_id").distinct()
-    first_ids = credits.groupBy("artist_name").agg(F.min("artist_id").alias("first_id"))
-    links = join_lookup(credits, first_ids, ["artist_name"])
+    names = identified.where(has_text("artist_name")).select("artist_name", "artist_id").distinct()
+    first_ids = names.groupBy("artist_name").agg(F.min("artist_id").alias("first_id"))
+    links = join_lookup(names, first_ids, ["artist_name"])
     members = connected_components(links, "artist_id", "first_id").toDF("artist_id", "group_id")
 
     # A group's smallest id is not listed among its members.

@@ -5,7 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.functions.dates import MILLIS_PER_DAY, MILLIS_PER_HOUR, floor_millis, from_epoch_millis
+from starwright.functions.dates import (
+    MILLIS_PER_DAY,
+    MILLIS_PER_HOUR,
+    floor_millis,
+    from_epoch_millis,
+)
 from starwright.operators.cleaning import drop_missing_keys
 from starwright.operators.extension import map_reduce, register_sql_function, run_sql
 from starwright.operators.joins import missing_pairs

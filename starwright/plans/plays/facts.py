@@ -49,7 +49,7 @@ def distinct_matched_plays(staged_events: DataFrame, catalog: DataFrame) -> Data
 
     The events are typed already: `ts` is a timestamp and `user_id` a number.
     """
-    pairs = plays(staged_events).join(_by_name(catalog).distinct(), list(_NAMES))
+    pairs = join_lookup(plays(staged_events), _by_name(catalog).distinct(), _NAMES)
     return pairs.select(F.col("ts").alias("start_time"), *_DETAILS).distinct()
 
 

@@ -5,9 +5,9 @@ from operator import add
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.operators.extension import map_reduce_python
-from starwright.operators.profiling import describe_columns, row_counts
+from starwright.operators.profiling import describe_columns
 from starwright.plans.plays import catalog_reports, clickstream, dimensions, feeds, lookups
-from starwright.plans.plays.warehouse_load import preview_tables
+from starwright.plans.plays.warehouse_load import expected_row_counts
 from starwright.runtime.scratch import fresh_folder
 from starwright.sources.datasets import read_table
 from starwright.sources.jdbc import Database
@@ -69,7 +69,7 @@ def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def play_star_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows that the warehouse load puts into each staging and star table."""
-    return row_counts(preview_tables(_log(spark, data_dir), _catalog(spark, data_dir)))
+    return expected_row_counts(_log(spark, data_dir), _catalog(spark, data_dir))
 
 
 def plays_by_song_and_artist(spark: SparkSession, data_dir: str) -> DataFrame:

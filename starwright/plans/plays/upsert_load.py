@@ -76,11 +76,10 @@ class UpsertStar:
                 partial(scratch.materialize, recordings),
             )
             run_together(
-                self.spark,
-                partial(self.songplays.append, facts.identified_plays(plays, known)),
-                partial(self.users.upsert, plays),
-                partial(self.add_times, plays),
+                self.spark, partial(self.users.upsert, plays), partial(self.add_times, plays)
             )
+            # The one step that must not be repeated comes last, so a stopped batch can be retried.
+            self.songplays.append(facts.identified_plays(plays, known))
 
     def add_times(
         self, plays: DataFrame, weekdays: WeekdayNumbering = WeekdayNumbering.MONDAY_0

@@ -4,9 +4,11 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starwright.functions.dates import from_epoch_millis
 from starwright.operators.numbering import number_rows
+from starwright.operators.profiling import row_counts
 from starwright.plans.plays import dimensions, facts, feeds, staged_star
 from starwright.runtime.parallel import run_together
 from starwright.runtime.scratch import Scratch
@@ -48,17 +50,17 @@ def described_entities(staged_events: DataFrame, catalog: DataFrame) -> dict[str
     }
 
 
-def preview_tables(events: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
-    """What a load would store, but for the fact's ids; for sizing or checking it beforehand."""
+def expected_row_counts(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The rows that a load puts into each table, for sizing it beforehand or checking it after."""
     staged = typed_events(events)
-    songplays = facts.distinct_matched_plays(staged, catalog)
-    return {
-        "staging_events": staged,
-        "staging_songs": catalog,
-        "songplays": songplays,
-        **described_entities(staged, catalog),
-        "time": staged_star.play_times(songplays),
-    }
+    # Matching plays is the costly part, so both tables that depend on it share one pass.
+    moments = facts.distinct_matched_plays(staged, catalog).groupBy("start_time").count()
+    matched = moments.agg(
+        F.zeroifnull(F.sum("count")).alias("songplays"), F.count("*").alias("time")
+    )
+    others = {"staging_events": staged, "staging_songs": catalog}
+    counts = row_counts(others | described_entities(staged, catalog))
+    return counts.union(matched.unpivot([], None, *counts.columns))
 
 
 def load_warehouse_star(

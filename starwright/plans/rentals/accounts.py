@@ -60,10 +60,10 @@ def balances(
     charges = priced.where(F.col("rental_date") <= moment).select(
         "customer_id", summable("rental_rate").alias("fee"), "days_late"
     )
-    credits = payments.where(F.col("payment_date") <= moment).select(
+    paid = payments.where(F.col("payment_date") <= moment).select(
         "customer_id", summable("amount").alias("amount")
     )
-    sums = union_all([charges, credits]).groupBy("customer_id").agg(
+    sums = union_all([charges, paid]).groupBy("customer_id").agg(
         total("fee").alias("rental_fees"),
         (F.sum("days_late") * LATE_FEE_PER_DAY).alias("late_fees"),
         total("amount").alias("paid"),

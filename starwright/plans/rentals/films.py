@@ -60,9 +60,9 @@ def actor_portfolios(films: DataFrame) -> DataFrame:
     category, so the last step handles only a few texts per actor.
     """
     roles = films.select("title", "categories", F.inline(distinct_actors()))
-    shelved = roles.select(*ACTOR, "title", F.explode_outer(distinct_categories()).alias("category"))
-    categorised_title = F.when(F.col("category").isNotNull(), F.col("title"))
-    shelves = shelved.groupBy(*ACTOR, "category").agg(group_concat(categorised_title).alias("titles"))
+    shelved = roles.withColumn("category", F.explode_outer(distinct_categories()))
+    titles = group_concat(F.when(F.isnotnull("category"), F.col("title"))).alias("titles")
+    shelves = shelved.groupBy(*ACTOR, "category").agg(titles)
     film_info = group_concat(joined("category", ": ", "titles")).alias("film_info")
     return shelves.groupBy(*ACTOR).agg(film_info)
 

@@ -1,118 +1,71 @@
-"""Moving between normalised tables and the wide exports that the reports read."""
+"""Splitting the wide exports into normalised tables that join back without loss."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.functions.keys import digest_key
-from starwright.functions.text import joined
+from starwright.operators.normalizing import split_off
 from starwright.plans.rentals.films import ACTOR, distinct_actors
-from starwright.sources.datasets import write_table
 from starwright.sources.warehouse import create_tables_as
 
-_LANGUAGE_ROLES = ("language", "original_language")
+LANGUAGE_ROLES = ("language", "original_language")
 
+_ADDRESS = ("address", "address2", "district", "city_key", "postal_code", "phone")
 
-def normalize_films(films: DataFrame, warehouse: str) -> dict[str, DataFrame]:
-    """Store the film export as `films`, `languages`, `actors` and the links `film_actors`.
-
-    Keys are digests of what they stand for, so all four tables are written side by side and none
-    has to be joined back to learn its keys.
-    """
-
-    def language_key(name: str) -> Column:
-        return F.when(F.col(name).isNotNull(), digest_key(name))
 
-    names = films.select(F.explode(F.array(*_LANGUAGE_ROLES)).alias("name")).dropna().distinct()
-    roles = films.select("film_id", F.inline(distinct_actors()))
-    actor_key = digest_key(*ACTOR).alias("actor_key")
-    language_keys = {f"{role}_key": language_key(role) for role in _LANGUAGE_ROLES}
+def normalize_films(films: DataFrame, warehouse: str) -> dict[str, DataFrame]:
+    """Store the film export as `films`, `languages`, `actors` and the links `film_actors`."""
+    original = {"original_language_key": ["original_language"]}
+    details, languages = split_off(films.drop("actors"), "language_key", ["language"], original)
+    roles = films.select("film_id", F.explode(distinct_actors()).alias("actor"))
+    film_actors, actors = split_off(roles, "actor_key", ["actor"])
     return create_tables_as(
         films.sparkSession,
         warehouse,
-        films=films.withColumns(language_keys).drop(*_LANGUAGE_ROLES, "actors"),
-        languages=names.select(language_key("name").alias("language_key"), "name"),
-        actors=roles.select(*ACTOR).distinct().select(actor_key, *ACTOR),
-        film_actors=roles.select("film_id", actor_key),
+        films=details,
+        languages=languages.withColumnRenamed("language", "name"),
+        actors=actors.select("actor_key", "actor.*"),
+        film_actors=film_actors,
     )
 
 
 def film_credits(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The tables of `normalize_films` joined back, one row per film and actor."""
-    films = _with_languages(tables["films"], tables["languages"], "key")
+    films = with_languages(tables["films"], tables["languages"], "key")
     roles = tables["film_actors"].join(tables["actors"], "actor_key")
-    return films.join(roles, "film_id", "left").select("film_id", "title", *_LANGUAGE_ROLES, *ACTOR)
+    return films.join(roles, "film_id", "left").select("film_id", "title", *LANGUAGE_ROLES, *ACTOR)
+
 
+def with_languages(films: DataFrame, languages: DataFrame, suffix: str) -> DataFrame:
+    """Join one languages table twice: for the required and for the optional original language.
 
-def _with_languages(films: DataFrame, languages: DataFrame, suffix: str) -> DataFrame:
-    """One languages table plays two roles: a required language and an optional original one."""
-    for role, how in zip(_LANGUAGE_ROLES, ("inner", "left")):
+    `suffix` ends the names of the key columns, as in `language_id`.
+    """
+    for role, how in zip(LANGUAGE_ROLES, ("inner", "left")):
         key = f"{role}_{suffix}"
         films = films.join(languages.select(f"language_{suffix}", "name").toDF(key, role), key, how)
     return films
 
 
-def _places(database: Mapping[str, DataFrame]) -> DataFrame:
-    located = database["address"].join(database["city"], "city_id")
-    return located.join(database["country"], "country_id").select(
-        "address_id", "address", "address2", "district", "city", "country", "postal_code", "phone"
+def normalize_renters(renters: DataFrame, warehouse: str) -> dict[str, DataFrame]:
+    """Store the customer export as `customers`, `addresses`, `cities` and `countries`."""
+    customers, countries = split_off(renters, "country_key", ["country"])
+    customers, cities = split_off(customers, "city_key", ["city", "country_key"])
+    customers, addresses = split_off(customers, "address_key", _ADDRESS)
+    return create_tables_as(
+        renters.sparkSession,
+        warehouse,
+        customers=customers,
+        addresses=addresses,
+        cities=cities,
+        countries=countries,
     )
 
 
-def export_renters(database: Mapping[str, DataFrame]) -> DataFrame:
-    """The `renters` export from the tables customer, address, city and country."""
-    return database["customer"].join(_places(database), "address_id").drop("address_id")
-
-
-def export_inventory(database: Mapping[str, DataFrame]) -> DataFrame:
-    """The `inventory` export from the tables inventory, store, staff, address, city and country."""
-    managers = database["staff"].selectExpr(
-        "staff_id AS manager_staff_id",
-        "first_name AS manager_first_name",
-        "last_name AS manager_last_name",
-    )
-    sites = database["store"].join(_places(database), "address_id")
-    stores = sites.join(managers, "manager_staff_id").select(
-        "store_id",
-        *(F.col(part).alias(f"store_{part}") for part in ("address", "district", "city", "country")),
-        "manager_first_name",
-        "manager_last_name",
-    )
-    copies = database["inventory"].select("inventory_id", "film_id", "store_id")
-    return copies.join(stores, "store_id").select(*copies.columns, *stores.columns[1:])
-
-
-def export_films(database: Mapping[str, DataFrame]) -> DataFrame:
-    """The `films` export from film, language, category, actor, film_category and film_actor."""
-
-    def per_film(links: str, entity: str, item: Column, name: str) -> DataFrame:
-        linked = database[links].join(database[entity], f"{entity}_id")
-        return linked.groupBy("film_id").agg(F.sort_array(F.collect_set(item)).alias(name))
-
-    categories = per_film("film_category", "category", F.col("name"), "categories")
-    actors = per_film("film_actor", "actor", F.struct(*ACTOR), "actors")
-    films = _with_languages(database["film"], database["language"], "id")
-    wide = films.join(categories, "film_id", "left").join(actors, "film_id", "left")
-    return wide.drop(*(f"{role}_id" for role in _LANGUAGE_ROLES))
-
-
-def write_exports(database: Mapping[str, DataFrame], data_dir: str) -> dict[str, DataFrame]:
-    """Write the five source tables that the reports read into a data folder that lacks them."""
-    exports = {
-        "payments": database["payment"],
-        "rentals": database["rental"],
-        "inventory": export_inventory(database),
-        "films": export_films(database),
-        "renters": export_renters(database),
-    }
-    return {name: write_table(rows, data_dir, name) for name, rows in exports.items()}
-
-
-def staff_directory(database: Mapping[str, DataFrame]) -> DataFrame:
-    """Every employee with full name and address, from staff, address, city and country."""
-    name = joined("first_name", " ", "last_name").alias("name")
-    located = database["staff"].join(_places(database), "address_id")
-    return located.select(
-        "staff_id", name, "address", "postal_code", "phone", "city", "country", "store_id"
-    )
+def located_customers(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The tables of `normalize_renters` joined back, one row per customer."""
+    rows = tables["countries"]
+    for child, key in (("cities", "country"), ("addresses", "city"), ("customers", "address")):
+        rows = tables[child].join(rows, f"{key}_key", "left").drop(f"{key}_key")
+    return rows

@@ -81,6 +81,13 @@ def normalize_films(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalization.film_credits(tables)
 
 
+def normalize_renters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the customer export in third normal form and return the tables joined back."""
+    export = read_table(spark, data_dir, "renters")
+    tables = normalization.normalize_renters(export, fresh_folder(spark, "renters"))
+    return normalization.located_customers(tables).select(*export.columns)
+
+
 def olap_revenue_base(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The best cells of revenue by day of the month, film rating and customer city."""
     return _customer_cube(spark, data_dir).best_cells(k)

@@ -82,6 +82,8 @@ NORMALIZE_FILMS = f"""
     FROM films LEFT JOIN ({_ROLES}) USING (film_id)
 """
 
+NORMALIZE_RENTERS = "SELECT * FROM renters"
+
 OLAP_REVENUE_BASE = _best_cells("city")
 OLAP_SLICE = _best_cells("city", "rating = 'PG-13'")
 OLAP_DICE = _best_cells(

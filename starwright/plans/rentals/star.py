@@ -18,6 +18,8 @@ from starwright.runtime.scratch import Scratch
 from starwright.sources.tables import TableSpec
 from starwright.sources.warehouse import Warehouse
 
+PLACE = ("address", "district", "city", "country")
+
 FACT_SALES = TableSpec(
     "fact_sales",
     """
@@ -74,7 +76,7 @@ def movie_dimension(films: DataFrame) -> DataFrame:
 
 def store_dimension(inventory: DataFrame, load_date: date) -> DataFrame:
     """One row per store. Should its copies disagree about the details, the newest copy decides."""
-    place = {f"store_{part}": part for part in ("address", "district", "city", "country")}
+    place = {f"store_{part}": part for part in PLACE}
     details = ["store_id", *place, "manager_first_name", "manager_last_name"]
     versions = inventory.groupBy(*details).agg(F.max("inventory_id").alias("newest_copy"))
     stores = latest_per_key(versions, ["store_id"], ["newest_copy"]).withColumnsRenamed(place)
@@ -143,9 +145,7 @@ def star_cube(star: Mapping[str, DataFrame], dimensions: tuple[str, ...]) -> Cub
 
     Store attributes take the prefix `store_`, as in `store_country`.
     """
-    stores = star[DIM_STORE.name].withColumnsRenamed(
-        {part: f"store_{part}" for part in ("address", "district", "city", "country")}
-    )
+    stores = star[DIM_STORE.name].withColumnsRenamed({part: f"store_{part}" for part in PLACE})
     sales = star[FACT_SALES.name].withColumn("revenue", summable("sales_amount"))
     for spec in DIMENSIONS:
         table = stores if spec is DIM_STORE else star[spec.name]

@@ -29,7 +29,7 @@ def stock_counts(inventory: DataFrame, rentals: DataFrame) -> DataFrame:
     return (
         inventory.join(lent, "inventory_id", "left")
         .groupBy("film_id", "store_id")
-        .agg(F.count_if(F.isnull("is_out")).alias("in_stock"), F.count("is_out").alias("rented_out"))
+        .agg(F.expr("count_if(is_out IS NULL) AS in_stock"), F.expr("count(is_out) AS rented_out"))
     )
 
 

@@ -49,6 +49,5 @@ def heavy_endpoints(lines: DataFrame, min_share: float, tolerance: float) -> Dat
 def daily_traffic(requests: DataFrame) -> DataFrame:
     """Parsed lines and bytes per UTC day and response code; rejected lines have neither."""
     day = F.col("request_time").cast("date").alias("day")
-    return requests.groupBy(day, "response_code").agg(
-        F.count("*").alias("lines"), F.sum(F.col("content_size").cast("decimal(28,0)")).alias("bytes")
-    )
+    served = F.sum(F.col("content_size").cast("decimal(28,0)")).alias("bytes")
+    return requests.groupBy(day, "response_code").agg(F.count("*").alias("lines"), served)

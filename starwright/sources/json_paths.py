@@ -32,7 +32,8 @@ def read_json_paths(spark: SparkSession, root: str, schema: str, paths: Sequence
 def _steps(path: str) -> list[str | int]:
     if not re.fullmatch(rf"\$(?!\[\d)(?:{_STEP})+", path):
         raise ValueError(f"{path!r} is not a path like $.name, $['name'] or $.list[0]")
-    return [int(index) if index else name or quoted for name, quoted, index in re.findall(_STEP, path)]
+    found = re.findall(_STEP, path)
+    return [int(index) if index else name or quoted for name, quoted, index in found]
 
 
 def _covering_type(routes: list[_Route]) -> DataType:

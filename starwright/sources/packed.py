@@ -4,6 +4,7 @@ Open data comes as hundreds of tiny files. Packed once, they are listed and open
 job picks its files with a filter that reaches the Parquet scan.
 """
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,12 @@ def pack_files(spark: SparkSession, root: str) -> DataFrame:
     return numbered.selectExpr("path", "index + 1L AS line_no", "line")
 
 
+def csv_header(lines: DataFrame, path: str, separator: str = ",") -> list[str]:
+    """The column names in the first line of a packed CSV file; none if there is no such file."""
+    header = lines.where((F.col("path") == path) & (F.col("line_no") == 1)).first()
+    return next(csv.reader([header.line], delimiter=separator)) if header else []
+
+
 def csv_records(
     lines: DataFrame,
     path: str,

@@ -1,6 +1,7 @@
 """Stored tables: Parquet folders with a declared schema and layout, under a warehouse root."""
 
 import json
+import secrets
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property, reduce
@@ -127,6 +128,9 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         writer = self._arranged(rows.to(self.spec.schema)).write.mode(mode).options(**options)
+        # By default all writes stage their files in one folder, and this one's commit would also
+        # publish whatever a killed job had finished there.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
         writer.partitionBy(*self.spec.partition_by).parquet(self.path)
         self._leave_note()
 

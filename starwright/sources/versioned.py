@@ -76,7 +76,8 @@ class VersionedTable:
     def outdated_versions(self) -> list[str]:
         """The paths of all versions before the current one, for a retention policy to act on."""
         current = current_version(self.spark, self.path) or ""
-        return [f"{self.path}/{name}" for name in _versions(self.spark, self.path) if name < current]
+        names = _versions(self.spark, self.path)
+        return [f"{self.path}/{name}" for name in names if name < current]
 
     def _version(self, name: str) -> Table:
         return Table(self.spark, self.path, replace(self.spec, name=name))

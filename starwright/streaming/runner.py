@@ -33,4 +33,8 @@ def run_stream(writer: DataStreamWriter, warehouse: str, table: str, every: str
     """Run a stream until it has caught up or, given an interval like `1 hour`, until stopped."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     checkpoint = f"{warehouse}/_checkpoints/{table}"
-    writer.trigger(**trigger).start(checkpointLocation=checkpoint).awaitTermination()
+    query = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

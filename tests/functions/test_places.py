@@ -32,7 +32,13 @@ def test_address_gives_the_capitals_of_its_second_last_part(spark):
 
 
 def test_place_names_match_loosely(spark):
-    fitting = ["SAINT LOUIS PARK", "St. Louis Park", "East St Louis Parks", "Louis", "Sant Louis Park"]
+    fitting = [
+        "SAINT LOUIS PARK",
+        "St. Louis Park",
+        "East St Louis Parks",
+        "Louis",
+        "Sant Louis Park",
+    ]
     others = ["Sand Louis Park", "Best Louis Park", "...", ""]
     cases = dict.fromkeys(fitting, True) | dict.fromkeys(others, False)
     assert_maps(spark, places.names_same_place(F.lit("Saint Louis Park"), "x"), "string", cases)

@@ -18,7 +18,9 @@ def test_folding_ignores_case_accents_spacing_and_symbols(spark):
 
 def test_group_concat_sorts_and_skips_nulls(spark):
     rows = frame(spark, "k int, x string", [(1, "b"), (1, "B"), (1, None), (1, "b"), (2, None)])
-    lists = rows.groupBy("k").agg(text.group_concat("x"), text.group_concat("x", "|", distinct=True))
+    lists = rows.groupBy("k").agg(
+        text.group_concat("x"), text.group_concat("x", "|", distinct=True)
+    )
     assert tuples(lists) == [(1, "B, b, b", "B|b"), (2, None, None)]
 
 

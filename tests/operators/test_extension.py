@@ -12,7 +12,9 @@ WORD_COUNTS = sorted(Counter(word for (line,) in LINES for word in line.split("
 
 def test_sql_can_call_sql_and_python_functions_over_chained_views(spark):
     extension.register_sql_function(spark, "doubled(n BIGINT)", "BIGINT", "n * 2")
-    extension.register_python_function(spark, "spelled", lambda n: {"bits": bin(n)}, "map<string,string>")
+    extension.register_python_function(
+        spark, "spelled", lambda n: {"bits": bin(n)}, "map<string,string>"
+    )
     evens = extension.run_sql(spark, "SELECT doubled(id) AS n FROM numbers", numbers=spark.range(3))
     result = extension.run_sql(spark, "SELECT spelled(n)['bits'] FROM evens", evens=evens)
     assert tuples(result) == [("0b0",), ("0b10",), ("0b100",)]
@@ -22,7 +24,8 @@ def test_map_reduce_with_columns(spark):
     def pairs(rows):
         return F.transform(F.split(rows.line, " "), lambda word: F.struct(word, F.lit(1)))
 
-    assert tuples(extension.map_reduce(frame(spark, "line string", LINES), pairs, F.sum)) == WORD_COUNTS
+    lines = frame(spark, "line string", LINES)
+    assert tuples(extension.map_reduce(lines, pairs, F.sum)) == WORD_COUNTS
 
 
 def test_map_reduce_in_python_does_not_depend_on_the_split(spark):

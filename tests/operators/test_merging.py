@@ -8,7 +8,9 @@ from tests.support.frames import frame, tuples
 COLUMNS = "id int, at int, name string"
 
 ROWS = st.lists(
-    st.tuples(st.none() | st.integers(0, 3), st.integers(0, 99), st.none() | st.text("ab", max_size=2)),
+    st.tuples(
+        st.none() | st.integers(0, 3), st.integers(0, 99), st.none() | st.text("ab", max_size=2)
+    ),
     unique_by=lambda row: row[:2],
     max_size=15,
 )

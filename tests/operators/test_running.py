@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starwright.operators.layout import split_in_order
-from starwright.operators.running import find_hot_keys, running_total
-from tests.support.frames import frame
+from starwright.operators.running import fill_down, find_hot_keys, running_total
+from tests.support.frames import frame, tuples
 
 COLUMNS = "who string, at int, step int"
 
@@ -51,3 +51,10 @@ def test_a_flood_of_equal_rows_is_split_between_tasks(spark):
     rows = spark.range(30_000, numPartitions=16).selectExpr("if(id % 3 = 0, id, 15000) AS at")
     sizes = split_in_order(rows, "at", parts=8).groupBy(F.spark_partition_id()).count().collect()
     assert max(size["count"] for size in sizes) < 30_000 / 4
+
+
+def test_values_fill_down_across_chunks_that_have_none(spark):
+    headings = {3: "a", 4: "b", 23: "", 25: "c"}
+    rows = frame(spark, "at int, heading string", [(at, headings.get(at)) for at in range(30)])
+    filled = [heading for _, heading in tuples(fill_down(rows, "at", "heading", chunk_size=5))]
+    assert filled == [None] * 3 + ["a"] + ["b"] * 19 + [""] * 2 + ["c"] * 5

@@ -13,7 +13,9 @@ def test_heavy_values_stand_out_from_a_tail_that_overflows_the_summary(spark):
         """
     )
     found = dict(heavy_values(rows, "path", min_share=0.005, tolerance=0.001).collect())
-    assert found == pytest.approx({"hot": ROWS * 0.33, "just heavy": ROWS * 0.005}, abs=ROWS * 0.001)
+    assert found == pytest.approx(
+        {"hot": ROWS * 0.33, "just heavy": ROWS * 0.005}, abs=ROWS * 0.001
+    )
     assert heavy_values(rows.limit(0), "path", 0.005, 0.001).isEmpty()
     with pytest.raises(ValueError, match="tolerance"):
         heavy_values(rows, "path", 0.001, 0.005)

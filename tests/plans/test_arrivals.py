@@ -43,10 +43,22 @@ def test_further_countries_are_appended(spark, awkward_dir, lines, warehouse):
     assert both.count() == home + 1 and ("B1", "GU") in tuples(both, "ident", "state")
 
     readings = read_table(spark, awkward_dir, "city_temperatures")
-    stored = staging.stage_temperatures(readings, geography.geocoder_answers(lines), warehouse, ["Peru"])
+    stored = staging.stage_temperatures(
+        readings, geography.geocoder_answers(lines), warehouse, ["Peru"]
+    )
     assert set(tuples(stored, "country")) == {("Peru",)}
 
 
+def test_airport_fields_are_found_by_their_headings(spark):
+    headings = "gps_code,coordinates,iata_code,municipality,iso_region,iso_country,continent"
+    texts = [f"{headings},elevation_ft,name,type,ident", "G,,SEA,,US-WA,US,,12.0,,,A1"]
+    file = ({"path": "airports.csv", "line_no": n, "line": text} for n, text in enumerate(texts, 1))
+    airports = cleaning.clean_airports(
+        cleaning.airport_records(source(spark, "open_data_lines", *file))
+    )
+    assert tuples(airports, "ident", "iata_code", "state", "elevation") == [("A1", "SEA", "WA", 12)]
+
+
 def test_each_matching_rule_and_the_overrides(spark, awkward_dir):
     matched = queries.match_city_states(spark, awkward_dir).where("state IS NOT NULL")
     assert dict(tuples(matched, "city", "state")) == {

@@ -4,7 +4,9 @@ from tests.support.frames import final_plan, stored_files
 
 def test_fact_and_part_join_without_a_shuffle(spark, settings, sample_dir, warehouse):
     star.load_order_star(spark, sample_dir, warehouse, "colocated", buckets=2)
-    stored = star.load_order_star(spark, sample_dir, warehouse, "colocated", 4, {"customer": "c_name"})
+    stored = star.load_order_star(
+        spark, sample_dir, warehouse, "colocated", 4, {"customer": "c_name"}
+    )
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     joined = spark.sql(
         "SELECT p_brand FROM colocated.lineorder JOIN colocated.part ON lo_partkey = p_partkey"

@@ -9,7 +9,7 @@ from starwright.operators.checks import QualityError
 from starwright.operators.profiling import row_counts
 from starwright.plans.plays import extract, feeds, lake_load, lookups, scheduled_load
 from starwright.plans.plays.upsert_load import UpsertStar, load_upsert_star
-from starwright.plans.plays.warehouse_load import load_warehouse_star, preview_tables
+from starwright.plans.plays.warehouse_load import expected_row_counts, load_warehouse_star
 from starwright.sources.keyed import KeyedTable
 from starwright.sources.warehouse import Warehouse
 from tests.support.frames import source, stored_files, tuples, write_json_lines
@@ -91,7 +91,7 @@ def test_warehouse_star_keeps_distinct_matches(spark, tmp_path, files, warehouse
     expected |= {"users": 3, "songs": 4, "artists": 2, "time": 5}
     assert counts(star) == expected
     raw = feeds.read_events(spark, files[1]), feeds.read_catalog(spark, files[0])
-    assert counts(preview_tables(*raw)) == expected
+    assert dict(expected_row_counts(*raw).collect()) == expected
     assert tuples(star["songplays"], "songplay_id") == [(number,) for number in range(6)]
     assert set(tuples(star["time"], "weekday")) == {(0,)}
     assert stored_files(f"{warehouse}/songs", "song_id") == [[("S1",), ("S1",), ("S2",), ("S3",)]]
@@ -103,27 +103,35 @@ def test_warehouse_star_keeps_distinct_matches(spark, tmp_path, files, warehouse
 
 
 def test_lake_keeps_one_play_per_key(spark, files, warehouse):
-    by_user = lake_load.load_event_lake(spark, *files, warehouse, ["start_time", "user_id", "song_id"])
+    by_user = lake_load.load_event_lake(
+        spark, *files, warehouse, ["start_time", "user_id", "song_id"]
+    )
     assert by_user["songplays"].count() == 6
     lake = lake_load.load_event_lake(spark, *files, warehouse)
     assert counts(lake) == {"songplays": 4, "users": 3, "time": 6}
     assert tuples(lake["users"], "user_id") == [("",), ("1",), ("2",)]
     assert set(tuples(lake["time"], "weekday")) == {(1,)}
-    assert all(Path(warehouse, name, "year=2018/month=11").is_dir() for name in ("time", "songplays"))
+    assert all(
+        Path(warehouse, name, "year=2018/month=11").is_dir() for name in ("time", "songplays")
+    )
 
 
 def test_catalog_lake_is_the_same_however_it_is_read_and_stored(spark, files, warehouse):
     lake = lake_load.load_catalog_lake(spark, files[0], warehouse)
     declared = {name: tuples(rows) for name, rows in lake.items()}
     assert declared["songs"][0] == ("S1", "Hit", "A1", 1999, 200.0)
-    lake = lake_load.load_catalog_lake(spark, files[0], warehouse, artist_folders=True, infer_schema=True)
+    lake = lake_load.load_catalog_lake(
+        spark, files[0], warehouse, artist_folders=True, infer_schema=True
+    )
     assert {name: tuples(rows) for name, rows in lake.items()} == declared
     assert Path(warehouse, "songs/year=1999/artist_id=A1").is_dir()
 
 
 def test_scheduled_star_passes_its_gate_on_a_retry(spark, files, warehouse):
     with pytest.raises(QualityError, match="songplays"):
-        scheduled_load.load_scheduled_star(spark, *files, warehouse, expected_counts={"songplays": 1})
+        scheduled_load.load_scheduled_star(
+            spark, *files, warehouse, expected_counts={"songplays": 1}
+        )
     expected = {"songplays": 12, "users": 3, "songs": 5, "artists": 3, "time": 5}
     star = scheduled_load.load_scheduled_star(spark, *files, warehouse, True, expected)
     digest = hashlib.md5(b"12018-11-25 10:00:02").hexdigest()

@@ -56,7 +56,9 @@ def test_name_anomalies_equal_brute_force(spark, request, folder):
 def test_listener_estimates_are_close(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     _, exact = run_duckdb(sql.EXACT_DISTINCT_LISTENERS, data_dir)
-    close = [(period, plays, pytest.approx(n, rel=0.05, abs=2)) for period, plays, n in sorted(exact)]
+    close = [
+        (period, plays, pytest.approx(n, rel=0.05, abs=2)) for period, plays, n in sorted(exact)
+    ]
     assert tuples(queries.approx_distinct_listeners(spark, data_dir)) == close
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from starwright.operators.checks import check_primary_key, enforce
 from starwright.operators.joins import union_all
-from starwright.plans.rentals import loads, normalization, queries, sales, sql, star, stock
+from starwright.plans.rentals import exports, loads, normalization, queries, sales, sql, star, stock
 from starwright.sources.datasets import read_table, read_tables
 from tests.support.comparison import assert_matches_sql
 from tests.support.frames import frame, source, tuples
@@ -51,6 +51,7 @@ def test_normalised_tables_have_unique_keys(spark, awkward_dir, warehouse):
 def test_a_normalised_database_becomes_a_data_folder(spark, tmp_path):
     place = "address string, address2 string, district string, postal_code string, phone string"
     person = "first_name string, last_name string, address_id int, store_id int"
+    account = "activebool boolean, email string, create_date date, active int"
     film = source(spark, "films", {"film_id": 1, "title": "Up"}, {"film_id": 2, "title": "Bare"})
     payment = {"rental_id": 1, "customer_id": 1, "amount": Decimal(3)}
     database = {
@@ -59,11 +60,7 @@ def test_a_normalised_database_becomes_a_data_folder(spark, tmp_path):
         "address": frame(spark, f"address_id int, city_id int, {place}", [(1, 1, "1 Main")]),
         "staff": frame(spark, f"staff_id int, {person}", [(4, "Mo", "Ng", 1, 1)]),
         "store": frame(spark, "store_id int, manager_staff_id int, address_id int", [(1, 4, 1)]),
-        "customer": frame(
-            spark,
-            f"customer_id int, {person}, activebool boolean, email string, create_date date, active int",
-            [(1, "Al", "Li", 1, 1, True)],
-        ),
+        "customer": frame(spark, f"customer_id int, {person}, {account}", [(1, "Al", "Li", 1, 1)]),
         "language": frame(spark, "language_id int, name string", [(1, "English"), (2, "Latin")]),
         "film": film.drop("language", "original_language", "categories", "actors").selectExpr(
             "*", "1 AS language_id", "if(film_id = 1, 2, NULL) AS original_language_id"
@@ -77,14 +74,14 @@ def test_a_normalised_database_becomes_a_data_folder(spark, tmp_path):
         "payment": source(spark, "payments", payment),
     }
     data_dir = str(tmp_path)
-    films = normalization.write_exports(database, data_dir)["films"]
+    films = exports.write_exports(database, data_dir)["films"]
     assert tuples(films, "title", "language", "original_language", "categories", "actors") == [
         ("Bare", "English", None, None, None),
         ("Up", "English", "Latin", ["Comedy", "Drama"], [(1, "A", "B")]),
     ]
     assert tuples(queries.sales_by_store(spark, data_dir)) == [(1, "Lima,Peru", "Mo Ng", 3)]
     assert tuples(queries.top_cities(spark, data_dir)) == [("Lima", 3)]
-    staff = normalization.staff_directory(database)
+    staff = exports.staff_directory(database)
     assert tuples(staff) == [(4, "Mo Ng", "1 Main", None, None, "Lima", "Peru", 1)]
 
 
@@ -97,7 +94,8 @@ def test_payment_files_are_typed_and_answer_sql(spark, tmp_path, infer_schema):
     )
     payments = loads.read_payment_files(spark, str(tmp_path), "paid", infer_schema)
     assert tuples(sales.monthly_revenue(payments)) == [(2, Decimal("2.01"))]
-    assert spark.sql("SELECT max(payment_date) FROM paid").first()[0] == datetime(2017, 2, 28, 23, 59, 59)
+    (latest,) = spark.sql("SELECT max(payment_date) FROM paid").first()
+    assert latest == datetime(2017, 2, 28, 23, 59, 59)
 
 
 def test_only_parts_with_the_prefix_are_loaded(spark, tmp_path, warehouse):
@@ -107,7 +105,10 @@ def test_only_parts_with_the_prefix_are_loaded(spark, tmp_path, warehouse):
     loads.load_rental_parts(spark, str(tmp_path / "returns"), warehouse)
     stored = loads.load_rental_parts(spark, str(tmp_path / "rentals"), warehouse)
     rented = datetime(2017, 1, 1, 10, 0, 0, 1)
-    assert tuples(stored, "rental_id", "rental_date", "return_date") == [(0, rented, None), (1, rented, None)]
+    assert tuples(stored, "rental_id", "rental_date", "return_date") == [
+        (0, rented, None),
+        (1, rented, None),
+    ]
 
 
 def test_only_updated_rentals_get_the_run_time(spark, warehouse):

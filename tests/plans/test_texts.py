@@ -16,7 +16,14 @@ SENTENCE_PATTERNS = (
     "NN VBD IN DT NN",
     "JJ NN MD VB NNP IN CD",
 )
-ENDINGS = {"NNP": "a o us", "NN": "tion ment ness um", "VBD": "ed", "RB": "ly", "JJ": "ous ful", "VB": "ize"}
+ENDINGS = {
+    "NNP": "a o us",
+    "NN": "tion ment ness um",
+    "VBD": "ed",
+    "RB": "ly",
+    "JJ": "ous ful",
+    "VB": "ize",
+}
 
 
 def tagged_texts(seed: int, count: int) -> list[list[list[tuple[str, str]]]]:
@@ -32,7 +39,8 @@ def tagged_texts(seed: int, count: int) -> list[list[list[tuple[str, str]]]]:
     words |= {tag: [invented(tag) for _ in range(60)] for tag in ENDINGS} | {"CD": ["7", "1999"]}
 
     def sentence() -> list[tuple[str, str]]:
-        (first, first_tag), *rest = [(draw.choice(words[t]), t) for t in draw.choice(SENTENCE_PATTERNS).split()]
+        tags = draw.choice(SENTENCE_PATTERNS).split()
+        (first, first_tag), *rest = [(draw.choice(words[tag]), tag) for tag in tags]
         return [(first.title(), first_tag), *rest]
 
     return [[sentence() for _ in range(5)] for _ in range(count)]
@@ -91,5 +99,8 @@ def test_a_callers_tagger_on_nested_records(spark):
 
     posts = frame(spark, "data struct<title: string>", [({"title": "the alps the andes alps"},)])
     tagger = python_function(tag, "array<struct<token: string, label: string>>")
-    assert tuples(counting.proper_noun_counts(posts, "data.title", tagger)) == [("alps", 2), ("andes", 1)]
+    assert tuples(counting.proper_noun_counts(posts, "data.title", tagger)) == [
+        ("alps", 2),
+        ("andes", 1),
+    ]
     assert ("the", 2) in tuples(counting.word_counts(posts, "data.title"))

@@ -62,7 +62,7 @@ def test_heavy_endpoints_respect_their_bounds(spark, request, folder):
     exact = dict(run_duckdb(sql.EXACT_ENDPOINT_COUNTS, data_dir)[1])
     total = sum(exact.values())
     reported = dict(queries.approx_heavy_endpoints(spark, data_dir).collect())
-    assert {endpoint for endpoint, count in exact.items() if count >= 0.005 * total} <= set(reported)
+    assert all(endpoint in reported for endpoint, count in exact.items() if count >= 0.005 * total)
     for endpoint, estimate in reported.items():
         assert exact[endpoint] >= 0.004 * total
         assert estimate == pytest.approx(exact[endpoint], abs=0.001 * total)

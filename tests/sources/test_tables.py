@@ -51,6 +51,14 @@ def test_inserting_again_adds_only_what_is_missing(spark, warehouse, things):
     assert (7, 7) not in tuples(table.read_partitions_of(batch))
 
 
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, warehouse, things):
+    table = Table(spark, warehouse, BY_MONTH)
+    finished_task = f"{table.path}/_temporary/0/task_202701010000_0001_m_000000"
+    things((1, 1)).write.partitionBy("month").parquet(finished_task)
+    table.insert_missing(things((1, 1)))
+    assert tuples(table.read()) == [(1, 1)]
+
+
 def test_sorted_tables_are_sorted_across_their_files(spark, settings, warehouse):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
     table = Table(spark, warehouse, replace(PLAIN, sort_by=("id",)))

@@ -1,4 +1,4 @@
-"""Each stream runs, gets more files, and is restarted as if it had stopped before its last commit."""
+"""Each stream runs, gets more files, and restarts as if it had stopped before its last commit."""
 
 import os
 from datetime import datetime
@@ -46,16 +46,21 @@ def test_songplays_are_neither_lost_nor_doubled(spark, feeds, events, warehouse)
 
 def test_a_late_file_does_not_undo_a_user(feeds, events, warehouse):
     plays.maintain_users(events, warehouse)
-    write_json_lines(Path(feeds[1], "more.json"), event(0, "1", "Hit"), event(901, "2", "Hit", level=None))
+    write_json_lines(
+        Path(feeds[1], "more.json"), event(0, "1", "Hit"), event(901, "2", "Hit", level=None)
+    )
     forget_last_commit(warehouse)
-    assert tuples(plays.maintain_users(events, warehouse), "user_id", "level") == [(1, "paid"), (2, None)]
+    users = plays.maintain_users(events, warehouse)
+    assert tuples(users, "user_id", "level") == [(1, "paid"), (2, None)]
 
 
 def test_hourly_plays_ignore_copies_and_accept_any_delay(feeds, events, warehouse):
     write_json_lines(Path(feeds[1], "future.json"), event(YEAR, "1", "Hit", level=None))
     plays.maintain_hourly_plays(events, warehouse)
     redelivered, late = event(1, "1", "Hit"), event(2, "1", "Hit")
-    write_json_lines(Path(feeds[1], "more.json"), redelivered, late, event(YEAR + 1, "1", "Hit", level=None))
+    write_json_lines(
+        Path(feeds[1], "more.json"), redelivered, late, event(YEAR + 1, "1", "Hit", level=None)
+    )
     forget_last_commit(warehouse)
     assert tuples(plays.maintain_hourly_plays(events, warehouse)) == [
         (datetime(2018, 11, 25, 10), "free", 6),
@@ -71,7 +76,8 @@ def test_station_totals_resume_from_their_state(spark, tmp_path, warehouse):
     assert tuples(bikes.maintain_station_traffic(trips, warehouse)) == [(1, 2, 1), (2, 0, 1)]
     write_trips(inbox / "later/b.csv", trip(1), trip(3, origin=3))
     forget_last_commit(warehouse)
-    assert tuples(bikes.maintain_station_traffic(trips, warehouse)) == [(1, 3, 3), (2, 0, 1), (3, 1, 0)]
+    traffic = bikes.maintain_station_traffic(trips, warehouse)
+    assert tuples(traffic) == [(1, 3, 3), (2, 0, 1), (3, 1, 0)]
 
 
 def test_a_stream_without_files_gives_empty_tables(spark, tmp_path, feeds, warehouse):

@@ -316,7 +316,8 @@ def _open_data(draw: _Draw) -> dict[str, list[dict]]:
     odd_numbers = [None, NAN, INFINITY, -1.5, 2.0**31, 2.0**63]
     day_counts = [20545.0, 20545.9, 20546.0, 20600.0, 20900.0, -715509.0, 2936549.0, 2936550.0]
     date_texts = ["20160401", "10292016", "02302016", "D/S", "Q4142016", "Q5012016", "Q4999999"]
-    date_texts += ["Q1000000", "00000101", "01010001", " 20160401", "20160401\n", "1012016", "", None]
+    date_texts += ["Q1000000", "00000101", "01010001", " 20160401", "20160401\n", "1012016"]
+    date_texts += ["", None]
     arrivals = draw.rows(
         400,
         cicid=[*map(float, range(90)), 1.5, NAN, 2.0**63],
@@ -336,7 +337,8 @@ def _open_data(draw: _Draw) -> dict[str, list[dict]]:
         **dict.fromkeys(("arrdate", "depdate"), day_counts * 2 + odd_numbers),
         **dict.fromkeys(("dtadfile", "dtaddto"), date_texts),
     )
-    coordinates = ["31.40N", "96W", "0.5S", "12.25E"] * 3 + ["31.N", "31.4n", "-3N", "3N\n", "", None]
+    coordinates = ["31.40N", "96W", "0.5S", "12.25E"] * 3
+    coordinates += ["31.N", "31.4n", "-3N", "3N\n", "", None]
     readings = draw.rows(
         300,
         dt=[date(2016, 4, 1), date(2016, 5, 1), date(1743, 11, 1)],
@@ -363,7 +365,9 @@ def _others(draw: _Draw) -> dict[str, list[dict]]:
         200,
         trip_id=_ids(150),
         bikeid=_ids(5),
-        tripduration=[Decimal(text) for text in ("-5.00", "0.01", "61.50", "900.00", "99999999.99")],
+        tripduration=[
+            Decimal(text) for text in ("-5.00", "0.01", "61.50", "900.00", "99999999.99")
+        ],
         from_station_id=_ids(6),
         to_station_id=_ids(8)[2:],
         birthyear=[None, -1, 0, 1899, 1945, 1946, 2000],

@@ -51,7 +51,8 @@ def write_json_lines(path: Path, *records: dict) -> None:
 
 def stored_files(folder: str, *columns: str) -> list[list[tuple]]:
     """Some columns of each non-empty Parquet file under a folder, in stored order."""
-    files = (pq.read_table(path, columns=list(columns)) for path in sorted(Path(folder).rglob("*.parquet")))
+    paths = sorted(Path(folder).rglob("*.parquet"))
+    files = (pq.read_table(path, columns=list(columns)) for path in paths)
     return [list(zip(*table.to_pydict().values())) for table in files if table.num_rows]
 
 

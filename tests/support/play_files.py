@@ -14,7 +14,9 @@ def track(song_id: str | None, title: str, duration: float, **changes) -> dict:
     return {"song_id": song_id, "title": title, "duration": duration, **fields, **changes}
 
 
-def event(millis: int, user: str, song: str | None, length: float | None = 200.0, **changes) -> dict:
+def event(
+    millis: int, user: str, song: str | None, length: float | None = 200.0, **changes
+) -> dict:
     """An event that lies `millis` after Sunday ten o'clock, as the feed spells it."""
     fields = {"page": "NextSong", "artist": "Ann", "level": "free", "itemInSession": 0}
     who = {"userId": user, "sessionId": int(user or 0), "firstName": f"User {user}"}

@@ -13,7 +13,9 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 
 def test_every_job_explains_itself(capsys):
-    for command, named in (("load", jobs.LOADS), ("stream", jobs.STREAMS), ("report", jobs.REPORTS)):
+    for command, named in (
+        ("load", jobs.LOADS), ("stream", jobs.STREAMS), ("report", jobs.REPORTS)
+    ):
         with pytest.raises(SystemExit, match="0"):
             main([command, "--help"])
         listing = capsys.readouterr().out
@@ -42,7 +44,9 @@ def test_a_failed_check_sets_the_exit_status(awkward_dir, capsys):
 def test_a_loaded_warehouse_answers_sql(tmp_path, warehouse, capsys):
     load = ["load", "scheduled_star", *write_feeds(tmp_path), warehouse]
     assert main([*load, "--expected-counts", "songplays=12", "users=3"]) == 0
-    assert main(["sql", warehouse, "SELECT max(title) FROM songplays JOIN songs USING (song_id)"]) == 0
+    assert main(
+        ["sql", warehouse, "SELECT max(title) FROM songplays JOIN songs USING (song_id)"]
+    ) == 0
     assert "Twin" in capsys.readouterr().out
 
 

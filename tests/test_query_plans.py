@@ -21,7 +21,9 @@ def initial_plan(spark, name, data_dir):
 
 @pytest.fixture(autouse=True)
 def nothing_is_small(settings):
-    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 2000})
+    settings(
+        {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 2000}
+    )
 
 
 @pytest.mark.parametrize("name", [name for name in REPORTS if not STORING.search(name)])
