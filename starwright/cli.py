@@ -20,6 +20,7 @@ from starwright.sources.catalog import register_lake
 _COMMANDS = {
     "load": (jobs.LOADS, "Turn raw files or source tables into stored tables."),
     "stream": (jobs.STREAMS, "Process new files and stop, or go on with --every '1 hour'."),
+    "lookup": (jobs.LOOKUPS, "Fetch the rows of one session, song or film."),
     "report": (jobs.REPORTS, "Run a report over a folder of source tables."),
     "check": (jobs.CHECKS, "Run a quality report and exit with status 1 if a check fails."),
 }

@@ -1,13 +1,15 @@
-"""Every load, stream and report that can be run by name, each taking only paths and settings."""
+"""Everything that can be run by name, as functions that take only paths and settings."""
 
 import inspect
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import date, datetime
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starwright.plans.arrivals import codes, snowflake, staging
+from starwright.operators.search import search
+from starwright.plans.arrivals import cleaning, codes, snowflake, staging
 from starwright.plans.arrivals import queries as arrival_queries
 from starwright.plans.bikes import loads as bike_loads
 from starwright.plans.bikes import queries as bike_queries
@@ -20,7 +22,7 @@ from starwright.plans.plays.scheduled_load import load_scheduled_star
 from starwright.plans.plays.upsert_load import load_upsert_star
 from starwright.plans.plays.warehouse_load import load_warehouse_star
 from starwright.plans.quality import queries as quality_queries
-from starwright.plans.rentals import exports, normalization
+from starwright.plans.rentals import exports, normalization, stock
 from starwright.plans.rentals import loads as rental_loads
 from starwright.plans.rentals import queries as rental_queries
 from starwright.plans.rentals.star import load_sales_star
@@ -29,8 +31,11 @@ from starwright.plans.weblogs import queries as weblog_queries
 from starwright.plans.weblogs.loads import load_access_log
 from starwright.runtime import filesystem
 from starwright.sources.datasets import read_table, read_tables
+from starwright.sources.jdbc import Database
+from starwright.sources.keyed import KeyedTable
 from starwright.sources.packed import pack_files
-from starwright.sources.tables import read_folder
+from starwright.sources.tables import TableSpec, read_folder, table_path
+from starwright.sources.versioned import current_folder
 from starwright.streaming import bikes as bike_streams
 from starwright.streaming import plays as play_streams
 from starwright.streaming import queries as stream_queries
@@ -93,6 +98,18 @@ def rider_cohorts(spark: SparkSession, trip_files: str, warehouse: str) -> DataF
     return bike_loads.load_rider_cohorts(trips.read_trip_files(spark, trip_files), warehouse)
 
 
+def temperatures(
+    spark: SparkSession,
+    temperature_files: str,
+    small_files: str,
+    lake: str,
+    countries: tuple[str, ...] = cleaning.HOME_NAMES,
+) -> Tables:
+    """Stage temperature readings, with states from the folder that holds `geocodes/`."""
+    lines = pack_files(spark, small_files)
+    return staging.load_temperatures(spark, temperature_files, lines, lake, countries)
+
+
 def code_tables(spark: SparkSession, small_files: str, lake: str) -> DataFrame:
     """Store the code tables from the folder that holds `labels.sas`."""
     return codes.store_code_tables(pack_files(spark, small_files), lake)
@@ -105,6 +122,52 @@ def arrival_model(spark: SparkSession, lake: str, small_files: str, warehouse: s
     return snowflake.load_snowflake(staged, pack_files(spark, small_files), warehouse)
 
 
+def database_table(
+    spark: SparkSession, warehouse: str, table: str, connections: int = 4
+) -> DataFrame:
+    """Publish a stored table, under its name, to the session's relational database."""
+    rows = read_folder(spark, current_folder(spark, table_path(warehouse, table)))
+    database = replace(Database.of_session(spark), connections=connections)
+    spec = TableSpec.of(table, rows)
+    database.replace(spec, rows)
+    return database.read(spark, spec)
+
+
+def session_history(
+    spark: SparkSession, warehouse: str, session_id: int, item: int | None = None
+) -> DataFrame:
+    """What was heard in a session, or at one position of it."""
+    position = {} if item is None else {"item_in_session": item}
+    table = KeyedTable(spark, warehouse, lookups.SESSION_HISTORY)
+    return table.lookup(session_id=session_id, **position)
+
+
+def session_playlist(
+    spark: SparkSession, warehouse: str, user_id: int, session_id: int
+) -> DataFrame:
+    """A user's songs in one session, in play order."""
+    table = KeyedTable(spark, warehouse, lookups.SESSION_PLAYLIST)
+    return table.lookup(user_id=user_id, session_id=session_id)
+
+
+def song_listeners(spark: SparkSession, warehouse: str, song: str) -> DataFrame:
+    """Every user who listened to a song."""
+    return KeyedTable(spark, warehouse, lookups.SONG_LISTENERS).lookup(song=song)
+
+
+def film_copies(
+    spark: SparkSession, data_dir: str, film_id: int, store_id: int, rented_out: bool = False
+) -> DataFrame:
+    """The copies of a film that a store has on the shelf, or has rented out."""
+    inventory, rentals = read_tables(spark, data_dir, "inventory", "rentals")
+    return stock.copies(inventory, rentals, film_id, store_id, in_stock=not rented_out)
+
+
+def film_search(spark: SparkSession, data_dir: str, words: str) -> DataFrame:
+    """The films whose title and description hold all of some words."""
+    return search(rental_queries.film_term_index(spark, data_dir), "film_id", words)
+
+
 def live_songplays(
     spark: SparkSession, song_files: str, event_files: str, warehouse: str, every: str | None = None
 ) -> DataFrame:
@@ -159,9 +222,19 @@ LOADS: dict[str, Callable] = {
     "trip_facts": trip_facts,
     "rider_cohorts": rider_cohorts,
     "open_data": staging.stage_files,
+    "temperatures": temperatures,
     "code_tables": code_tables,
     "arrival_model": arrival_model,
     "access_log": load_access_log,
+    "database_table": database_table,
+}
+
+LOOKUPS: dict[str, Callable] = {
+    "session_history": session_history,
+    "session_playlist": session_playlist,
+    "song_listeners": song_listeners,
+    "film_copies": film_copies,
+    "film_search": film_search,
 }
 
 STREAMS: dict[str, Callable] = {

@@ -88,7 +88,7 @@ def airport_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How empty each arrivals column is."""
+    """How empty each arrivals column is; `arrivals_without_sparse_columns` acts on it."""
     return null_profile(_arrivals(spark, data_dir))
 
 

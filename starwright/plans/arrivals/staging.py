@@ -13,6 +13,7 @@ from starwright.sources.files import read_csv
 from starwright.sources.packed import pack_files
 from starwright.sources.sas import read_sas
 from starwright.sources.tables import Table, TableSpec
+from starwright.sources.warehouse import create_tables_as
 
 ARRIVALS = "stage_arrivals"
 AIRPORTS = "stage_airports"
@@ -39,7 +40,7 @@ def stage_arrivals(
     stop, therefore stores nothing twice, and late filings for a staged month are not lost.
     """
     rows = cleaning.clean_arrivals(raw, dropped)
-    spec = TableSpec.of(ARRIVALS, rows, partition_by=("i94yr", "i94mon"))
+    spec = TableSpec.of(ARRIVALS, rows, partition_by=("i94yr", "i94mon"), regroup=False)
     table = Table(raw.sparkSession, lake, spec)
     table.insert_missing(rows)
     return table.read()
@@ -73,6 +74,27 @@ def stage_temperatures(
     return _append(cleaning.clean_temperatures(readings, answers, countries), lake, TEMPERATURES)
 
 
+def load_temperatures(
+    spark: SparkSession,
+    temperature_files: str,
+    lines: DataFrame,
+    lake: str,
+    countries: Collection[str] = cleaning.HOME_NAMES,
+) -> dict[str, DataFrame]:
+    """Stage a delivery of CSV readings, and list its measuring places in `temperature_places`.
+
+    The staged readings lose their coordinates; the list keeps them, for checking each state.
+    """
+    readings, answers = read_temperature_files(spark, temperature_files), geocoder_answers(lines)
+    places = cleaning.measuring_places(readings, answers, countries)
+    staged, listed = run_together(
+        spark,
+        partial(stage_temperatures, readings, answers, lake, countries),
+        partial(create_tables_as, spark, lake, temperature_places=places),
+    )
+    return {TEMPERATURES: staged, **listed}
+
+
 def stage_all(
     arrivals: DataFrame, readings: DataFrame, lines: DataFrame, lake: str
 ) -> dict[str, DataFrame]:

@@ -17,7 +17,7 @@ MONTHLY_TRIPS = TableSpec(
     "monthly_trips",
     f"{TRIPS.columns}, year int, month int",
     partition_by=("year", "month"),
-    arrives_grouped=True,
+    regroup=False,
 )
 
 _MONTH_OF_FILE = r"(\d{4})/(?:month=)?(\d\d?)/[^/]+\z"

@@ -13,11 +13,6 @@ from starwright.runtime.scratch import fresh_folder
 from starwright.sources.datasets import read_tables
 
 
-def _located(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    parties, nation, region = read_tables(spark, data_dir, table, "nation", "region")
-    return star.with_nation_and_region(parties, table[0], nation, region)
-
-
 def lineorder_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the order star and return its fact."""
     return star.load_order_star(spark, data_dir, fresh_folder(spark, "order-star"))["lineorder"]
@@ -39,7 +34,8 @@ def ssb_two_dim(
 ) -> DataFrame:
     """Revenue by year and brand for one product category and one supplier region."""
     lineitem, orders, part = read_tables(spark, data_dir, "lineitem", "orders", "part")
-    suppliers = _located(spark, data_dir, "supplier").where(F.col("s_region") == region)
+    supplier, *places = read_tables(spark, data_dir, "supplier", "nation", "region")
+    suppliers = star.with_place(supplier, "s", *places).where(F.col("s_region") == region)
     return reports.brand_revenue(lineitem, orders, part.where(part.p_type == category), suppliers)
 
 
@@ -51,7 +47,9 @@ def ssb_drill(
 ) -> DataFrame:
     """One month's revenue between the customers and suppliers of some nations."""
     lineitem, orders = read_tables(spark, data_dir, "lineitem", "orders")
-    customers, suppliers = (_located(spark, data_dir, table) for table in ("customer", "supplier"))
+    customer, supplier, nation = read_tables(spark, data_dir, "customer", "supplier", "nation")
+    customers = star.with_place(customer, "c", nation)
+    suppliers = star.with_place(supplier, "s", nation)
     return reports.trade_between(lineitem, orders, customers, suppliers, nations, month)
 
 

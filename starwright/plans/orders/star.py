@@ -25,15 +25,16 @@ SORT_KEYS = {
 _BUCKET_KEYS = {"lineorder": "lo_partkey", "part": "p_partkey"}
 
 
-def with_nation_and_region(
-    parties: DataFrame, prefix: str, nation: DataFrame, region: DataFrame
+def with_place(
+    parties: DataFrame, prefix: str, nation: DataFrame, region: DataFrame | None = None
 ) -> DataFrame:
-    """Customers (prefix `c`) or suppliers (`s`) with the names of their nation and region."""
+    """Customers (prefix `c`) or suppliers (`s`) with their nation and, if given, its region."""
     key = f"{prefix}_nationkey"
-    places = nation.join(region, F.expr("n_regionkey = r_regionkey"), "left").selectExpr(
-        f"n_nationkey AS {key}", f"n_name AS {prefix}_nation", f"r_name AS {prefix}_region"
-    )
-    return parties.join(places, key, "left").drop(key)
+    columns = [f"n_nationkey AS {key}", f"n_name AS {prefix}_nation"]
+    if region is not None:
+        nation = nation.join(region, F.expr("n_regionkey = r_regionkey"), "left")
+        columns.append(f"r_name AS {prefix}_region")
+    return parties.join(nation.selectExpr(*columns), key, "left").drop(key)
 
 
 def order_lines(lineitem: DataFrame, orders: DataFrame) -> DataFrame:
@@ -71,8 +72,8 @@ def load_order_star(
     tables = {
         "lineorder": order_lines(lineitem, orders),
         "part": part,
-        "customer": with_nation_and_region(customer, "c", *places),
-        "supplier": with_nation_and_region(supplier, "s", *places),
+        "customer": with_place(customer, "c", *places),
+        "supplier": with_place(supplier, "s", *places),
         "dates": date_dimension(orders, "o_orderdate"),
     }
     order = {**SORT_KEYS, **(sort_keys or {})}

@@ -6,7 +6,7 @@ from starwright.functions.text import empty_to_null
 from starwright.operators.cleaning import drop_missing_keys, map_text_columns
 from starwright.plans.plays import feeds
 from starwright.sources.files import read_csv, write_csv
-from starwright.sources.tables import TableSpec
+from starwright.sources.tables import TableSpec, claim_for_overwrite, table_path
 
 EXTRACT = TableSpec(
     "listens",
@@ -40,7 +40,8 @@ def consolidate_daily_files(spark: SparkSession, daily_files: str, output: str)
 
     The extract is a folder of parts, each with a header, because one file would need one task.
     """
-    path = f"{output}/{EXTRACT.name}"
+    path = table_path(output, EXTRACT.name)
     extract = listens(read_daily_files(spark, daily_files)).to(EXTRACT.schema)
+    claim_for_overwrite(spark, path)
     write_csv(extract, path, quote_all=True, mode="overwrite")
     return read_csv(spark, path, EXTRACT.columns)

@@ -33,7 +33,7 @@ USERS = TableSpec(
     key=("user_id",),
     newest_by=feeds.EVENT_ORDER,
 )
-TIME = TableSpec("time", TIME_COLUMNS, partition_by=("year", "month"))
+TIME = TableSpec("time", TIME_COLUMNS, partition_by=("year", "month"), regroup=False)
 SONGPLAYS = TableSpec(
     "songplays", f"songplay_id bigint, start_time timestamp_ntz, {facts.PLAY_DETAILS}"
 )

@@ -13,7 +13,7 @@ from starwright.plans.plays import dimensions, facts, feeds, staged_star
 from starwright.runtime.parallel import run_together
 from starwright.runtime.scratch import Scratch
 from starwright.sources.json_paths import read_json_paths
-from starwright.sources.tables import TableSpec
+from starwright.sources.tables import Table, TableSpec
 from starwright.sources.warehouse import Warehouse
 
 STAGING_EVENTS = TableSpec(
@@ -63,6 +63,16 @@ def expected_row_counts(events: DataFrame, catalog: DataFrame) -> DataFrame:
     return counts.union(matched.unpivot([], None, *counts.columns))
 
 
+def _store_with_identity(songplays: Table, plays: DataFrame) -> None:
+    """Store the plays under unique ids that start at 0. Gaps are allowed, so one write suffices."""
+    songplays.append(plays.withColumn("songplay_id", F.monotonically_increasing_id()))
+    first_id = songplays.read().agg(F.min("songplay_id")).first()[0]
+    if first_id:
+        # The plays are so few that the first task got none.
+        with Scratch(songplays.spark, "songplays") as scratch:
+            songplays.replace(number_rows(plays, "songplay_id", scratch, start=0))
+
+
 def load_warehouse_star(
     spark: SparkSession,
     song_files: str,
@@ -85,10 +95,8 @@ def load_warehouse_star(
     staged = star["staging_events"].read(), star["staging_songs"].read()
 
     def fill_fact_and_time() -> None:
-        with Scratch(spark, "songplays") as scratch:
-            matched = facts.distinct_matched_plays(*staged)
-            songplays = number_rows(matched, "songplay_id", scratch, start=0)
-            star.append(songplays=songplays, time=staged_star.play_times(songplays))
+        _store_with_identity(star["songplays"], facts.distinct_matched_plays(*staged))
+        star.append(time=staged_star.play_times(star["songplays"].read()))
 
     run_together(spark, fill_fact_and_time, lambda: star.append(**described_entities(*staged)))
     return star.read()

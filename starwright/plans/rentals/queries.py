@@ -215,5 +215,5 @@ def inventory_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stock_by_film_and_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each film's copies on the shelf and out, per store."""
+    """Each film's copies on the shelf and out, per store; `stock.copies` lists their ids."""
     return stock.stock_counts(*read_tables(spark, data_dir, "inventory", "rentals"))

@@ -5,12 +5,22 @@ from collections.abc import Mapping
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+# These can only be chosen when a session starts.
+_AT_START = {
+    "spark.ui.enabled": "false",
+    # A load or a stream batch has more stages than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column expression doubles the time to build a wide plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 _TUNING = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the next operator must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join without sorting the fact when each task's share of the dimension turns out to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 
@@ -22,8 +32,7 @@ def open_session(
     Its web page stays off. The jobs also accept any other session: no result depends on the
     session's time zone or ANSI mode.
     """
-    conf = SparkConf().setAppName(app_name).set("spark.ui.enabled", "false")
-    conf.setAll(list((settings or {}).items()))
+    conf = SparkConf().setAppName(app_name).setAll(list({**_AT_START, **(settings or {})}.items()))
     spark = SparkSession.builder.config(conf=conf).getOrCreate()
     chosen = spark.sparkContext.getConf()
     for name, value in _TUNING.items():

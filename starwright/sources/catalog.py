@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from starwright.operators.joins import union_all
 from starwright.runtime import filesystem
-from starwright.sources.tables import noted_spec
-from starwright.sources.versioned import current_version
+from starwright.sources.tables import claim_for_overwrite, noted_spec
+from starwright.sources.versioned import current_folder
 
 
 def qualified(*parts: str) -> str:
@@ -41,8 +41,7 @@ def register_lake(spark: SparkSession, root: str, database: str) -> list[str]:
 
 def register_folder(spark: SparkSession, folder: str, table: str) -> None:
     """Expose one plain or versioned Parquet folder as an external table."""
-    version = current_version(spark, folder)
-    path = f"{folder}/{version}" if version else folder
+    path = current_folder(spark, folder)
     # Without a note, Spark infers the columns from the files and the subfolders' names.
     definition = "USING parquet"
     if spec := noted_spec(spark, path):
@@ -88,6 +87,7 @@ def write_colocated(
     Two tables with the same number of buckets join on their keys without a shuffle. The rows are
     rebalanced into their buckets, so each is one file unless it is hot enough to be split.
     """
+    claim_for_overwrite(rows.sparkSession, path)
     _forget(rows.sparkSession, table)
     writer = rows.hint("rebalance", buckets, key).write.bucketBy(buckets, key).sortBy(*sort_by)
     writer.saveAsTable(table, "parquet", "overwrite", path=path)

@@ -1,6 +1,7 @@
 """Stored tables: Parquet folders with a declared schema and layout, under a warehouse root."""
 
 import json
+import re
 import secrets
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -31,8 +32,8 @@ class TableSpec:
         newest_by: The columns that tell which of two rows with one key is the newer.
         partition_by: The columns that name subfolders.
         sort_by: The order of the rows within and across files, which lets scans skip data.
-        arrives_grouped: The rows come from files that are already split like the subfolders, so
-            they need no shuffle to avoid small files.
+        regroup: Whether a write first gathers each subfolder's rows, to avoid small files. That
+            shuffle is wasted if rows come grouped already or a write spans only a few subfolders.
     """
 
     name: str
@@ -41,7 +42,7 @@ class TableSpec:
     newest_by: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
-    arrives_grouped: bool = False
+    regroup: bool = True
 
     @cached_property
     def schema(self) -> StructType:
@@ -58,11 +59,9 @@ class Table:
     """A plain Parquet folder that any engine can read. It assumes one writer at a time."""
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
-        if spec.name in ("", ".", "..") or "/" in spec.name:
-            raise ValueError(f"{spec.name!r} cannot name a folder under the warehouse root")
         self.spark = spark
         self.spec = spec
-        self.path = f"{root}/{spec.name}"
+        self.path = table_path(root, spec.name)
 
     def exists(self) -> bool:
         """Whether the table was ever created or written."""
@@ -70,7 +69,7 @@ class Table:
 
     def has_files(self) -> bool:
         """Whether any data was written; a table that was only created has none."""
-        return filesystem.any_match(self.spark, f"{self.path}/[^_.]*")
+        return _holds_data(self.spark, self.path)
 
     def read(self) -> DataFrame:
         """The rows stored now, with the columns in their declared order."""
@@ -127,6 +126,8 @@ class Table:
         return self.read().where(reduce(and_, conditions))
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+        if mode == "overwrite":
+            claim_for_overwrite(self.spark, self.path)
         writer = self._arranged(rows.to(self.spec.schema)).write.mode(mode).options(**options)
         # By default all writes stage their files in one folder, and this one's commit would also
         # publish whatever a killed job had finished there.
@@ -140,7 +141,7 @@ class Table:
             # Opening many subfolders takes time even for few rows, so keep all tasks for that.
             parts = shuffle_partitions(self.spark) if spec.partition_by else None
             return sort_evenly(rows, *spec.partition_by, *spec.sort_by, parts=parts)
-        if spec.partition_by and not spec.arrives_grouped:
+        if spec.partition_by and spec.regroup:
             # Unlike a repartition, a rebalance splits a hot subfolder between tasks.
             return rows.hint("rebalance", *spec.partition_by)
         return rows
@@ -151,6 +152,31 @@ class Table:
             filesystem.write_note(self.spark, note, json.dumps(asdict(self.spec), indent=2))
 
 
+def table_path(root: str, name: str) -> str:
+    """The folder of a table, which is always directly under the root and never the root itself."""
+    if not re.fullmatch(r"[^\W_][\w-]*", name):
+        raise ValueError(f"{name!r} cannot name a folder under the warehouse root")
+    return f"{root}/{name}"
+
+
+def claim_for_overwrite(spark: SparkSession, path: str) -> None:
+    """Raise unless a table folder is unused or ours, so a mistyped root destroys nobody's files.
+
+    The claim is recorded beside the folder, where it outlasts an overwrite that stops half way.
+    """
+    root, name = path.rsplit("/", 1)
+    claim = f"{root}/_claims/{name}"
+    if filesystem.exists(spark, claim):
+        return
+    if _holds_data(spark, path) and not filesystem.exists(spark, f"{path}/{TABLE_NOTE}"):
+        raise FileExistsError(f"{path} holds files that this library did not write")
+    filesystem.write_note(spark, claim, "")
+
+
+def _holds_data(spark: SparkSession, path: str) -> bool:
+    return filesystem.any_match(spark, f"{path}/[^_.]*")
+
+
 def noted_spec(spark: SparkSession, path: str) -> TableSpec | None:
     """The spec that a `Table` left in its folder; None for folders written by other tools."""
     note = filesystem.read_note(spark, f"{path}/{TABLE_NOTE}")

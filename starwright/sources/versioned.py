@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from starwright.operators.merging import latest_per_key, upsert
 from starwright.runtime import filesystem
-from starwright.sources.tables import TABLE_NOTE, Table, TableSpec, no_rows
+from starwright.sources.tables import TABLE_NOTE, Table, TableSpec, no_rows, table_path
 
 # The version before the current one stays for queries that began before the switch.
 _VERSIONS_KEPT = 2
@@ -23,14 +23,19 @@ def _versions(spark: SparkSession, path: str) -> list[str]:
     return [name for name in filesystem.subfolders(spark, path) if re.fullmatch(r"v\d{10}", name)]
 
 
-def current_version(spark: SparkSession, path: str) -> str | None:
-    """The name of the newest finished version folder under `path`, if there is one."""
+def _current_version(spark: SparkSession, path: str) -> str | None:
     for name in reversed(_versions(spark, path)):
         if filesystem.exists(spark, f"{path}/{name}/{TABLE_NOTE}"):
             return name
     return None
 
 
+def current_folder(spark: SparkSession, path: str) -> str:
+    """Where a table's files are now: in its newest finished version, or else in its own folder."""
+    version = _current_version(spark, path)
+    return f"{path}/{version}" if version else path
+
+
 class VersionedTable:
     """A table whose every change appears at once or not at all. It assumes one writer at a time.
 
@@ -41,7 +46,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
-        self.path = f"{root}/{spec.name}"
+        self.path = table_path(root, spec.name)
         self._written: list[filesystem.OwnFolder] = []
 
     def read(self) -> DataFrame:
@@ -75,7 +80,7 @@ class VersionedTable:
 
     def outdated_versions(self) -> list[str]:
         """The paths of all versions before the current one, for a retention policy to act on."""
-        current = current_version(self.spark, self.path) or ""
+        current = _current_version(self.spark, self.path) or ""
         names = _versions(self.spark, self.path)
         return [f"{self.path}/{name}" for name in names if name < current]
 
@@ -83,7 +88,7 @@ class VersionedTable:
         return Table(self.spark, self.path, replace(self.spec, name=name))
 
     def _current(self) -> Table | None:
-        name = current_version(self.spark, self.path)
+        name = _current_version(self.spark, self.path)
         return self._version(name) if name else None
 
     def _next_version(self) -> tuple[filesystem.OwnFolder, Table]:

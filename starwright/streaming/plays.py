@@ -22,6 +22,7 @@ SEEN_PLAYS = TableSpec(
     "seen_plays",
     "ts bigint, session_id bigint, item_in_session int, level string, week date",
     partition_by=("week",),
+    regroup=False,
 )
 
 

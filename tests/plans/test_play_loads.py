@@ -102,6 +102,12 @@ def test_warehouse_star_keeps_distinct_matches(spark, tmp_path, files, warehouse
     assert counts(again) == expected
 
 
+def test_warehouse_ids_start_at_zero_when_most_tasks_are_empty(spark, settings, files, warehouse):
+    settings({"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 61})
+    ids = tuples(load_warehouse_star(spark, *files, warehouse)["songplays"], "songplay_id")
+    assert ids == [(number,) for number in range(6)]
+
+
 def test_lake_keeps_one_play_per_key(spark, files, warehouse):
     by_user = lake_load.load_event_lake(
         spark, *files, warehouse, ["start_time", "user_id", "song_id"]

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from starwright.sources.tables import Table, TableSpec, read_folder
+from starwright.sources.tables import TABLE_NOTE, Table, TableSpec, read_folder
 from starwright.sources.versioned import VersionedTable
 from starwright.sources.warehouse import Warehouse
 from tests.support.frames import failing_at, frame, stored_files, tuples
@@ -74,6 +74,23 @@ def test_a_table_cannot_stand_for_the_root_or_leave_it(spark, warehouse, name):
         Table(spark, warehouse, replace(PLAIN, name=name))
 
 
+def test_files_of_others_are_never_overwritten(spark, warehouse, things):
+    foreign = Path(warehouse, "things/thesis.txt")
+    foreign.parent.mkdir(parents=True)
+    foreign.write_text("only copy")
+    with pytest.raises(FileExistsError, match="did not write"):
+        Table(spark, warehouse, PLAIN).reset()
+    assert foreign.read_text() == "only copy"
+
+
+def test_an_overwrite_that_stopped_before_its_note_can_be_retried(spark, warehouse, things):
+    table = Table(spark, warehouse, PLAIN)
+    table.replace(things((1, 1)))
+    Path(table.path, TABLE_NOTE).unlink()
+    table.replace(things((2, 2)))
+    assert tuples(table.read()) == [(2, 2)]
+
+
 def test_a_warehouse_resets_its_own_tables_only(spark, warehouse, things):
     other = Table(spark, warehouse, replace(PLAIN, name="other"))
     other.append(things((1, 1)))

@@ -63,3 +63,27 @@ def test_trip_jobs_share_a_warehouse(spark, tmp_path, warehouse):
     """
     assert main(["sql", warehouse, statement, "--save", str(tmp_path / "answer")]) == 0
     assert tuples(spark.read.parquet(str(tmp_path / "answer"))) == [(2, 2, 6)] * 2
+
+
+def test_lookups_and_publishing_work_on_loaded_tables(spark, tmp_path, warehouse, capsys):
+    daily = tmp_path / "daily.csv"
+    daily.write_text(f"{',' * 16}\nAnn,in,Bo,M,4,Li,9,free,,PUT,NextSong,,338,Hit,200,1,7\n")
+    assert main(["load", "lookup_tables", str(daily), warehouse]) == 0
+    for name, *key in (
+        ("session_history", "338", "--item", "4"),
+        ("session_playlist", "7", "338"),
+        ("song_listeners", "Hit"),
+    ):
+        capsys.readouterr()
+        assert main(["lookup", name, warehouse, *key]) == 0
+        assert "Hit" in capsys.readouterr().out
+    published = jobs.database_table(spark, warehouse, "song_listeners", connections=2)
+    assert tuples(published, "song", "user_name") == [("Hit", "Bo Li")]
+
+
+def test_film_lookups(spark, awkward_dir):
+    assert not jobs.film_search(spark, awkward_dir, "the END").isEmpty()
+    stocked = jobs.REPORTS["stock_by_film_and_store"](spark, awkward_dir).where("rented_out > 0")
+    film_id, store_id, *counts = stocked.first()
+    found = [jobs.film_copies(spark, awkward_dir, film_id, store_id, out) for out in (False, True)]
+    assert [copies.count() for copies in found] == counts
