@@ -102,6 +102,16 @@ def month_start(day: date, months_later: int = 0) -> date:
     return date(year, month_index + 1, 1)
 
 
+def month_bounds(moment: ColumnOrName) -> dict[str, Column]:
+    """The `first_day` and `last_day` of a moment's month, and whether it `is_leap_year`."""
+    february = F.add_months(F.trunc(moment, "year"), 1)
+    return {
+        "first_day": F.trunc(moment, "month"),
+        "last_day": F.last_day(moment),
+        "is_leap_year": F.dayofmonth(F.last_day(february)) == 29,
+    }
+
+
 def during(moment: ColumnOrName, start: date, end: date) -> Column:
     """`start <= moment < end`, in a form that Parquet scans can skip data with."""
     value = as_column(moment)

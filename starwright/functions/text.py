@@ -67,5 +67,6 @@ def folded(text: ColumnOrName) -> Column:
     Spark has no Unicode normalisation, so that step runs in Python: apply this to distinct names
     rather than to every row of a log.
     """
-    decomposed = F.pandas_udf(_decompose, "string")(text)
+    # Left deterministic, a later filter or join would pull the call below the caller's distinct.
+    decomposed = F.pandas_udf(_decompose, "string").asNondeterministic()(text)
     return F.regexp_replace(F.lower(decomposed), f"[^{_LETTER_OR_DIGIT}]+", "")

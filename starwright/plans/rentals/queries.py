@@ -43,6 +43,11 @@ def payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.payment_totals(read_table(spark, data_dir, "payments"))
 
 
+def billing_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments and revenue per calendar month, with its first and last day."""
+    return sales.billing_months(read_table(spark, data_dir, "payments"))
+
+
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension of the days that have payments."""
     return date_dimension(read_table(spark, data_dir, "payments"), "payment_date")

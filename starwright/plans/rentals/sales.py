@@ -7,6 +7,7 @@ the shuffle that the next join needs anyway, and a blockbuster arrives there as
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starwright.functions.dates import month_bounds
 from starwright.functions.text import joined
 from starwright.operators.olap import Cube
 from starwright.operators.ranking import top_k
@@ -57,6 +58,16 @@ def monthly_revenue(payments: DataFrame) -> DataFrame:
     return _summed(_revenue(payments), "month")
 
 
+def billing_months(payments: DataFrame) -> DataFrame:
+    """Payments and revenue per calendar month, with the days that each month runs over."""
+    days = payments.groupBy(F.col("payment_date").cast("date").alias("day")).agg(
+        F.count("*").alias("payments"), total(summable("amount")).alias("revenue")
+    )
+    bounds = month_bounds("day")
+    months = days.withColumns(bounds).groupBy(*bounds)
+    return months.agg(F.sum("payments").alias("payments"), total("revenue").alias("revenue"))
+
+
 def customer_cube(
     payments: DataFrame,
     rentals: DataFrame,

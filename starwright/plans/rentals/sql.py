@@ -29,6 +29,14 @@ PAYMENT_TOTALS = f"""
     FROM payments
 """
 
+BILLING_MONTHS = f"""
+    SELECT date_trunc('month', payment_date)::DATE AS first_day,
+           last_day(payment_date) AS last_day,
+           dayofyear(make_date(year(payment_date), 12, 31)) = 366 AS is_leap_year,
+           count(*) AS payments, {_REVENUE} AS revenue
+    FROM payments GROUP BY ALL
+"""
+
 DIM_DATE = """
     SELECT strftime(d, '%Y%m%d')::INT AS date_key, d AS date, year(d)::INT AS year,
            quarter(d)::INT AS quarter, month(d)::INT AS month, day(d)::INT AS day,

@@ -1,5 +1,7 @@
 """The Common Log Format: `host ident user [28/Jun/2019:08:14:30 -0400] "GET /a HTTP/1.0" 200 61`"""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,18 @@ def valid_requests(lines: DataFrame, *fields: str) -> DataFrame:
     return found.select(*(found.found[place].alias(name) for place, name in enumerate(fields, 1)))
 
 
+def custom_requests(
+    lines: DataFrame, parser: Callable[[Column], Column], *fields: str
+) -> DataFrame:
+    """The named fields of lines in another format, one column each.
+
+    `parser` maps the line column to a map of fields, or to null for a line to ignore. A Python
+    parser fits once it is wrapped in `python_function`.
+    """
+    found = lines.select(F.explode(F.array_compact(F.array(parser(F.col("line"))))).alias("found"))
+    return found.select(*(F.try_element_at("found", F.lit(name)).alias(name) for name in fields))
+
+
 def content_size(text: ColumnOrName) -> Column:
     """The size of a response in bytes: 0 for `-`, and null if it is not a number."""
     return F.when(as_column(text) == "-", 0).otherwise(parse_digits(text))

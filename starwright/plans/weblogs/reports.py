@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starwright.operators.ranking import top_k
 from starwright.operators.sketches import heavy_values
-from starwright.plans.weblogs.parsing import content_size, valid_requests
+from starwright.plans.weblogs.parsing import content_size, custom_requests, valid_requests
 
 
 def busiest(
@@ -18,15 +18,10 @@ def busiest(
 ) -> DataFrame:
     """For each field, its `k` commonest values as (`field`, `value`, `requests`), in one scan.
 
-    `parser` serves another log format. It maps the line column to a map of fields, or to null
-    for a line to ignore; a Python parser fits once it is wrapped in `python_function`.
+    A `parser`, as `custom_requests` takes it, serves another log format.
     """
-    if parser is None:
-        requests = valid_requests(lines, *fields)
-        values = requests.unpivot([], list(fields), "field", "value")
-    else:
-        parsed = lines.select(F.explode(parser(F.col("line"))).alias("field", "value"))
-        values = parsed.where(F.col("field").isin(*fields))
+    requests = custom_requests(lines, parser, *fields) if parser else valid_requests(lines, *fields)
+    values = requests.unpivot([], list(fields), "field", "value")
     counts = values.groupBy("field", "value").agg(F.count("*").alias("requests"))
     # Spark keeps only each task's best k per field before it shuffles for this window.
     place = F.row_number().over(Window.partitionBy("field").orderBy(F.desc("requests"), "value"))

@@ -83,6 +83,15 @@ def test_overdue_days_count_calendar_days(spark):
     assert_maps(spark, dates.overdue_days(rented, "x", F.lit(3)), "timestamp_ntz", cases)
 
 
+def test_month_bounds_know_leap_years(spark):
+    cases = {
+        date(2016, 2, 3): (date(2016, 2, 1), date(2016, 2, 29), True),
+        date(1900, 2, 28): (date(1900, 2, 1), date(1900, 2, 28), False),
+        date(2000, 12, 31): (date(2000, 12, 1), date(2000, 12, 31), True),
+    }
+    assert_maps(spark, F.struct(*dates.month_bounds("x").values()), "date", cases)
+
+
 def test_month_start_crosses_years():
     assert dates.month_start(date(2018, 2, 28), -3) == date(2017, 11, 1)
     assert dates.month_start(date(2018, 12, 31), 1) == date(2019, 1, 1)

@@ -1,12 +1,16 @@
 """Each stream runs, gets more files, and restarts as if it had stopped before its last commit."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from starwright.plans.plays.feeds import read_catalog
+from starwright.plans.plays.upsert_load import USERS
+from starwright.sources.versioned import VersionedTable
 from starwright.streaming import bikes, plays
 from tests.support.frames import tuples, write_json_lines
 from tests.support.play_files import event, write_feeds
@@ -85,3 +89,24 @@ def test_a_stream_without_files_gives_empty_tables(spark, tmp_path, feeds, wareh
     events = plays.stream_events(spark, str(tmp_path / "quiet"))
     assert plays.maintain_songplays(events, read_catalog(spark, feeds[0]), warehouse).isEmpty()
     assert plays.maintain_users(events, warehouse).isEmpty()
+
+
+def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, feeds, events, warehouse):
+    def wait_for_users(count):
+        deadline = time.monotonic() + 120
+        while VersionedTable(spark, warehouse, USERS).read().count() != count:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(plays.maintain_users, events, warehouse, every="1 second")
+        try:
+            wait_for_users(2)
+            write_json_lines(Path(feeds[1], "new.part"), event(0, "3", "Hit"))
+            Path(feeds[1], "new.part").rename(Path(feeds[1], "new.json"))
+            wait_for_users(3)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert running.result().count() == 3

@@ -1,6 +1,7 @@
 """Properties of the physical plans that small inputs would not reveal but large ones punish."""
 
 import re
+from itertools import pairwise
 
 import pytest
 
@@ -68,6 +69,12 @@ def test_a_log_line_is_matched_once(spark, sample_dir, name):
     assert initial_plan(spark, name, sample_dir).count("regexp_replace(") == 1
 
 
+def test_names_reach_python_only_after_they_are_counted(spark, sample_dir):
+    steps = initial_plan(spark, "artist_name_anomalies", sample_dir).splitlines()
+    inputs = [below for step, below in pairwise(steps) if "ArrowEvalPython" in step]
+    assert len(inputs) == 2 and all(re.search("Aggregate|Join", step) for step in inputs)
+
+
 @pytest.mark.parametrize(
     "fact",
     [
