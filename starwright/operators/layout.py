@@ -22,15 +22,16 @@ def sort_evenly(rows: DataFrame, *order: ColumnOrName, parts: int | None = None)
     return split_in_order(rows, *order, parts=parts).sortWithinPartitions(*order)
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
+def use_all_cores(scan: DataFrame, *by: ColumnOrName) -> DataFrame:
     """Deal out a file scan that would leave more than half of the cluster idle.
 
     One gzip file or one Parquet row group is read by one task, which would then also do all the
-    parsing that follows. A scan with enough pieces, as any large one has, is left alone.
+    parsing that follows. A scan with enough pieces, as any large one has, is left alone. Rows
+    that agree in `by` are dealt out together.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     pieces = scan.rdd.getNumPartitions()
     if cores <= 2 * pieces <= 4 * cores and len(scan.inputFiles()) == 1:
         # Spark cuts a file by bytes, but only the pieces in which a row group lies get rows.
         pieces = scan.select(F.spark_partition_id()).distinct().count()
-    return scan if cores <= 2 * pieces else scan.repartition(cores)
+    return scan if cores <= 2 * pieces else scan.repartition(cores, *by)

@@ -24,21 +24,20 @@ def term_index(
     def numbered(term: Column, index: Column) -> Column:
         return F.struct(term.alias("term"), (index + 1).alias("position"))
 
-    def end_of_run(term: Column, index: Column) -> Column:
-        return F.when(~term.eqNullSafe(F.get("terms", index + 1)), index + 1)
+    def end_of_run(hit: Column, index: Column) -> Column:
+        return F.when(~hit.term.eqNullSafe(F.get("hits", index + 1).term), index + 1)
 
     hits = F.sort_array(F.transform(words(F.lower(text)), numbered))
     # Exploding one element evaluates the sort once, however often it is used further on.
     ordered = rows.select(key, F.explode(F.array(hits)).alias("hits"))
-    columns = ordered.selectExpr(key, "hits.term AS terms", "hits.position AS places")
-    with_ends = columns.withColumn("ends", F.array_compact(F.transform("terms", end_of_run)))
+    with_ends = ordered.withColumn("ends", F.array_compact(F.transform("hits", end_of_run)))
     runs = with_ends.select("*", F.posexplode_outer("ends").alias("run", "end"))
 
     start = F.zeroifnull(F.get("ends", F.col("run") - 1))
     index = runs.select(
-        F.get("terms", start).alias("term"),
+        F.get("hits", start).term.alias("term"),
         key,
-        F.slice("places", start + 1, F.col("end") - start).alias("positions"),
+        F.slice("hits", start + 1, F.col("end") - start).position.alias("positions"),
     )
     return index.where(F.col("term").isNotNull() & ~F.col("term").isin(*stop_words))
 

@@ -27,32 +27,31 @@ _BLOCK_LINE = r"\A\s*value\s+\$?(\w+)\s*\z"
 _ENTRY_LINE = r"\A\s*(\d+|'[^']*')\s*=\s*'([^']*+(?:''[^']*+)*+)'\s*+;?\s*\z"
 
 
-def code_entries(lines: DataFrame, path: str = "labels.sas") -> DataFrame:
-    """Every `code = 'label'` line of a SAS label file, with its block's name and its `line_no`."""
+def read_codes(lines: DataFrame, path: str = "labels.sas") -> DataFrame:
+    """The `format_name`, `code` and `label` of each `code = 'label'` line in a SAS label file.
+
+    Of several lines for one code the last wins; `line_no` tells which that was.
+    """
     opened_block = empty_to_null(F.regexp_extract("line", _BLOCK_LINE, 1)).alias("format_name")
     numbered = lines.where(F.col("path") == path).select("line_no", "line", opened_block)
     in_blocks = fill_down(numbered, "line_no", "format_name").where("format_name IS NOT NULL")
-    return in_blocks.where(F.col("line").rlike(_ENTRY_LINE)).select(
+    entries = in_blocks.where(F.col("line").rlike(_ENTRY_LINE)).select(
         "format_name",
         F.btrim(F.regexp_extract("line", _ENTRY_LINE, 1), F.lit("'")).alias("code"),
         F.replace(F.regexp_extract("line", _ENTRY_LINE, 2), F.lit("''"), F.lit("'")).alias("label"),
         "line_no",
     )
+    return latest_per_key(entries, ["format_name", "code"], ["line_no"])
 
 
-def code_tables(entries: DataFrame) -> DataFrame:
-    """One label per format and code; the last entry wins."""
-    return latest_per_key(entries, ["format_name", "code"], ["line_no"]).drop("line_no")
-
-
-def code_table(entries: DataFrame, format_name: str) -> DataFrame:
+def code_table(codes: DataFrame, format_name: str) -> DataFrame:
     """The `code` and `label` of one format."""
-    return code_tables(entries.where(F.col("format_name") == format_name)).drop("format_name")
+    return codes.where(F.col("format_name") == format_name).select("code", "label")
 
 
-def numbered_codes(entries: DataFrame, format_name: str) -> DataFrame:
+def numbered_codes(codes: DataFrame, format_name: str) -> DataFrame:
     """A format's `code` and `label` by the `number` that records store; `007` and `7` are one."""
-    numbered = entries.where(F.col("format_name") == format_name).select(
+    numbered = codes.where(F.col("format_name") == format_name).select(
         parse_digits("code").alias("number"), "code", "label", "line_no"
     )
     return latest_per_key(numbered.dropna(subset="number"), ["number"], ["line_no"]).drop("line_no")
@@ -61,17 +60,17 @@ def numbered_codes(entries: DataFrame, format_name: str) -> DataFrame:
 def store_code_tables(lines: DataFrame, lake: str) -> DataFrame:
     """Replace the lake's code tables, one folder per format, from the packed label file."""
     table = Table(lines.sparkSession, lake, CODES)
-    table.replace(code_tables(code_entries(lines)))
+    table.replace(read_codes(lines))
     return table.read()
 
 
-def ports(entries: DataFrame) -> DataFrame:
+def ports(codes: DataFrame) -> DataFrame:
     """The ports of entry, with labels like `SEATTLE, WA` split into city and state."""
     label = F.col("label")
     is_placeholder = label.rlike(rf"\A(?:{'|'.join(PLACEHOLDER_PORTS)})")
     city = F.trim(F.regexp_replace(label, r",[^,]*\z", ""))
     state = empty_to_null(F.regexp_extract(label, r", *([A-Z]{2})(?: [^,]*)?\z", 1))
-    return code_table(entries, PORTS).withColumn("label", F.trim(label)).select(
+    return code_table(codes, PORTS).withColumn("label", F.trim(label)).select(
         "code",
         "label",
         F.when(~is_placeholder, city).alias("city"),

@@ -50,7 +50,8 @@ def register_lake(spark: SparkSession, data_dir: str, database: str = "open_data
 def arrival_snowflake_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the open data, store and check the arrivals model, and count its tables' rows."""
     arrivals, readings, lines = read_tables(spark, data_dir, *_ALL_TABLES)
-    staged = staging.stage_all(arrivals, readings, lines, fresh_folder(spark, "lake"))
+    needed = snowflake.FACT_SOURCES.values()
+    staged = staging.stage_all(arrivals, readings, lines, fresh_folder(spark, "lake"), needed)
     return row_counts(snowflake.load_snowflake(staged, lines, fresh_folder(spark, "snowflake")))
 
 
@@ -61,7 +62,7 @@ def code_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_port(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ports of entry with city and state, placeholders flagged."""
-    return codes.ports(codes.code_entries(_lines(spark, data_dir)))
+    return codes.ports(codes.read_codes(_lines(spark, data_dir)))
 
 
 def dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +111,7 @@ def arrivals_by_occupation_and_visa(spark: SparkSession, data_dir: str) -> DataF
 
 def arrivals_by_origin_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals per country of citizenship and of residence."""
-    countries = codes.numbered_codes(codes.code_entries(_lines(spark, data_dir)), codes.COUNTRIES)
+    countries = codes.numbered_codes(codes.read_codes(_lines(spark, data_dir)), codes.COUNTRIES)
     return reports.by_origin_country(_arrivals(spark, data_dir), countries)
 
 

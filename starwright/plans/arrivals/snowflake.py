@@ -67,10 +67,10 @@ def _geography_key(state: str) -> Column:
     return F.when(is_place, short_key(state, F.upper("city"))).alias("geography_key")
 
 
-def dimensions(staged: Mapping[str, DataFrame], entries: DataFrame) -> dict[str, DataFrame]:
-    """The eight dimensions, from the staged tables and the label file's entries."""
+def dimensions(staged: Mapping[str, DataFrame], labels: DataFrame) -> dict[str, DataFrame]:
+    """The eight dimensions, from the staged tables and the label file's codes."""
     arrivals, temperatures = staged[staging.ARRIVALS], staged[staging.TEMPERATURES]
-    ports = codes.ports(entries)
+    ports = codes.ports(labels)
 
     def keyed(rows: DataFrame, column: str, key: str) -> DataFrame:
         return rows.select(short_key(column).alias(key), "*")
@@ -91,9 +91,9 @@ def dimensions(staged: Mapping[str, DataFrame], entries: DataFrame) -> dict[str,
         ]
     )
     return {
-        "dim_country": keyed(codes.code_table(entries, codes.COUNTRIES), "code", "country_key"),
+        "dim_country": keyed(codes.code_table(labels, codes.COUNTRIES), "code", "country_key"),
         "dim_port": keyed(ports, "code", "port_key").select("*", _geography_key("state")),
-        "dim_mode": keyed(codes.code_table(entries, codes.MODES), "code", "mode_key"),
+        "dim_mode": keyed(codes.code_table(labels, codes.MODES), "code", "mode_key"),
         "dim_visa_type": values_of("visatype", "visa_type_key"),
         "dim_airline": values_of("airline", "airline_key"),
         "dim_person": people.select(short_key(*_PERSON).alias("person_key"), "*"),
@@ -102,11 +102,11 @@ def dimensions(staged: Mapping[str, DataFrame], entries: DataFrame) -> dict[str,
     }
 
 
-def arrival_facts(arrivals: DataFrame, entries: DataFrame) -> DataFrame:
+def arrival_facts(arrivals: DataFrame, labels: DataFrame) -> DataFrame:
     """The staged arrivals with keys in place of their codes; an unknown code has a null key."""
-    countries = codes.numbered_codes(entries, codes.COUNTRIES).select("number", short_key("code"))
-    modes = codes.numbered_codes(entries, codes.MODES).select("number", short_key("code"))
-    ports = codes.code_table(entries, codes.PORTS).select("code", short_key("code"))
+    countries = codes.numbered_codes(labels, codes.COUNTRIES).select("number", short_key("code"))
+    modes = codes.numbered_codes(labels, codes.MODES).select("number", short_key("code"))
+    ports = codes.code_table(labels, codes.PORTS).select("code", short_key("code"))
     facts = arrivals
     for lookup, column, key in (
         (countries, "i94cit", "citizenship_key"),
@@ -125,7 +125,7 @@ def arrival_facts(arrivals: DataFrame, entries: DataFrame) -> DataFrame:
     return facts.withColumns(keys).drop("visatype", "airline", *_PERSON, "arrdate", "depdate")
 
 
-def facts(staged: Mapping[str, DataFrame], entries: DataFrame) -> dict[str, DataFrame]:
+def facts(staged: Mapping[str, DataFrame], labels: DataFrame) -> dict[str, DataFrame]:
     """The three facts, each with one row per staged row."""
     temperatures = staged[staging.TEMPERATURES].select(
         date_key("dt").alias("date_key"),
@@ -135,7 +135,7 @@ def facts(staged: Mapping[str, DataFrame], entries: DataFrame) -> dict[str, Data
     )
     demographics = staged[staging.DEMOGRAPHICS].select(_geography_key("state_code"), "*")
     return {
-        "fact_arrival": arrival_facts(staged[staging.ARRIVALS], entries),
+        "fact_arrival": arrival_facts(staged[staging.ARRIVALS], labels),
         "fact_temperature": temperatures,
         "fact_demographic": demographics.drop("city", "state", "state_code"),
     }
@@ -161,8 +161,8 @@ def load_snowflake(
     spark = lines.sparkSession
     with Scratch(spark, "labels") as scratch:
         # Stored first, so that Spark sees how small the code tables are when it plans the joins.
-        entries = scratch.materialize(codes.code_entries(lines))
-        tables = {**facts(staged, entries), **dimensions(staged, entries)}
+        labels = scratch.materialize(codes.read_codes(lines))
+        tables = {**facts(staged, labels), **dimensions(staged, labels)}
         model = create_tables_as(spark, warehouse, **tables)
     run_together(
         spark,

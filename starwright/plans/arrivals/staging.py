@@ -96,16 +96,20 @@ def load_temperatures(
 
 
 def stage_all(
-    arrivals: DataFrame, readings: DataFrame, lines: DataFrame, lake: str
+    arrivals: DataFrame,
+    readings: DataFrame,
+    lines: DataFrame,
+    lake: str,
+    tables: Collection[str] = (ARRIVALS, AIRPORTS, DEMOGRAPHICS, TEMPERATURES),
 ) -> dict[str, DataFrame]:
-    """Stage arrivals, temperatures, and the airports and demographics among the packed files."""
+    """Stage the data sets side by side; airports and demographics are among the packed files."""
     steps = {
-        ARRIVALS: partial(stage_arrivals, arrivals, lake),
-        AIRPORTS: partial(stage_airports, cleaning.airport_records(lines), lake),
-        DEMOGRAPHICS: partial(stage_demographics, cleaning.demographic_records(lines), lake),
-        TEMPERATURES: partial(stage_temperatures, readings, geocoder_answers(lines), lake),
+        ARRIVALS: lambda: stage_arrivals(arrivals, lake),
+        AIRPORTS: lambda: stage_airports(cleaning.airport_records(lines), lake),
+        DEMOGRAPHICS: lambda: stage_demographics(cleaning.demographic_records(lines), lake),
+        TEMPERATURES: lambda: stage_temperatures(readings, geocoder_answers(lines), lake),
     }
-    return dict(zip(steps, run_together(arrivals.sparkSession, *steps.values())))
+    return dict(zip(tables, run_together(lines.sparkSession, *(steps[name] for name in tables))))
 
 
 def stage_files(

@@ -3,7 +3,11 @@
 Plays are always counted per name before they meet the catalogue, so a hit song joins as one row.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from itertools import starmap
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.text import folded, has_text
@@ -28,11 +32,6 @@ def _as_logged(catalog: DataFrame) -> DataFrame:
     return catalog.selectExpr("artist_name AS artist", "title AS song", "duration AS length")
 
 
-def _flag_known(counts: DataFrame, catalog: DataFrame, names: list[str], flag: str) -> DataFrame:
-    known = _as_logged(catalog).select(*names).distinct().withColumn(flag, F.lit(True))
-    return join_lookup(counts, known, names, "left").withColumn(flag, F.col(flag).isNotNull())
-
-
 def plays_by_song(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Known users' plays per current song, matched on title, artist and exact length."""
     known = facts.recordings(dimensions.current_songs(catalog), dimensions.current_artists(catalog))
@@ -41,19 +40,32 @@ def plays_by_song(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def match_rates(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The share of plays that some catalogue row identifies, for each of the `MATCH_RULES`."""
+    """The share of plays that some catalogue row identifies, for each of the `MATCH_RULES`.
+
+    Play counts and catalogue rows meet in one aggregation, instead of in a join per rule.
+    """
+
+    def under(rule: str, names: list[str]) -> Column:
+        compared = (F.col(n) if n in names else F.lit(None).alias(n) for n in facts.RECORDING)
+        known = reduce(and_, map(F.isnotnull, names), F.isnull("plays"))
+        return F.struct(F.lit(rule).alias("match_on"), *compared, "plays", known.alias("known"))
+
+    both = union_all([_counted(plays(events), *facts.RECORDING), _as_logged(catalog)])
+    met = (
+        both.select(F.inline(F.array(*starmap(under, MATCH_RULES.items()))))
+        .groupBy("match_on", *facts.RECORDING)
+        .agg(F.sum("plays").alias("plays"), F.bool_or("known").alias("known"))
+    )
 
-    def totals(rule: str, names: list[str]) -> DataFrame:
-        known = _as_logged(catalog).select(*names).distinct().withColumn("known", F.lit(True))
-        counts = by_recording.groupBy(*names).agg(F.sum("plays").alias("plays"))
-        return counts.join(known, names, "left").agg(
+    def totals(rule: str) -> Column:
+        counted = F.when(F.col("match_on") == rule, F.col("plays"))
+        return F.struct(
             F.lit(rule).alias("match_on"),
-            F.expr("coalesce(sum(plays), 0)").alias("plays"),
-            F.expr("coalesce(sum(plays) FILTER (WHERE known), 0)").alias("matched"),
+            F.zeroifnull(F.sum(counted)).alias("plays"),
+            F.zeroifnull(F.sum(F.when(F.col("known"), counted))).alias("matched"),
         )
 
-    by_recording = _counted(plays(events), *facts.RECORDING)
-    report = union_all(totals(rule, names) for rule, names in MATCH_RULES.items())
+    report = met.agg(F.array(*map(totals, MATCH_RULES)).alias("rules")).select(F.inline("rules"))
     return report.withColumn("match_rate", F.try_divide("matched", "plays"))
 
 
@@ -62,7 +74,8 @@ def unmatched_names(events: DataFrame, catalog: DataFrame) -> DataFrame:
     names = ["artist", "song"]
     counts = _counted(plays(events).dropna(subset=names), *names)
     missing = counts.join(_as_logged(catalog).select(*names).distinct(), names, "left_anti")
-    return _flag_known(missing, catalog, ["artist"], "artist_known")
+    artists = _as_logged(catalog).select("artist", F.lit(True).alias("artist_known")).distinct()
+    return join_lookup(missing, artists, ["artist"], "left").fillna(False, "artist_known")
 
 
 def artist_name_anomalies(events: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -71,13 +71,13 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = read_table(spark, data_dir, child)
         return ForeignKey(f"{child}.{column}", rows, column, parent, parent_column)
 
-    entries = codes.code_entries(read_table(spark, data_dir, "open_data_lines"))
+    labels = codes.read_codes(read_table(spark, data_dir, "open_data_lines"))
     to_tables = [
         link(child, column, read_table(spark, data_dir, parent), column)
         for child, column, parent in FOREIGN_KEYS
     ]
     to_codes = [
-        link("arrivals", column, entries.where(entries.format_name == format_name), "code")
+        link("arrivals", column, codes.code_table(labels, format_name), "code")
         for column, format_name in CODED_ARRIVAL_COLUMNS.items()
     ]
     return checks.check_foreign_keys(to_tables + to_codes)

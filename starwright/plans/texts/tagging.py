@@ -99,13 +99,15 @@ def _is_number() -> Column:
 def _with_habits(usages: DataFrame) -> DataFrame:
     """Add how a capitalised word is mostly written where no sentence start demands a capital.
 
-    That is `capital`, `small`, or null without evidence. Other words are simply `small`.
+    That is `capital`, `small`, or null without evidence. Function words, and words that are not
+    capitalised here, are simply `small`.
     """
     inside = F.col("before") != _SENTENCE_START
     vote = F.when(~_is_capitalized(), -1).when(inside, 1).otherwise(0) * F.col("occurrences")
     # A spelling has at most one usage per casing and preceding mark, so these groups are small.
     votes = F.sum(vote).over(Window.partitionBy("lowered"))
-    habit = F.when(~_is_capitalized() | (votes < 0), "small").when(votes > 0, "capital")
+    is_small = ~_is_capitalized() | F.col("lowered").isin(*_LEXICON) | (votes < 0)
+    habit = F.when(is_small, "small").when(votes > 0, "capital")
     return usages.withColumn("lowered", F.lower("word")).withColumn("habit", habit)
 
 

@@ -91,6 +91,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows; adding them again stores them again."""
+        self._require_same_columns()
         self._write(rows, "append")
 
     def replace(self, rows: DataFrame) -> None:
@@ -99,6 +100,7 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the subfolders that `rows` fall into and leave all others as they are."""
+        self._require_same_columns()
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str] = ()) -> None:
@@ -125,6 +127,11 @@ class Table:
             conditions.append(listed | F.col(name).isNull() if None in values else listed)
         return self.read().where(reduce(and_, conditions))
 
+    def _require_same_columns(self) -> None:
+        stored = noted_spec(self.spark, self.path)
+        if stored and stored.schema != self.spec.schema:
+            raise ValueError(f"{self.path} was stored with other columns: {stored.schema.toDDL()}")
+
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         if mode == "overwrite":
             claim_for_overwrite(self.spark, self.path)

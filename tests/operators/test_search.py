@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from starwright.operators.search import search, term_index
 from tests.support.frames import frame, tuples
@@ -19,3 +20,9 @@ def test_search_needs_every_word(index):
     assert search(index, "id", "hat of cat").collect() == [(1, 3)]
     assert search(index, "id", "hat dog").isEmpty()
     assert search(index, "id", "the").isEmpty()
+
+
+def test_a_very_long_text_is_indexed_whole(spark):
+    text = " ".join(str(number % 100_000) for number in range(200_000))
+    index = term_index(frame(spark, "id int, text string", [(1, text)]), "id", "text")
+    assert index.agg(F.count("*"), F.max("positions")).first() == (100_000, [100_000, 200_000])

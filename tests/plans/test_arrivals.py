@@ -28,6 +28,8 @@ def test_staging_again_adds_only_new_months_and_late_filings(spark, warehouse):
     stored = staging.stage_arrivals(records((4.0, 2.0), (4.0, 3.0), (5.0, 1.0)), warehouse)
     assert tuples(stored, "i94mon", "cicid") == [(4, 1), (4, 2), (4, 3), (5, 1)]
     assert Path(warehouse, "stage_arrivals/i94yr=2016/i94mon=5").is_dir()
+    with pytest.raises(ValueError, match="other columns"):
+        staging.stage_arrivals(records((6.0, 1.0)), warehouse, dropped=["count"])
 
 
 def test_rows_merge_only_if_they_differ_in_dropped_columns(spark):

@@ -89,6 +89,11 @@ def test_only_capitalised_words_become_names(spark, request, folder):
     assert names and all(name.word[0].isupper() and name.word != "The" for name in names)
 
 
+def test_a_very_long_text_is_read_to_its_end(spark):
+    book = frame(spark, "text string", [("She met Ann. " * 100_000 + "It was Zoe.",)])
+    assert tuples(tagging.count_proper_nouns(book)) == [("Ann", "NNP", 100_000), ("Zoe", "NNP", 1)]
+
+
 def test_texts_without_words_have_no_names(spark):
     assert tagging.count_proper_nouns(frame(spark, "text string", [("?",), (None,)])).isEmpty()
 
