@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
@@ -74,7 +75,8 @@ def _add_job(commands, name: str, job: Callable) -> None:
             parser.add_argument(parameter.name, **settings)
         else:
             option = f"--{parameter.name.replace('_', '-')}"
-            parser.add_argument(option, default=parameter.default, help="%(default)s", **settings)
+            hint = "default: %(default)s" if parameter.default else None
+            parser.add_argument(option, default=parameter.default, help=hint, **settings)
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     parser.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
 
@@ -96,6 +98,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status: 0, or 1 after a failed quality check."""
     options = vars(build_parser().parse_args(argv))
     command, job, show, save = (options.pop(name) for name in ("command", "job", "show", "save"))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(starwright.__name__).setLevel(logging.INFO)
     try:
         result = job(open_session(f"starwright {command}"), **options)
         if isinstance(result, Mapping):

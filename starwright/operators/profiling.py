@@ -1,6 +1,8 @@
-"""Getting to know a table: sizes, value ranges and empty columns, each in a single scan."""
+"""Getting to know a table: sizes, value ranges and empty columns, reading each column once."""
 
+from collections import defaultdict
 from collections.abc import Mapping
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +10,16 @@ from pyspark.sql.types import NumericType, StringType, StructField
 
 from starwright.operators.joins import union_all
 
+# Result column, aggregate, the kind of column that it applies to, and its type.
+_STATISTICS = (
+    ("mean", "avg", NumericType, "double"),
+    ("stddev", "stddev_samp", NumericType, "double"),
+    ("min_value", "min", NumericType, "double"),
+    ("max_value", "max", NumericType, "double"),
+    ("min_text", "min", StringType, "string"),
+    ("max_text", "max", StringType, "string"),
+)
+
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row of (`table_name`, `row_count`) per table, empty ones included."""
@@ -24,26 +36,21 @@ def describe_columns(rows: DataFrame) -> DataFrame:
     """
     # Positional names keep odd column names out of the SQL text.
     plain = rows.toDF(*(f"c{position}" for position in range(len(rows.columns))))
-    summaries = [_summary(column, field) for column, field in zip(plain.columns, rows.schema)]
-    return plain.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+    # Text needs Spark's slower kind of aggregation, so the other columns get one of their own.
+    by_kind = defaultdict(list)
+    for column, field in zip(plain.columns, rows.schema):
+        by_kind[isinstance(field.dataType, StringType)].append(_summary(column, field))
+    parts = (plain.agg(F.array(*summaries).alias("summaries")) for summaries in by_kind.values())
+    return union_all(parts).select(F.inline("summaries"))
 
 
 def _summary(column: str, field: StructField) -> Column:
-    def statistic(applies: bool, function: str, data_type: str) -> Column:
-        return F.expr(f"CAST({f'{function}({column})' if applies else 'NULL'} AS {data_type})")
-
-    numeric = isinstance(field.dataType, NumericType)
-    textual = isinstance(field.dataType, StringType)
-    return F.struct(
-        F.lit(field.name).alias("column_name"),
-        F.count(column).alias("value_count"),
-        statistic(numeric, "avg", "double").alias("mean"),
-        statistic(numeric, "stddev_samp", "double").alias("stddev"),
-        statistic(numeric, "min", "double").alias("min_value"),
-        statistic(numeric, "max", "double").alias("max_value"),
-        statistic(textual, "min", "string").alias("min_text"),
-        statistic(textual, "max", "string").alias("max_text"),
-    )
+    def statistic(name: str, function: str, kind: type, result_type: str) -> Column:
+        value = f"{function}({column})" if isinstance(field.dataType, kind) else "NULL"
+        return F.expr(f"CAST({value} AS {result_type}) AS {name}")
+
+    counted = F.lit(field.name).alias("column_name"), F.count(column).alias("value_count")
+    return F.struct(*counted, *starmap(statistic, _STATISTICS))
 
 
 def null_profile(rows: DataFrame, sparse_percent: int = 90) -> DataFrame:

@@ -5,6 +5,7 @@ shared account or a crawler, so hot keys take another way: their rows are cut in
 slices, each slice is summed on its own, and it then adds the total of the slices before it.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,8 @@ from starwright.operators.layout import split_in_order
 from starwright.runtime.scratch import Scratch
 from starwright.runtime.session import shuffle_partitions
 
+log = logging.getLogger(__name__)
+
 # A key with no more rows than this sorts faster in one task than it could be split.
 MIN_HOT_ROWS = 100_000
 
@@ -42,6 +45,7 @@ def running_total(
     if not hot_keys:
         return rows.withColumn(name, total.within([key], ties_share))
 
+    log.info("Splitting the rows of %d hot value(s) of %s", len(hot_keys), key)
     named_keys = [hot_key for hot_key in hot_keys if hot_key is not None]
     is_hot = F.when(F.col(key).isNull(), None in hot_keys).otherwise(F.col(key).isin(named_keys))
     ordinary = rows.where(~is_hot).withColumn(name, total.within([key], ties_share))
@@ -109,7 +113,9 @@ class _Total:
             .select(*group, F.zeroifnull(F.sum("_sum").over(earlier)).alias("_carry"))
         )
         total = F.col("_carry") + self.within(group)
-        carried = join_null_safe(slices, F.broadcast(carries), group)
+        # One slice per task; hashing them would give some tasks several and others none.
+        dealt = slices.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+        carried = join_null_safe(dealt, F.broadcast(carries), group)
         return carried.select(*rows.columns, total.alias(self.name))
 
     def shared_by_ties(self, rows: DataFrame) -> DataFrame:

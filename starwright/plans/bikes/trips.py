@@ -1,5 +1,6 @@
 """Loading trip files, all at once or month by month."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from starwright.sources.datasets import SCHEMAS
 from starwright.sources.files import read_csv
 from starwright.sources.tables import Table, TableSpec
 
+log = logging.getLogger(__name__)
+
 TRIPS = TableSpec("trips", SCHEMAS["bike_trips"])
 MONTHLY_TRIPS = TableSpec(
     "monthly_trips",
@@ -56,7 +59,10 @@ def backfill_trips(
     folders, month = [], month_start(first_month)
     while month <= last_month:
         pattern = f"{{year=,}}{month.year}/{{month=,}}{{0,}}{month.month}"
-        folders += filesystem.matching(spark, f"{trip_files}/{pattern}")
+        found = filesystem.matching(spark, f"{trip_files}/{pattern}")
+        if not found:
+            log.warning("No trip files for %d-%02d under %s", month.year, month.month, trip_files)
+        folders += found
         month = month_start(month, 1)
 
     table = Table(spark, warehouse, MONTHLY_TRIPS)

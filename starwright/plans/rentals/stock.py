@@ -38,5 +38,6 @@ def copies(
 ) -> DataFrame:
     """The ids of a film's copies in one store that are in stock, or else that are out."""
     owned = inventory.where((F.col("film_id") == film_id) & (F.col("store_id") == store_id))
+    lent = _open(rentals).select("inventory_id").distinct()
     how = "left_anti" if in_stock else "left_semi"
-    return owned.join(_open(rentals), "inventory_id", how).select("inventory_id")
+    return owned.join(lent, "inventory_id", how).select("inventory_id")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starwright.operators.joins import union_all
 from starwright.runtime import filesystem
-from starwright.sources.tables import claim_for_overwrite, noted_spec
+from starwright.sources.tables import TABLE_NOTE, claim_for_overwrite, noted_spec
 from starwright.sources.versioned import current_folder
 
 
@@ -16,13 +16,15 @@ def qualified(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
-def _location(path: str) -> str:
-    return "LOCATION '" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _location(spark: SparkSession, path: str) -> str:
+    # The catalog would look for a relative path under its own warehouse folder.
+    escaped = filesystem.absolute(spark, path).replace("\\", "\\\\").replace("'", "\\'")
+    return f"LOCATION '{escaped}'"
 
 
 def create_database(spark: SparkSession, database: str, root: str) -> None:
     """Make a database for the tables under `root`, unless it exists."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {qualified(database)} {_location(root)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {qualified(database)} {_location(spark, root)}")
 
 
 def register_lake(spark: SparkSession, root: str, database: str) -> list[str]:
@@ -30,7 +32,8 @@ def register_lake(spark: SparkSession, root: str, database: str) -> list[str]:
 
     No data is copied. Calling it again picks up new folders, subfolders, columns and versions.
     """
-    names = filesystem.subfolders(spark, root)
+    folders = filesystem.subfolders(spark, root)
+    names = [name for name in folders if _is_table(spark, current_folder(spark, f"{root}/{name}"))]
     if not names:
         raise FileNotFoundError(f"There are no table folders under {root}")
     create_database(spark, database, root)
@@ -39,6 +42,13 @@ def register_lake(spark: SparkSession, root: str, database: str) -> list[str]:
     return names
 
 
+def _is_table(spark: SparkSession, path: str) -> bool:
+    if filesystem.any_match(spark, f"{path}/{{{TABLE_NOTE},*.parquet}}"):
+        return True
+    partitions = (name for name in filesystem.subfolders(spark, path) if "=" in name)
+    return any(_is_table(spark, f"{path}/{name}") for name in partitions)
+
+
 def register_folder(spark: SparkSession, folder: str, table: str) -> None:
     """Expose one plain or versioned Parquet folder as an external table."""
     path = current_folder(spark, folder)
@@ -49,7 +59,7 @@ def register_folder(spark: SparkSession, folder: str, table: str) -> None:
         if spec.partition_by:
             definition += f" PARTITIONED BY ({', '.join(map(qualified, spec.partition_by))})"
     _forget(spark, table)
-    spark.sql(f"CREATE TABLE {table} {definition} {_location(path)}")
+    spark.sql(f"CREATE TABLE {table} {definition} {_location(spark, path)}")
     if filesystem.any_match(spark, f"{path}/*=*"):
         spark.catalog.recoverPartitions(table)
 
@@ -87,7 +97,8 @@ def write_colocated(
     Two tables with the same number of buckets join on their keys without a shuffle. The rows are
     rebalanced into their buckets, so each is one file unless it is hot enough to be split.
     """
-    claim_for_overwrite(rows.sparkSession, path)
-    _forget(rows.sparkSession, table)
+    spark = rows.sparkSession
+    claim_for_overwrite(spark, path)
+    _forget(spark, table)
     writer = rows.hint("rebalance", buckets, key).write.bucketBy(buckets, key).sortBy(*sort_by)
-    writer.saveAsTable(table, "parquet", "overwrite", path=path)
+    writer.saveAsTable(table, "parquet", "overwrite", path=filesystem.absolute(spark, path))

@@ -18,13 +18,12 @@ MALFORMED = "malformed_line"
 
 def pack_files(spark: SparkSession, root: str) -> DataFrame:
     """The lines of all files under `root`, with paths relative to it. A JSON file is one line."""
-    found = filesystem.matching(spark, root)
-    if len(found) != 1:
-        raise FileNotFoundError(f"{root} must name exactly one folder")
+    if not filesystem.exists(spark, root):
+        raise FileNotFoundError(f"There is no folder {root}")
     files = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
     # The path is URI-encoded, but a plus in it is a plus.
     location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    path = F.substr(location, F.lit(len(found[0]) + 2))
+    path = F.substr(location, F.lit(len(filesystem.absolute(spark, root)) + 2))
     text = F.regexp_replace("value", r"\A\uFEFF|\r?\n\z", "")
     lines = F.when(path.endswith(".json"), F.array(text)).otherwise(F.split(text, r"\r?\n"))
     numbered = files.select(path.alias("path"), F.posexplode(lines).alias("index", "line"))

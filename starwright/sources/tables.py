@@ -1,8 +1,10 @@
 """Stored tables: Parquet folders with a declared schema and layout, under a warehouse root."""
 
 import json
+import logging
 import re
 import secrets
+import time
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property, reduce
@@ -17,6 +19,8 @@ from starwright.operators.merging import new_rows
 from starwright.runtime import filesystem
 from starwright.runtime.session import shuffle_partitions
 
+log = logging.getLogger(__name__)
+
 # Keeps the exact types of folder columns, and all columns of a table that has no rows yet.
 TABLE_NOTE = "_table.json"
 
@@ -139,8 +143,10 @@ class Table:
         # By default all writes stage their files in one folder, and this one's commit would also
         # publish whatever a killed job had finished there.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+        started = time.monotonic()
         writer.partitionBy(*self.spec.partition_by).parquet(self.path)
         self._leave_note()
+        log.info("Wrote %s (%s) in %.1f s", self.path, mode, time.monotonic() - started)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         spec = self.spec

@@ -3,7 +3,9 @@ from tests.support.frames import final_plan, stored_files
 
 
 def test_fact_and_part_join_without_a_shuffle(spark, settings, sample_dir, warehouse):
-    star.load_order_star(spark, sample_dir, warehouse, "colocated", buckets=2)
+    # The first load stands for an earlier session, whose catalog the later ones do not know.
+    for database in ("forgotten", "colocated"):
+        star.load_order_star(spark, sample_dir, warehouse, database, buckets=2)
     stored = star.load_order_star(
         spark, sample_dir, warehouse, "colocated", 4, {"customer": "c_name"}
     )

@@ -4,10 +4,12 @@ from decimal import Decimal
 
 import pytest
 
+from starwright import jobs
 from starwright.operators.checks import check_primary_key, enforce
 from starwright.operators.joins import union_all
 from starwright.plans.rentals import exports, loads, normalization, queries, sales, sql, star, stock
 from starwright.sources.datasets import read_table, read_tables
+from starwright.sources.warehouse import create_tables_as
 from tests.support.comparison import assert_matches_sql
 from tests.support.frames import frame, source, tuples
 
@@ -73,8 +75,9 @@ def test_a_normalised_database_becomes_a_data_folder(spark, tmp_path):
         "rental": source(spark, "rentals", {"rental_id": 1, "inventory_id": 1}),
         "payment": source(spark, "payments", payment),
     }
-    data_dir = str(tmp_path)
-    films = exports.write_exports(database, data_dir)["films"]
+    dump, data_dir = str(tmp_path / "dump"), str(tmp_path / "data")
+    create_tables_as(spark, dump, **database)
+    films = jobs.rental_exports(spark, dump, data_dir)["films"]
     assert tuples(films, "title", "language", "original_language", "categories", "actors") == [
         ("Bare", "English", None, None, None),
         ("Up", "English", "Latin", ["Comedy", "Drama"], [(1, "A", "B")]),

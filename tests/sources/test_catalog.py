@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from starwright.sources import catalog
@@ -15,6 +17,7 @@ def test_a_lake_answers_sql_by_folder_name(spark, warehouse):
     merged = VersionedTable(spark, warehouse, TableSpec.of("merged", rows, key=("n",)))
     merged.upsert(rows)
     rows.write.partitionBy("n").parquet(f"{warehouse}/foreign")
+    rows.write.csv(f"{warehouse}/not_parquet")
 
     assert catalog.register_lake(spark, warehouse, "pond") == ["foreign", "merged", "noted", "void"]
     assert tuples(spark.sql("SELECT code, n FROM pond.noted")) == [("007", 1), ("1", 2)]
@@ -30,6 +33,15 @@ def test_a_lake_answers_sql_by_folder_name(spark, warehouse):
     ]
 
 
+def test_a_relative_root_with_odd_characters_is_found(spark, tmp_path):
+    root = os.path.relpath(tmp_path / "Ann's lake 100%")
+    spark.range(3).write.parquet(f"{root}/numbers")
+    catalog.register_lake(spark, root, "nearby")
+    catalog.write_colocated(spark.range(2), "nearby.pairs", f"{root}/pairs", "id", ["id"], 2)
+    assert spark.table("nearby.numbers").count() == 3
+    assert spark.table("nearby.pairs").count() == spark.read.parquet(f"{root}/pairs").count() == 2
+
+
 def test_registering_never_drops_a_managed_table(spark, warehouse):
     spark.range(3).write.saveAsTable("default.precious")
     spark.range(1).write.parquet(f"{warehouse}/precious")

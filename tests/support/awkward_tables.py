@@ -124,7 +124,9 @@ GEOCODES = {
 CITIES = [*GEOCODES, "Nuevo Laredo", "Broken", "Unknown", "", 'a,"b"\nc']
 
 
-def _small_files() -> dict[str, str]:
+def small_files() -> dict[str, str]:
+    """The text of each open data file, by path."""
+
     def listing(field: str, *names: str | None) -> str:
         return json.dumps([{field: name} for name in names])
 
@@ -350,7 +352,7 @@ def _open_data(draw: _Draw) -> dict[str, list[dict]]:
     )
     lines = [
         {"path": path, "line_no": number, "line": line}
-        for path, text in _small_files().items()
+        for path, text in small_files().items()
         for number, line in enumerate(text.split("\n"), 1)
     ]
     return {

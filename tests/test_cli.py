@@ -1,3 +1,5 @@
+import gzip
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -5,6 +7,7 @@ import pytest
 
 from starwright import jobs
 from starwright.cli import build_parser, main
+from tests.support.awkward_tables import small_files
 from tests.support.frames import tuples
 from tests.support.play_files import write_feeds
 from tests.support.trip_files import trip, write_trips
@@ -87,3 +90,39 @@ def test_film_lookups(spark, awkward_dir):
     film_id, store_id, *counts = stocked.first()
     found = [jobs.film_copies(spark, awkward_dir, film_id, store_id, out) for out in (False, True)]
     assert [copies.count() for copies in found] == counts
+
+
+@pytest.fixture(scope="module")
+def inputs(tmp_path_factory, awkward_dir):
+    """One small delivery of each kind, by the name that the commands below use for it."""
+    folder = tmp_path_factory.mktemp("inputs")
+    songs, events = write_feeds(folder)
+    for path, text in small_files().items():
+        (folder / "small" / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / "small" / path).write_text(text)
+    (folder / "readings").write_text(
+        "dt,t,u,city,country,lat,long\n2016-04-01,9,1,Seattle,United States,47N,122W\n"
+    )
+    (folder / "rentals-1.gz").write_bytes(gzip.compress(b"7;2017-01-01;1;1;;1;2017-01-02\n"))
+    named = {name: folder / name for name in ("small", "readings", "rentals")}
+    return {"songs": songs, "events": events, "data": awkward_dir, **named}
+
+
+@pytest.mark.parametrize(
+    ("command", "printed"),
+    [
+        ("load play_lake {songs} {events} {out}", r"songplays\| +4\|"),
+        ("load sales_star {data} {out} 2018-04-15", r"dim_store\| +3\|"),
+        ("load normalized_films {data} {out}", r"films\| +25\|"),
+        ("load rental_updates {rentals} {out} 2018-04-15T10:00", r"7\|2017-01-01"),
+        ("load station_list {small} {out}", r"rejected_stations\| +7\|"),
+        ("load temperatures {readings} {small} {out}", r"stage_temperatures\| +1\|"),
+        ("load code_tables {small} {out}", "SEATTLE, WA"),
+        ("stream songplays {songs} {events} {out}", "S3"),
+        ("stream users {events} {out}", "paid"),
+        ("stream hourly_plays {events} {out}", r"free\| +5\|"),
+    ],
+)
+def test_a_command_prints_what_it_stored(inputs, warehouse, capsys, command, printed):
+    assert main([word.format(out=warehouse, **inputs) for word in command.split()]) == 0
+    assert re.search(printed, capsys.readouterr().out)
