@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.text import folded, has_text
+from starwright.operators.cleaning import drop_missing_keys
 from starwright.operators.components import connected_components
 from starwright.operators.joins import join_lookup, union_all
 from starwright.plans.plays import dimensions, facts
@@ -69,11 +70,15 @@ def match_rates(events: DataFrame, catalog: DataFrame) -> DataFrame:
     return report.withColumn("match_rate", F.try_divide("matched", "plays"))
 
 
+def _uncatalogued(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    names = MATCH_RULES["artist_title"]
+    counts = _counted(plays(events).dropna(subset=names), *names)
+    return counts.join(_as_logged(catalog).select(*names).distinct(), names, "left_anti")
+
+
 def unmatched_names(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The played pairs of artist and song that the catalogue lacks, and if it knows the artist."""
-    names = ["artist", "song"]
-    counts = _counted(plays(events).dropna(subset=names), *names)
-    missing = counts.join(_as_logged(catalog).select(*names).distinct(), names, "left_anti")
+    missing = _uncatalogued(events, catalog)
     artists = _as_logged(catalog).select("artist", F.lit(True).alias("artist_known")).distinct()
     return join_lookup(missing, artists, ["artist"], "left").fillna(False, "artist_known")
 
@@ -93,6 +98,27 @@ def artist_name_anomalies(events: DataFrame, catalog: DataFrame) -> DataFrame:
     return fitting.select("artist", "suggestion", "plays")
 
 
+def recoverable_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The uncatalogued pairs of artist and song that match a song once spelling is ignored.
+
+    Of several fitting catalogue rows, the one with the smallest song id is suggested.
+    """
+    forms = {"artist_form": folded("artist"), "song_form": folded("song")}
+    songs = catalog.selectExpr("song_id", "artist_name AS artist", "title AS song").dropna()
+    first = F.min(F.struct(*songs.columns)).alias("found")
+    suggestions = songs.withColumns(forms).groupBy(*forms).agg(first)
+
+    missing = drop_missing_keys(_uncatalogued(events, catalog).withColumns(forms), *forms)
+    return missing.join(suggestions, list(forms)).selectExpr(
+        "artist",
+        "song",
+        "plays",
+        "found.song_id",
+        "found.artist AS artist_name",
+        "found.song AS title",
+    )
+
+
 def artist_identity_groups(catalog: DataFrame) -> DataFrame:
     """Group the artist ids that chains of shared names connect, under each group's smallest id.
 

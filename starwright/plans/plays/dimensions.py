@@ -6,6 +6,8 @@ or every distinct version; the loads differ in which they want.
 
 from pyspark.sql import DataFrame
 
+from starwright.functions.dates import MILLIS_PER_HOUR, from_epoch_millis
+from starwright.operators.history import versions_over_time
 from starwright.operators.merging import latest_per_key
 from starwright.plans.plays.feeds import EVENT_ORDER
 
@@ -65,3 +67,10 @@ def artist_versions(catalog: DataFrame) -> DataFrame:
 def user_versions(events: DataFrame) -> DataFrame:
     """Every distinct description of a user, such as one per subscription level."""
     return events.select(*_USER_NAMES).distinct()
+
+
+def user_history(events: DataFrame) -> DataFrame:
+    """Each user's successive names and levels, with the times from and to which they held."""
+    sightings = events.select(*_USER_NAMES, *EVENT_ORDER)
+    history = versions_over_time(sightings, "user_id", EVENT_ORDER, MILLIS_PER_HOUR)
+    return history.withColumns({end: from_epoch_millis(end) for end in ("valid_from", "valid_to")})

@@ -45,6 +45,11 @@ def dim_users_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.user_versions(feeds.user_plays(_log(spark, data_dir)))
 
 
+def dim_users_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's names and levels over time, to tell what held when a song was played."""
+    return dimensions.user_history(feeds.user_plays(_log(spark, data_dir)))
+
+
 def session_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store what was heard at each position of each session."""
     return _stored_lookup_table(spark, data_dir, lookups.SESSION_HISTORY)
@@ -161,6 +166,11 @@ def artist_name_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_reports.artist_name_anomalies(_log(spark, data_dir), _catalog(spark, data_dir))
 
 
+def recoverable_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unmatched plays that only spelling keeps from a catalogued song, with that song."""
+    return catalog_reports.recoverable_plays(_log(spark, data_dir), _catalog(spark, data_dir))
+
+
 def artist_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artist ids grouped by shared names, to find artists filed under several ids."""
     return catalog_reports.artist_identity_groups(_catalog(spark, data_dir))

@@ -24,6 +24,16 @@ DIM_USERS_DISTINCT = f"""
     SELECT DISTINCT user_id, first_name, last_name, gender, level FROM ({USER_PLAYS})
 """
 
+DIM_USERS_HISTORY = f"""
+    WITH changes AS (
+        SELECT *, (first_name, last_name, gender, level) AS details FROM ({USER_PLAYS})
+        QUALIFY details IS DISTINCT FROM lead(details) OVER (PARTITION BY user_id {NEWEST_FIRST})
+    )
+    SELECT user_id, first_name, last_name, gender, level, epoch_ms(ts) AS valid_from,
+           lag(valid_from) OVER (PARTITION BY user_id {NEWEST_FIRST}) AS valid_to
+    FROM changes
+"""
+
 LATEST_USERS = f"""
     SELECT user_id, first_name, last_name, gender, level, ts FROM ({USER_PLAYS})
     QUALIFY row_number() OVER (PARTITION BY user_id {NEWEST_FIRST}) = 1

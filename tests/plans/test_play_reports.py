@@ -14,6 +14,11 @@ def one_users_pages(spark, *pages):
     return source(spark, "play_log", *events)
 
 
+def fold(name):
+    letters = unicodedata.normalize("NFKD", name).lower()
+    return "".join(letter for letter in letters if letter.isalpha() or letter.isdecimal())
+
+
 def test_a_phase_ends_with_its_marker(spark):
     events = one_users_pages(spark, "NextSong", "Submit Downgrade", "Logout")
     assert tuples(clickstream.phases(events), "ts", "phase") == [(0, 1), (1, 1), (2, 0)]
@@ -34,10 +39,6 @@ def test_the_log_answers_sql_with_a_callers_function(spark):
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_name_anomalies_equal_brute_force(spark, request, folder):
-    def fold(name):
-        letters = unicodedata.normalize("NFKD", name).lower()
-        return "".join(letter for letter in letters if letter.isalpha() or letter.isdecimal())
-
     def tally(statement):
         return Counter(name for (name,) in run_duckdb(statement, data_dir)[1] if name is not None)
 
@@ -52,6 +53,20 @@ def test_name_anomalies_equal_brute_force(spark, request, folder):
     assert tuples(queries.artist_name_anomalies(spark, data_dir)) == sorted(expected)
 
 
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_recoverable_plays_equal_brute_force(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    _, songs = run_duckdb("SELECT song_id, artist_name, title FROM song_catalog", data_dir)
+    expected = []
+    for artist, song, plays, _ in run_duckdb(sql.UNMATCHED_NAMES, data_dir)[1]:
+        forms = fold(artist), fold(song)
+        fitting = [row for row in songs if None not in row and tuple(map(fold, row[1:])) == forms]
+        if fitting and all(forms):
+            expected.append((artist, song, plays, *min(fitting)))
+    assert expected
+    assert tuples(queries.recoverable_plays(spark, data_dir)) == sorted(expected)
+
+
 @pytest.mark.parametrize("folder", ["larger_dir", "awkward_dir"])
 def test_listener_estimates_are_close(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

@@ -13,7 +13,7 @@ from tests.support.frames import final_plan, source
 
 # Building these already runs their writes, so their plan is only a scan of the stored table.
 STORING = re.compile(r"_load$|^stream_|^stage_|^star_|register|database|normalize|code_dim|tagging")
-USING_PYTHON = {"artist_name_anomalies", "listening_time_by_artist"}
+USING_PYTHON = {"artist_name_anomalies", "listening_time_by_artist", "recoverable_plays"}
 
 
 def initial_plan(spark, name, data_dir):

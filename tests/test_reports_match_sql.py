@@ -16,6 +16,7 @@ CHECKED_ELSEWHERE = {
     "arrivals_without_sparse_columns",
     "artist_name_anomalies",
     "part_of_speech_tagging",
+    "recoverable_plays",
     "rental_star_load",
 }
 
