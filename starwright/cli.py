@@ -84,6 +84,9 @@ def _add_job(commands, name: str, job: Callable) -> None:
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="starwright", description=starwright.__doc__)
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(dest="command", required=True)
     for command, (named_jobs, summary) in _COMMANDS.items():
         group = commands.add_parser(command, help=summary, description=summary)
@@ -98,10 +101,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status: 0, or 1 after a failed quality check."""
     options = vars(build_parser().parse_args(argv))
     command, job, show, save = (options.pop(name) for name in ("command", "job", "show", "save"))
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(starwright.__name__).setLevel(logging.INFO)
     try:
-        result = job(open_session(f"starwright {command}"), **options)
+        result = job(open_session(f"starwright {command}", settings), **options)
         if isinstance(result, Mapping):
             result = row_counts(result)
         if save:

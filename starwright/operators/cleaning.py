@@ -42,4 +42,5 @@ def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
             return truncated(number, target)
         return F.col(name).try_cast(target)
 
-    return rows.withColumns({name: converted(name, target) for name, target in types.items()})
+    changing = {name: target for name, target in types.items() if kinds[name] != target}
+    return rows.withColumns({name: converted(name, target) for name, target in changing.items()})

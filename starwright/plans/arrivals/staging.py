@@ -1,4 +1,8 @@
-"""The staging lake: one folder of cleaned rows per data set."""
+"""The staging lake: one folder of cleaned rows per data set.
+
+A delivery is appended, but only as far as its rows are missing. Staging it again, or restarting
+after a stop, therefore stores nothing twice, and late rows for a staged month are not lost.
+"""
 
 from collections.abc import Collection
 from functools import partial
@@ -31,25 +35,18 @@ def read_temperature_files(spark: SparkSession, temperature_files: str) -> DataF
     return read_csv(spark, temperature_files, SCHEMAS["city_temperatures"])
 
 
-def stage_arrivals(
-    raw: DataFrame, lake: str, dropped: Collection[str] = cleaning.UNINFORMATIVE_COLUMNS
-) -> DataFrame:
-    """Append cleaned arrivals to folders by year and month, and return the staged table.
-
-    Only rows that a month's folder lacks are added. Staging a file again, or restarting after a
-    stop, therefore stores nothing twice, and late filings for a staged month are not lost.
-    """
-    rows = cleaning.clean_arrivals(raw, dropped)
-    spec = TableSpec.of(ARRIVALS, rows, partition_by=("i94yr", "i94mon"), regroup=False)
-    table = Table(raw.sparkSession, lake, spec)
+def _append(rows: DataFrame, lake: str, name: str, **layout) -> DataFrame:
+    table = Table(rows.sparkSession, lake, TableSpec.of(name, rows, **layout))
     table.insert_missing(rows)
     return table.read()
 
 
-def _append(rows: DataFrame, lake: str, name: str) -> DataFrame:
-    table = Table(rows.sparkSession, lake, TableSpec.of(name, rows))
-    table.append(rows)
-    return table.read()
+def stage_arrivals(
+    raw: DataFrame, lake: str, dropped: Collection[str] = cleaning.UNINFORMATIVE_COLUMNS
+) -> DataFrame:
+    """Append cleaned arrivals to folders by year and month, and return the staged table."""
+    rows = cleaning.clean_arrivals(raw, dropped)
+    return _append(rows, lake, ARRIVALS, partition_by=("i94yr", "i94mon"), regroup=False)
 
 
 def stage_airports(

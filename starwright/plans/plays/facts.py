@@ -7,7 +7,7 @@ can broadcast the catalogue side while it is small and split the hot key once it
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.dates import MILLIS_PER_SECOND, from_epoch_millis
@@ -91,6 +91,6 @@ def hashed_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     return pairs.select(songplay_id, "start_time", *_DETAILS)
 
 
-def _by_name(catalog: DataFrame, *more) -> DataFrame:
+def _by_name(catalog: DataFrame, *more: Column) -> DataFrame:
     song, artist = F.col("title").alias("song"), F.col("artist_name").alias("artist")
     return catalog.select(song, artist, *_IDS, *more)

@@ -28,9 +28,9 @@ def read_payment_files(
     columns = _PAYMENT_FILE_COLUMNS
     if infer_schema:
         # The date stays text: inference would read it in the session's time zone.
-        sample = read_csv(spark, payment_files, separator=_SEPARATOR, line_breaks=False)
+        sample = read_csv(spark, payment_files, separator=_SEPARATOR)
         columns = sample.withColumn("payment_date", F.lit(None).cast("string")).schema.toDDL()
-    raw = read_csv(spark, payment_files, columns, separator=_SEPARATOR, line_breaks=False)
+    raw = read_csv(spark, payment_files, columns, separator=_SEPARATOR)
     payments = raw.withColumn("payment_date", parse_iso_timestamp("payment_date"))
     payments.createOrReplaceTempView(view)
     return payments

@@ -7,6 +7,7 @@ the shuffle that the next join needs anyway, and a blockbuster arrives there as
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starwright.functions import ColumnOrName
 from starwright.functions.dates import month_bounds
 from starwright.functions.text import joined
 from starwright.operators.olap import Cube
@@ -29,7 +30,7 @@ def _with_copy(payments: DataFrame, rentals: DataFrame) -> DataFrame:
     return _revenue(payments).join(rentals.select("rental_id", "inventory_id"), "rental_id")
 
 
-def _summed(sales: DataFrame, *by) -> DataFrame:
+def _summed(sales: DataFrame, *by: ColumnOrName) -> DataFrame:
     return sales.groupBy(*by).agg(total("revenue").alias("revenue"))
 
 

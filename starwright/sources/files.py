@@ -7,8 +7,16 @@ than quietly store nulls.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-JSON_TREE_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.{json,json.gz}"}
+# A file beyond this size should not be left to a single task.
+LARGE_FILE_BYTES = 512 * 1024**2
+
+JSON_TREE_OPTIONS = {
+    "recursiveFileLookup": True,
+    "pathGlobFilter": "*.{json,json.gz}",
+    "mode": "FAILFAST",
+}
 
 # Quotes are doubled inside a field, as RFC 4180 has it, and spaces around a value belong to it.
 CSV_OPTIONS = {
@@ -24,8 +32,14 @@ _MICROSECOND_FORMATS = {
 
 def read_json(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
     """JSON lines from all `.json` files at any depth; the schema is inferred unless given."""
-    reader = spark.read.options(**JSON_TREE_OPTIONS)
-    return reader.json(root, schema=schema, mode="FAILFAST")
+    return spark.read.options(**JSON_TREE_OPTIONS).json(root, schema=schema)
+
+
+def csv_tree_options(separator: str = ",", header: bool = True, null_word: str = "") -> dict:
+    """The reader options for a folder of delimited files, in a batch or a stream."""
+    dialect = {**CSV_OPTIONS, "sep": separator, "header": header, "multiLine": True}
+    nulls = {"nullValue": null_word, "emptyValue": null_word}
+    return {**dialect, **nulls, "recursiveFileLookup": True, "mode": "FAILFAST"}
 
 
 def read_csv(
@@ -35,23 +49,25 @@ def read_csv(
     *,
     separator: str = ",",
     header: bool = True,
-    line_breaks: bool = True,
+    null_word: str = "",
 ) -> DataFrame:
-    """Delimited files at any depth, plain or compressed, as one table; empty fields are null.
+    """Delimited files at any depth, plain or compressed, as one table.
 
-    The schema is inferred unless given. `line_breaks` allows them inside quoted fields, at the
-    price that a file cannot be split between tasks: turn it off for huge single files.
+    The schema is inferred unless given. Empty fields, and fields equal to `null_word`, are null.
+    Quoted fields may hold line breaks, but reading such files takes one task each. So if a file is
+    too large for that, a quick scan checks for them first, and without any the files are split.
     """
-    return spark.read.options(**CSV_OPTIONS).csv(
-        path,
-        schema=schema,
-        inferSchema=schema is None,
-        sep=separator,
-        header=header,
-        multiLine=line_breaks,
-        recursiveFileLookup=True,
-        mode="FAILFAST",
-    )
+
+    def read(line_breaks: bool) -> DataFrame:
+        reader = spark.read.options(**csv_tree_options(separator, header, null_word))
+        return reader.csv(path, schema=schema, inferSchema=schema is None, multiLine=line_breaks)
+
+    by_file = read(line_breaks=True)
+    if not by_file.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).rdd.getNumPartitions():
+        return by_file
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    ending_inside_quotes = spark.read.text(path, recursiveFileLookup=True).where(quotes % 2 == 1)
+    return read(line_breaks=False) if ending_inside_quotes.isEmpty() else by_file
 
 
 def read_gzip_parts(spark: SparkSession, prefix: str, schema: str, separator: str) -> DataFrame:

@@ -108,13 +108,15 @@ class Table:
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str] = ()) -> None:
-        """Append those of some distinct rows whose `key`, or else whole row, is not stored yet.
+        """Append the rows whose `key` is not stored yet or, without a key, whole missing rows.
 
-        Repeating the call, even after it was cut off half way, never stores a row twice.
+        Repeating the call, even after it was cut off half way, ends like a single call: rows that
+        repeat within `rows` are stored as often as they came, and no more.
         """
         batch = rows.to(self.spec.schema)
         if self.has_files():
-            batch = new_rows(self.read_partitions_of(batch), batch, key or batch.columns)
+            stored = self.read_partitions_of(batch)
+            batch = new_rows(stored, batch, key) if key else batch.exceptAll(stored)
         self.append(batch)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starwright.plans.bikes.reports import station_movements
 from starwright.plans.bikes.trips import TRIPS
-from starwright.sources.files import CSV_OPTIONS
+from starwright.sources.files import csv_tree_options
 from starwright.sources.tables import TableSpec
 from starwright.sources.versioned import VersionedTable
 from starwright.streaming.runner import BATCH_BYTES, run_stream, stream_files
@@ -18,10 +18,7 @@ LIVE_TRAFFIC = TableSpec(
 
 def stream_trips(spark: SparkSession, trip_files: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The trip CSV files, at any depth, as a stream."""
-    options = {"header": True, "multiLine": True, "recursiveFileLookup": True, "mode": "FAILFAST"}
-    return stream_files(
-        spark, trip_files, "csv", TRIPS.columns, batch_bytes, **CSV_OPTIONS, **options
-    )
+    return stream_files(spark, trip_files, "csv", TRIPS.columns, batch_bytes, **csv_tree_options())
 
 
 def maintain_station_traffic(

@@ -30,8 +30,8 @@ def stream_events(
     spark: SparkSession, event_files: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The JSON event feed as a stream with the log's columns."""
-    options = {**JSON_TREE_OPTIONS, "mode": "FAILFAST"}
-    events = stream_files(spark, event_files, "json", feeds.feed_schema(), batch_bytes, **options)
+    schema = feeds.feed_schema()
+    events = stream_files(spark, event_files, "json", schema, batch_bytes, **JSON_TREE_OPTIONS)
     return events.toDF(*feeds.EVENTS.schema.names)
 
 

@@ -41,7 +41,7 @@ def test_rows_merge_only_if_they_differ_in_dropped_columns(spark):
 def test_further_countries_are_appended(spark, awkward_dir, lines, warehouse):
     records = cleaning.airport_records(lines)
     home = staging.stage_airports(records, warehouse).count()
-    both = staging.stage_airports(records, warehouse, countries=["GU"])
+    both = staging.stage_airports(records, warehouse, countries=["US", "GU"])
     assert both.count() == home + 1 and ("B1", "GU") in tuples(both, "ident", "state")
 
     readings = read_table(spark, awkward_dir, "city_temperatures")

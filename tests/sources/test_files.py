@@ -1,3 +1,4 @@
+import csv
 import gzip
 import random
 from datetime import datetime
@@ -61,6 +62,29 @@ def test_csv_with_windows_line_ends_and_an_inferred_schema(spark, tmp_path):
     assert tuples(rows) == [(1, "x, y"), (2, None)]
 
 
+@pytest.mark.parametrize("last_name", ['say "hi"', "two\nlines"])
+def test_a_large_csv_file_is_split_if_that_is_safe(
+    spark, settings, monkeypatch, tmp_path, last_name
+):
+    monkeypatch.setattr(files, "LARGE_FILE_BYTES", 1000)
+    settings({"spark.sql.files.maxPartitionBytes": 1000})
+    values = [*((number, "a, b") for number in range(500)), (500, last_name)]
+    with (tmp_path / "large.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("n", "name"), *values])
+    rows = files.read_csv(spark, str(tmp_path), "n int, name string")
+    assert tuples(rows) == values
+    assert (rows.rdd.getNumPartitions() == 1) == ("\n" in last_name)
+
+
+def test_a_word_can_stand_for_null(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('null;;"";x\n')
+    columns = "a int, b int, c string, d string"
+    rows = files.read_csv(
+        spark, str(tmp_path), columns, separator=";", header=False, null_word="null"
+    )
+    assert tuples(rows) == [(None, None, None, "x")]
+
+
 def test_packed_files_read_like_the_files_themselves(spark, tmp_path):
     root = tmp_path / "open data"
     (root / "geo").mkdir(parents=True)

@@ -44,10 +44,10 @@ def test_only_the_delivered_partitions_are_replaced(spark, warehouse, things):
 def test_inserting_again_adds_only_what_is_missing(spark, warehouse, things):
     table = Table(spark, warehouse, BY_MONTH)
     table.insert_missing(things((1, 1), (None, 2), (7, 7)))
-    batch = things((1, 1), (None, 2), (None, 3), (2, 4))
+    batch = things((1, 1), (1, 1), (None, 2), (None, 3), (2, 4))
     table.insert_missing(batch)
     table.insert_missing(things())
-    assert tuples(table.read()) == [(None, 2), (None, 3), (1, 1), (2, 4), (7, 7)]
+    assert tuples(table.read()) == [(None, 2), (None, 3), (1, 1), (1, 1), (2, 4), (7, 7)]
     assert (7, 7) not in tuples(table.read_partitions_of(batch))
 
 

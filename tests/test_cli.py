@@ -33,9 +33,12 @@ def test_options_take_the_types_of_their_parameters():
     assert build_parser().parse_args("report olap_dice data --days 2 3".split()).days == [2, 3]
 
 
-def test_a_report_is_saved(spark, sample_dir, warehouse):
-    assert main(["report", "top_films", sample_dir, "--k", "3", "--save", warehouse]) == 0
-    assert spark.read.parquet(warehouse).count() == 3
+def test_a_report_is_saved_under_the_given_settings(spark, settings, sample_dir, warehouse):
+    codec = "spark.sql.parquet.compression.codec"
+    settings({codec: "snappy"})
+    report = ["report", "top_films", sample_dir, "--k", "3", "--save", warehouse]
+    assert main(["--conf", f"{codec}=zstd", *report]) == 0
+    assert spark.read.parquet(f"{warehouse}/*.zstd.parquet").count() == 3
 
 
 def test_a_failed_check_sets_the_exit_status(awkward_dir, capsys):
