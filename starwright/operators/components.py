@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.operators.joins import join_lookup
+from starwright.operators.joins import as_lookup
 from starwright.runtime.scratch import Scratch
 
 # A task holds at most about this many edges in memory at a time.
@@ -50,13 +50,13 @@ def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's greater neighbours over to its lowest neighbour."""
-    known = join_lookup(edges, _lowest_neighbours(edges, "low"), ["low"], "left")
+    known = edges.join(as_lookup(_lowest_neighbours(edges, "low")), "low", "left")
     return known.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node, and its smaller neighbours, to the lowest of these."""
-    known = join_lookup(edges, _lowest_neighbours(edges, "high"), ["high"])
+    known = edges.join(as_lookup(_lowest_neighbours(edges, "high")), "high")
     member = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return _pointing_down(known.select(member.alias("member"), "lowest"), "member", "lowest")
 

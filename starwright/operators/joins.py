@@ -8,6 +8,8 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwright.runtime.session import will_broadcast
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
@@ -23,16 +25,14 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join rows that may have a hot key to a lookup that was just aggregated by that key.
+def as_lookup(aggregate: DataFrame) -> DataFrame:
+    """Prepare a table that was just aggregated by a key for a join in which that key may be hot.
 
     Spark splits a skewed join only if both sides come straight from a shuffle, and an aggregate
-    that is already partitioned by the key gets no new one. Dealing the lookup out again, which is
-    cheap next to the rows, restores that condition.
+    that is already partitioned by the key gets no new one. Dealing it out again, which is cheap
+    next to the other side, restores that condition.
     """
-    return rows.join(lookup.hint("rebalance"), list(on), how)
+    return aggregate if will_broadcast(aggregate) else aggregate.hint("rebalance")
 
 
 def missing_pairs(

@@ -5,7 +5,6 @@ shared account or a crawler, so hot keys take another way: their rows are cut in
 slices, each slice is summed on its own, and it then adds the total of the slices before it.
 """
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,14 +13,10 @@ from pyspark.sql import functions as F
 
 from starwright.operators.joins import join_null_safe
 from starwright.operators.layout import split_in_order
+from starwright.operators.skew import MIN_HOT_ROWS, Link, find_hot_keys, join_chain
 from starwright.runtime.scratch import Scratch
 from starwright.runtime.session import shuffle_partitions
 
-log = logging.getLogger(__name__)
-
-# A key with no more rows than this sorts faster in one task than it could be split.
-MIN_HOT_ROWS = 100_000
-
 
 def running_total(
     rows: DataFrame,
@@ -45,7 +40,6 @@ def running_total(
     if not hot_keys:
         return rows.withColumn(name, total.within([key], ties_share))
 
-    log.info("Splitting the rows of %d hot value(s) of %s", len(hot_keys), key)
     named_keys = [hot_key for hot_key in hot_keys if hot_key is not None]
     is_hot = F.when(F.col(key).isNull(), None in hot_keys).otherwise(F.col(key).isin(named_keys))
     ordinary = rows.where(~is_hot).withColumn(name, total.within([key], ties_share))
@@ -53,17 +47,6 @@ def running_total(
     return ordinary.unionByName(total.shared_by_ties(hot) if ties_share else total.sliced(hot))
 
 
-def find_hot_keys(rows: DataFrame, key: str, min_rows: int = MIN_HOT_ROWS) -> list:
-    """The keys that alone exceed a task's fair share of the rows.
-
-    There are always fewer of them than shuffle partitions, which bounds the returned list.
-    """
-    sizes = rows.groupBy(key).agg(F.count("*").alias("_rows"))
-    fair_share = sizes.agg(F.sum("_rows")).scalar() / shuffle_partitions(rows.sparkSession)
-    hot = sizes.where((F.col("_rows") > min_rows) & (F.col("_rows") > fair_share))
-    return [row[key] for row in hot.collect()]
-
-
 def fill_down(rows: DataFrame, position: str, column: str, chunk_size: int = 100_000) -> DataFrame:
     """Replace each null in `column` by the nearest value above it; `position` numbers the rows.
 
@@ -98,7 +81,8 @@ class _Total:
         return F.zeroifnull(F.sum(self.value).over(frame))
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        ranges = split_in_order(rows, self.key, *self._sort_order())
+        tasks = shuffle_partitions(rows.sparkSession)
+        ranges = split_in_order(rows, self.key, *self._sort_order(), parts=tasks)
         # Stored, because slice borders come from a sample and both readers must see the same.
         slices = Scratch(rows.sparkSession, "running-total").materialize(
             ranges.withColumn("_slice", F.spark_partition_id())
@@ -114,11 +98,14 @@ class _Total:
         )
         total = F.col("_carry") + self.within(group)
         # One slice per task; hashing them would give some tasks several and others none.
-        dealt = slices.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+        dealt = slices.repartitionById(tasks, "_slice")
         carried = join_null_safe(dealt, F.broadcast(carries), group)
         return carried.select(*rows.columns, total.alias(self.name))
 
     def shared_by_ties(self, rows: DataFrame) -> DataFrame:
         position = [self.key, *self.order]
         untied = rows.groupBy(*position).agg(F.sum(self.value).alias(self.value))
-        return join_null_safe(rows, self.sliced(untied).drop(self.value), position)
+        # Inside a struct, a null key matches a null key.
+        packed = F.struct(*position).alias("_position")
+        totals = Link(self.sliced(untied).select(packed, self.name), ["_position"])
+        return join_chain(rows.select("*", packed), totals).drop("_position")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.places import address_state, names_same_place
-from starwright.operators.joins import join_lookup
+from starwright.operators.joins import as_lookup
+from starwright.operators.skew import Link, join_chain
 from starwright.sources.packed import json_items
 
 # States of cities for which the geocoder has no answer, by lower-cased name.
@@ -36,7 +37,7 @@ def with_states(
     state = F.when(F.col("answered"), F.col("state"))
     for name, override in overrides.items():
         state = state.when(F.lower("city") == name, override)
-    matched = join_lookup(rows, resolved, ["city"], "left")
+    matched = join_chain(rows, Link(as_lookup(resolved), ["city"], "left"))
     return matched.select(*rows.columns, "address", state.alias("state"))
 
 

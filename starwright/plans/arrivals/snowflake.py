@@ -14,8 +14,9 @@ from starwright.functions.dates import date_key
 from starwright.functions.keys import short_key
 from starwright.operators.calendars import date_dimension
 from starwright.operators.checks import check_star_keys, enforce
-from starwright.operators.joins import join_lookup, union_all
+from starwright.operators.joins import union_all
 from starwright.operators.profiling import row_counts
+from starwright.operators.skew import Link, join_chain
 from starwright.plans.arrivals import codes, staging
 from starwright.runtime.parallel import run_together
 from starwright.runtime.scratch import Scratch
@@ -107,14 +108,14 @@ def arrival_facts(arrivals: DataFrame, labels: DataFrame) -> DataFrame:
     countries = codes.numbered_codes(labels, codes.COUNTRIES).select("number", short_key("code"))
     modes = codes.numbered_codes(labels, codes.MODES).select("number", short_key("code"))
     ports = codes.code_table(labels, codes.PORTS).select("code", short_key("code"))
-    facts = arrivals
-    for lookup, column, key in (
-        (countries, "i94cit", "citizenship_key"),
-        (countries, "i94res", "residence_key"),
-        (ports, "i94port", "port_key"),
-        (modes, "i94mode", "mode_key"),
-    ):
-        facts = join_lookup(facts, lookup.toDF(column, key), [column], "left").drop(column)
+    coded = {
+        "i94cit": (countries, "citizenship_key"),
+        "i94res": (countries, "residence_key"),
+        "i94port": (ports, "port_key"),
+        "i94mode": (modes, "mode_key"),
+    }
+    links = (Link(known.toDF(code, key), [code], "left") for code, (known, key) in coded.items())
+    decoded = join_chain(arrivals, *links).drop(*coded)
     keys = {
         "visa_type_key": _key_of("visatype"),
         "airline_key": _key_of("airline"),
@@ -122,7 +123,7 @@ def arrival_facts(arrivals: DataFrame, labels: DataFrame) -> DataFrame:
         "arrival_date_key": date_key("arrdate"),
         "departure_date_key": date_key("depdate"),
     }
-    return facts.withColumns(keys).drop("visatype", "airline", *_PERSON, "arrdate", "depdate")
+    return decoded.withColumns(keys).drop("visatype", "airline", *_PERSON, "arrdate", "depdate")
 
 
 def facts(staged: Mapping[str, DataFrame], labels: DataFrame) -> dict[str, DataFrame]:

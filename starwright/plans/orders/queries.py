@@ -6,7 +6,6 @@ It holds `lineitem`, `orders`, `part`, `customer`, `supplier`, `nation` and `reg
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starwright.plans.orders import reports, star
 from starwright.runtime.scratch import fresh_folder
@@ -34,8 +33,8 @@ def ssb_two_dim(
 ) -> DataFrame:
     """Revenue by year and brand for one product category and one supplier region."""
     lineitem, orders, part = read_tables(spark, data_dir, "lineitem", "orders", "part")
-    supplier, *places = read_tables(spark, data_dir, "supplier", "nation", "region")
-    suppliers = star.with_place(supplier, "s", *places).where(F.col("s_region") == region)
+    places = read_tables(spark, data_dir, "supplier", "nation", "region")
+    suppliers = reports.suppliers_in(*places, region)
     return reports.brand_revenue(lineitem, orders, part.where(part.p_type == category), suppliers)
 
 
@@ -46,11 +45,10 @@ def ssb_drill(
     month: date = date(1997, 12, 1),
 ) -> DataFrame:
     """One month's revenue between the customers and suppliers of some nations."""
-    lineitem, orders = read_tables(spark, data_dir, "lineitem", "orders")
-    customer, supplier, nation = read_tables(spark, data_dir, "customer", "supplier", "nation")
-    customers = star.with_place(customer, "c", nation)
-    suppliers = star.with_place(supplier, "s", nation)
-    return reports.trade_between(lineitem, orders, customers, suppliers, nations, month)
+    *tables, nation = read_tables(
+        spark, data_dir, "lineitem", "orders", "customer", "supplier", "nation"
+    )
+    return reports.trade_between(*tables, nation.where(nation.n_name.isin(*nations)), month)
 
 
 def ssb_colocated(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,9 @@
 """Star Schema Benchmark reports straight from the order tables.
 
 Without table statistics Spark joins in the order written. Each report therefore filters every
-table at its scan and lets the most selective dimension thin out the lines first.
+table at its scan and lets the small dimensions thin out the lines before they meet the orders.
 """
 
-from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -12,6 +11,8 @@ from pyspark.sql import functions as F
 
 from starwright.functions.dates import date_key, during, month_start
 from starwright.operators.ranking import top_k
+from starwright.operators.skew import Link, join_chain
+from starwright.plans.orders.links import line_link
 from starwright.plans.orders.measures import discount_percent, discount_volume, net_revenue
 
 
@@ -31,7 +32,7 @@ def discounts_given(
         & discount_percent().between(lowest, highest)
     )
     of_year = orders.where(during("o_orderdate", date(year, 1, 1), date(year + 1, 1, 1)))
-    ordered = lines.join(of_year, F.expr("l_orderkey = o_orderkey"), "left_semi")
+    ordered = join_chain(lines, line_link(of_year, "o_orderkey"))
     return ordered.agg(F.sum(discount_volume()).alias("revenue"))
 
 
@@ -39,47 +40,58 @@ def brand_revenue(
     lineitem: DataFrame, orders: DataFrame, parts: DataFrame, suppliers: DataFrame
 ) -> DataFrame:
     """Revenue by order year and brand, of the lines with one of these parts and suppliers."""
-    return (
-        lineitem.join(suppliers, F.expr("l_suppkey = s_suppkey"), "left_semi")
-        .join(parts, F.expr("l_partkey = p_partkey"))
-        .join(orders, F.expr("l_orderkey = o_orderkey"))
-        .groupBy(F.year("o_orderdate").alias("year"), F.col("p_brand").alias("brand"))
-        .agg(F.sum(net_revenue()).alias("revenue"))
+    lines = join_chain(
+        lineitem,
+        line_link(suppliers, "s_suppkey"),
+        line_link(parts, "p_partkey", "p_brand AS brand"),
+        line_link(orders, "o_orderkey", "year(o_orderdate) AS year"),
     )
+    return lines.groupBy("year", "brand").agg(F.sum(net_revenue()).alias("revenue"))
+
+
+def suppliers_in(supplier: DataFrame, nation: DataFrame, region: DataFrame, name: str) -> DataFrame:
+    """The suppliers of one region."""
+    regions = region.where(F.col("r_name") == name)
+    nations = nation.join(regions, F.expr("n_regionkey = r_regionkey"), "left_semi")
+    return supplier.join(nations, F.expr("s_nationkey = n_nationkey"), "left_semi")
 
 
 def trade_between(
     lineitem: DataFrame,
     orders: DataFrame,
-    customers: DataFrame,
-    suppliers: DataFrame,
-    nations: Collection[str],
+    customer: DataFrame,
+    supplier: DataFrame,
+    nations: DataFrame,
     month: date,
 ) -> DataFrame:
-    """One month's revenue between customers and suppliers of some nations, which both carry."""
+    """One month's revenue between the customers and the suppliers of the given nations."""
     of_month = orders.where(during("o_orderdate", month_start(month), month_start(month, 1)))
-    buyers = customers.where(F.col("c_nation").isin(*nations))
-    sellers = suppliers.where(F.col("s_nation").isin(*nations))
-    purchases = of_month.join(buyers, F.expr("o_custkey = c_custkey")).selectExpr(
-        "o_orderkey", "c_nation AS customer_nation", "year(o_orderdate) AS year"
+    buyers = customer.join(nations, F.expr("c_nationkey = n_nationkey"), "left_semi")
+    sellers = supplier.join(nations, F.expr("s_nationkey = n_nationkey"), "left_semi")
+    lines = join_chain(
+        lineitem,
+        line_link(sellers, "s_suppkey", "s_nationkey"),
+        line_link(of_month, "o_orderkey", "o_custkey AS c_custkey", "year(o_orderdate) AS year"),
+        Link.to(buyers, "c_custkey", "c_nationkey"),
+    )
+    cells = lines.groupBy("c_nationkey", "s_nationkey", "year").agg(
+        F.sum(net_revenue()).alias("net")
     )
-    return (
-        lineitem.join(purchases, F.expr("l_orderkey = o_orderkey"))
-        .join(sellers, F.expr("l_suppkey = s_suppkey"))
-        .groupBy("customer_nation", F.col("s_nation").alias("supplier_nation"), "year")
-        .agg(F.sum(net_revenue()).alias("revenue"))
+    for key, role in (("c_nationkey", "customer_nation"), ("s_nationkey", "supplier_nation")):
+        cells = cells.join(nations.select("n_nationkey", "n_name").toDF(key, role), key)
+    return cells.groupBy("customer_nation", "supplier_nation", "year").agg(
+        F.sum("net").alias("revenue")
     )
 
 
 def daily_discounts(lineitem: DataFrame, orders: DataFrame, part: DataFrame) -> DataFrame:
     """The discount volume per order date over all lines of known parts, as `revenue`."""
-    days = (
-        lineitem.join(part, F.expr("l_partkey = p_partkey"), "left_semi")
-        .select("l_orderkey", discount_volume().alias("volume"))
-        .join(orders, F.expr("l_orderkey = o_orderkey"))
-        .groupBy(F.col("o_orderdate").cast("date").alias("day"))
-        .agg(F.sum("volume").alias("revenue"))
+    lines = join_chain(
+        lineitem.select("l_orderkey", "l_partkey", discount_volume().alias("volume")),
+        line_link(part, "p_partkey"),
+        line_link(orders, "o_orderkey", "date(o_orderdate) AS day"),
     )
+    days = lines.groupBy("day").agg(F.sum("volume").alias("revenue"))
     return days.select(date_key("day").alias("order_date"), "revenue")
 
 

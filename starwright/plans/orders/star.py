@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from starwright.functions.dates import date_key
 from starwright.operators.calendars import date_dimension
+from starwright.operators.skew import Link, hot_key_condition, join_chain
+from starwright.plans.orders.links import line_link
 from starwright.plans.orders.measures import discount_percent, net_revenue
 from starwright.runtime.parallel import run_together
 from starwright.runtime.session import shuffle_partitions
@@ -22,24 +24,20 @@ SORT_KEYS = {
     "supplier": "s_suppkey",
     "dates": "date_key",
 }
-_BUCKET_KEYS = {"lineorder": "lo_partkey", "part": "p_partkey"}
 
 
-def with_place(
-    parties: DataFrame, prefix: str, nation: DataFrame, region: DataFrame | None = None
-) -> DataFrame:
-    """Customers (prefix `c`) or suppliers (`s`) with their nation and, if given, its region."""
+def with_place(parties: DataFrame, prefix: str, nation: DataFrame, region: DataFrame) -> DataFrame:
+    """Customers (prefix `c`) or suppliers (`s`) with the names of their nation and region."""
     key = f"{prefix}_nationkey"
-    columns = [f"n_nationkey AS {key}", f"n_name AS {prefix}_nation"]
-    if region is not None:
-        nation = nation.join(region, F.expr("n_regionkey = r_regionkey"), "left")
-        columns.append(f"r_name AS {prefix}_region")
-    return parties.join(nation.selectExpr(*columns), key, "left").drop(key)
+    places = nation.join(region, F.expr("n_regionkey = r_regionkey"), "left").selectExpr(
+        f"n_nationkey AS {key}", f"n_name AS {prefix}_nation", f"r_name AS {prefix}_region"
+    )
+    return join_chain(parties, Link(places, [key], "left")).drop(key)
 
 
 def order_lines(lineitem: DataFrame, orders: DataFrame) -> DataFrame:
     """The fact: every line of a known order, with the order's customer and date."""
-    return lineitem.join(orders, F.expr("l_orderkey = o_orderkey")).select(
+    return join_chain(lineitem, line_link(orders, "o_orderkey", "o_custkey", "o_orderdate")).select(
         F.col("l_orderkey").alias("lo_orderkey"),
         F.col("l_linenumber").alias("lo_linenumber"),
         F.col("o_custkey").alias("lo_custkey"),
@@ -81,8 +79,13 @@ def load_order_star(
 
     def store(name: str) -> DataFrame:
         rows, table, path = tables[name], qualified(database, name), f"{warehouse}/{name}"
-        if name in _BUCKET_KEYS:
-            write_colocated(rows, table, path, _BUCKET_KEYS[name], [order[name]], bucket_count)
+        colocate = partial(write_colocated, rows, table, path)
+        if name == "lineorder":
+            part_keys = lineitem.selectExpr("l_partkey AS lo_partkey")
+            is_hot = hot_key_condition(part_keys, ["lo_partkey"])
+            colocate("lo_partkey", [order[name]], bucket_count, is_hot)
+        elif name == "part":
+            colocate("p_partkey", [order[name]], bucket_count)
         else:
             Table(spark, warehouse, TableSpec.of(name, rows, sort_by=(order[name],))).replace(rows)
             register_folder(spark, path, table)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starwright.functions.text import folded, has_text
 from starwright.operators.cleaning import drop_missing_keys
 from starwright.operators.components import connected_components
-from starwright.operators.joins import join_lookup, union_all
+from starwright.operators.joins import as_lookup, union_all
 from starwright.plans.plays import dimensions, facts
 from starwright.plans.plays.feeds import plays, user_plays
 
@@ -80,7 +80,7 @@ def unmatched_names(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The played pairs of artist and song that the catalogue lacks, and if it knows the artist."""
     missing = _uncatalogued(events, catalog)
     artists = _as_logged(catalog).select("artist", F.lit(True).alias("artist_known")).distinct()
-    return join_lookup(missing, artists, ["artist"], "left").fillna(False, "artist_known")
+    return missing.join(as_lookup(artists), "artist", "left").fillna(False, "artist_known")
 
 
 def artist_name_anomalies(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -128,13 +128,13 @@ def artist_identity_groups(catalog: DataFrame) -> DataFrame:
     identified = catalog.where("artist_id IS NOT NULL")
     names = identified.where(has_text("artist_name")).select("artist_name", "artist_id").distinct()
     first_ids = names.groupBy("artist_name").agg(F.min("artist_id").alias("first_id"))
-    links = join_lookup(names, first_ids, ["artist_name"])
+    links = names.join(as_lookup(first_ids), "artist_name")
     members = connected_components(links, "artist_id", "first_id").toDF("artist_id", "group_id")
 
     # A group's smallest id is not listed among its members.
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     grouped = union_all(
-        [join_lookup(members, sizes, ["group_id"]), sizes.withColumn("artist_id", sizes.group_id)]
+        [members.join(as_lookup(sizes), "group_id"), sizes.withColumn("artist_id", sizes.group_id)]
     )
     return (
         identified.select("artist_id")

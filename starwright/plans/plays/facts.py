@@ -1,8 +1,8 @@
 """The songplays fact.
 
 The log names a song only by title, artist and length, so each load has a rule for finding its
-ids in the catalogue. A hit song is a hot key in all of these joins. Each is shaped so that Spark
-can broadcast the catalogue side while it is small and split the hot key once it is not.
+ids in the catalogue. A hit song is a hot key in all of these joins: the catalogue side is
+broadcast while it is small, and the hit's plays are split between tasks once it is not.
 """
 
 from collections.abc import Sequence
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from starwright.functions.dates import MILLIS_PER_SECOND, from_epoch_millis
 from starwright.functions.keys import md5_key
 from starwright.functions.numbers import nearest_whole
-from starwright.operators.joins import join_lookup
+from starwright.operators.joins import as_lookup
 from starwright.operators.merging import latest_per_key
+from starwright.operators.skew import Link, join_chain
 from starwright.plans.plays.feeds import EVENT_ORDER, plays, with_user_numbers
 
 PLAY_DETAILS = """
@@ -40,7 +41,7 @@ def recordings(songs: DataFrame, artists: DataFrame) -> DataFrame:
 
 def identified_plays(user_plays: DataFrame, known_recordings: DataFrame) -> DataFrame:
     """Every play once, with the ids of the recording that it matches exactly, if there is one."""
-    matched = user_plays.join(known_recordings, list(RECORDING), "left")
+    matched = join_chain(user_plays, Link(known_recordings, RECORDING, "left"))
     return matched.withColumn("start_time", from_epoch_millis("ts")).drop(*RECORDING)
 
 
@@ -49,7 +50,7 @@ def distinct_matched_plays(staged_events: DataFrame, catalog: DataFrame) -> Data
 
     The events are typed already: `ts` is a timestamp and `user_id` a number.
     """
-    pairs = join_lookup(plays(staged_events), _by_name(catalog).distinct(), _NAMES)
+    pairs = join_chain(plays(staged_events), Link(as_lookup(_by_name(catalog).distinct()), _NAMES))
     return pairs.select(F.col("ts").alias("start_time"), *_DETAILS).distinct()
 
 
@@ -60,7 +61,7 @@ def deduplicated_plays(events: DataFrame, catalog: DataFrame, key: Sequence[str]
     """
     # Further catalogue rows of a title would only make pairs that the key then discards.
     candidates = latest_per_key(_by_name(catalog), [*_NAMES, *(c for c in _IDS if c in key)])
-    pairs = join_lookup(with_user_numbers(plays(events)), candidates, _NAMES)
+    pairs = join_chain(with_user_numbers(plays(events)), Link(as_lookup(candidates), _NAMES))
     start_time = from_epoch_millis("ts", MILLIS_PER_SECOND)
     dated = pairs.withColumn("start_time", start_time).selectExpr(
         "start_time",
@@ -86,7 +87,7 @@ def hashed_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
             "start_time": from_epoch_millis("ts", MILLIS_PER_SECOND),
         }
     )
-    pairs = timed.join(candidates, [*_NAMES, "seconds"], "left")
+    pairs = join_chain(timed, Link(candidates, [*_NAMES, "seconds"], "left"))
     songplay_id = md5_key("session_id", "start_time").alias("songplay_id")
     return pairs.select(songplay_id, "start_time", *_DETAILS)
 

@@ -10,6 +10,7 @@ from starwright.functions.dates import during, month_start, overdue_days, timest
 from starwright.functions.text import joined
 from starwright.operators.joins import union_all
 from starwright.operators.ranking import top_k
+from starwright.operators.skew import Link, join_chain
 from starwright.plans.rentals.money import MONEY, summable, total
 
 LATE_FEE_PER_DAY = Decimal("1.00")
@@ -39,11 +40,10 @@ def top_districts(renters: DataFrame, k: int) -> DataFrame:
 
 def priced_rentals(rentals: DataFrame, inventory: DataFrame, films: DataFrame) -> DataFrame:
     """The rentals of known films with their `rental_rate` and the `days_late` of their return."""
-    terms = films.select("film_id", "rental_rate", "rental_duration")
-    # Copies are far fewer than rentals, so they meet the films first.
-    copies = inventory.select("inventory_id", "film_id").join(terms, "film_id")
+    copy = Link.to(inventory, "inventory_id", "film_id")
+    terms = Link.to(films, "film_id", "rental_rate", "rental_duration")
     days_late = overdue_days("rental_date", "return_date", "rental_duration").alias("days_late")
-    return rentals.join(copies, "inventory_id").select(
+    return join_chain(rentals, copy, terms).select(
         "rental_id", "customer_id", "film_id", "rental_date", "rental_rate", days_late
     )
 

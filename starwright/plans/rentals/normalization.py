@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.operators.normalizing import split_off
+from starwright.operators.skew import Link, join_chain
 from starwright.plans.rentals.films import ACTOR, distinct_actors
 from starwright.sources.warehouse import create_tables_as
 
@@ -33,7 +34,7 @@ def normalize_films(films: DataFrame, warehouse: str) -> dict[str, DataFrame]:
 def film_credits(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The tables of `normalize_films` joined back, one row per film and actor."""
     films = with_languages(tables["films"], tables["languages"], "key")
-    roles = tables["film_actors"].join(tables["actors"], "actor_key")
+    roles = join_chain(tables["film_actors"], Link(tables["actors"], ["actor_key"]))
     return films.join(roles, "film_id", "left").select("film_id", "title", *LANGUAGE_ROLES, *ACTOR)
 
 
@@ -42,10 +43,12 @@ def with_languages(films: DataFrame, languages: DataFrame, suffix: str) -> DataF
 
     `suffix` ends the names of the key columns, as in `language_id`.
     """
-    for role, how in zip(LANGUAGE_ROLES, ("inner", "left")):
-        key = f"{role}_{suffix}"
-        films = films.join(languages.select(f"language_{suffix}", "name").toDF(key, role), key, how)
-    return films
+    names = languages.select(f"language_{suffix}", "name")
+    links = (
+        Link(names.toDF(f"{role}_{suffix}", role), [f"{role}_{suffix}"], how)
+        for role, how in zip(LANGUAGE_ROLES, ("inner", "left"))
+    )
+    return join_chain(films, *links)
 
 
 def normalize_renters(renters: DataFrame, warehouse: str) -> dict[str, DataFrame]:

@@ -12,6 +12,7 @@ from starwright.functions.dates import month_bounds
 from starwright.functions.text import joined
 from starwright.operators.olap import Cube
 from starwright.operators.ranking import top_k
+from starwright.operators.skew import Link, join_chain
 from starwright.plans.rentals.films import distinct_categories
 from starwright.plans.rentals.money import MONEY, summable, total
 
@@ -26,8 +27,8 @@ def _revenue(payments: DataFrame) -> DataFrame:
     )
 
 
-def _with_copy(payments: DataFrame, rentals: DataFrame) -> DataFrame:
-    return _revenue(payments).join(rentals.select("rental_id", "inventory_id"), "rental_id")
+def _sales(payments: DataFrame, rentals: DataFrame, *further: Link) -> DataFrame:
+    return join_chain(_revenue(payments), Link.to(rentals, "rental_id", "inventory_id"), *further)
 
 
 def _summed(sales: DataFrame, *by: ColumnOrName) -> DataFrame:
@@ -35,7 +36,7 @@ def _summed(sales: DataFrame, *by: ColumnOrName) -> DataFrame:
 
 
 def _per_copy(payments: DataFrame, rentals: DataFrame, inventory: DataFrame) -> DataFrame:
-    return _summed(_with_copy(payments, rentals), "inventory_id").join(inventory, "inventory_id")
+    return _summed(_sales(payments, rentals), "inventory_id").join(inventory, "inventory_id")
 
 
 def _per_film(
@@ -77,22 +78,25 @@ def customer_cube(
     renters: DataFrame,
     dimensions: tuple[str, ...] = ("day", "rating", "city"),
 ) -> Cube:
-    """Revenue along payment `day` and `month`, film `title` and `rating`, and the paying
-    customer's `district`, `city` and `country`."""
-    sales = (
-        _with_copy(payments, rentals)
-        .join(inventory.select("inventory_id", "film_id"), "inventory_id")
-        .join(films.select("film_id", "title", "rating"), "film_id")
-        .join(renters.select("customer_id", "district", "city", "country"), "customer_id")
+    """Revenue of the payments whose film and paying customer are known.
+
+    Its attributes are the payment's `day` and `month`, the film's `title` and `rating`, and the
+    customer's `district`, `city` and `country`.
+    """
+    sales = _sales(
+        payments,
+        rentals,
+        Link.to(inventory, "inventory_id", "film_id"),
+        Link.to(films, "film_id", "title", "rating"),
+        Link.to(renters, "customer_id", "district", "city", "country"),
     )
     return Cube(sales, dimensions, "revenue", MONEY)
 
 
 def store_cube(payments: DataFrame, rentals: DataFrame, inventory: DataFrame) -> Cube:
     """Revenue along payment `month` and the `country` of the store that owns the copy."""
-    stores = inventory.selectExpr("inventory_id", "store_city AS city", "store_country AS country")
-    sales = _with_copy(payments, rentals).join(stores, "inventory_id")
-    return Cube(sales, ("month", "country"), "revenue", MONEY)
+    stores = Link.to(inventory, "inventory_id", "store_city AS city", "store_country AS country")
+    return Cube(_sales(payments, rentals, stores), ("month", "country"), "revenue", MONEY)
 
 
 def top_films(

@@ -12,6 +12,7 @@ from starwright.operators.checks import key_usage
 from starwright.operators.merging import latest_per_key
 from starwright.operators.numbering import number_rows
 from starwright.operators.olap import Cube
+from starwright.operators.skew import Link, join_chain
 from starwright.plans.rentals.money import MONEY, summable
 from starwright.runtime.parallel import run_together
 from starwright.runtime.scratch import Scratch
@@ -86,8 +87,9 @@ def store_dimension(inventory: DataFrame, load_date: date) -> DataFrame:
 
 def sales_facts(payments: DataFrame, rentals: DataFrame, inventory: DataFrame) -> DataFrame:
     """The keys and amount of each payment for a known rental and copy, not yet numbered."""
-    rented = payments.join(rentals.select("rental_id", "inventory_id"), "rental_id")
-    return rented.join(inventory, "inventory_id").select(
+    rental = Link.to(rentals, "rental_id", "inventory_id")
+    copy = Link.to(inventory, "inventory_id", "film_id", "store_id")
+    return join_chain(payments, rental, copy).select(
         date_key("payment_date").alias("date_key"),
         F.col("customer_id").alias("customer_key"),
         F.col("film_id").alias("movie_key"),
@@ -147,8 +149,9 @@ def star_cube(star: Mapping[str, DataFrame], dimensions: tuple[str, ...]) -> Cub
     """
     stores = star[DIM_STORE.name].withColumnsRenamed({part: f"store_{part}" for part in PLACE})
     sales = star[FACT_SALES.name].withColumn("revenue", summable("sales_amount"))
+    links = []
     for spec in DIMENSIONS:
         table = stores if spec is DIM_STORE else star[spec.name]
         if set(dimensions) & set(table.columns):
-            sales = sales.join(table.drop("start_date", "end_date"), list(spec.key))
-    return Cube(sales, dimensions, "revenue", MONEY)
+            links.append(Link(table.drop("start_date", "end_date"), spec.key))
+    return Cube(join_chain(sales, *links), dimensions, "revenue", MONEY)

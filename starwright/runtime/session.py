@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark import SparkConf
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # These can only be chosen when a session starts.
 _AT_START = {
@@ -46,6 +46,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark assumes when it plans a join, judging by the files behind the rows."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def will_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark takes the rows to be small enough to broadcast them in a join."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run in one process, and therefore see one disk and one memory."""
     master = spark.sparkContext.master

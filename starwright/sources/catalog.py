@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.operators.joins import union_all
+from starwright.operators.skew import salt
 from starwright.runtime import filesystem
 from starwright.sources.tables import TABLE_NOTE, claim_for_overwrite, noted_spec
 from starwright.sources.versioned import current_folder
@@ -90,15 +91,27 @@ def list_columns(spark: SparkSession, database: str, names: Sequence[str]) -> Da
 
 
 def write_colocated(
-    rows: DataFrame, table: str, path: str, key: str, sort_by: Sequence[str], buckets: int
+    rows: DataFrame,
+    table: str,
+    path: str,
+    key: str,
+    sort_by: Sequence[str],
+    buckets: int,
+    is_hot: Column | None = None,
 ) -> None:
     """Replace a table by one that is bucketed on `key` and sorted within each file.
 
-    Two tables with the same number of buckets join on their keys without a shuffle. The rows are
-    rebalanced into their buckets, so each is one file unless it is hot enough to be split.
+    Two tables with the same number of buckets join on their keys without a shuffle. Each bucket is
+    written by one task, except that all tasks share the rows for which `is_hot` holds.
     """
     spark = rows.sparkSession
     claim_for_overwrite(spark, path)
     _forget(spark, table)
-    writer = rows.hint("rebalance", buckets, key).write.bucketBy(buckets, key).sortBy(*sort_by)
+    if is_hot is None:
+        dealt = rows.hint("rebalance", buckets, key)
+    else:
+        bucket = F.pmod(F.hash(key), F.lit(buckets))
+        marked = rows.withColumn("_task", bucket + salt(is_hot, buckets))
+        dealt = marked.repartitionById(buckets, "_task").drop("_task")
+    writer = dealt.write.bucketBy(buckets, key).sortBy(*sort_by)
     writer.saveAsTable(table, "parquet", "overwrite", path=filesystem.absolute(spark, path))

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starwright.operators.layout import split_in_order
-from starwright.operators.running import fill_down, find_hot_keys, running_total
+from starwright.operators.running import fill_down, running_total
+from starwright.operators.skew import find_hot_keys
 from tests.support.frames import frame, tuples
 
 COLUMNS = "who string, at int, step int"

@@ -2,11 +2,12 @@ import os
 
 import pytest
 
+from starwright.operators.skew import hot_key_condition
 from starwright.sources import catalog
 from starwright.sources.jdbc import URL_SETTING, Database
 from starwright.sources.tables import Table, TableSpec
 from starwright.sources.versioned import VersionedTable
-from tests.support.frames import frame, tuples
+from tests.support.frames import frame, stored_files, tuples
 
 
 def test_a_lake_answers_sql_by_folder_name(spark, warehouse):
@@ -42,6 +43,15 @@ def test_a_relative_root_with_odd_characters_is_found(spark, tmp_path):
     assert spark.table("nearby.pairs").count() == spark.read.parquet(f"{root}/pairs").count() == 2
 
 
+def test_all_tasks_share_the_writing_of_a_hot_bucket(spark, warehouse):
+    rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 7, id) AS part", "id")
+    is_hot = hot_key_condition(rows, ["part"])
+    catalog.write_colocated(rows, "default.lines", f"{warehouse}/lines", "part", ["id"], 8, is_hot)
+    assert max(map(len, stored_files(warehouse, "id"))) < 15_000
+    per_part = spark.table("default.lines").groupBy("part").count()
+    assert tuples(per_part.where("count > 1")) == [(7, 30_001)]
+
+
 def test_registering_never_drops_a_managed_table(spark, warehouse):
     spark.range(3).write.saveAsTable("default.precious")
     spark.range(1).write.parquet(f"{warehouse}/precious")

@@ -6,7 +6,7 @@ from itertools import pairwise
 import pytest
 
 from starwright.jobs import REPORTS
-from starwright.operators.joins import join_lookup
+from starwright.operators.joins import as_lookup
 from starwright.plans.plays import facts
 from starwright.plans.plays.warehouse_load import typed_events
 from tests.support.frames import final_plan, source
@@ -81,7 +81,7 @@ def test_names_reach_python_only_after_they_are_counted(spark, sample_dir):
         facts.hashed_plays,
         lambda events, catalog: facts.deduplicated_plays(events, catalog, ["start_time"]),
         lambda events, catalog: facts.distinct_matched_plays(typed_events(events), catalog),
-        lambda events, catalog: join_lookup(events, events.groupBy("song").count(), ["song"]),
+        lambda events, catalog: events.join(as_lookup(events.groupBy("song").count()), "song"),
     ],
     ids=["hashed", "deduplicated", "distinct", "lookup"],
 )
