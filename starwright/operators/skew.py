@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 MIN_HOT_ROWS = 20_000
 
 # Hot join keys are looked for in a random sample of about this much of the facts' files.
-_SAMPLE_BYTES = 512 * 1024
+_SAMPLE_BYTES = 128 * 1024
 # At most this many sampled rows are broadcast to follow them through earlier dimensions.
 _FOLLOWED_ROWS = 200_000
 # Each salted key repeats its dimension rows once per task; this share limits them to a hundred.
