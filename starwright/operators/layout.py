@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions import ColumnOrName
+from starwright.runtime.session import estimated_bytes, split_bytes
 
 
 def split_in_order(rows: DataFrame, *order: ColumnOrName, parts: int | None = None) -> DataFrame:
@@ -29,9 +30,10 @@ def use_all_cores(scan: DataFrame, *by: ColumnOrName) -> DataFrame:
     parsing that follows. A scan with enough pieces, as any large one has, is left alone. Rows
     that agree in `by` are dealt out together.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
+    spark = scan.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     pieces = scan.rdd.getNumPartitions()
-    if cores <= 2 * pieces <= 4 * cores and len(scan.inputFiles()) == 1:
-        # Spark cuts a file by bytes, but only the pieces in which a row group lies get rows.
-        pieces = scan.select(F.spark_partition_id()).distinct().count()
+    if pieces <= cores and (files := scan.inputFiles()):
+        # Spark cuts even a small file once per core, but a row group goes to just one piece.
+        pieces = min(pieces, len(files) + estimated_bytes(scan) // split_bytes(spark))
     return scan if cores <= 2 * pieces else scan.repartition(cores, *by)

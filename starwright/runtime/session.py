@@ -46,6 +46,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most that one task reads of a file."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark assumes when it plans a join, judging by the files behind the rows."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
