@@ -21,15 +21,18 @@ from starwright.runtime.scratch import Scratch
 EDGES_PER_CHUNK = 1_000_000
 
 
-def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
+def connected_components(
+    links: DataFrame, left: str, right: str, within: Scratch | None = None
+) -> DataFrame:
     """Map linked nodes to the smallest node of their component, as (`node`, `component`).
 
-    The smallest nodes themselves, and nodes that only link to themselves, are not listed.
+    The smallest nodes themselves, and nodes that only link to themselves, are not listed. The
+    result reads from a scratch folder, which lies `within` the caller's if one is given.
     """
     edges = _pointing_down(links, left, right)
     previous = None
     while True:
-        scratch = Scratch(links.sparkSession, "components")
+        scratch = Scratch(links.sparkSession, "components", within)
         edges = scratch.materialize(edges.mapInArrow(_collapse_in_chunks, edges.schema))
         if previous:
             previous.remove()

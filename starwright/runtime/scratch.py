@@ -11,6 +11,8 @@ from starwright.runtime.session import is_single_process
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_in_use: set["Scratch"] = set()
+
 
 @cache
 def _process_folder() -> tempfile.TemporaryDirectory:
@@ -40,12 +42,15 @@ class Scratch:
     """A private folder for intermediate tables.
 
     Used in a `with` block, it is removed when the block ends. Otherwise it stays, so that lazy
-    results which read from it remain valid.
+    results which read from it remain valid, until `release_scratch` or its `parent` removes it.
     """
 
-    def __init__(self, spark: SparkSession, label: str):
-        self._folder = OwnFolder(spark, fresh_folder(spark, label))
-        self.path = self._folder.path
+    def __init__(self, spark: SparkSession, label: str, parent: "Scratch | None" = None):
+        path = f"{parent.path}/{label}-{uuid4().hex}" if parent else fresh_folder(spark, label)
+        self._folder = OwnFolder(spark, path)
+        self.path = path
+        if not parent:
+            _in_use.add(self)
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once and return the stored copy, cut off from their lineage.
@@ -59,9 +64,19 @@ class Scratch:
     def remove(self) -> None:
         """Give up the folder; frames that read from it become invalid."""
         self._folder.remove()
+        _in_use.discard(self)
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *error) -> None:
         self.remove()
+
+
+def release_scratch() -> None:
+    """Remove the scratch folders that this process made and still holds.
+
+    Call it once the results have been consumed: frames that read from them become invalid.
+    """
+    for scratch in list(_in_use):
+        scratch.remove()
