@@ -31,11 +31,17 @@ class Words(NamedTuple):
     starts: np.ndarray
     sizes: np.ndarray
 
-    def hashes(self, max_bytes: int | None = None) -> Ragged:
-        """Per text, the hash of each word, or of its first `max_bytes`."""
-        sizes = self.sizes if max_bytes is None else np.minimum(self.sizes, max_bytes)
-        hashes = span_hashes(self.texts.values, self.starts, sizes)
-        return Ragged(hashes, np.searchsorted(self.starts, self.texts.offsets))
+    def hashes(self) -> Ragged:
+        """Per text, the hash of each word."""
+        return self._per_text(span_hashes(self.texts.values, self.starts, self.sizes))
+
+    def stems(self, size: int) -> Ragged:
+        """Per text, the hash of each word's first `size` bytes (up to 8); 0 if it has no more."""
+        heads = eight_bytes(self.texts.values)[self.starts] & _LOW_BYTES[size]
+        return self._per_text(heads * _STEP * (self.sizes > size))
+
+    def _per_text(self, values: np.ndarray) -> Ragged:
+        return Ragged(values, np.searchsorted(self.starts, self.texts.offsets))
 
 
 def spaced_words(texts: pa.Array) -> Words:
@@ -87,11 +93,14 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.n
     return Ragged(chain(left.view(np.uint64), chunks), offsets_of(counts)).reduce(np.add)
 
 
-def window_hashes(items: np.ndarray, width: int) -> np.ndarray:
-    """The hash of the `width` items from each position on, wherever so many follow."""
-    hashes, covered = items, 1
+def window_hashes(items: np.ndarray, width: int, stride: int = 1) -> np.ndarray:
+    """The hash of the `width` items from each position on, wherever so many follow.
+
+    If each item already holds the next `stride - 1` positions too, most can be passed over.
+    """
+    hashes, covered = mix(items), 1
     while covered < width:
-        step = min(covered, width - covered)
+        step = min(covered + stride - 1, width - covered)
         hashes, covered = chain(hashes[:-step], hashes[step:]), covered + step
     return hashes
 

@@ -162,8 +162,9 @@ def _with_repeated_positions(split: DataFrame) -> DataFrame:
     starts = F.array_repeat(F.lit(0), F.size(words) - 2)
     suspects = with_an_equal("numbers", lambda number: F.shiftright(number, 32))
     confirmed = with_an_equal("suspects", lambda suspect: suspect["window"])["start"]
+    positions = F.transform(confirmed, lambda start: F.sequence(start, start + 2))
     return (
         split.withColumn("numbers", F.sort_array(F.transform(starts, as_number)))
         .withColumn("suspects", F.sort_array(F.transform(suspects, spelt_out)))
-        .withColumn("repeated", F.flatten(F.transform(confirmed, lambda at: F.sequence(at, at + 2))))
+        .withColumn("repeated", F.flatten(positions))
     )

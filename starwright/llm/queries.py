@@ -1,17 +1,69 @@
 """Each corpus operator applied to a data folder, with digests in place of bulky outputs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.llm import bpe, packing, quality_rules
-from starwright.llm.tables import read_documents
+from starwright.llm import bpe, packing, quality_rules, repeats, toxicity
+from starwright.llm.language import LanguageIdentifier
+from starwright.llm.licenses import scan_licenses
+from starwright.llm.near_duplicates import Similarity, find_near_duplicates
+from starwright.llm.quality_classifier import QualityClassifier
+from starwright.llm.tables import read_documents, read_embeddings, read_labels
 from starwright.llm.tokenizer import load_tokenizer
+from starwright.llm.vector_duplicates import find_vector_duplicates
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether the document lies in a given part of a split that depends on its id alone."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def training_labels(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """The labels of one kind, without the quarter that is held out to measure accuracy."""
+    return read_labels(spark, data_dir, kind).where(~in_fold(2, 4))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, and how its wording departs from theirs."""
+    return scan_licenses(read_documents(spark, data_dir))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that share 85% of their five-word shingles."""
+    return find_near_duplicates(read_documents(spark, data_dir), Similarity(percent=85))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality, learnt from the labels."""
+    docs = read_documents(spark, data_dir)
+    classifier = QualityClassifier.train(docs, training_labels(spark, data_dir, "quality"))
+    return _predictions(docs, classifier.score("text"), threshold=0.7)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, learnt from weak voters."""
+    docs = read_documents(spark, data_dir)
+    classifier = toxicity.ToxicityClassifier.train(docs, training_labels(spark, data_dir, "toxic"))
+    return _predictions(docs, classifier.score("text"), toxicity.THRESHOLD)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learnt from four fifths of those that name theirs."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(0, 5)
+    guess = LanguageIdentifier.train(docs.where(~held_out)).identify("text")
+    guessed = docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
+    return guessed.select("doc_id", "held_out", "guess.*").withColumnRenamed("lang", "lang_pred")
+
+
+def vector_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of neighbours with a cosine of 0.9 or more, and its group."""
+    return find_vector_duplicates(read_embeddings(spark, data_dir), min_cosine=0.9)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
     docs = read_documents(spark, data_dir)
@@ -35,7 +87,25 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 200-byte passages that occur twice, and what is left."""
+    cut = repeats.remove_repeats(read_documents(spark, data_dir).select("doc_id", "text"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cut.select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def adaptive_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text counts, and whether they are usual for its language and source."""
     judged = quality_rules.judge_quality(read_documents(spark, data_dir))
     return judged.select("doc_id", *quality_rules.COUNTS, "base_failed", "kept", "broken_rules")
+
+
+def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", in_fold(2, 4).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

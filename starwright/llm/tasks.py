@@ -68,7 +68,7 @@ def map_slices(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch["text"]):
+            for part in slices(batch["text"]):
                 yield function(batch[part])
 
     return map_batches(rows, apply, schema)
@@ -81,12 +81,13 @@ def text_function(
     limit_batches(SparkSession.active())
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in _slices(texts)])
+        return pa.concat_arrays([function(texts[part]) for part in slices(texts)])
 
     return F.arrow_udf(apply, return_type)
 
 
-def _slices(texts: pa.Array) -> list[slice]:
+def slices(texts: pa.Array) -> list[slice]:
+    """Consecutive runs of whole texts with about `SLICE_BYTES` each."""
     filled = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // SLICE_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1), len(texts)]
     return [slice(start, end) for start, end in pairwise(cuts)]
