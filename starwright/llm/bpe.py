@@ -10,11 +10,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from starwright.llm.ragged import Ragged, ranges
+from starwright.llm.ragged import Ragged, offsets_of, ranges
 from starwright.llm.tasks import ROW_KEY, Workspace, map_batches, row_key
 from starwright.llm.tokenizer import encode_words
 
@@ -28,17 +29,18 @@ MAX_COMMON_WORD_BYTES = 32
 
 
 def word_table(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Every distinct `word` of the texts, with its number of `uses` and its `ids`."""
+    """Every distinct `word` of the texts, with its number of `uses` and its `packed` ids."""
     _require_byte_level(tokenizer)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def add_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("ids", encode_words(shared.value, batch["word"]))
+            ids = Ragged.of_lists(encode_words(shared.value, batch["word"]))
+            yield batch.append_column("packed", ids.to_binary())
 
     words = docs.select(F.explode(_words()).alias("word"))
     distinct = words.groupBy("word").agg(F.count("*").alias("uses"))
-    return map_batches(distinct, add_ids, "word string, uses long, ids array<int>")
+    return map_batches(distinct, add_ids, "word string, uses long, packed binary")
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer, common_words: int = 400_000) -> DataFrame:
@@ -50,19 +52,19 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, common_words: int = 400_000) -
     """
     spark = docs.sparkSession
     texts = docs.select(*row_key(), "doc_id", "text")
-    results = Workspace(spark, "bpe")
     with Workspace(spark, "bpe-words") as scratch:
         table = scratch.materialize(word_table(docs, tokenizer))
         short = table.where(F.octet_length("word") <= MAX_COMMON_WORD_BYTES)
-        common = results.materialize(_most_used(short, common_words).select("word", "ids"))
-        rare = results.materialize(_rare_ids(texts, common, table))
+        common = _most_used(short, common_words).drop("uses")
+        rare = Workspace(spark, "bpe").materialize(_rare_ids(texts, common, table))
+        shared = spark.sparkContext.broadcast(common.toArrow().combine_chunks())
 
-    words = texts.join(rare.hint("shuffle_hash"), ROW_KEY, "left").select(
-        "doc_id", "rare", F.posexplode_outer(_words()).alias("position", "word")
-    )
-    joined = words.join(F.broadcast(common), "word", "left")
-    parts = joined.select(*_once_per_document("doc_id", "rare"), "ids")
-    return map_batches(parts, _gather_ids, "doc_id long, ids array<int>, packed binary")
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_join_by_position(batch, shared.value) for batch in batches)
+
+    joined = texts.join(rare.hint("shuffle_hash"), ROW_KEY, "left")
+    words = joined.select(F.col("doc_id").cast("long"), _words().alias("words"), "rare")
+    return map_batches(words, assemble, "doc_id long, ids array<int>, packed binary")
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -73,12 +75,17 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """
     _require_byte_level(tokenizer)
     others = encoded.drop("ids", "text").columns
-    rows = encoded.select(F.struct(F.lit(0).alias("ids"), *others).alias("others"), "ids")
-    tokens = rows.select("others", F.posexplode_outer("ids").alias("position", "id"))
-    joined = tokens.join(F.broadcast(piece_table(encoded.sparkSession, tokenizer)), "id", "left")
-    parts = joined.select(*_once_per_document("others"), "piece")
-    texts = map_batches(parts, _gather_text, rows.select("others").schema.toDDL() + ", text string")
-    return texts.select("others.*", "text").drop("ids")
+    carried = [*(f"carried_{index}" for index in range(len(others))), "ids"]
+    # An id is looked up once per document, however often the document uses it.
+    needed = encoded.select(*others, "ids", F.posexplode_outer(F.array_distinct("ids")))
+    pieces = F.broadcast(piece_table(encoded.sparkSession, tokenizer))
+    joined = needed.toDF(*carried, "position", "id").join(pieces, "id", "left")
+
+    position = F.coalesce("position", F.lit(0))
+    in_first_row = [F.when(position == 0, F.col(name)).alias(name) for name in carried]
+    parts = joined.select(*in_first_row, position.alias("position"), "id", "piece")
+    schema = parts.select(*carried[:-1], F.col("piece").cast("string").alias("text")).schema
+    return map_batches(parts, _gather_text, schema.toDDL()).toDF(*others, "text")
 
 
 def piece_table(spark: SparkSession, tokenizer: Tokenizer) -> DataFrame:
@@ -131,16 +138,28 @@ def _rare_ids(texts: DataFrame, common: DataFrame, table: DataFrame) -> DataFram
     """Per text, the ids of each word that is not a common one, by position."""
     words = texts.select(*ROW_KEY, F.posexplode(_words()).alias("position", "word"))
     rare = words.join(F.broadcast(common.select("word")), "word", "left_anti").join(table, "word")
-    in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))
-    by_text = rare.select(*ROW_KEY, "position", "ids").repartition(*ROW_KEY).groupBy(*ROW_KEY)
-    return by_text.agg(in_order["ids"].alias("rare"))
-
-
-def _once_per_document(*names: str) -> list[Column]:
-    """The position, and columns of the document that only its first row has to carry."""
-    position = F.coalesce("position", F.lit(0))
-    carried = [F.when(position == 0, F.col(name)).alias(name) for name in names]
-    return [position.alias("position"), *carried]
+    # Repeated rows share a key, and must not list their words twice.
+    by_text = rare.select(*ROW_KEY, "position", "packed").repartition(*ROW_KEY).distinct()
+    in_order = F.sort_array(F.collect_list(F.struct("position", "packed")))
+    return by_text.groupBy(*ROW_KEY).agg(in_order["packed"].alias("rare"))
+
+
+def _join_by_position(docs: pa.RecordBatch, common: pa.Table) -> pa.RecordBatch:
+    """Join the broadcast table to each position's word; the gaps take the rare ids in order."""
+    words = docs["words"].flatten().dictionary_encode()
+    in_batch = pc.index_in(common["word"], words.dictionary)
+    matches = common["packed"].filter(in_batch.is_valid()).combine_chunks()
+    sources = np.full(len(words.dictionary), -1)
+    sources[in_batch.drop_null().to_numpy()] = np.arange(len(matches))
+    sources = sources[words.indices.to_numpy()]
+    rare = docs["rare"].flatten()
+    sources[sources < 0] = len(matches) + np.arange(len(rare))
+
+    packed = Ragged.of_bytes(pa.concat_arrays([matches, rare]).take(sources))
+    bounds = offsets_of(docs["words"].value_lengths().fill_null(0).to_numpy())
+    ids = Ragged(packed.values.view(np.int32), packed.offsets[bounds] // 4)
+    columns = [docs["doc_id"], ids.to_lists(), ids.to_binary()]
+    return pa.record_batch(columns, ["doc_id", "ids", "packed"])
 
 
 def _whole_documents(
@@ -171,22 +190,11 @@ def _whole_documents(
     yield from close(held)
 
 
-def _gather_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, offsets in _whole_documents(batches):
-        rare = rows["rare"].take(offsets[:-1])
-        has_rare = np.repeat(rare.is_valid().to_numpy(zero_copy_only=False), np.diff(offsets))
-        gaps = rows["ids"].is_null().to_numpy(zero_copy_only=False) & has_rare
-        sources = np.where(gaps, len(rows) + np.cumsum(gaps) - 1, np.arange(len(rows)))
-        fillers = rare.flatten().cast(rows["ids"].type)
-        words = Ragged.of_lists(pa.concat_arrays([rows["ids"], fillers])).take(sources)
-        ids = Ragged(words.values.astype("<i4", copy=False), words.offsets[offsets])
-        doc_ids = rows["doc_id"].take(offsets[:-1]).cast(pa.int64())
-        yield pa.record_batch({"doc_id": doc_ids, "ids": ids.to_lists(), "packed": ids.to_binary()})
-
-
 def _gather_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, offsets in _whole_documents(batches):
-        pieces = Ragged.of_bytes(rows["piece"])
-        joined = Ragged(pieces.values, pieces.offsets[offsets]).to_binary().to_pylist()
-        texts = [text.decode(errors="replace") for text in joined]
-        yield pa.record_batch({"others": rows["others"].take(offsets[:-1]), "text": texts})
+        docs = rows.take(offsets[:-1])
+        pieces = Ragged.of_bytes(rows["piece"].take(pc.index_in(docs["ids"].flatten(), rows["id"])))
+        bounds = offsets_of(docs["ids"].value_lengths().fill_null(0).to_numpy())
+        joined = Ragged(pieces.values, pieces.offsets[bounds]).to_binary().to_pylist()
+        texts = pa.array([text.decode(errors="replace") for text in joined], pa.string())
+        yield docs.append_column("text", texts).drop_columns(["ids", "position", "id", "piece"])
