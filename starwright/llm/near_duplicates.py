@@ -57,7 +57,8 @@ class Similarity:
     def checkpoints(self) -> list[tuple[int, int]]:
         """After each batch: the hashes compared so far, and the matches needed to go on."""
         ends = [*range(self.batch_size, self.hashes, self.batch_size), self.hashes]
-        negligible = self.miss_probability / 2 / len(ends)
+        # A pair right on the threshold t meets a posterior under p with at most p / (1 - t).
+        negligible = self.miss_probability / 2 / len(ends) * (1 - self.percent / 100)
         return [(end, int(np.searchsorted(self.posterior(end), negligible))) for end in ends]
 
     def posterior(self, compared: int) -> np.ndarray:
