@@ -26,24 +26,32 @@ class LabelModel:
 
     @classmethod
     def fit(
-        cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, iterations: int = 30
+        cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, iterations: int = 50
     ) -> "LabelModel":
         """Estimate the model from patterns of 0 and 1, their `counts`, and `labels` (NaN: unknown).
 
         Labels are optional. Those given weigh as much together as all the other rows, so that the
-        hidden label keeps their meaning in a corpus of any size. Voters are at first taken to be
-        independent, which keeps the tree from explaining away the label itself.
+        hidden label keeps their meaning in a corpus of any size. A tree that comes too early can
+        explain away the label, and one that comes too late lets an echo pass for it, so both are
+        tried and the likelier model is kept.
         """
         known = ~np.isnan(labels)
         if known.any():
             share = counts[known].sum() / max(counts[~known].sum(), 1)
             counts = np.where(known, counts, counts * min(share, 1))
-        belief = 1 - 0.5 ** votes.sum(axis=1)
-        for step in range(2 * iterations):
-            belief = np.where(known, labels, belief)
-            model = cls._estimate(votes, counts * [1 - belief, belief], step >= iterations)
-            belief = model.posterior(votes)
-        return model
+        possible = np.where(np.stack([labels != 1, labels != 0]), 0, -np.inf)
+
+        def attempt(steps_without_tree: int) -> tuple[float, LabelModel]:
+            silent = 0.5 ** votes.sum(axis=1)
+            belief = np.where(known, np.exp(possible), [silent, 1 - silent])
+            for step in range(steps_without_tree + iterations):
+                model = cls._estimate(votes, counts * belief, step >= steps_without_tree)
+                joint = model._log_probabilities(votes) + possible
+                evidence = np.logaddexp(*joint)
+                belief = np.exp(joint - evidence)
+            return counts @ evidence, model
+
+        return max(attempt(0), attempt(iterations), key=lambda result: result[0])[1]
 
     @classmethod
     def _estimate(cls, votes: np.ndarray, mass: np.ndarray, with_tree: bool) -> "LabelModel":
@@ -59,14 +67,18 @@ class LabelModel:
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row of votes."""
-        odds = np.full(len(votes), np.log(self.prior / (1 - self.prior)))
+        if_clean, if_flagged = self._log_probabilities(votes)
+        return sigmoid(if_flagged - if_clean)
+
+    def _log_probabilities(self, votes: np.ndarray) -> np.ndarray:
+        """Of each row of votes together with label 0, and together with label 1."""
+        total = np.log([[1 - self.prior], [self.prior]])
         for voter, parent in enumerate(self.parents):
             table = self.joint[:, voter, parent]
             if parent != voter:
                 table = table / table.sum(axis=1, keepdims=True)
-            likelihood = table[:, votes[:, voter], votes[:, parent]]
-            odds += np.log(likelihood[1] / likelihood[0])
-        return sigmoid(odds)
+            total = total + np.log(table[:, votes[:, voter], votes[:, parent]])
+        return total
 
     @property
     def firing_rates(self) -> np.ndarray:
