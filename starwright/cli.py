@@ -15,6 +15,7 @@ import starwright
 from starwright import jobs
 from starwright.operators.checks import QualityError, enforce
 from starwright.operators.profiling import row_counts
+from starwright.runtime.scratch import releasing_scratch
 from starwright.runtime.session import open_session
 from starwright.sources.catalog import register_lake
 
@@ -81,14 +82,14 @@ def _add_job(commands, name: str, job: Callable) -> None:
     parser.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all commands."""
+def build_parser(groups: Mapping[str, tuple] = _COMMANDS) -> argparse.ArgumentParser:
+    """The parser for `sql` and for commands that each have their jobs and a summary."""
     parser = argparse.ArgumentParser(prog="starwright", description=starwright.__doc__)
     parser.add_argument(
         "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
     )
     commands = parser.add_subparsers(dest="command", required=True)
-    for command, (named_jobs, summary) in _COMMANDS.items():
+    for command, (named_jobs, summary) in groups.items():
         group = commands.add_parser(command, help=summary, description=summary)
         choices = group.add_subparsers(metavar="NAME", required=True)
         for name, job in named_jobs.items():
@@ -97,9 +98,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+@releasing_scratch()
+def main(argv: Sequence[str] | None = None, groups: Mapping[str, tuple] = _COMMANDS) -> int:
     """Run one command and return the exit status: 0, or 1 after a failed quality check."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(groups).parse_args(argv))
     command, job, show, save = (options.pop(name) for name in ("command", "job", "show", "save"))
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -1,5 +1,7 @@
 """Folder metadata through Hadoop, so that every path Spark can read works here too."""
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -42,6 +44,31 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return len(filesystem.globStatus(location) or []) > 0
 
 
+def data_files(spark: SparkSession, path: str) -> dict[str, int]:
+    """The names and sizes of the visible files directly under `path`."""
+    filesystem, location = _locate(spark, path)
+    entries = (entry for entry in filesystem.listStatus(location) if entry.isFile())
+    sizes = {entry.getPath().getName(): entry.getLen() for entry in entries}
+    return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
+
+
+def fingerprint(spark: SparkSession, path: str, *details: str) -> str:
+    """A name that changes with the place, size or time of any file at or under `path`."""
+    filesystem, location = _locate(spark, path)
+    entries, files = filesystem.listFiles(location, True), []
+    while entries.hasNext():
+        entry = entries.next()
+        files.append((entry.getPath().toString(), entry.getLen(), entry.getModificationTime()))
+    return hashlib.sha256(repr((sorted(files), details)).encode()).hexdigest()
+
+
+def move(spark: SparkSession, path: str, to: str) -> None:
+    """Give a file another path on the same file system."""
+    filesystem, location = _locate(spark, path)
+    if not filesystem.rename(location, _locate(spark, to)[1]):
+        raise OSError(f"Could not move {path} to {to}")
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a small metadata file, creating its folder if needed."""
     filesystem, location = _locate(spark, path)

@@ -1,6 +1,8 @@
 """Working space on shared storage, where intermediate results survive the loss of an executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
@@ -42,7 +44,7 @@ class Scratch:
     """A private folder for intermediate tables.
 
     Used in a `with` block, it is removed when the block ends. Otherwise it stays, so that lazy
-    results which read from it remain valid, until `release_scratch` or its `parent` removes it.
+    results which read from it remain valid, until `releasing_scratch` or its `parent` removes it.
     """
 
     def __init__(self, spark: SparkSession, label: str, parent: "Scratch | None" = None):
@@ -73,10 +75,15 @@ class Scratch:
         self.remove()
 
 
-def release_scratch() -> None:
-    """Remove the scratch folders that this process made and still holds.
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """At the end of the block, remove the scratch folders that this process made during it.
 
-    Call it once the results have been consumed: frames that read from them become invalid.
+    Consume the results inside the block: frames that read from those folders become invalid.
     """
-    for scratch in list(_in_use):
-        scratch.remove()
+    earlier = set(_in_use)
+    try:
+        yield
+    finally:
+        for scratch in _in_use - earlier:
+            scratch.remove()

@@ -56,6 +56,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def file_metadata_fields(rows: DataFrame) -> list[str]:
+    """The fields of the hidden `_metadata` column; none unless the rows come from one file scan."""
+    hidden = rows._jdf.queryExecution().analyzed().metadataOutput()
+    if hidden.size() != 1 or hidden.head().name() != "_metadata":
+        return []
+    return list(hidden.head().dataType().fieldNames())
+
+
 def will_broadcast(rows: DataFrame) -> bool:
     """Whether Spark takes the rows to be small enough to broadcast them in a join."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()

@@ -8,6 +8,13 @@ from starwright.runtime.session import open_session
 from tests.support.awkward_tables import write_awkward_tables
 
 
+def generated_data(scale: str) -> str:
+    """The data folder of one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session whose time zone is not UTC, since no result may depend on that."""
@@ -30,13 +37,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest of the generated data folders."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return generated_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir():
     """A data folder with enough rows that estimates are not simply exact."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return generated_data("sf0.1")
 
 
 @pytest.fixture(scope="session")

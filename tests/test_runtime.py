@@ -4,9 +4,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from starwright.operators.components import connected_components
 from starwright.runtime import filesystem
 from starwright.runtime.parallel import run_together
-from starwright.runtime.scratch import Scratch, shared_folder
+from starwright.runtime.scratch import Scratch, releasing_scratch, shared_folder
 from starwright.sources.jdbc import Database
 
 
@@ -27,6 +28,17 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert kept.count() == 2
 
 
+def test_a_run_releases_the_scratch_behind_its_lazy_results_and_no_other(spark):
+    earlier = Scratch(spark, "earlier").materialize(spark.range(2))
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(shared))
+    with releasing_scratch():
+        links = spark.range(5).selectExpr("id AS a", "id + 1 AS b")
+        assert connected_components(links, "a", "b").count() == 5
+        assert set(os.listdir(shared)) > before
+    assert set(os.listdir(shared)) == before and earlier.count() == 2
+
+
 def test_an_existing_folder_cannot_be_claimed_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
         filesystem.OwnFolder(spark, str(tmp_path))
