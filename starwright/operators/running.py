@@ -1,21 +1,16 @@
 """Running totals per key, for keys of any size.
 
-A window puts all rows of a key into one task. That is right for ordinary keys and fatal for a
-shared account or a crawler, so hot keys take another way: their rows are cut into consecutive
-slices, each slice is summed on its own, and it then adds the total of the slices before it.
+A window puts all rows of a key into one task, which is fatal for a shared account or a crawler.
+Here a window spans only one chunk of a key's time, and adds the total of the chunks before it.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starwright.operators.joins import join_null_safe
-from starwright.operators.layout import split_in_order
-from starwright.operators.skew import MIN_HOT_ROWS, Link, find_hot_keys, join_chain
-from starwright.runtime.scratch import Scratch
-from starwright.runtime.session import shuffle_partitions
+# Equal rows are restored in blocks of at most this many, which any task can take.
+_COPIES_PER_BLOCK = 256
 
 
 def running_total(
@@ -25,26 +20,41 @@ def running_total(
     value: str,
     name: str,
     *,
+    chunk_width: int,
     descending: bool = False,
     ties_share: bool = False,
-    min_hot_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
     """Add the sum of `value` over each key's rows, from the first in `order` up to this one.
 
-    With `ties_share`, rows that tie in `order` all get the sum up to the last of them, as in a
-    RANGE frame; otherwise the sum grows row by row, as in a ROWS frame. Null is a key of its own
-    and a null value adds nothing.
+    `order` starts with the time, a number, of which `chunk_width` units make a chunk. With
+    `ties_share`, rows that tie in `order` all get the sum up to the last of them, as in a RANGE
+    frame; otherwise the sum grows row by row, as in a ROWS frame. Null is a key of its own and a
+    null value adds nothing. Equal rows pass the window as one, so a flood of them fills no task.
     """
-    total = _Total(key, tuple(order), value, name, descending)
-    hot_keys = find_hot_keys(rows, key, min_hot_rows)
-    if not hot_keys:
-        return rows.withColumn(name, total.within([key], ties_share))
-
-    named_keys = [hot_key for hot_key in hot_keys if hot_key is not None]
-    is_hot = F.when(F.col(key).isNull(), None in hot_keys).otherwise(F.col(key).isin(named_keys))
-    ordinary = rows.where(~is_hot).withColumn(name, total.within([key], ties_share))
-    hot = rows.where(is_hot)
-    return ordinary.unionByName(total.shared_by_ties(hot) if ties_share else total.sliced(hot))
+    direction = F.desc if descending else F.asc
+    step, copies = F.zeroifnull(value), F.col("_copies")
+    # Inside a struct a null key matches a null key, and the hash makes it quick to sort.
+    place = F.struct(F.col(key).alias("key"), F.floor(F.col(order[0]) / chunk_width).alias("time"))
+    chunk = {"_hash": F.xxhash64(place), "_chunk": place}
+
+    earlier = Window.partitionBy("_chunk.key").orderBy(direction("_chunk.time"))
+    carry = F.sum("_sum").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    sums = rows.withColumns(chunk).groupBy(*chunk).agg(F.sum(step).alias("_sum"))
+    carries = sums.select(*chunk, carry.alias("_carry")).where("_carry != 0")
+
+    inside = Window.partitionBy(*chunk).orderBy(*map(direction, order))
+    between = inside.rangeBetween if ties_share else inside.rowsBetween
+    so_far = F.sum(step * copies).over(between(Window.unboundedPreceding, Window.currentRow))
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")).withColumns(chunk)
+    summed = counted.withColumn("_last", so_far).join(carries, list(chunk), "left")
+
+    firsts = F.sequence(F.lit(0).cast("long"), copies - 1, F.lit(_COPIES_PER_BLOCK))
+    last = (F.col("_last") + F.zeroifnull("_carry")).alias("_last")
+    blocks = summed.select(*rows.columns, copies, last, F.explode(firsts).alias("_first"))
+    later = F.sequence("_first", F.least(F.col("_first") + _COPIES_PER_BLOCK, copies) - 1)
+    restored = blocks.hint("rebalance").withColumn("_later", F.explode(later))
+    total = F.col("_last") if ties_share else F.col("_last") - step * F.col("_later")
+    return restored.select(*rows.columns, total.alias(name))
 
 
 def fill_down(rows: DataFrame, position: str, column: str, chunk_size: int = 100_000) -> DataFrame:
@@ -61,51 +71,3 @@ def fill_down(rows: DataFrame, position: str, column: str, chunk_size: int = 100
     above = F.last(column, ignorenulls=True).over(Window.partitionBy("_chunk").orderBy(position))
     filled = chunked.join(chunks, "_chunk").withColumn(column, F.coalesce(above, "_inherited"))
     return filled.select(*rows.columns)
-
-
-@dataclass(frozen=True)
-class _Total:
-    key: str
-    order: tuple[str, ...]
-    value: str
-    name: str
-    descending: bool
-
-    def _sort_order(self) -> list[Column]:
-        return [F.desc(name) if self.descending else F.asc(name) for name in self.order]
-
-    def within(self, group: list[str], ties_share: bool = False) -> Column:
-        window = Window.partitionBy(*group).orderBy(*self._sort_order())
-        between = window.rangeBetween if ties_share else window.rowsBetween
-        frame = between(Window.unboundedPreceding, Window.currentRow)
-        return F.zeroifnull(F.sum(self.value).over(frame))
-
-    def sliced(self, rows: DataFrame) -> DataFrame:
-        tasks = shuffle_partitions(rows.sparkSession)
-        ranges = split_in_order(rows, self.key, *self._sort_order(), parts=tasks)
-        # Stored, because slice borders come from a sample and both readers must see the same.
-        slices = Scratch(rows.sparkSession, "running-total").materialize(
-            ranges.withColumn("_slice", F.spark_partition_id())
-        )
-        group = [self.key, "_slice"]
-        earlier = Window.partitionBy(self.key).orderBy("_slice")
-        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-        # At most one row per hot key and one per slice border, so it is safe to broadcast.
-        carries = (
-            slices.groupBy(*group)
-            .agg(F.sum(self.value).alias("_sum"))
-            .select(*group, F.zeroifnull(F.sum("_sum").over(earlier)).alias("_carry"))
-        )
-        total = F.col("_carry") + self.within(group)
-        # One slice per task; hashing them would give some tasks several and others none.
-        dealt = slices.repartitionById(tasks, "_slice")
-        carried = join_null_safe(dealt, F.broadcast(carries), group)
-        return carried.select(*rows.columns, total.alias(self.name))
-
-    def shared_by_ties(self, rows: DataFrame) -> DataFrame:
-        position = [self.key, *self.order]
-        untied = rows.groupBy(*position).agg(F.sum(self.value).alias(self.value))
-        # Inside a struct, a null key matches a null key.
-        packed = F.struct(*position).alias("_position")
-        totals = Link(self.sliced(untied).select(packed, self.name), ["_position"])
-        return join_chain(rows.select("*", packed), totals).drop("_position")

@@ -9,22 +9,35 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.runtime.session import estimated_bytes, shuffle_partitions, will_broadcast
+from starwright.operators.joins import union_all
+from starwright.runtime.session import (
+    estimated_bytes,
+    file_metadata_fields,
+    shuffle_partitions,
+    will_broadcast,
+)
 
 log = logging.getLogger(__name__)
 
 # A key with no more rows than this is done sooner in one task than it could be split.
 MIN_HOT_ROWS = 20_000
 
-# Hot join keys are looked for in a random sample of about this much of the facts' files.
-_SAMPLE_BYTES = 128 * 1024
-# At most this many sampled rows are broadcast to follow them through earlier dimensions.
-_FOLLOWED_ROWS = 200_000
-# Each salted key repeats its dimension rows once per task; this share limits them to a hundred.
-_MIN_SALTED_SHARE = 0.01
+# Hot keys are looked for in a uniform sample of so many rows, drawn from about so many bytes.
+_SAMPLE_ROWS = 50_000
+_SAMPLE_BYTES = 4 * 1024**2
+# A key must come up so often in the sample for its share to be more than chance.
+_MIN_SIGHTINGS = 20
+
+# What Spark knows about where a row was read; only Parquet has the last.
+_PLACE_IN_FILES = ("file_path", "file_block_start", "row_index")
+# Neighbouring rows share their origin, which lets the column compress well in a shuffle.
+_ROWS_PER_ORIGIN = 32
+# Salts are hashed to tasks, so a few tasks get even shares only of many salts.
+_MIN_SALTS = 512
 
 
 class Link(NamedTuple):
@@ -40,61 +53,27 @@ class Link(NamedTuple):
         return cls(table.selectExpr(key, *columns), [key])
 
 
-def find_hot_keys(
-    rows: DataFrame, key: str, min_rows: float = MIN_HOT_ROWS, min_share: float = 0
-) -> list:
-    """The keys that alone exceed a task's fair share of the rows, and both given minimums.
-
-    There are always fewer of them than shuffle partitions, which bounds the returned list.
-    """
-    share = max(1 / shuffle_partitions(rows.sparkSession), min_share)
-    sizes = rows.groupBy(key).agg(F.count("*").alias("_rows"))
-    limit = F.greatest(sizes.agg(F.sum("_rows")).scalar() * share, F.lit(min_rows))
-    hot = [row[key] for row in sizes.where(F.col("_rows") > limit).collect()]
-    if hot:
-        log.info("Splitting the rows of %d hot key(s) between tasks", len(hot))
-    return hot
-
-
 def join_chain(facts: DataFrame, *links: Link) -> DataFrame:
     """Join the dimensions one after another; a link may match on what an earlier one added.
 
-    The result is that of plain joins. A dimension that Spark will broadcast costs nothing extra.
-    For any other the facts, which should come straight from files, are sampled first. The sample
-    only decides which keys are salted.
+    The result is that of plain joins, and later filters reach the scans as they would then. If
+    Spark will not broadcast every dimension, the keys of the facts, which should come straight from
+    files, are sampled once. The sample only decides which keys are salted.
     """
-    joined = facts
-    for position, link in enumerate(links):
-        is_hot = None
-        if not (facts.isStreaming or will_broadcast(link.dimension)):
-            is_hot = hot_key_condition(facts, link.on, links[:position])
-        if is_hot is None:
-            joined = joined.join(link.dimension, list(link.on), link.how)
+    large = [at for at, link in enumerate(links) if not will_broadcast(link.dimension)]
+    hot = _hot_key_conditions(facts, links, large) if large and not facts.isStreaming else {}
+    joined = facts.withColumn("_origin", _origin(facts)) if hot else facts
+    for at, link in enumerate(links):
+        if at in hot:
+            joined = _salted_join(joined, link, hot[at])
         else:
-            joined = _salted_join(joined, link, is_hot)
-    return joined
-
+            joined = joined.join(link.dimension, list(link.on), link.how)
+    return joined.drop("_origin")
 
-def hot_key_condition(
-    facts: DataFrame, on: Sequence[str], earlier: Sequence[Link] = ()
-) -> Column | None:
-    """A test for the values of `on` that are hot in a sample of the facts; None if none are.
 
-    Columns that the facts lack are fetched through the `earlier` links.
-    """
-    fraction = min(_SAMPLE_BYTES / max(estimated_bytes(facts), 1), 1.0)
-    sample = facts.sample(fraction, seed=0)
-    for link in earlier:
-        if set(on) <= set(sample.columns):
-            break
-        if link.how == "inner":
-            sample = F.broadcast(sample.limit(_FOLLOWED_ROWS))
-        sample = sample.join(link.dimension, list(link.on), link.how)
-    keys = sample.select(F.xxhash64(*on).alias("key"))
-    hot = find_hot_keys(keys, "key", MIN_HOT_ROWS * fraction, _MIN_SALTED_SHARE)
-    # Both sides must hash a key alike, even if one of them has it in a wider type.
-    key = F.xxhash64(*(F.col(name).try_cast(sample.schema[name].dataType) for name in on))
-    return key.isin(hot) if hot else None
+def hot_key_condition(facts: DataFrame, on: Sequence[str]) -> Column | None:
+    """A test for the values of `on` that are hot in a sample of the facts; None if none are."""
+    return _hot_key_conditions(facts, [Link(facts, on)], [0]).get(0)
 
 
 def salt(is_hot: Column, salts: int) -> Column:
@@ -102,9 +81,78 @@ def salt(is_hot: Column, salts: int) -> Column:
     return F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
 
 
+def _hot_key_conditions(
+    facts: DataFrame, links: Sequence[Link], wanted: Sequence[int]
+) -> dict[int, Column]:
+    """For each wanted link that has any, a test for the keys above a task's share of the facts."""
+    keys = dict.fromkeys(name for link in links[: wanted[-1] + 1] for name in link.on)
+    sample, size, fraction = _draw_sample(facts, [name for name in keys if name in facts.columns])
+    fair_share = size / shuffle_partitions(facts.sparkSession)
+    limit = max(fair_share, MIN_HOT_ROWS * fraction, _MIN_SIGHTINGS)
+    if size <= limit:
+        return {}
+
+    sightings, hashes = [], {}
+    for at, link in enumerate(links[: wanted[-1] + 1]):
+        if at in wanted:
+            # Both sides must hash a key alike, even if one of them has it in a wider type.
+            typed = (F.col(name).try_cast(sample.schema[name].dataType) for name in link.on)
+            hashes[at] = F.xxhash64(*typed)
+            sightings.append(sample.select(F.lit(at).alias("link"), hashes[at].alias("key")))
+        lacking = {name for later in wanted if later > at for name in links[later].on}
+        if lacking - set(sample.columns) and link.how != "left_semi":
+            sample = _follow(sample, link)
+
+    counted = union_all(sightings).groupBy("link", "key").count().where(F.col("count") > limit)
+    hot = {}
+    for at, key, _ in counted.collect():
+        hot.setdefault(at, []).append(key)
+    if hot:
+        log.info("Splitting the rows of %d hot key(s) between tasks", sum(map(len, hot.values())))
+    return {at: hashes[at].isin(found) for at, found in hot.items()}
+
+
+def _draw_sample(facts: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int, float]:
+    """The keys of a bounded random sample, its size, and the share of the facts that it holds."""
+    fraction = min(_SAMPLE_BYTES / max(estimated_bytes(facts), 1), 1.0)
+    drawn = facts.select(*keys, F.rand(0).alias("_draw")).where(F.col("_draw") < fraction)
+    rows = _bounded(drawn).toArrow()
+    if len(rows) == _SAMPLE_ROWS:
+        fraction = pc.max(rows["_draw"]).as_py()
+    return facts.sparkSession.createDataFrame(rows, drawn.schema), len(rows), fraction
+
+
+def _follow(sample: DataFrame, link: Link) -> DataFrame:
+    """The sample joined to a dimension, which is scanned but not shuffled."""
+    matched = _bounded(F.broadcast(sample).join(link.dimension, list(link.on)))
+    if link.how == "inner":
+        return matched
+    return union_all([matched, sample.join(F.broadcast(matched), "_draw", "left_anti")])
+
+
+def _bounded(sample: DataFrame) -> DataFrame:
+    """Keeping the smallest draws, unlike keeping the first rows, leaves a sample uniform."""
+    return sample.orderBy("_draw").limit(_SAMPLE_ROWS)
+
+
+def _origin(facts: DataFrame) -> Column:
+    """A number that differs between equal rows, and stays the same when a task is retried.
+
+    No filter moves below the number of a task, so a row's place in its file is used where known.
+    """
+    known = [name for name in _PLACE_IN_FILES if name in file_metadata_fields(facts)]
+    if not known:
+        return F.spark_partition_id()
+    place = {name: facts.metadataColumn("_metadata")[name] for name in known}
+    if "row_index" in place:
+        return F.floor(place.pop("row_index") / _ROWS_PER_ORIGIN) + F.hash(*place.values())
+    return F.hash(*place.values())
+
+
 def _salted_join(rows: DataFrame, link: Link, is_hot: Column) -> DataFrame:
-    salts = shuffle_partitions(rows.sparkSession)
+    salts = max(shuffle_partitions(rows.sparkSession), _MIN_SALTS)
     all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = rows.withColumn("_salt", salt(is_hot, salts))
+    own_salt = F.when(is_hot, F.pmod("_origin", F.lit(salts)).cast("int")).otherwise(0)
     repeated = link.dimension.withColumn("_salt", all_salts)
+    salted = rows.withColumn("_salt", own_salt)
     return salted.join(repeated, [*link.on, "_salt"], link.how).drop("_salt")

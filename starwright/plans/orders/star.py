@@ -96,13 +96,18 @@ def load_order_star(
 
 
 def brand_discounts(star: Mapping[str, DataFrame]) -> DataFrame:
-    """Discount volume per order year and brand from the stored star; its part join is local."""
+    """Discount volume per order year and brand from the stored star.
+
+    Lines are summed per part and year before they meet the parts, so a hot part joins as a few
+    rows. Grouping by a struct keeps Spark from reading each bucket, hot or not, in a single task.
+    """
+    key = F.struct("lo_partkey", F.expr("int(lo_orderdate DIV 10000) AS year")).alias("key")
+    volume = F.sum(F.col("lo_extendedprice") * F.col("lo_discount")).alias("volume")
     return (
         star["lineorder"]
-        .join(star["part"], F.expr("lo_partkey = p_partkey"))
-        .groupBy(F.col("lo_orderdate").alias("date_key"), F.col("p_brand").alias("brand"))
-        .agg(F.sum(F.col("lo_extendedprice") * F.col("lo_discount")).alias("volume"))
-        .join(star["dates"], "date_key", "left")
-        .groupBy("year", "brand")
+        .groupBy(key)
+        .agg(volume)
+        .join(star["part"], F.expr("key.lo_partkey = p_partkey"))
+        .groupBy("key.year", F.col("p_brand").alias("brand"))
         .agg(F.sum("volume").alias("discount_volume"))
     )

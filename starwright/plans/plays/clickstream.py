@@ -1,6 +1,7 @@
 """How people use the service, read from the raw event log. Redelivered events count again."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ PLAYS_BY_HOUR = """
 # 2**14 registers give the distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
 
+_count_back = partial(running_total, chunk_width=MILLIS_PER_HOUR, descending=True)
+
 
 def query_log(events: DataFrame, sql: str) -> DataFrame:
     """Run SQL over the view `event_log`, with `utc_hour(ts)` and any registered function."""
@@ -49,9 +52,7 @@ def phases(
     rows = drop_missing_keys(events, "user_id").select(
         "user_id", *EVENT_ORDER, "page", "level", flag
     )
-    return running_total(
-        rows, "user_id", ["ts"], "downgraded", "phase", descending=True, ties_share=True
-    )
+    return _count_back(rows, "user_id", ["ts"], "downgraded", "phase", ties_share=True)
 
 
 def activity_by_phase(events: DataFrame) -> DataFrame:
@@ -74,16 +75,14 @@ def _plays_and_home_visits(events: DataFrame, *columns: str) -> DataFrame:
 def home_visit_periods(events: DataFrame) -> DataFrame:
     """Give each play and home visit a row-by-row count of its user's home visits, newest first."""
     rows = _plays_and_home_visits(events, "user_id", *EVENT_ORDER, "page")
-    counted = running_total(rows, "user_id", EVENT_ORDER, "is_home", "period", descending=True)
+    counted = _count_back(rows, "user_id", EVENT_ORDER, "is_home", "period")
     return counted.drop("is_home")
 
 
 def plays_between_home_visits(events: DataFrame) -> DataFrame:
     """The mean number of plays in a stretch between home visits, over stretches that have any."""
     rows = _plays_and_home_visits(events, "user_id", "ts")
-    counted = running_total(
-        rows, "user_id", ["ts"], "is_home", "period", descending=True, ties_share=True
-    )
+    counted = _count_back(rows, "user_id", ["ts"], "is_home", "period", ties_share=True)
     periods = counted.where("is_home = 0").groupBy("user_id", "period").count()
     totals = periods.agg(F.zeroifnull(F.sum("count")).alias("plays"), F.count("*").alias("periods"))
     return totals.withColumn("average_plays", F.try_divide("plays", "periods"))
@@ -121,6 +120,12 @@ def song_play_counts(events: DataFrame) -> DataFrame:
     return counts.toDF("song", "plays")
 
 
+def listening_time(events: DataFrame) -> DataFrame:
+    """Seconds played per artist, over the plays that state both."""
+    timed = plays(events).select("artist", "length").dropna()
+    return timed.groupBy("artist").agg(F.sum("length").alias("seconds"))
+
+
 def approximate_listeners(events: DataFrame) -> DataFrame:
     """Exact plays and estimated distinct listeners per UTC day, per month and for `all` time.
 

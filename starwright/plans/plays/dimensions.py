@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from starwright.functions.dates import MILLIS_PER_HOUR, from_epoch_millis
 from starwright.operators.history import versions_over_time
 from starwright.operators.merging import latest_per_key
+from starwright.operators.skew import Link, join_chain
 from starwright.plans.plays.feeds import EVENT_ORDER
 
 SONG_COLUMNS = "song_id string, title string, artist_id string, year int, duration double"
@@ -48,6 +49,13 @@ def current_artists(catalog: DataFrame) -> DataFrame:
     return latest_per_key(records, ["artist_id"], ["track_id"]).drop("track_id")
 
 
+def credited_songs(songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """Each song whose artist is known, with that artist's details."""
+    details = "name", "location", "latitude", "longitude"
+    credited = join_chain(songs, Link.to(artists, "artist_id", *details))
+    return credited.select("song_id", "title", "year", "duration", "artist_id", *details)
+
+
 def current_users(events: DataFrame) -> DataFrame:
     """One row per non-null user id, taken whole from the user's latest event."""
     sightings = events.where("user_id IS NOT NULL").select(*_USER_NAMES, *EVENT_ORDER)

@@ -16,6 +16,7 @@ from starwright.functions.numbers import nearest_whole
 from starwright.operators.joins import as_lookup
 from starwright.operators.merging import latest_per_key
 from starwright.operators.skew import Link, join_chain
+from starwright.plans.plays.dimensions import credited_songs
 from starwright.plans.plays.feeds import EVENT_ORDER, plays, with_user_numbers
 
 PLAY_DETAILS = """
@@ -32,7 +33,7 @@ _IDS = ("song_id", "artist_id")
 
 def recordings(songs: DataFrame, artists: DataFrame) -> DataFrame:
     """The ids for each (`song`, `artist`, `length`); of several songs the smallest id wins."""
-    credited = songs.join(artists, "artist_id").selectExpr(
+    credited = credited_songs(songs, artists).selectExpr(
         "title AS song", "name AS artist", "duration AS length", *_IDS
     )
     first = credited.dropna().groupBy(*RECORDING).agg(F.min(F.struct(*_IDS)).alias("ids"))

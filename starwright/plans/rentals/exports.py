@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.text import joined
+from starwright.operators.skew import Link, join_chain
 from starwright.plans.rentals.films import ACTOR
 from starwright.plans.rentals.normalization import LANGUAGE_ROLES, with_languages
 from starwright.plans.rentals.star import PLACE
@@ -16,15 +17,16 @@ from starwright.sources.datasets import write_table
 
 
 def _places(database: Mapping[str, DataFrame]) -> DataFrame:
-    located = database["address"].join(database["city"], "city_id")
-    return located.join(database["country"], "country_id").select(
+    links = (Link(database[name], [f"{name}_id"]) for name in ("city", "country"))
+    return join_chain(database["address"], *links).select(
         "address_id", "address", "address2", "district", "city", "country", "postal_code", "phone"
     )
 
 
 def export_renters(database: Mapping[str, DataFrame]) -> DataFrame:
     """The `renters` export from the tables customer, address, city and country."""
-    return database["customer"].join(_places(database), "address_id").drop("address_id")
+    located = join_chain(database["customer"], Link(_places(database), ["address_id"]))
+    return located.drop("address_id")
 
 
 def export_inventory(database: Mapping[str, DataFrame]) -> DataFrame:
@@ -42,14 +44,15 @@ def export_inventory(database: Mapping[str, DataFrame]) -> DataFrame:
         "manager_last_name",
     )
     copies = database["inventory"].select("inventory_id", "film_id", "store_id")
-    return copies.join(stores, "store_id").select(*copies.columns, *stores.columns[1:])
+    stocked = join_chain(copies, Link(stores, ["store_id"]))
+    return stocked.select(*copies.columns, *stores.columns[1:])
 
 
 def export_films(database: Mapping[str, DataFrame]) -> DataFrame:
     """The `films` export from film, language, category, actor, film_category and film_actor."""
 
     def per_film(links: str, entity: str, item: Column, name: str) -> DataFrame:
-        linked = database[links].join(database[entity], f"{entity}_id")
+        linked = join_chain(database[links], Link(database[entity], [f"{entity}_id"]))
         return linked.groupBy("film_id").agg(F.sort_array(F.collect_set(item)).alias(name))
 
     categories = per_film("film_category", "category", F.col("name"), "categories")

@@ -68,7 +68,6 @@ def normalize_renters(renters: DataFrame, warehouse: str) -> dict[str, DataFrame
 
 def located_customers(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The tables of `normalize_renters` joined back, one row per customer."""
-    rows = tables["countries"]
-    for child, key in (("cities", "country"), ("addresses", "city"), ("customers", "address")):
-        rows = tables[child].join(rows, f"{key}_key", "left").drop(f"{key}_key")
-    return rows
+    keys = {"addresses": "address_key", "cities": "city_key", "countries": "country_key"}
+    links = (Link(tables[name], [key], "left") for name, key in keys.items())
+    return join_chain(tables["customers"], *links).drop(*keys.values())

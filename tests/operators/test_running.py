@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 
 from starwright.operators.layout import split_in_order
 from starwright.operators.running import fill_down, running_total
-from starwright.operators.skew import find_hot_keys
-from tests.support.frames import frame, tuples
+from tests.support.frames import failing_at, frame, tuples
 
 COLUMNS = "who string, at int, step int"
 
@@ -33,19 +32,24 @@ def brute_force(rows, descending, ties_share):
 
 @pytest.mark.parametrize("descending", [False, True])
 @pytest.mark.parametrize("ties_share", [False, True])
-@pytest.mark.parametrize("min_hot_rows", [10, 10_000], ids=["split", "plain"])
-def test_totals_equal_brute_force(spark, settings, descending, ties_share, min_hot_rows):
+@pytest.mark.parametrize("chunk_width", [10, 10_000], ids=["split", "plain"])
+def test_totals_equal_brute_force(spark, settings, descending, ties_share, chunk_width):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
     rows = skewed_rows()
-    options = {"descending": descending, "ties_share": ties_share, "min_hot_rows": min_hot_rows}
+    options = {"descending": descending, "ties_share": ties_share, "chunk_width": chunk_width}
     result = running_total(frame(spark, COLUMNS, rows), "who", ["at"], "step", "total", **options)
     assert result.columns == ["who", "at", "step", "total"]
     assert Counter(map(tuple, result.collect())) == brute_force(rows, descending, ties_share)
 
 
-def test_only_keys_above_a_fair_share_are_hot(spark):
-    rows = frame(spark, COLUMNS, skewed_rows())
-    assert set(find_hot_keys(rows, "who", min_rows=10)) == {"hot", None}
+def test_a_flood_at_one_moment_of_one_key_is_split_and_building_runs_no_job(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    numbers = spark.range(60_000)
+    rows = numbers.selectExpr("'hot' AS who", "if(id % 3 = 0, 7, id) AS at", "1 AS step")
+    running_total(failing_at(rows, "at", 7), "who", ["at"], "step", "total", chunk_width=100)
+    totals = running_total(rows, "who", ["at"], "step", "total", chunk_width=100)
+    sizes = [size for _, size in totals.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 60_000 and max(sizes) < 60_000 / 6
 
 
 def test_a_flood_of_equal_rows_is_split_between_tasks(spark):

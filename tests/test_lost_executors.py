@@ -53,6 +53,6 @@ def test_serial_numbers_stay_dense_and_ordered(spark, rows, losses):
 
 
 def test_running_totals_count_every_row_once(rows, losses):
-    totals = running_total(rows, "who", ["at"], "step", "total", min_hot_rows=10)
+    totals = running_total(rows, "who", ["at"], "step", "total", chunk_width=10)
     assert [total for _, total in tuples(totals, "at", "total")] == list(range(1, ROWS + 1))
     assert losses
