@@ -26,9 +26,11 @@ MONTHLY_TRIPS = TableSpec(
 _MONTH_OF_FILE = r"(\d{4})/(?:month=)?(\d\d?)/[^/]+\z"
 
 
-def read_trip_files(spark: SparkSession, trip_files: str | list[str]) -> DataFrame:
-    """Trips from CSV files with a header."""
-    return read_csv(spark, trip_files, TRIPS.columns)
+def read_trip_files(
+    spark: SparkSession, trip_files: str | list[str], one_per_line: bool = False
+) -> DataFrame:
+    """Trips from CSV files with a header. Files with `one_per_line` can be split between tasks."""
+    return read_csv(spark, trip_files, TRIPS.columns, line_breaks=not one_per_line)
 
 
 def _checked(table: Table) -> DataFrame:
@@ -45,7 +47,12 @@ def reload_trips(trips: DataFrame, warehouse: str) -> DataFrame:
 
 
 def backfill_trips(
-    spark: SparkSession, trip_files: str, warehouse: str, first_month: date, last_month: date
+    spark: SparkSession,
+    trip_files: str,
+    warehouse: str,
+    first_month: date,
+    last_month: date,
+    one_per_line: bool = False,
 ) -> DataFrame:
     """Load a range of months into `monthly_trips`, replacing those months and no others.
 
@@ -53,6 +60,7 @@ def backfill_trips(
     are listed. A row belongs to the month of its folder, so a stray date in one month's file
     cannot overwrite another month, and any load can simply be run again after a stop. A month
     without files stays as it is. Raises `QualityError` if the table ends up without rows.
+    Declare `one_per_line` if no station name holds a line break, and large files are split.
     """
     if month_start(first_month) > last_month:
         raise ValueError(f"The range from {first_month} to {last_month} holds no month")
@@ -72,5 +80,6 @@ def backfill_trips(
             name: F.regexp_extract("_metadata.file_path", _MONTH_OF_FILE, group).cast("int")
             for group, name in enumerate(MONTHLY_TRIPS.partition_by, 1)
         }
-        table.replace_partitions(read_trip_files(spark, folders).withColumns(delivered))
+        trips = read_trip_files(spark, folders, one_per_line)
+        table.replace_partitions(trips.withColumns(delivered))
     return _checked(table)

@@ -1,4 +1,4 @@
-"""Bringing payments and rentals in from files, and keeping the rentals table current."""
+"""Bringing payments, rentals and films in from files, and keeping the rentals table current."""
 
 from datetime import datetime
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.dates import parse_iso_timestamp, timestamp_literal
+from starwright.sources.database_csv import read_database_csv
 from starwright.sources.datasets import SCHEMAS
 from starwright.sources.files import read_csv, read_gzip_parts
 from starwright.sources.tables import Table, TableSpec
@@ -13,8 +14,18 @@ from starwright.sources.versioned import VersionedTable
 
 RENTALS = TableSpec("rentals", SCHEMAS["rentals"], key=("rental_id",))
 STAGING_RENTALS = TableSpec("staging_rentals", RENTALS.columns)
+FILMS = TableSpec(
+    "films",
+    """
+    film_id bigint, title string, description string, release_year int, language string,
+    original_language string, rental_duration int, rental_rate decimal(4,2), length int,
+    replacement_cost decimal(5,2), rating string, special_features array<string>,
+    categories array<string>
+    """,
+)
 
-_SEPARATOR = ";"
+# Payment and rental files hold only numbers and times.
+_DIALECT = {"separator": ";", "line_breaks": False}
 _PAYMENT_FILE_COLUMNS = """
     payment_id bigint, customer_id bigint, staff_id bigint, rental_id bigint, amount decimal(5,2),
     payment_date string
@@ -28,9 +39,9 @@ def read_payment_files(
     columns = _PAYMENT_FILE_COLUMNS
     if infer_schema:
         # The date stays text: inference would read it in the session's time zone.
-        sample = read_csv(spark, payment_files, separator=_SEPARATOR)
+        sample = read_csv(spark, payment_files, **_DIALECT)
         columns = sample.withColumn("payment_date", F.lit(None).cast("string")).schema.toDDL()
-    raw = read_csv(spark, payment_files, columns, separator=_SEPARATOR)
+    raw = read_csv(spark, payment_files, columns, **_DIALECT)
     payments = raw.withColumn("payment_date", parse_iso_timestamp("payment_date"))
     payments.createOrReplaceTempView(view)
     return payments
@@ -38,13 +49,20 @@ def read_payment_files(
 
 def load_rental_parts(spark: SparkSession, prefix: str, warehouse: str) -> DataFrame:
     """Recreate `staging_rentals` from all gzip files whose path starts with `prefix`."""
-    parts = read_gzip_parts(spark, prefix, STAGING_RENTALS.columns, _SEPARATOR)
+    parts = read_gzip_parts(spark, prefix, STAGING_RENTALS.columns, **_DIALECT)
     table = Table(spark, warehouse, STAGING_RENTALS)
     table.reset()
     table.append(parts)
     return table.read()
 
 
+def load_film_export(spark: SparkSession, export_files: str, warehouse: str) -> DataFrame:
+    """Recreate the compressed, columnar `films` table from the database's CSV export."""
+    table = Table(spark, warehouse, FILMS)
+    table.replace(read_database_csv(spark, export_files, FILMS.columns))
+    return table.read()
+
+
 def merge_rentals(batch: DataFrame, warehouse: str, run_time: datetime) -> DataFrame:
     """Apply new rentals and returns to the stored `rentals`, and return that table.
 

@@ -7,10 +7,6 @@ than quietly store nulls.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# A file beyond this size should not be left to a single task.
-LARGE_FILE_BYTES = 512 * 1024**2
 
 JSON_TREE_OPTIONS = {
     "recursiveFileLookup": True,
@@ -21,6 +17,8 @@ JSON_TREE_OPTIONS = {
 # Quotes are doubled inside a field, as RFC 4180 has it, and spaces around a value belong to it.
 CSV_OPTIONS = {
     "escape": '"',
+    # Left unset, this would be NUL, which then vanishes from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -35,9 +33,11 @@ def read_json(spark: SparkSession, root: str, schema: str | None = None) -> Data
     return spark.read.options(**JSON_TREE_OPTIONS).json(root, schema=schema)
 
 
-def csv_tree_options(separator: str = ",", header: bool = True, null_word: str = "") -> dict:
+def csv_tree_options(
+    separator: str = ",", header: bool = True, null_word: str = "", line_breaks: bool = True
+) -> dict:
     """The reader options for a folder of delimited files, in a batch or a stream."""
-    dialect = {**CSV_OPTIONS, "sep": separator, "header": header, "multiLine": True}
+    dialect = {**CSV_OPTIONS, "sep": separator, "header": header, "multiLine": line_breaks}
     nulls = {"nullValue": null_word, "emptyValue": null_word}
     return {**dialect, **nulls, "recursiveFileLookup": True, "mode": "FAILFAST"}
 
@@ -50,29 +50,26 @@ def read_csv(
     separator: str = ",",
     header: bool = True,
     null_word: str = "",
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Delimited files at any depth, plain or compressed, as one table.
 
     The schema is inferred unless given. Empty fields, and fields equal to `null_word`, are null.
-    Quoted fields may hold line breaks, but reading such files takes one task each. So if a file is
-    too large for that, a quick scan checks for them first, and without any the files are split.
+    A feed declares whether its quoted fields may hold `line_breaks`. If so, each file is read by
+    one task and keeps to one kind of line end. If not, large files are split between tasks, line
+    ends may be mixed, and blank lines are skipped. Either way no row depends on a file's size.
     """
+    reader = spark.read.options(**csv_tree_options(separator, header, null_word, line_breaks))
+    return reader.csv(path, schema=schema, inferSchema=schema is None)
 
-    def read(line_breaks: bool) -> DataFrame:
-        reader = spark.read.options(**csv_tree_options(separator, header, null_word))
-        return reader.csv(path, schema=schema, inferSchema=schema is None, multiLine=line_breaks)
-
-    by_file = read(line_breaks=True)
-    if not by_file.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).rdd.getNumPartitions():
-        return by_file
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    ending_inside_quotes = spark.read.text(path, recursiveFileLookup=True).where(quotes % 2 == 1)
-    return read(line_breaks=False) if ending_inside_quotes.isEmpty() else by_file
 
-
-def read_gzip_parts(spark: SparkSession, prefix: str, schema: str, separator: str) -> DataFrame:
+def read_gzip_parts(
+    spark: SparkSession, prefix: str, schema: str, separator: str, line_breaks: bool = True
+) -> DataFrame:
     """All headerless `.gz` files whose path starts with `prefix`, read side by side."""
-    return read_csv(spark, f"{prefix}*.gz", schema, separator=separator, header=False)
+    return read_csv(
+        spark, f"{prefix}*.gz", schema, separator=separator, header=False, line_breaks=line_breaks
+    )
 
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -91,11 +88,7 @@ def write_csv(
     compression: str | None = None,
     mode: str = "errorifexists",
 ) -> None:
-    """Write files from which `read_csv` gets the values back.
-
-    There are two exceptions: empty text becomes null, and Spark's CSV library loses a NUL
-    character from a value that also holds a quote or a line feed.
-    """
+    """Write files from which `read_csv` gets the values back, with null for empty text."""
     writer = rows.write.partitionBy(*partition_by).options(**CSV_OPTIONS, **_MICROSECOND_FORMATS)
     writer.csv(
         path, mode=mode, sep=separator, header=header, quoteAll=quote_all, compression=compression

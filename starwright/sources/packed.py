@@ -15,6 +15,8 @@ from starwright.sources.files import CSV_OPTIONS
 
 MALFORMED = "malformed_line"
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def pack_files(spark: SparkSession, root: str) -> DataFrame:
     """The lines of all files under `root`, with paths relative to it. A JSON file is one line."""
@@ -63,14 +65,16 @@ def json_items(
     """One text `field` from each object in a JSON array, for all files that fit `path_pattern`.
 
     The pattern's groups become the `keys` columns and `position` is the place in the array. A
-    broken file, and an item without the field, give no rows.
+    broken file, and an item without the field, give no rows. A key that repeats breaks nothing.
     """
     pattern = rf"(?s)\A{path_pattern}\z"
-    items = F.try_variant_get(
-        F.try_parse_json("line"), array_path, f"array<struct<`{field}`: string>>"
-    )
+    # As the only element of an array, a file must also end where its value ends.
+    documents = F.from_json(F.format_string("[%s]", "line"), "array<string>", _STRICT_JSON)
+    array = F.when(F.size(documents) == 1, F.get_json_object("line", array_path))
+    items = F.from_json(array, "array<string>", _STRICT_JSON)
+    texts = F.transform(items, lambda item: F.from_json(item, f"`{field}` string")[field])
     values = lines.where(F.col("path").rlike(pattern)).select(
         *(F.regexp_extract("path", pattern, group).alias(key) for group, key in enumerate(keys, 1)),
-        F.posexplode(items[field]).alias("position", field),
+        F.posexplode(texts).alias("position", field),
     )
     return values.where(F.col(field).isNotNull())

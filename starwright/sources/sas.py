@@ -5,6 +5,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow.fs
+from pandas.io.sas.sas7bdat import SAS7BDATReader
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -13,13 +14,15 @@ from starwright.runtime import filesystem
 _ROWS_PER_CHUNK = 50_000
 
 
-def read_sas(spark: SparkSession, folder: str, schema: str, encoding: str = "infer") -> DataFrame:
+def read_sas(
+    spark: SparkSession, folder: str, schema: str, encoding: str | None = None
+) -> DataFrame:
     """All SAS files of a folder as one table. Numbers are doubles and missing values null.
 
     Columns are matched by name in any case; those that a file lacks are null and extra ones are
     ignored, since monthly deliveries rarely agree. The format cannot be split, so each file gets
-    its own task, which streams it in chunks and never holds it whole. Name an `encoding` for files
-    whose header states none.
+    its own task, which streams it in chunks and never holds it whole. Dates stay the numbers that
+    SAS stores. Text is read in `encoding`, or else as the header states, or else as Latin-1.
     """
     files = filesystem.matching(spark, f"{folder}/*.sas7bdat")
     if not files:
@@ -45,11 +48,13 @@ def locate_in_task(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return store, base.rstrip("/") + inner
 
 
-def _read_file(path: str, names: list[str], encoding: str) -> Iterator[pd.DataFrame]:
+def _read_file(path: str, names: list[str], encoding: str | None) -> Iterator[pd.DataFrame]:
     store, inner = locate_in_task(path)
     with store.open_input_file(inner) as stream:
-        for chunk in pd.read_sas(
-            stream, format="sas7bdat", encoding=encoding, chunksize=_ROWS_PER_CHUNK
-        ):
+        if encoding is None:
+            stated = SAS7BDATReader(stream).inferred_encoding
+            encoding = "latin-1" if stated.startswith("unknown") else stated
+        options = {"convert_dates": False, "encoding": encoding, "chunksize": _ROWS_PER_CHUNK}
+        for chunk in SAS7BDATReader(stream, **options):
             found = chunk.rename(columns=str.lower)
             yield pd.DataFrame({name: found.get(name.lower()) for name in names}, found.index)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from starwright.sources import files
+from starwright.sources.database_csv import read_database_csv
 from starwright.sources.json_paths import read_json_paths
 from starwright.sources.packed import csv_records, json_items, pack_files
 from starwright.sources.sas import locate_in_task, read_sas
@@ -42,9 +43,9 @@ def test_json_paths_feed_columns_by_position(spark, tmp_path):
 
 @pytest.mark.parametrize("quote_all", [False, True])
 @pytest.mark.parametrize("separator", [",", ";"])
-def test_text_without_nul_characters_survives_csv(spark, tmp_path, quote_all, separator):
+def test_any_text_survives_csv(spark, tmp_path, quote_all, separator):
     draw = random.Random(7)
-    letters = ['"', "\\", ",", ";", " ", "\t", "\n", "\r", "\r\n", "#", "a", "é", "😀", "'"]
+    letters = ['"', "\\", ",", ";", " ", "\t", "\n", "\r", "\r\n", "#", "a", "é", "😀", "'", "\0"]
 
     def text():
         return "".join(draw.choices(letters, k=draw.randint(1, 5)))
@@ -62,18 +63,49 @@ def test_csv_with_windows_line_ends_and_an_inferred_schema(spark, tmp_path):
     assert tuples(rows) == [(1, "x, y"), (2, None)]
 
 
-@pytest.mark.parametrize("last_name", ['say "hi"', "two\nlines"])
-def test_a_large_csv_file_is_split_if_that_is_safe(
-    spark, settings, monkeypatch, tmp_path, last_name
-):
-    monkeypatch.setattr(files, "LARGE_FILE_BYTES", 1000)
-    settings({"spark.sql.files.maxPartitionBytes": 1000})
-    values = [*((number, "a, b") for number in range(500)), (500, last_name)]
+@pytest.mark.parametrize("split_bytes", [1000, 2**20])
+def test_a_feed_with_line_breaks_is_never_split(spark, settings, tmp_path, split_bytes):
+    settings({"spark.sql.files.maxPartitionBytes": split_bytes})
+    values = [(number, 'two "long"\nlines') for number in range(500)]
     with (tmp_path / "large.csv").open("w", newline="") as file:
         csv.writer(file).writerows([("n", "name"), *values])
-    rows = files.read_csv(spark, str(tmp_path), "n int, name string")
-    assert tuples(rows) == values
-    assert (rows.rdd.getNumPartitions() == 1) == ("\n" in last_name)
+    assert tuples(files.read_csv(spark, str(tmp_path), "n int, name string")) == values
+
+
+@pytest.mark.parametrize("split_bytes", [97, 1000, 2**20])
+def test_a_feed_without_gives_the_same_rows_at_any_split(spark, settings, tmp_path, split_bytes):
+    settings({"spark.sql.files.maxPartitionBytes": split_bytes})
+    ends = ["\n", "\r\n", "\n\n", "\r\n  \r\n"]
+    records = "".join(f'{number},"a, b"{ends[number % 4]}' for number in range(500))
+    (tmp_path / "large.csv").write_bytes(f"n,name\n{records}".encode())
+    rows = files.read_csv(spark, str(tmp_path), "n int, name string", line_breaks=False)
+    assert tuples(rows) == [(number, "a, b") for number in range(500)]
+    assert (rows.rdd.getNumPartitions() > 1) == (split_bytes < len(records))
+
+
+def test_a_database_export_keeps_null_and_empty_apart(spark, tmp_path):
+    awkward = r'3,"a,""b""","{x,NULL,""null"","""",""{\"",\\} é""}"'
+    records = ["1,,", '2,"",{}', awkward, '4," \n",{y}']
+    (tmp_path / "export.csv").write_text("\n".join(records))
+    assert tuples(read_database_csv(spark, str(tmp_path), "n int, t string, l array<string>")) == [
+        (1, None, None),
+        (2, "", []),
+        (3, 'a,"b"', ["x", None, "null", "", '{",\\} é']),
+        (4, " \n", ["y"]),
+    ]
+    for wrong in ("n int, t array<string>, l string", "n int, t string, l array<int>"):
+        with pytest.raises(Exception, match="is not of type"):
+            read_database_csv(spark, str(tmp_path), wrong).collect()
+
+
+def test_json_with_a_repeated_key_is_read_and_a_broken_file_is_not(spark):
+    texts = {
+        "repeats": '{"items": [{"name": "a", "x": 1, "x": 2}], "status": 1, "status": 2}',
+        "cut": '{"items": [{"name": "b"}], "status": "O',
+        "continued": '{"items": [{"name": "c"}]} and more',
+    }
+    lines = frame(spark, "path string, line string", list(texts.items()))
+    assert tuples(json_items(lines, "(.*)", ["file"], "$.items", "name")) == [("repeats", 0, "a")]
 
 
 def test_a_word_can_stand_for_null(spark, tmp_path):
