@@ -1,16 +1,18 @@
 """The staging lake: one folder of cleaned rows per data set.
 
-A delivery is appended, but only as far as its rows are missing. Staging it again, or restarting
-after a stop, therefore stores nothing twice, and late rows for a staged month are not lost.
+Arrivals are distinct records, so a delivery adds those that are missing. The other data sets keep
+every row, even one that an earlier delivery had too. A named `delivery` is stored once, however
+often it is retried; the jobs that read files name it after those files.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.plans.arrivals import cleaning
 from starwright.plans.arrivals.geography import geocoder_answers
+from starwright.runtime.filesystem import fingerprint
 from starwright.runtime.parallel import run_together
 from starwright.sources.datasets import SCHEMAS
 from starwright.sources.files import read_csv
@@ -25,19 +27,27 @@ DEMOGRAPHICS = "stage_demographics"
 TEMPERATURES = "stage_temperatures"
 
 
-def read_arrival_files(spark: SparkSession, sas_files: str) -> DataFrame:
+def read_arrival_files(
+    spark: SparkSession, sas_files: str, encoding: str | None = None
+) -> DataFrame:
     """A folder of monthly SAS files as one table of raw arrival records."""
-    return read_sas(spark, sas_files, SCHEMAS["arrivals"])
+    return read_sas(spark, sas_files, SCHEMAS["arrivals"], encoding)
 
 
-def read_temperature_files(spark: SparkSession, temperature_files: str) -> DataFrame:
-    """Raw temperature readings from CSV files with a header."""
-    return read_csv(spark, temperature_files, SCHEMAS["city_temperatures"])
+def read_temperature_files(
+    spark: SparkSession, temperature_files: str, one_per_line: bool = False
+) -> DataFrame:
+    """Raw readings from CSV files with a header. Files with `one_per_line` can be split."""
+    columns = SCHEMAS["city_temperatures"]
+    return read_csv(spark, temperature_files, columns, line_breaks=not one_per_line)
 
 
-def _append(rows: DataFrame, lake: str, name: str, **layout) -> DataFrame:
-    table = Table(rows.sparkSession, lake, TableSpec.of(name, rows, **layout))
-    table.insert_missing(rows)
+def _append(rows: DataFrame, lake: str, name: str, delivery: str | None) -> DataFrame:
+    table = Table(rows.sparkSession, lake, TableSpec.of(name, rows))
+    if delivery is None:
+        table.append(rows)
+    else:
+        table.append_delivery(rows, delivery)
     return table.read()
 
 
@@ -46,19 +56,25 @@ def stage_arrivals(
 ) -> DataFrame:
     """Append cleaned arrivals to folders by year and month, and return the staged table."""
     rows = cleaning.clean_arrivals(raw, dropped)
-    return _append(rows, lake, ARRIVALS, partition_by=("i94yr", "i94mon"), regroup=False)
+    spec = TableSpec.of(ARRIVALS, rows, partition_by=("i94yr", "i94mon"), regroup=False)
+    table = Table(raw.sparkSession, lake, spec)
+    table.insert_missing(rows)
+    return table.read()
 
 
 def stage_airports(
-    records: DataFrame, lake: str, countries: Collection[str] = cleaning.HOME_CODES
+    records: DataFrame,
+    lake: str,
+    countries: Collection[str] = cleaning.HOME_CODES,
+    delivery: str | None = None,
 ) -> DataFrame:
     """Append the cleaned airports of some countries, and return the staged table."""
-    return _append(cleaning.clean_airports(records, countries), lake, AIRPORTS)
+    return _append(cleaning.clean_airports(records, countries), lake, AIRPORTS, delivery)
 
 
-def stage_demographics(records: DataFrame, lake: str) -> DataFrame:
+def stage_demographics(records: DataFrame, lake: str, delivery: str | None = None) -> DataFrame:
     """Append the typed city demographics, and return the staged table."""
-    return _append(cleaning.clean_demographics(records), lake, DEMOGRAPHICS)
+    return _append(cleaning.clean_demographics(records), lake, DEMOGRAPHICS, delivery)
 
 
 def stage_temperatures(
@@ -66,9 +82,11 @@ def stage_temperatures(
     answers: DataFrame,
     lake: str,
     countries: Collection[str] = cleaning.HOME_NAMES,
+    delivery: str | None = None,
 ) -> DataFrame:
     """Append the readings of some countries with their states, and return the staged table."""
-    return _append(cleaning.clean_temperatures(readings, answers, countries), lake, TEMPERATURES)
+    rows = cleaning.clean_temperatures(readings, answers, countries)
+    return _append(rows, lake, TEMPERATURES, delivery)
 
 
 def load_temperatures(
@@ -77,16 +95,19 @@ def load_temperatures(
     lines: DataFrame,
     lake: str,
     countries: Collection[str] = cleaning.HOME_NAMES,
+    one_per_line: bool = False,
 ) -> dict[str, DataFrame]:
     """Stage a delivery of CSV readings, and list its measuring places in `temperature_places`.
 
     The staged readings lose their coordinates; the list keeps them, for checking each state.
     """
-    readings, answers = read_temperature_files(spark, temperature_files), geocoder_answers(lines)
+    readings = read_temperature_files(spark, temperature_files, one_per_line)
+    answers = geocoder_answers(lines)
     places = cleaning.measuring_places(readings, answers, countries)
+    delivery = fingerprint(spark, temperature_files, *sorted(countries))
     staged, listed = run_together(
         spark,
-        partial(stage_temperatures, readings, answers, lake, countries),
+        partial(stage_temperatures, readings, answers, lake, countries, delivery),
         partial(create_tables_as, spark, lake, temperature_places=places),
     )
     return {TEMPERATURES: staged, **listed}
@@ -98,24 +119,49 @@ def stage_all(
     lines: DataFrame,
     lake: str,
     tables: Collection[str] = (ARRIVALS, AIRPORTS, DEMOGRAPHICS, TEMPERATURES),
+    deliveries: Mapping[str, str] | None = None,
 ) -> dict[str, DataFrame]:
-    """Stage the data sets side by side; airports and demographics are among the packed files."""
-    steps = {
-        ARRIVALS: lambda: stage_arrivals(arrivals, lake),
-        AIRPORTS: lambda: stage_airports(cleaning.airport_records(lines), lake),
-        DEMOGRAPHICS: lambda: stage_demographics(cleaning.demographic_records(lines), lake),
-        TEMPERATURES: lambda: stage_temperatures(readings, geocoder_answers(lines), lake),
-    }
-    return dict(zip(tables, run_together(lines.sparkSession, *(steps[name] for name in tables))))
+    """Stage the data sets side by side; airports and demographics are among the packed files.
+
+    `deliveries` names, by table, what is being delivered.
+    """
+
+    def stage(table: str) -> DataFrame:
+        delivery = (deliveries or {}).get(table)
+        if table == ARRIVALS:
+            return stage_arrivals(arrivals, lake)
+        if table == AIRPORTS:
+            return stage_airports(cleaning.airport_records(lines), lake, delivery=delivery)
+        if table == DEMOGRAPHICS:
+            return stage_demographics(cleaning.demographic_records(lines), lake, delivery)
+        if table == TEMPERATURES:
+            return stage_temperatures(readings, geocoder_answers(lines), lake, delivery=delivery)
+        raise ValueError(f"The staging lake has no table {table}")
+
+    staged = run_together(lines.sparkSession, *(partial(stage, table) for table in tables))
+    return dict(zip(tables, staged))
 
 
 def stage_files(
-    spark: SparkSession, sas_files: str, temperature_files: str, small_files: str, lake: str
+    spark: SparkSession,
+    sas_files: str,
+    temperature_files: str,
+    small_files: str,
+    lake: str,
+    sas_encoding: str | None = None,
+    one_per_line: bool = False,
 ) -> dict[str, DataFrame]:
     """Stage the open data from its original files: SAS arrivals, CSV readings and the rest.
 
-    `small_files` is the folder with `airports.csv`, `demographics.csv` and `geocodes/`.
+    `small_files` is the folder with `airports.csv`, `demographics.csv` and `geocodes/`. Declare
+    `one_per_line` if no reading holds a line break, and large files are split between tasks.
     """
-    arrivals = read_arrival_files(spark, sas_files)
-    readings = read_temperature_files(spark, temperature_files)
-    return stage_all(arrivals, readings, pack_files(spark, small_files), lake)
+    arrivals = read_arrival_files(spark, sas_files, sas_encoding)
+    readings = read_temperature_files(spark, temperature_files, one_per_line)
+    lines = pack_files(spark, small_files)
+    deliveries = {
+        AIRPORTS: fingerprint(spark, f"{small_files}/airports.csv"),
+        DEMOGRAPHICS: fingerprint(spark, f"{small_files}/demographics.csv"),
+        TEMPERATURES: fingerprint(spark, temperature_files, *sorted(cleaning.HOME_NAMES)),
+    }
+    return stage_all(arrivals, readings, lines, lake, deliveries=deliveries)

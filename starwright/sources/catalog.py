@@ -9,7 +9,7 @@ from starwright.operators.joins import union_all
 from starwright.operators.skew import salt
 from starwright.runtime import filesystem
 from starwright.sources.tables import TABLE_NOTE, claim_for_overwrite, noted_spec
-from starwright.sources.versioned import current_folder
+from starwright.sources.versioned import current_files, current_folder
 
 
 def qualified(*parts: str) -> str:
@@ -60,7 +60,8 @@ def register_folder(spark: SparkSession, folder: str, table: str) -> None:
         if spec.partition_by:
             definition += f" PARTITIONED BY ({', '.join(map(qualified, spec.partition_by))})"
     _forget(spark, table)
-    spark.sql(f"CREATE TABLE {table} {definition} {_location(spark, path)}")
+    location = _location(spark, current_files(spark, folder))
+    spark.sql(f"CREATE TABLE {table} {definition} {location}")
     if filesystem.any_match(spark, f"{path}/*=*"):
         spark.catalog.recoverPartitions(table)
 

@@ -1,20 +1,21 @@
 """Relational databases, written and read over several connections at once."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import accumulate
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType, StructField
 
 from starwright.runtime.session import is_single_process
-from starwright.sources.tables import TableSpec
+from starwright.sources.tables import Table, TableSpec
 
 URL_SETTING = "spark.starwright.jdbc.url"
 
 _EMBEDDED_URL = "jdbc:derby:memory:starwright;create=true"
-# Stored beside the data, so that a read splits evenly whatever the type and skew of the key.
-_SLICE = "read_slice"
-_SLICES = 1024
+# Unless told otherwise, every core gets a connection, up to what databases commonly allow one job.
+_MAX_DEFAULT_CONNECTIONS = 32
 
 
 @dataclass(frozen=True)
@@ -26,39 +27,106 @@ class Database:
     connections: int = 4
 
     @classmethod
-    def of_session(cls, spark: SparkSession) -> "Database":
+    def of_session(cls, spark: SparkSession, connections: int | None = None) -> "Database":
         """The database that `spark.starwright.jdbc.url` names.
 
         A single-process session falls back on an embedded one in its own memory. No other process
         can see that, so a cluster must name a shared database.
         """
         url = spark.conf.get(URL_SETTING, None)
-        if url:
-            return cls(url)
-        if not is_single_process(spark):
-            raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach.")
-        # Without this the embedded database drops a log file into the working directory.
-        spark._jvm.System.setProperty(
-            "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
-        )
-        return cls(_EMBEDDED_URL)
-
-    def replace(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Drop the table, create it with the declared types, and insert the rows in batches."""
-        spread_by: Sequence[str] = spec.key or spec.schema.names
-        sliced = rows.to(spec.schema).withColumn(_SLICE, F.pmod(F.hash(*spread_by), F.lit(_SLICES)))
-        writer = sliced.repartition(self.connections, _SLICE).write.option("batchsize", 10_000)
+        if not url:
+            if not is_single_process(spark):
+                raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach.")
+            # Without this the embedded database drops a log file into the working directory.
+            spark._jvm.System.setProperty(
+                "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
+            )
+        per_core = min(spark.sparkContext.defaultParallelism, _MAX_DEFAULT_CONNECTIONS)
+        return cls(url or _EMBEDDED_URL, connections=connections or per_core)
+
+    def replace(self, spec: TableSpec, rows: DataFrame, column_types: str | None = None) -> None:
+        """Drop the table, create it with the declared columns, and insert the rows in batches.
+
+        `column_types`, such as `id VARCHAR(18)`, overrides the database's usual type for some.
+        """
+        writer = rows.to(spec.schema).repartition(self.connections).write
+        if column_types:
+            writer = writer.option("createTableColumnTypes", column_types)
+        writer = writer.option("batchsize", 10_000)
         writer.jdbc(self.url, spec.name, "overwrite", dict(self.properties))
 
-    def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
-        """A table that `replace` wrote; each connection fetches its own share."""
-        rows = spark.read.jdbc(
-            self.url,
-            spec.name,
-            column=_SLICE,
-            lowerBound=0,
-            upperBound=_SLICES,
-            numPartitions=self.connections,
-            properties=dict(self.properties),
-        )
-        return rows.to(spec.schema)
+    def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
+        """Any table, with the columns and types that the database reports.
+
+        Each connection fetches one range of the column `split_by`: a number, text, date or time,
+        best an indexed one. Without it, one connection fetches everything.
+        """
+        reader = spark.read.options(fetchsize=10_000, **self.properties)
+        whole = reader.jdbc(self.url, table)
+        if split_by is None:
+            return whole
+        columns = {column.name.lower(): column for column in whole.schema}
+        if split_by.lower() not in columns:
+            raise ValueError(f"Table {table} has no column {split_by}")
+        column = columns[split_by.lower()]
+        key = self._comparable(spark, column)
+        ends = f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table}) ends"
+        low, high = reader.jdbc(self.url, ends).first()
+        if low == high:
+            return whole
+        if isinstance(column.dataType, StringType):
+            # Two characters beyond what all keys share give a histogram of bounded size.
+            width = len(commonprefix([low, high])) + 2
+            prefix = f"{{fn SUBSTRING({key}, 1, {width})}}"
+            long_enough = f"{{fn LENGTH({key})}} >= {width}"
+            prefixes = f"(SELECT {prefix} AS head FROM {table} WHERE {long_enough}) heads"
+            sizes = f"(SELECT head, COUNT(*) AS total FROM {prefixes} GROUP BY head) sizes"
+            borders = _even_borders(reader.jdbc(self.url, sizes).collect(), self.connections)
+            return reader.jdbc(self.url, table, predicates=_range_conditions(key, borders))
+        if isinstance(column.dataType, NumericType):
+            low, high = int(low), int(high)
+        ranges = {"lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+        return reader.options(partitionColumn=column.name, **ranges).jdbc(self.url, table)
+
+    def _comparable(self, spark: SparkSession, column: StructField) -> str:
+        """The column as the database's SQL names it, in a type that it can compare."""
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        name = dialect.quoteIdentifier(column.name)
+        is_large_object = column.metadata.get("jdbcClientType") == "CLOB"
+        return f"CAST({name} AS VARCHAR(1000))" if is_large_object else name
+
+
+def import_tables(
+    spark: SparkSession, database: Database, keys: Mapping[str, str | None], lake: str
+) -> dict[str, DataFrame]:
+    """Replace one lake table by each database table; `keys` maps their names to a key column.
+
+    The tables are copied one after another, which keeps to the database's connection limit.
+    """
+    copies = {}
+    for name, key in keys.items():
+        rows = database.read(spark, name, key)
+        table = Table(spark, lake, TableSpec.of(name.replace(".", "_"), rows))
+        table.replace(rows)
+        copies[name] = table.read()
+    return copies
+
+
+def _even_borders(sizes: list[tuple[str, int]], parts: int) -> list[str]:
+    """Prefixes that cut the rows into about equal parts. Only those that need no escaping serve."""
+    sizes, borders = sorted(sizes), []
+    before = [0, *accumulate(size for _, size in sizes)]
+    for (prefix, _), passed in zip(sizes, before):
+        is_plain = prefix.isprintable() and not set(prefix) & set("'\\{}")
+        if is_plain and passed * parts >= before[-1] * (len(borders) + 1):
+            borders.append(prefix)
+    return borders
+
+
+def _range_conditions(key: str, borders: list[str]) -> list[str]:
+    """Conditions of which every row meets exactly one, in whatever order the database sorts."""
+    conditions, beyond = [], ["1 = 1"]
+    for border in borders:
+        conditions.append(" AND ".join([*beyond, f"{key} < '{border}'"]))
+        beyond.append(f"{key} >= '{border}'")
+    return [*conditions, f"{' AND '.join(beyond)} OR {key} IS NULL"]

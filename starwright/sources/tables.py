@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starwright.operators.layout import sort_evenly
-from starwright.operators.merging import new_rows
+from starwright.operators.merging import latest_per_key, new_rows
 from starwright.runtime import filesystem
+from starwright.runtime.scratch import Scratch
 from starwright.runtime.session import shuffle_partitions
 
 log = logging.getLogger(__name__)
@@ -98,6 +99,24 @@ class Table:
         self._require_same_columns()
         self._write(rows, "append")
 
+    def append_delivery(self, rows: DataFrame, delivery: str) -> None:
+        """Add all of `rows`, unless a delivery of that name was added before.
+
+        The files are written aside, recorded under the name, and only then moved into the table.
+        A retry after a stop either starts afresh or moves the rest, so no row is lost or doubled.
+        """
+        if self.spec.partition_by:
+            raise ValueError(f"Table {self.spec.name} has subfolders; replace those instead")
+        self._require_same_columns()
+        self._leave_note()
+        record = table_path(f"{self.path}/_deliveries", delivery)
+        if not (attempt := filesystem.read_note(self.spark, record)):
+            attempt = secrets.token_hex(16)
+            self._arranged(rows.to(self.spec.schema)).write.parquet(f"{record}.{attempt}")
+            filesystem.write_note(self.spark, record, attempt)
+        for name in filesystem.data_files(self.spark, f"{record}.{attempt}"):
+            filesystem.move(self.spark, f"{record}.{attempt}/{name}", f"{self.path}/{name}")
+
     def replace(self, rows: DataFrame) -> None:
         """Store `rows` in place of all earlier ones. They must not be read from this table."""
         self._write(rows, "overwrite", partitionOverwriteMode="static")
@@ -110,14 +129,20 @@ class Table:
     def insert_missing(self, rows: DataFrame, key: Sequence[str] = ()) -> None:
         """Append the rows whose `key` is not stored yet or, without a key, whole missing rows.
 
-        Repeating the call, even after it was cut off half way, ends like a single call: rows that
-        repeat within `rows` are stored as often as they came, and no more.
+        Of several new rows with one key the newest is stored. Without a key, rows that repeat in
+        `rows` are stored as often as they came. Repeating the call, even after it was cut off half
+        way, ends like a single call.
         """
         batch = rows.to(self.spec.schema)
-        if self.has_files():
-            stored = self.read_partitions_of(batch)
-            batch = new_rows(stored, batch, key) if key else batch.exceptAll(stored)
-        self.append(batch)
+        if key:
+            batch = latest_per_key(batch, key, self.spec.newest_by)
+        with Scratch(self.spark, "batch") as scratch:
+            if self.has_files():
+                # Stored, because it is read twice and may be costly to decode.
+                batch = scratch.materialize(batch)
+                stored = self.read_partitions_of(batch)
+                batch = new_rows(stored, batch, key) if key else batch.exceptAll(stored)
+            self.append(batch)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows, read only from subfolders whose values occur in `rows`."""

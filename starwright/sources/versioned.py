@@ -3,21 +3,34 @@
 Spark cannot rewrite a folder that it is reading. Each change therefore goes to a new version
 folder, `<table>/v0000000007`, which counts once its table note has been written. A job that
 stops half way leaves an unmarked folder that readers never look at.
+
+Files hold ranges of the key. A merge rewrites only those in which its keys occur; the new version
+lists the others, which stay where they are.
 """
 
+import json
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starwright.operators.joins import join_null_safe
 from starwright.operators.merging import latest_per_key, upsert
 from starwright.runtime import filesystem
-from starwright.sources.tables import TABLE_NOTE, Table, TableSpec, no_rows, table_path
+from starwright.runtime.scratch import Scratch
+from starwright.sources.tables import TABLE_NOTE, Table, TableSpec, no_rows, noted_spec, table_path
 
 # The version before the current one stays for queries that began before the switch.
 _VERSIONS_KEPT = 2
 
+# The sizes of the files that a version shares with earlier ones, by their path within the table.
+_SHARED_NOTE = "_shared.json"
+# Once a table has more small files than this, the next merge rewrites them as well.
+_MAX_SMALL_FILES = 64
+_SMALL_FILE_BYTES = 4 * 1024**2
+
 
 def _versions(spark: SparkSession, path: str) -> list[str]:
     return [name for name in filesystem.subfolders(spark, path) if re.fullmatch(r"v\d{10}", name)]
@@ -30,12 +43,31 @@ def _current_version(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def _shared_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    return json.loads(filesystem.read_note(spark, f"{folder}/{_SHARED_NOTE}") or "{}")
+
+
 def current_folder(spark: SparkSession, path: str) -> str:
-    """Where a table's files are now: in its newest finished version, or else in its own folder."""
+    """The folder that describes a table now: its newest finished version, or else its own."""
     version = _current_version(spark, path)
     return f"{path}/{version}" if version else path
 
 
+def current_files(spark: SparkSession, path: str) -> str:
+    """A path or glob pattern for all files that a plain or versioned table consists of now."""
+    folder = current_folder(spark, path)
+    shared = _shared_files(spark, folder)
+    return f"{path}/{{{','.join([folder.rpartition('/')[2], *shared])}}}" if shared else folder
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """A plain or versioned table whose spec the caller does not have."""
+    spec, files = noted_spec(spark, current_folder(spark, path)), current_files(spark, path)
+    if spec is None:
+        return spark.read.parquet(files)
+    return spark.read.schema(spec.schema).parquet(files).to(spec.schema)
+
+
 class VersionedTable:
     """A table whose every change appears at once or not at all. It assumes one writer at a time.
 
@@ -51,8 +83,7 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The rows of the current version; none before the first write."""
-        current = self._current()
-        return current.read() if current else no_rows(self.spark, self.spec.schema)
+        return self._read_files(self._files())
 
     def reset(self) -> None:
         """Drop and recreate: afterwards the current version has no rows."""
@@ -62,41 +93,74 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, which may be computed from this table, its current version."""
-        folder, version = self._next_version()
-        version.append(rows)
-        self._retire_behind(folder)
+        self._add_version(rows, shared={})
 
     def upsert(self, rows: DataFrame, on_update: Mapping[str, Column] | None = None) -> None:
         """Update or insert by the spec's key; its `newest_by` columns decide between two rows."""
         spec = self.spec
         if not spec.key:
             raise ValueError(f"Table {spec.name} declares no key to merge by")
-        batch = rows.to(spec.schema)
-        current = self._current()
-        if current and current.has_files():
-            self.replace(upsert(current.read(), batch, spec.key, spec.newest_by, on_update))
-        else:
-            self.replace(latest_per_key(batch, spec.key, spec.newest_by))
+        batch = latest_per_key(rows.to(spec.schema), spec.key, spec.newest_by)
+        if not (files := self._files()):
+            self.replace(batch)
+            return
+        with Scratch(self.spark, "changes") as scratch:
+            batch = scratch.materialize(batch)
+            touched = self._files_to_rewrite(files, batch)
+            merged = upsert(self._read_files(touched), batch, spec.key, spec.newest_by, on_update)
+            self._add_version(merged, {name: files[name] for name in files.keys() - touched})
 
     def outdated_versions(self) -> list[str]:
-        """The paths of all versions before the current one, for a retention policy to act on."""
+        """The paths of the earlier versions that the current one does not use, for retention."""
         current = _current_version(self.spark, self.path) or ""
-        names = _versions(self.spark, self.path)
-        return [f"{self.path}/{name}" for name in names if name < current]
-
-    def _version(self, name: str) -> Table:
-        return Table(self.spark, self.path, replace(self.spec, name=name))
-
-    def _current(self) -> Table | None:
-        name = _current_version(self.spark, self.path)
-        return self._version(name) if name else None
+        in_use = self._folders_behind([f"{self.path}/{current}"])
+        earlier = (name for name in _versions(self.spark, self.path) if name < current)
+        return [path for name in earlier if (path := f"{self.path}/{name}") not in in_use]
+
+    def _files(self) -> dict[str, int]:
+        if not (version := _current_version(self.spark, self.path)):
+            return {}
+        own = filesystem.data_files(self.spark, f"{self.path}/{version}")
+        shared = _shared_files(self.spark, f"{self.path}/{version}")
+        return shared | {f"{version}/{name}": size for name, size in own.items()}
+
+    def _read_files(self, names: Iterable[str]) -> DataFrame:
+        if paths := [f"{self.path}/{name}" for name in names]:
+            return self.spark.read.schema(self.spec.schema).parquet(*paths)
+        return no_rows(self.spark, self.spec.schema)
+
+    def _files_to_rewrite(self, files: dict[str, int], batch: DataFrame) -> set[str]:
+        """Those with a key of the batch, found by reading nothing but the key columns."""
+        key = self.spec.key
+        stored = self._read_files(files).select(*key, F.col("_metadata.file_name").alias("_file"))
+        hits = join_null_safe(stored, batch.select(*key), key, "left_semi").select("_file")
+        names = {name for (name,) in hits.distinct().collect()}
+        touched = {path for path in files if path.rpartition("/")[2] in names}
+        small = {path for path, size in files.items() if size < _SMALL_FILE_BYTES}
+        return touched | small if len(small) > _MAX_SMALL_FILES else touched
+
+    def _add_version(self, rows: DataFrame, shared: dict[str, int]) -> None:
+        folder, version = self._next_version()
+        if shared:
+            filesystem.write_note(self.spark, f"{version.path}/{_SHARED_NOTE}", json.dumps(shared))
+        version.append(rows)
+        self._retire_behind(folder)
 
     def _next_version(self) -> tuple[filesystem.OwnFolder, Table]:
         last = max((int(name[1:]) for name in _versions(self.spark, self.path)), default=0)
-        version = self._version(f"v{last + 1:010d}")
+        order = self.spec.sort_by or self.spec.key
+        spec = replace(self.spec, name=f"v{last + 1:010d}", partition_by=(), sort_by=order)
+        version = Table(self.spark, self.path, spec)
         return filesystem.OwnFolder(self.spark, version.path), version
 
+    def _folders_behind(self, versions: list[str]) -> set[str]:
+        """The folders of these versions and of all files that they share."""
+        shared = (name for folder in versions for name in _shared_files(self.spark, folder))
+        return {*versions, *(f"{self.path}/{name.partition('/')[0]}" for name in shared)}
+
     def _retire_behind(self, newest: filesystem.OwnFolder) -> None:
         self._written.append(newest)
-        while len(self._written) > _VERSIONS_KEPT:
-            self._written.pop(0).remove()
+        in_use = self._folders_behind([folder.path for folder in self._written[-_VERSIONS_KEPT:]])
+        for folder in [folder for folder in self._written if folder.path not in in_use]:
+            self._written.remove(folder)
+            folder.remove()

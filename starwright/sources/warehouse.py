@@ -1,6 +1,6 @@
 """A set of tables under one root that a job resets, fills and reads together."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +19,14 @@ class Warehouse:
     def __getitem__(self, name: str) -> Table:
         return self._tables[name]
 
-    def reset(self) -> None:
-        """Drop and recreate every table."""
-        run_together(self.spark, *(table.reset for table in self._tables.values()))
+    def reset(self, keep: Collection[str] = ()) -> None:
+        """Drop and recreate every table but those to `keep`, which are created if missing."""
+        tables = self._tables.items()
+        run_together(self.spark, *(t.create if name in keep else t.reset for name, t in tables))
+
+    def insert_missing(self, **rows: DataFrame) -> None:
+        """Add to the table of each keyword the frame's rows that it lacks."""
+        run_together(self.spark, *(partial(self[name].insert_missing, rows[name]) for name in rows))
 
     def append(self, **rows: DataFrame) -> None:
         """Add each frame to the table of its keyword."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.dates import MILLIS_PER_HOUR, from_epoch_millis
+from starwright.operators.merging import new_rows
 from starwright.plans.plays import facts, feeds
 from starwright.plans.plays.scheduled_load import SONGPLAYS
 from starwright.plans.plays.upsert_load import USERS
@@ -11,19 +12,21 @@ from starwright.runtime.scratch import Scratch
 from starwright.sources.files import JSON_TREE_OPTIONS
 from starwright.sources.tables import Table, TableSpec
 from starwright.sources.versioned import VersionedTable
-from starwright.streaming.runner import BATCH_BYTES, run_stream, stream_files
+from starwright.streaming.runner import BATCH_BYTES, batch_name, run_stream, stream_files
 
 HOURLY_PLAYS = TableSpec(
     "hourly_plays",
     "hour_start timestamp_ntz, level string, plays bigint",
     key=("hour_start", "level"),
 )
+# Hours and weeks are counted from 1970.
 SEEN_PLAYS = TableSpec(
     "seen_plays",
-    "ts bigint, session_id bigint, item_in_session int, level string, week date",
+    "ts bigint, session_id bigint, item_in_session int, level string, hour bigint, week bigint",
     partition_by=("week",),
-    regroup=False,
+    sort_by=("hour",),
 )
+_HOURS_PER_WEEK = 7 * 24
 
 
 def stream_events(
@@ -40,12 +43,19 @@ def maintain_songplays(
 ) -> DataFrame:
     """Append the stream's plays to the fact that the scheduled load would build in full.
 
-    Spark's file sink records which files belong to finished batches, and readers see only those.
+    Rows that are stored already stay. Each batch is one delivery, so a replay adds nothing.
     """
     table = Table(events.sparkSession, warehouse, SONGPLAYS)
-    rows = facts.hashed_plays(feeds.fit_to_warehouse(events), feeds.fit_to_warehouse(catalog))
-    writer = rows.writeStream.format("parquet").option("path", table.path)
-    run_stream(writer, warehouse, SONGPLAYS.name, every)
+    table.create()
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        with Scratch(table.spark, "plays") as scratch:
+            # Stored, so that looking for hit songs does not parse the files a second time.
+            rows = facts.hashed_plays(scratch.materialize(batch), feeds.fit_to_warehouse(catalog))
+            table.append_delivery(rows, batch_name(table.spark, batch_id))
+
+    plays = feeds.plays(feeds.fit_to_warehouse(events))
+    run_stream(plays.writeStream.foreachBatch(append), warehouse, SONGPLAYS.name, every)
     return table.read()
 
 
@@ -64,22 +74,29 @@ def maintain_hourly_plays(events: DataFrame, warehouse: str, every: str | None =
     """Count distinct plays per hour and level, however late or often an event is delivered.
 
     A watermark would drop late plays, and a state store without one would grow for ever on the
-    executors. The plays seen so far are therefore kept in a table, in folders by week: a batch
-    adds its new ones and recounts the weeks it touched. Both steps are safe to repeat.
+    executors. The plays seen so far are therefore kept in a table, in folders by week and sorted
+    by hour: a batch adds its new ones and recounts the hours it touched, reading no others. Both
+    steps are safe to repeat.
     """
     spark = events.sparkSession
     seen = Table(spark, warehouse, SEEN_PLAYS)
+    seen.create()
     counts = VersionedTable(spark, warehouse, HOURLY_PLAYS)
 
     def absorb(batch: DataFrame, _batch_id: int) -> None:
         with Scratch(spark, "plays") as scratch:
             plays = scratch.materialize(batch.distinct())
-            seen.insert_missing(plays, feeds.EVENT_ORDER)
-            hour_start = from_epoch_millis("ts", MILLIS_PER_HOUR).alias("hour_start")
-            touched = seen.read_partitions_of(plays).groupBy(hour_start, "level")
-            counts.upsert(touched.agg(F.count("*").alias("plays")))
-
-    week = F.trunc(from_epoch_millis("ts").cast("date"), "week").alias("week")
-    plays = feeds.plays(events).select(*feeds.EVENT_ORDER, "level", week)
+            # One row per hour: under nine thousand for each year that the batch spans.
+            hours = [hour for (hour,) in plays.select("hour").distinct().collect()]
+            weeks = {hour // _HOURS_PER_WEEK for hour in hours}
+            touched = F.col("week").isin(weeks) & F.col("hour").isin(hours)
+            seen.append(new_rows(seen.read().where(touched), plays, feeds.EVENT_ORDER))
+        hour_start = from_epoch_millis("ts", MILLIS_PER_HOUR).alias("hour_start")
+        recounted = seen.read().where(touched).groupBy(hour_start, "level")
+        counts.upsert(recounted.agg(F.count("*").alias("plays")))
+
+    hour = F.floor(F.col("ts") / MILLIS_PER_HOUR)
+    periods = hour.alias("hour"), F.floor(hour / _HOURS_PER_WEEK).alias("week")
+    plays = feeds.plays(events).select(*feeds.EVENT_ORDER, "level", *periods)
     run_stream(plays.writeStream.foreachBatch(absorb), warehouse, HOURLY_PLAYS.name, every)
     return counts.read()

@@ -29,6 +29,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_files(spark, f"{data_dir}/{{{name}}}.parquet", "parquet", SCHEMAS[name])
 
 
+def batch_name(spark: SparkSession, batch_id: int) -> str:
+    """Inside `foreachBatch`: a name that a replayed batch shares, but none of another stream."""
+    return f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+
+
 def run_stream(writer: DataStreamWriter, warehouse: str, table: str, every: str | None) -> None:
     """Run a stream until it has caught up or, given an interval like `1 hour`, until stopped."""
     trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -41,7 +41,7 @@ def test_rows_merge_only_if_they_differ_in_dropped_columns(spark):
 def test_further_countries_are_appended(spark, awkward_dir, lines, warehouse):
     records = cleaning.airport_records(lines)
     home = staging.stage_airports(records, warehouse).count()
-    both = staging.stage_airports(records, warehouse, countries=["US", "GU"])
+    both = staging.stage_airports(records, warehouse, countries=["GU"])
     assert both.count() == home + 1 and ("B1", "GU") in tuples(both, "ident", "state")
 
     readings = read_table(spark, awkward_dir, "city_temperatures")
@@ -51,6 +51,16 @@ def test_further_countries_are_appended(spark, awkward_dir, lines, warehouse):
     assert set(tuples(stored, "country")) == {("Peru",)}
 
 
+def test_deliveries_may_share_a_reading_and_a_retry_adds_none(spark, lines, tmp_path, warehouse):
+    for name, latitude in (("east", "42.10N"), ("west", "44.05N")):
+        heading = "dt,temperature,uncertainty,city,country,latitude,longitude"
+        reading = f"2016-04-01,,,Springfield,United States,{latitude},90.00W"
+        (tmp_path / f"{name}.csv").write_text(f"{heading}\n{reading}\n")
+    for name in ("east", "west", "east"):
+        stored = staging.load_temperatures(spark, f"{tmp_path}/{name}.csv", lines, warehouse)
+    assert tuples(stored[staging.TEMPERATURES], "city") == [("Springfield",)] * 2
+
+
 def test_airport_fields_are_found_by_their_headings(spark):
     headings = "gps_code,coordinates,iata_code,municipality,iso_region,iso_country,continent"
     texts = [f"{headings},elevation_ft,name,type,ident", "G,,SEA,,US-WA,US,,12.0,,,A1"]

@@ -1,10 +1,11 @@
 import os
+from datetime import date
 
 import pytest
 
 from starwright.operators.skew import hot_key_condition
 from starwright.sources import catalog
-from starwright.sources.jdbc import URL_SETTING, Database
+from starwright.sources.jdbc import URL_SETTING, Database, import_tables
 from starwright.sources.tables import Table, TableSpec
 from starwright.sources.versioned import VersionedTable
 from tests.support.frames import frame, stored_files, tuples
@@ -63,12 +64,27 @@ def test_registering_never_drops_a_managed_table(spark, warehouse):
 def test_a_database_table_is_replaced_and_read_in_parallel(spark):
     spec = TableSpec("notes", "id string, text string, n int", key=("id",))
     values = [("a", "", 1), ("b", None, None), ("c", "it's \"long\" 😀 " * 9000, -1)]
-    database = Database.of_session(spark)
+    values += [(f"d{number}", "x", number) for number in range(100, 900)]
+    database = Database.of_session(spark, connections=4)
     database.replace(spec, frame(spark, spec.columns, [("old", "x", 0)]))
     database.replace(spec, frame(spark, spec.columns, values))
-    stored = database.read(spark, spec)
+    stored = database.read(spark, "notes", split_by="id")
     assert tuples(stored) == values
     assert stored.rdd.getNumPartitions() == database.connections
+    assert spark.read.jdbc(database.url, "notes").columns == ["id", "text", "n"]
+
+
+@pytest.mark.parametrize("key", [None, "CODE", "n", "day"])
+def test_a_table_of_another_program_is_imported_by_any_key(spark, warehouse, key):
+    codes = [None, "", " ", "it's", "a ", "a", "ab😀", "a😀", "\\%", *map(hex, range(300))]
+    values = [(code, n or None, date(2020, 1, 1 + n % 28)) for n, code in enumerate(codes)]
+    rows = frame(spark, "code string, n int, day date", values)
+    database = Database.of_session(spark, connections=3)
+    keyed = rows.where("code IS NOT NULL").write.option("createTableColumnTypes", "code VARCHAR(9)")
+    keyed.jdbc(database.url, "theirs", "overwrite")
+    rows.where("code IS NULL").drop("code").write.jdbc(database.url, "theirs", "append")
+    copies = import_tables(spark, database, {"theirs": key}, warehouse)
+    assert tuples(copies["theirs"]) == tuples(rows)
 
 
 def test_the_session_can_name_the_database(spark, settings):

@@ -1,10 +1,13 @@
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import DEFAULT, Mock
 
 import pytest
 
+from starwright.runtime import filesystem
+from starwright.sources import versioned
 from starwright.sources.tables import TABLE_NOTE, Table, TableSpec, read_folder
-from starwright.sources.versioned import VersionedTable
+from starwright.sources.versioned import VersionedTable, read_current
 from starwright.sources.warehouse import Warehouse
 from tests.support.frames import failing_at, frame, stored_files, tuples
 
@@ -51,6 +54,28 @@ def test_inserting_again_adds_only_what_is_missing(spark, warehouse, things):
     assert (7, 7) not in tuples(table.read_partitions_of(batch))
 
 
+def test_a_batch_that_repeats_a_key_stores_one_row(spark, warehouse, things):
+    table = Table(spark, warehouse, PLAIN)
+    table.insert_missing(things((1, 1), (2, 1)), ["id"])
+    table.insert_missing(things((3, 1), (3, 2), (4, 2)), ["id"])
+    assert tuples(table.read()) == [(2, 1), (4, 2)]
+
+
+def test_deliveries_keep_shared_rows_and_survive_any_stop(spark, monkeypatch, warehouse, things):
+    table = Table(spark, warehouse, PLAIN)
+    table.append_delivery(things((1, 1)), "monday")
+    tuesday = spark.range(1, 4, numPartitions=3).selectExpr("1 AS month", "id")
+    with pytest.raises(Exception, match="stopped on purpose"):
+        table.append_delivery(failing_at(tuesday, "id", 3), "tuesday")
+    moves_one_file = Mock(wraps=filesystem.move, side_effect=[DEFAULT, OSError])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(filesystem, "move", moves_one_file)
+        table.append_delivery(tuesday, "tuesday")
+    for _ in range(2):
+        table.append_delivery(tuesday, "tuesday")
+    assert tuples(read_folder(spark, table.path)) == [(1, 1), (1, 1), (1, 2), (1, 3)]
+
+
 def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, warehouse, things):
     table = Table(spark, warehouse, BY_MONTH)
     finished_task = f"{table.path}/_temporary/0/task_202701010000_0001_m_000000"
@@ -122,10 +147,32 @@ def test_a_run_retires_only_versions_that_it_wrote(spark, warehouse, things):
     VersionedTable(spark, warehouse, PLAIN).upsert(things((1, 0)))
     table = VersionedTable(spark, warehouse, PLAIN)
     for number in range(1, 4):
-        table.upsert(things((1, number)))
+        table.upsert(things(*((number, key) for key in range(number + 1))))
     assert table.read().count() == 4
     assert [Path(path).name for path in table.outdated_versions()] == ["v0000000001", "v0000000003"]
     table.reset()
     assert table.read().isEmpty()
     with pytest.raises(ValueError, match="no key"):
         VersionedTable(spark, warehouse, replace(PLAIN, key=())).upsert(things())
+
+
+def test_a_small_merge_leaves_other_files_untouched(spark, settings, warehouse, things):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    table = VersionedTable(spark, warehouse, PLAIN)
+    table.upsert(spark.range(800).selectExpr("1 AS month", "id"))
+    first_files = set(table.read().inputFiles())
+    for month in (2, 3, 4):
+        table.upsert(things((month, 5), (month, 1000 + month)))
+    assert len(first_files) == 8 and len(first_files & set(table.read().inputFiles())) == 7
+    changed = [(2, 1002), (3, 1003), (4, 5), (4, 1004)]
+    assert tuples(read_current(spark, table.path).where("month > 1")) == changed
+    assert table.read().count() == 803
+    assert f"{table.path}/v0000000001" not in table.outdated_versions()
+
+
+def test_small_files_are_merged_once_there_are_many(spark, monkeypatch, warehouse, things):
+    monkeypatch.setattr(versioned, "_MAX_SMALL_FILES", 2)
+    table = VersionedTable(spark, warehouse, PLAIN)
+    for key in range(4):
+        table.upsert(things((1, key)))
+    assert table.read().count() == 4 and len(table.read().inputFiles()) == 1

@@ -9,14 +9,16 @@ from pathlib import Path
 import pytest
 
 from starwright.plans.plays.feeds import read_catalog
+from starwright.plans.plays.scheduled_load import load_scheduled_star
 from starwright.plans.plays.upsert_load import USERS
 from starwright.sources.versioned import VersionedTable
 from starwright.streaming import bikes, plays
-from tests.support.frames import tuples, write_json_lines
+from tests.support.frames import stored_files, tuples, write_json_lines
 from tests.support.play_files import event, write_feeds
 from tests.support.trip_files import trip, write_trips
 
-YEAR = 365 * 86_400_000
+HOUR = 3_600_000
+YEAR = 365 * 24 * HOUR
 
 
 def forget_last_commit(warehouse: str) -> None:
@@ -48,6 +50,39 @@ def test_songplays_are_neither_lost_nor_doubled(spark, feeds, events, warehouse)
     assert plays.maintain_songplays(events, catalog, warehouse).count() == 13
 
 
+def test_the_stream_appends_to_what_a_batch_load_stored(spark, tmp_path, feeds, warehouse):
+    load_scheduled_star(spark, *feeds, warehouse)
+    write_json_lines(tmp_path / "live/new.json", event(5000, "9", "Unknown"))
+    events, catalog = plays.stream_events(spark, f"{tmp_path}/live"), read_catalog(spark, feeds[0])
+    plays.maintain_songplays(events, catalog, warehouse)
+    forget_last_commit(warehouse)
+    plays.maintain_songplays(events, catalog, warehouse)
+    assert spark.read.parquet(f"{warehouse}/songplays").count() == 13
+    # Another stream counts its batches from 0 again.
+    Path(warehouse, "_checkpoints").rename(tmp_path / "first stream")
+    assert plays.maintain_songplays(events, catalog, warehouse).count() == 14
+
+
+def test_a_streamed_hit_song_is_split_between_tasks(spark, settings, tmp_path, feeds, warehouse):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    write_json_lines(tmp_path / "live/flood.json", *[event(1, "1", "Unknown")] * 30_000)
+    events = plays.stream_events(spark, f"{tmp_path}/live")
+    plays.maintain_songplays(events, read_catalog(spark, feeds[0]), warehouse)
+    sizes = [len(rows) for rows in stored_files(f"{warehouse}/songplays", "user_id")]
+    assert sum(sizes) == 30_000 and max(sizes) < 5000
+
+
+def test_one_late_play_recounts_one_hour(spark, monkeypatch, tmp_path, warehouse):
+    write_json_lines(tmp_path / "live/a.json", *(event(n * HOUR, "1", "Hit") for n in range(9)))
+    events = plays.stream_events(spark, f"{tmp_path}/live")
+    plays.maintain_hourly_plays(events, warehouse)
+    recounted = []
+    monkeypatch.setattr(VersionedTable, "upsert", lambda _, rows: recounted.extend(tuples(rows)))
+    write_json_lines(tmp_path / "live/b.json", event(3 * HOUR + 1, "1", "Hit"))
+    plays.maintain_hourly_plays(events, warehouse)
+    assert recounted == [(datetime(2018, 11, 25, 13), "free", 2)]
+
+
 def test_a_late_file_does_not_undo_a_user(feeds, events, warehouse):
     plays.maintain_users(events, warehouse)
     write_json_lines(
