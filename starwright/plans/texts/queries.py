@@ -7,8 +7,8 @@ from starwright.plans.texts import counting, tagging
 from starwright.sources.datasets import read_table
 
 
-def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return use_all_cores(read_table(spark, data_dir, "documents").select("text"))
+def _texts(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    return use_all_cores(read_table(spark, data_dir, "documents").select("text", *more))
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,5 +22,10 @@ def proper_noun_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def part_of_speech_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each proper noun occurs, as told by a tagger trained on the collection."""
+    """How often each proper noun occurs, as told by a tagger trained on English."""
     return tagging.count_proper_nouns(_texts(spark, data_dir))
+
+
+def word_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of every document with its position and its part of speech."""
+    return tagging.Tagger.for_english(spark).tag_texts(_texts(spark, data_dir, "doc_id"), "doc_id")

@@ -1,23 +1,22 @@
 """A part-of-speech tagger that is trained, and applied, with Spark.
 
-The model is naive Bayes over a word's spelling, the word before it, and how the collection
-usually capitalises it. The last tells a name from an ordinary word that merely opens a sentence.
-
-It learns from any tagged words. Where there are none, `seed_tags` labels by rule those whose
-capitalisation the collection settles, and the model generalises to the rest. The rules are for
-English, so other languages get a useful split into names and other words, but no finer tags.
+The model is multinomial logistic regression over a word's spelling, its own case and the tokens on
+both sides of it. It learns from sentences of `word/TAG` tokens, by default a small hand-tagged
+sample of English; a treebank in the same format gives a better one. A tag depends on nothing
+outside its text, so tagging is one pass without a shuffle.
 """
 
 from dataclasses import dataclass
+from importlib.resources import files
 
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.plans.texts.counting import PROPER_NOUN_TAGS
-from starwright.runtime.scratch import Scratch
 
 # English closed-class words by Penn Treebank tag.
 FUNCTION_WORDS = {
@@ -35,114 +34,108 @@ FUNCTION_WORDS = {
     "VBZ": "does has is",
     "WP": "what which who",
 }
-# English endings that mostly decide an open-class word's tag.
-TELLING_ENDINGS = {
-    "JJ": "ble|ful|ive|less|ous",
-    "NN": "ity|ment|ness|tion",
-    "NNS": "ities|ments|tions",
-    "RB": "ly",
-    "VBD": "ed",
-    "VBG": "ing",
-}
 
-_LEXICON = {word: tag for tag, words in FUNCTION_WORDS.items() for word in words.split()}
-_SENTENCE_START = "<start>"
-_OPEN_CLASS = "<word>"
-_NUMBER = "<number>"
-_SENTENCE_ENDS = (".", "!", "?", "\n")
-_TOKEN = r"[\p{L}\p{M}]+|\p{Nd}+|[.!?\n]"
-# Features are hashed into this many slots, which bounds the model whatever the vocabulary.
-_FEATURE_SLOTS = 2**16
+# A word with all that stands between it and the word before.
+_SPACED_WORD = r"\G\P{L}*+\p{L}++"
+# Only so many of the commonest clues get weights, which bounds the model whatever it learns from.
+_MAX_CLUES = 2**15
 
 
 def words_in_context(texts: DataFrame, *keep: str, column: str = "text") -> DataFrame:
-    """Every word or number as (`position`, `word`, `before`), beside the `keep` columns.
-
-    `before` is the preceding function word, or a mark for a sentence start or any other word.
-    Positions rise through a text and also count the marks that end sentences.
-    """
-    split = texts.select(*keep, F.regexp_extract_all(column, F.lit(_TOKEN), 0).alias("tokens"))
-    tokens = split.select("*", F.posexplode_outer("tokens").alias("position", "word"))
-    previous = F.get("tokens", F.col("position") - 1)
-    spellings = [spelling for word in _LEXICON for spelling in (word, word.title())]
-    before = (
-        F.when(previous.isin(*spellings), F.lower(previous))
-        .when(previous.isNull() | previous.isin(*_SENTENCE_ENDS), _SENTENCE_START)
-        .otherwise(_OPEN_CLASS)
+    """Every run of letters as `position` (from 1) and `word`, with the `clues` to its tag."""
+    split = texts.select(*keep, F.regexp_extract_all(column, F.lit(_SPACED_WORD), 0).alias("_all"))
+    placed = split.select("*", F.posexplode_outer("_all").alias("_at", "_own"))
+    tokens = placed.where("_own IS NOT NULL").select(
+        *keep,
+        (F.col("_at") + 1).alias("position"),
+        *_gap_and_word(F.col("_own"), "gap", "word"),
+        *_gap_and_word(F.get("_all", F.col("_at") - 1), "earlier_gap", "earlier"),
+        *_gap_and_word(F.get("_all", F.col("_at") + 1), "later_gap", "later"),
+    )
+    beside = tokens.withColumns(
+        {"before": _neighbour("gap", "earlier"), "after": _neighbour("later_gap", "later")}
+    )
+    described = beside.withColumns(
+        {f"{name}_lowered": F.lower(name) for name in ("word", "before", "after")}
+    ).withColumns({f"{name}_kind": _kind(name) for name in ("word", "before", "after")})
+    return described.select(*keep, "position", "word", _clues().alias("clues"))
+
+
+def _gap_and_word(spaced: Column, *names: str) -> list[Column]:
+    start = F.regexp_instr(spaced, F.lit(r"\p{L}"))
+    parts = F.substring(spaced, 1, start - 1), F.substr(spaced, start)
+    return [part.alias(name) for part, name in zip(parts, names)]
+
+
+def _neighbour(gap: str, word: str) -> Column:
+    """The word beyond a gap, or else a full stop, comma or zero for what comes between."""
+    return (
+        F.when(F.isnull(word), ".")
+        .when(F.col(gap) == " ", F.col(word))
+        .when(F.col(gap).rlike(r"[.!?\n]"), ".")
+        .when(F.col(gap).rlike(r"\A ?['’] ?\z"), "'")
+        .when(F.col(gap).rlike(r"\d"), "0")
+        .when(F.col(gap).rlike(r"[,;:]"), ",")
+        .otherwise(F.col(word))
     )
-    words = tokens.where(~F.col("word").isin(*_SENTENCE_ENDS))
-    return words.select(*keep, "position", "word", before.alias("before"))
-
-
-def word_usages(words: DataFrame, *keep: str) -> DataFrame:
-    """Each distinct word in context with its `occurrences` and its capitalisation `habit`.
-
-    The tagger cannot tell two occurrences of one usage apart, so training and counting work on
-    this table, which grows with the vocabulary and not with the texts. It is stored, so that the
-    texts are split into words only once.
-    """
-    spark = words.sparkSession
-    counted = words.groupBy("word", "before", *keep).agg(F.count("*").alias("occurrences"))
-    with Scratch(spark, "word-counts") as scratch:
-        usages = scratch.materialize(counted)
-        return Scratch(spark, "word-usages").materialize(_with_habits(usages))
-
-
-def _is_capitalized() -> Column:
-    return F.col("word").rlike(r"\A\p{Lu}")
-
-
-def _is_number() -> Column:
-    return F.col("word").rlike(r"\A\p{Nd}")
-
 
-def _with_habits(usages: DataFrame) -> DataFrame:
-    """Add how a capitalised word is mostly written where no sentence start demands a capital.
 
-    That is `capital`, `small`, or null without evidence. Function words, and words that are not
-    capitalised here, are simply `small`.
+def _kind(name: str) -> Column:
+    """A function word's class, a mark itself, or the case of any other word."""
+    token, lowered = F.col(name), F.col(f"{name}_lowered")
+    kind = F.when(token.isin(*".'0,"), token)
+    for word_class, words in FUNCTION_WORDS.items():
+        kind = kind.when(lowered.isin(words.split()), word_class)
+    return kind.when(F.ascii(token) == F.ascii(lowered), "small").otherwise("capital")
+
+
+def _clues() -> Column:
+    def ending(name: str, letters: int) -> Column:
+        return F.right(f"{name}_lowered", F.lit(letters))
+
+    # At the start of a sentence a capital says little, so the two cases are kept apart.
+    own = F.concat("word_kind", F.when(F.col("before") == ".", " first").otherwise(""))
+    of_word = [
+        [F.col("word")],
+        [F.col("word_lowered")],
+        [F.col("word_kind")],
+        [own],
+        *([F.col("word_kind"), ending("word", letters)] for letters in (1, 2, 3)),
+        [ending("word", 2)],
+        [own, ending("word", 1)],
+    ]
+    of_context = [
+        [F.col("before_lowered")],
+        [F.col("after_lowered")],
+        [own, F.col("before_kind")],
+        [own, F.col("after_kind")],
+        [own, ending("after", 2)],
+        [own, ending("word", 1), F.col("before_kind")],
+        [own, ending("word", 1), ending("before", 1)],
+    ]
+    numbered = enumerate(of_word + of_context)
+    return F.array(*(F.concat_ws("|", F.lit(str(number)), *parts) for number, parts in numbered))
+
+
+def tagged_words(sentences: DataFrame, *keep: str, column: str = "text") -> DataFrame:
+    """The rows of `words_in_context` with their `tag`, from lines like `Bill/NNP left/VBD .`
+
+    Lines that start with `#` are comments. Each run of letters in a token gets the token's tag.
     """
-    inside = F.col("before") != _SENTENCE_START
-    vote = F.when(~_is_capitalized(), -1).when(inside, 1).otherwise(0) * F.col("occurrences")
-    # A spelling has at most one usage per casing and preceding mark, so these groups are small.
-    votes = F.sum(vote).over(Window.partitionBy("lowered"))
-    is_small = ~_is_capitalized() | F.col("lowered").isin(*_LEXICON) | (votes < 0)
-    habit = F.when(is_small, "small").when(votes > 0, "capital")
-    return usages.withColumn("lowered", F.lower("word")).withColumn("habit", habit)
-
-
-def seed_tags(usages: DataFrame) -> DataFrame:
-    """The usages whose capitalisation is settled, with the `tag` that simple rules give them."""
-    lowered = F.col("lowered")
-    listed_tag = F.map_from_arrays(F.lit(list(_LEXICON)), F.lit(list(_LEXICON.values())))[lowered]
-    tag = (
-        F.when(lowered.isin(*_LEXICON), listed_tag)
-        .when(_is_number(), "CD")
-        .when(F.col("habit") == "capital", "NNP")
-        .when(F.col("before").isin(*FUNCTION_WORDS["MD"].split()), "VB")
-    )
-    for name, endings in TELLING_ENDINGS.items():
-        tag = tag.when(lowered.rlike(rf"...(?:{endings})\z"), name)
-    return usages.where("habit IS NOT NULL").withColumn("tag", tag.otherwise("NN"))
+    tokens = F.split(column, r"\s+")
+    spelt = F.transform(tokens, lambda token: F.regexp_replace(token, r"/[^/]+\z", ""))
 
+    def tags_of(token: Column, spelling: Column) -> Column:
+        runs = F.regexp_count(spelling, F.lit(r"\p{L}+"))
+        return F.array_repeat(F.substring_index(token, "/", -1), runs)
 
-def _with_clues(usages: DataFrame) -> DataFrame:
-    word_class = (
-        F.when(F.col("lowered").isin(*_LEXICON), F.col("lowered"))
-        .when(_is_number(), _NUMBER)
-        .otherwise(_OPEN_CLASS)
+    parsed = sentences.where(~F.col(column).startswith("#")).select(
+        *keep,
+        F.array_join(spelt, " ").alias("text"),
+        F.flatten(F.zip_with(tokens, spelt, tags_of)).alias("tags"),
     )
-    clues = {
-        "word": F.when(F.col("habit") == "capital", F.col("word")).otherwise(F.col("lowered")),
-        "class": word_class,
-        "last2": F.right("lowered", F.lit(2)),
-        "last3": F.right("lowered", F.lit(3)),
-        "before": F.col("before"),
-    }
-    texts = [F.concat(F.lit(f"{name}="), value) for name, value in clues.items()]
-    # The clues above largely repeat each other, so the habit counts as much as all of them.
-    habit = F.array_repeat("habit", F.when(F.isnull("habit"), 0).otherwise(len(texts)))
-    return usages.withColumn("clues", F.concat(F.array(*texts), habit))
+    words = words_in_context(parsed, *keep, "tags")
+    return words.withColumn("tag", F.element_at("tags", F.col("position"))).drop("tags")
 
 
 @dataclass(frozen=True)
@@ -152,43 +145,38 @@ class Tagger:
     model: PipelineModel
 
     @classmethod
-    def train(cls, tagged_usages: DataFrame) -> "Tagger":
-        """Learn from usages that carry a `tag`.
-
-        Each usage counts once however common it is, which suits the rare words that a tagger
-        actually has to guess.
-        """
+    def train(cls, examples: DataFrame) -> "Tagger":
+        """Learn from words in context that carry a `tag`."""
         steps = [
             StringIndexer(inputCol="tag", outputCol="label", stringOrderType="alphabetAsc"),
-            HashingTF(inputCol="clues", outputCol="features", numFeatures=_FEATURE_SLOTS),
-            NaiveBayes(smoothing=0.001, probabilityCol="", rawPredictionCol=""),
+            CountVectorizer(inputCol="clues", outputCol="features", vocabSize=_MAX_CLUES),
+            LogisticRegression(regParam=1e-4, standardization=False, maxIter=40, probabilityCol=""),
         ]
-        return cls(Pipeline(stages=steps).fit(_with_clues(tagged_usages)))
+        return cls(Pipeline(stages=steps).fit(examples))
+
+    @classmethod
+    def for_english(cls, spark: SparkSession) -> "Tagger":
+        """Train on the hand-tagged sentences that come with the library."""
+        lines = files(__package__).joinpath("tagged_english.txt").read_text("utf-8").splitlines()
+        return cls.train(tagged_words(spark.createDataFrame(pa.table({"text": lines})).coalesce(1)))
 
-    def tag_usages(self, usages: DataFrame) -> DataFrame:
-        """The usages with the likeliest `tag` of each."""
+    def tag_words(self, words: DataFrame) -> DataFrame:
+        """Words in context with their likeliest `tag` in place of their clues."""
         tags = F.lit(list(self.model.stages[0].labels))
-        predicted = self.model.transform(_with_clues(usages))
-        return predicted.select(*usages.columns, tags[F.col("prediction").cast("int")].alias("tag"))
+        tag = tags[F.col("prediction").cast("int")].alias("tag")
+        return self.model.transform(words).select(*words.drop("clues").columns, tag)
 
-    def tag_texts(self, texts: DataFrame, key: str, column: str = "text") -> DataFrame:
-        """Every word of every text as (key, `position`, `word`, `tag`)."""
-        words = words_in_context(texts, key, column=column)
-        tagged = self.tag_usages(word_usages(words))
-        return words.join(tagged, ["word", "before"]).select(key, "position", "word", "tag")
+    def tag_texts(self, texts: DataFrame, *keep: str, column: str = "text") -> DataFrame:
+        """Every word of every text as the `keep` columns, `position`, `word` and `tag`."""
+        return self.tag_words(words_in_context(texts, *keep, column=column))
 
 
 def count_proper_nouns(
     texts: DataFrame, column: str = "text", tagger: Tagger | None = None
 ) -> DataFrame:
-    """Tag all words and count the proper nouns as (`word`, `tag`, `occurrences`).
-
-    Without a tagger, one is trained on the collection's own seed tags.
-    """
-    usages = word_usages(words_in_context(texts, column=column))
-    if tagger is None and (seeds := seed_tags(usages)).isEmpty():
-        tagged = seeds
-    else:
-        tagged = (tagger or Tagger.train(seeds)).tag_usages(usages)
-    names = tagged.where(F.col("tag").isin(*PROPER_NOUN_TAGS))
-    return names.groupBy("word", "tag").agg(F.sum("occurrences").alias("occurrences"))
+    """Tag all words, by default as English, and count the proper nouns per `word` and `tag`."""
+    tagged = (tagger or Tagger.for_english(texts.sparkSession)).tag_texts(texts, column=column)
+    # Filtering inside an array keeps Spark from running the model again for the filter.
+    names = F.filter(F.array("tag"), lambda tag: tag.isin(*PROPER_NOUN_TAGS))
+    found = tagged.select("word", F.explode(names).alias("tag"))
+    return found.groupBy("word", "tag").agg(F.count("*").alias("occurrences"))

@@ -1,6 +1,9 @@
 import random
+import re
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 
@@ -36,7 +39,7 @@ def tagged_texts(seed: int, count: int) -> list[list[list[tuple[str, str]]]]:
         return word.title() if tag == "NNP" else word
 
     words = {tag: spellings.split() for tag, spellings in tagging.FUNCTION_WORDS.items()}
-    words |= {tag: [invented(tag) for _ in range(60)] for tag in ENDINGS} | {"CD": ["7", "1999"]}
+    words |= {tag: [invented(tag) for _ in range(60)] for tag in ENDINGS} | {"CD": ["six", "ten"]}
 
     def sentence() -> list[tuple[str, str]]:
         tags = draw.choice(SENTENCE_PATTERNS).split()
@@ -50,9 +53,9 @@ def as_frames(spark, texts):
     """The texts as prose, and each word's true tag by text and position."""
     prose, truth = [], []
     for key, sentences in enumerate(texts):
-        tokens = [token for sentence in sentences for token in (*sentence, (".", None))]
-        prose.append((key, " ".join(word for word, _ in tokens)))
-        truth += [(key, place, word, tag) for place, (word, tag) in enumerate(tokens) if tag]
+        prose.append((key, ". ".join(" ".join(word for word, _ in words) for words in sentences)))
+        tokens = [token for sentence in sentences for token in sentence]
+        truth += [(key, place, word, tag) for place, (word, tag) in enumerate(tokens, 1)]
     prose += [(-1, None), (-2, ""), (-3, "?! \n")]
     columns = "id int, position int, word string, tag string"
     return frame(spark, "id int, text string", prose), frame(spark, columns, truth)
@@ -61,7 +64,7 @@ def as_frames(spark, texts):
 def test_a_trained_tagger_is_accurate_on_unseen_words(spark, tmp_path):
     prose, truth = as_frames(spark, tagged_texts(seed=1, count=200))
     examples = tagging.words_in_context(prose, "id").join(truth, ["id", "position", "word"])
-    Tagger.train(tagging.word_usages(examples, "tag")).model.save(str(tmp_path / "tagger"))
+    Tagger.train(examples).model.save(str(tmp_path / "tagger"))
     tagger = Tagger(PipelineModel.load(str(tmp_path / "tagger")))
 
     held_out, answers = as_frames(spark, tagged_texts(seed=2, count=100))
@@ -70,17 +73,31 @@ def test_a_trained_tagger_is_accurate_on_unseen_words(spark, tmp_path):
     assert len(set(predicted) & set(expected)) / len(expected) > 0.95
 
 
-def test_without_examples_names_are_told_from_sentence_openers(spark):
-    prose, truth = as_frames(spark, tagged_texts(seed=3, count=200))
-    names = Counter(word for word, tag in tuples(truth, "word", "tag") if tag == "NNP")
+@pytest.fixture(scope="module")
+def english(spark):
+    return Tagger.for_english(spark)
 
-    def precision_and_recall(counts):
-        found = Counter(dict(tuples(counts, "word", "occurrences")))
-        right = (found & names).total()
-        return right / found.total(), right / names.total()
 
-    assert min(precision_and_recall(tagging.count_proper_nouns(prose))) > 0.95
-    assert precision_and_recall(counting.proper_noun_counts(prose))[0] < 0.7
+def test_on_held_out_english_the_model_beats_the_capitalisation_rule(spark, english):
+    sentences = spark.read.text(str(Path(__file__).with_name("held_out_english.txt"))).toDF("text")
+    words = english.tag_words(tagging.tagged_words(sentences).withColumnRenamed("tag", "truth"))
+    words = words.collect()
+    wrong_by_model = sum(w.tag.startswith("NNP") != w.truth.startswith("NNP") for w in words)
+    wrong_by_rule = sum(w.word[0].isupper() != w.truth.startswith("NNP") for w in words)
+    assert wrong_by_model < wrong_by_rule / 3
+    assert sum(w.tag == w.truth for w in words) > 0.8 * len(words)
+
+    tags = {(w.word, w.tag) for w in words if w.word.lower() in ("bill", "apple", "italians")}
+    names = {("Bill", "NNP"), ("Apple", "NNP"), ("Italians", "NNPS")}
+    assert tags == names | {("bill", "NN"), ("apple", "NN")}
+
+
+def test_function_words_keep_their_tags_among_unknown_words(spark, sample_dir):
+    counts = Counter(tuples(queries.word_tags(spark, sample_dir), "word", "tag"))
+    sure = {"the": "DT", "of": "IN", "and": "CC", "it": "PRP", "is": "VBZ", "was": "VBD"}
+    assert {pair for pair in counts if pair[0] in sure} == set(sure.items())
+    texts = pq.read_table(f"{sample_dir}/documents.parquet")["text"].to_pylist()
+    assert counts.total() == sum(len(re.findall(r"[^\W\d_]+", text)) for text in texts)
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
@@ -89,13 +106,15 @@ def test_only_capitalised_words_become_names(spark, request, folder):
     assert names and all(name.word[0].isupper() and name.word != "The" for name in names)
 
 
-def test_a_very_long_text_is_read_to_its_end(spark):
+def test_a_very_long_text_is_read_to_its_end(spark, english):
     book = frame(spark, "text string", [("She met Ann. " * 100_000 + "It was Zoe.",)])
-    assert tuples(tagging.count_proper_nouns(book)) == [("Ann", "NNP", 100_000), ("Zoe", "NNP", 1)]
+    names = tagging.count_proper_nouns(book, tagger=english)
+    assert tuples(names) == [("Ann", "NNP", 100_000), ("Zoe", "NNP", 1)]
 
 
-def test_texts_without_words_have_no_names(spark):
-    assert tagging.count_proper_nouns(frame(spark, "text string", [("?",), (None,)])).isEmpty()
+def test_texts_without_words_have_no_names(spark, english):
+    texts = frame(spark, "text string", [("?" * 100_000,), (None,)])
+    assert tagging.count_proper_nouns(texts, tagger=english).isEmpty()
 
 
 def test_a_callers_tagger_on_nested_records(spark):
