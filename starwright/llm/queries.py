@@ -8,7 +8,7 @@ from starwright.llm.language import LanguageIdentifier
 from starwright.llm.licenses import scan_licenses
 from starwright.llm.near_duplicates import Similarity, find_near_duplicates
 from starwright.llm.quality_classifier import QualityClassifier
-from starwright.llm.tables import read_documents, read_embeddings, read_labels
+from starwright.llm.tables import in_fold, read_documents, read_embeddings, training_labels
 from starwright.llm.tokenizer import load_tokenizer
 from starwright.llm.vector_duplicates import find_vector_duplicates
 
@@ -17,16 +17,6 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
 
 
-def in_fold(fold: int, folds: int) -> Column:
-    """Whether the document lies in a given part of a split that depends on its id alone."""
-    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
-
-
-def training_labels(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    """The labels of one kind, without the quarter that is held out to measure accuracy."""
-    return read_labels(spark, data_dir, kind).where(~in_fold(2, 4))
-
-
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states, and how its wording departs from theirs."""
     return scan_licenses(read_documents(spark, data_dir))

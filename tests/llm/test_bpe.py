@@ -44,8 +44,8 @@ def test_any_ids_decode_as_the_tokenizer_does(spark, settings, tokenizer):
     lists = [chance.choices(range(300), k=20) for _ in range(40)] + [[], [50256, 99_999, 5]]
     rows = frame(spark, "n int, ids array<int>, text int", [(n, x, 0) for n, x in enumerate(lists)])
     decoded = bpe.decode(rows, tokenizer)
-    expected = [(n, tokenizer.decode(ids, skip_special_tokens=False)) for n, ids in enumerate(lists)]
-    assert tuples(decoded) == expected
+    expected = tokenizer.decode_batch(lists, skip_special_tokens=False)
+    assert tuples(decoded) == list(enumerate(expected))
     assert "BroadcastHashJoin" in final_plan(decoded) and "hashpart" not in final_plan(decoded)
 
 

@@ -53,7 +53,8 @@ def test_quality_is_learnt_across_shards_and_judged_on_whole_texts(spark):
     texts = [junk(n) if n % 4 == 0 else prose(n, 60) for n in range(300)]
     docs = corpus(spark, [*enumerate(texts), (0, texts[0]), (300, None), (None, "a")])
     labels = [(n, int(n % 4 > 0)) for n in range(301)] + [(None, 1), (1, None), (2, 1)]
-    trained = QualityClassifier.train(docs, frame(spark, LABELS, labels), 250, Ftrl(examples_per_shard=90))
+    in_shards = Ftrl(examples_per_shard=90)
+    trained = QualityClassifier.train(docs, frame(spark, LABELS, labels), 250, in_shards)
 
     unseen = [prose(1000, 70), junk(1001), f"{prose(1002, 500)} {junk(1003, 50_000)}"]
     good, bad, bad_end, *odd = apply(spark, trained.score("text"), unseen + ODD_TEXTS)
@@ -86,7 +87,8 @@ def test_unreliable_bits_count_for_less():
 
 
 def test_languages_are_told_apart_and_twins_are_ambiguous(spark):
-    sounds = {"aa": "ta ko mi su", "bb": "wyr thl gor ech", "cc": "да не то мы", "dd": "да не то мы"}
+    sounds = {"aa": "ta ko mi su", "bb": "wyr thl gor ech", "cc": "да не то мы"}
+    sounds["dd"] = sounds["cc"]
 
     def sample(lang, seed, words=30):
         return prose(seed, words, sounds[lang].split())

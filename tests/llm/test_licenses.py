@@ -12,14 +12,15 @@ LONGEST = {name: text for name, text in sorted(TEMPLATES, key=lambda entry: len(
 
 
 def licenses(spark, texts):
-    return [found for _, found in tuples(scan_licenses(numbered(spark, texts)), "doc_id", "licenses")]
+    scanned = scan_licenses(numbered(spark, texts))
+    return [found for _, found in tuples(scanned, "doc_id", "licenses")]
 
 
 def test_every_template_is_told_from_all_the_others(spark):
     def as_comment(text):
         return "\n".join(f" * {line.upper()}" for line in textwrap.wrap(text, 40))
 
-    texts = [f"{prose(n, 30)}\n{as_comment(text)}\n{prose(n, 9)}" for n, (_, text) in enumerate(TEMPLATES)]
+    texts = [f"{prose(1, 30)}\n{as_comment(text)}\n{prose(2, 9)}" for _, text in TEMPLATES]
     assert licenses(spark, texts) == [[name] for name, _ in TEMPLATES]
     assert licenses(spark, [text for _, text in TEMPLATES]) == [[name] for name, _ in TEMPLATES]
 
@@ -43,7 +44,8 @@ def test_small_differences_are_reported_and_decisive_ones_reject(spark):
 def test_several_notices_anywhere_in_a_long_text(spark):
     both = "Licenced under CC BY-SA 4.0. All rights reserved."
     texts = [f"{prose(0, 50_000)} {both}"]
-    texts += [f"{'the copy of ' * n}{LONGEST['BSD-3-Clause']}{' and so' * 200}" for n in range(0, 300, 7)]
+    for offset in range(0, 300, 7):
+        texts.append("the copy of " * offset + LONGEST["BSD-3-Clause"] + " and so" * 200)
     expected = [["CC-BY-SA-4.0", "LicenseRef-Proprietary"]] + [["BSD-3-Clause"]] * (len(texts) - 1)
     assert licenses(spark, texts) == expected
 

@@ -51,7 +51,8 @@ def test_with_full_slack_short_documents_stay_whole():
 def test_the_order_in_which_rows_arrive_does_not_matter(spark, tokenizer):
     docs = numbered(spark, [prose(n, 200) for n in range(30)]).coalesce(1)
     backwards = docs.sort("doc_id", ascending=False).limit(30)
-    assert tuples(pack_documents(docs, tokenizer, 1)) == tuples(pack_documents(backwards, tokenizer, 1))
+    first, second = (tuples(pack_documents(rows, tokenizer, 1)) for rows in (docs, backwards))
+    assert first == second
 
 
 def test_repeated_rows_missing_ids_and_no_rows(spark, tokenizer):

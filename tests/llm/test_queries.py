@@ -1,12 +1,14 @@
-import hashlib
 import os
+from hashlib import sha256
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from starwright.cli import main
 from starwright.llm import queries, sql
+from starwright.llm.__main__ import COMMANDS
 from starwright.llm.quality_rules import COUNTS
 from starwright.llm.tables import read_documents, read_labels
 from tests.llm.support import ODD_TEXTS, corpus, prose
@@ -28,7 +30,7 @@ def test_vector_links_match_their_statement(spark, sample_dir):
 
 def test_every_text_survives_the_round_trip(spark, sample_dir):
     docs = pq.read_table(os.path.join(sample_dir, "documents.parquet")).to_pylist()
-    expected = sorted((doc["doc_id"], hashlib.sha256(doc["text"].encode()).hexdigest()) for doc in docs)
+    expected = sorted((doc["doc_id"], sha256(doc["text"].encode()).hexdigest()) for doc in docs)
     assert tuples(queries.bpe_round_trip(spark, sample_dir), "doc_id", "decoded_sha256") == expected
 
 
@@ -36,7 +38,8 @@ def test_every_text_survives_the_round_trip(spark, sample_dir):
     "query, kind", [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")]
 )
 def test_both_labels_are_recognised_in_held_out_documents(spark, larger_dir, query, kind):
-    scored = query(spark, larger_dir).where("held_out").join(read_labels(spark, larger_dir, kind), "doc_id")
+    scored = query(spark, larger_dir).where("held_out")
+    scored = scored.join(read_labels(spark, larger_dir, kind), "doc_id")
     recalls = scored.groupBy("label").agg(F.avg(F.expr("int(predicted = label)")))
     assert [recall > 0.9 for _, recall in tuples(recalls)] == [True, True]
 
@@ -44,7 +47,8 @@ def test_both_labels_are_recognised_in_held_out_documents(spark, larger_dir, que
 def test_held_out_documents_get_their_language(spark, larger_dir):
     guesses = queries.document_languages(spark, larger_dir).where("held_out")
     right = F.expr("int(lang_pred = lang AND NOT ambiguous)")
-    assert guesses.join(read_documents(spark, larger_dir), "doc_id").agg(F.avg(right)).first()[0] > 0.99
+    compared = guesses.join(read_documents(spark, larger_dir), "doc_id")
+    assert compared.agg(F.avg(right)).first()[0] > 0.99
 
 
 @pytest.fixture
@@ -57,11 +61,13 @@ def data_dir(spark, tmp_path):
 
 def test_each_pipeline_stage_takes_effect(spark, data_dir):
     # The abuse is made up for the test.
-    texts = [f"{prose(n, 50)} you idiot, pathetic scum" if n < 10 else prose(n, 90) for n in range(100)]
-    passage = prose(500, 60)
-    texts += [texts[20], texts[21] + " more", f"{prose(501, 90)}é{passage}", f"{prose(502, 90)}©{passage}"]
+    texts = [f"{prose(n, 50)} you idiot, pathetic scum" for n in range(10)]
+    texts += [prose(n, 90) for n in range(10, 100)]
+    texts += [texts[20], texts[21] + " more"]
+    # The two marks end in the same byte, so the shared passage begins inside a character.
+    texts += [prose(501, 90) + "é" + prose(500, 60), prose(502, 90) + "©" + prose(500, 60)]
     texts += ["12 34", *ODD_TEXTS]
-    rows = [(n, text, None if n % 9 else "xx", None, len(text or "")) for n, text in enumerate(texts)]
+    rows = [(n, t, None if n % 9 else "xx", None, len(t or "")) for n, t in enumerate(texts)]
     docs = corpus(spark, [*rows, rows[30]], MORE_COLUMNS)
 
     kept = {}
@@ -83,3 +89,15 @@ def test_each_pipeline_stage_takes_effect(spark, data_dir):
 def test_the_pipeline_runs_on_no_documents(spark, data_dir):
     corpus(spark, [], MORE_COLUMNS).write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).isEmpty()
+
+
+def test_columns_that_are_null_throughout_cost_no_document(spark, data_dir):
+    docs = corpus(spark, [(None, prose(n, 60), None, None, None) for n in range(3)], MORE_COLUMNS)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        assert tuples(stage(spark, docs, data_dir)) == tuples(docs)
+
+
+def test_a_report_runs_from_the_command_line(spark, sample_dir, tmp_path):
+    assert main(["report", "license_scan", sample_dir, "--save", f"{tmp_path}/out"], COMMANDS) == 0
+    saved = spark.read.parquet(f"{tmp_path}/out")
+    assert saved.count() == read_documents(spark, sample_dir).count()

@@ -33,7 +33,7 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, size, block_rows, max_
 def test_odd_vectors(spark):
     lonely = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]] * 2
     rows = list(enumerate([*lonely, [1.0, 1.0, 0.0]]))
-    rows += [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [1e-300, 1e-300]), (None, [1.0, 1.0])]
+    rows += [(20, [1e300, 1e300]), *[(21, [1e-300, 1e-300])] * 2, (None, [1.0, 1.0])]
     expected = [(n, 0, n, True) for n in range(13)] + [(20, 1, 20, True), (21, 1, 20, False)]
     assert tuples(find_vector_duplicates(frame(spark, COLUMNS, rows))) == expected
 
