@@ -4,11 +4,14 @@ Every stage takes the documents that the one before it kept, and all but the las
 columns. `data_dir` is the folder with the `documents` and their `labels`.
 """
 
+import sys
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.llm.language import LanguageIdentifier
+from starwright.cli import main
+from starwright.llm.language import UNDETERMINED, LanguageIdentifier
 from starwright.llm.near_duplicates import Similarity, find_near_duplicates
 from starwright.llm.packing import pack_documents
 from starwright.llm.queries import END_OF_DOCUMENT, WORD_TOKENIZER, training_labels
@@ -29,19 +32,22 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     """Keep the documents that are clearly in one of the languages that `lang` names.
 
     Null texts and those without letters go. A document whose own `lang` is null is judged like any
-    other, but if none names its language there is nothing to learn from and all go.
+    other. If none names its language there is nothing to judge by, and all with a letter stay.
     """
-    return docs.where(~LanguageIdentifier.train(docs).identify("text")["ambiguous"])
+    identifier = LanguageIdentifier.train(docs)
+    if identifier.languages == [UNDETERMINED]:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(~identifier.identify("text")["ambiguous"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the smallest id of each group of texts that share 80% of their five-word shingles.
 
-    Texts without words all stay. Of rows that repeat an id one stays; rows without an id go.
+    Texts without words and rows without an id all stay. Of repeated rows one stays.
     """
-    firsts = find_near_duplicates(docs, Similarity(percent=80)).where("kept").select("doc_id")
-    kept = docs.join(firsts.hint("shuffle_hash"), "doc_id", "left_semi")
-    return kept.dropDuplicates(["doc_id"]).select(*docs.columns)
+    copies = find_near_duplicates(docs, Similarity(percent=80)).where("NOT kept").select("doc_id")
+    kept = docs.where("doc_id IS NOT NULL").join(copies.hint("shuffle_hash"), "doc_id", "left_anti")
+    return docs.where("doc_id IS NULL").unionByName(kept.dropDuplicates(["doc_id", "text"]))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -92,3 +98,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
             previous.remove()
         previous = output
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(main(groups={"load": ({"corpus": run}, "Turn documents into training sequences.")}))
