@@ -2,21 +2,20 @@
 
 import inspect
 from collections.abc import Callable
-from dataclasses import replace
 from datetime import date, datetime
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.operators.search import search
-from starwright.plans.arrivals import cleaning, codes, snowflake, staging
+from starwright.plans.arrivals import cleaning, codes, enrichment, snowflake, staging
 from starwright.plans.arrivals import queries as arrival_queries
 from starwright.plans.bikes import loads as bike_loads
 from starwright.plans.bikes import queries as bike_queries
 from starwright.plans.bikes import stations, trips
 from starwright.plans.orders import queries as order_queries
 from starwright.plans.orders.star import load_order_star
-from starwright.plans.plays import extract, feeds, lake_load, lookups
+from starwright.plans.plays import extract, feeds, lake_load, lookups, rematch
 from starwright.plans.plays import queries as play_queries
 from starwright.plans.plays.scheduled_load import load_scheduled_star
 from starwright.plans.plays.upsert_load import load_upsert_star
@@ -31,11 +30,11 @@ from starwright.plans.weblogs import queries as weblog_queries
 from starwright.plans.weblogs.loads import load_access_log
 from starwright.runtime import filesystem
 from starwright.sources.datasets import read_table, read_tables
-from starwright.sources.jdbc import Database
+from starwright.sources.jdbc import Database, import_tables
 from starwright.sources.keyed import KeyedTable
 from starwright.sources.packed import pack_files
 from starwright.sources.tables import TableSpec, read_folder, table_path
-from starwright.sources.versioned import current_folder
+from starwright.sources.versioned import read_current
 from starwright.streaming import bikes as bike_streams
 from starwright.streaming import plays as play_streams
 from starwright.streaming import queries as stream_queries
@@ -104,10 +103,11 @@ def temperatures(
     small_files: str,
     lake: str,
     countries: tuple[str, ...] = cleaning.HOME_NAMES,
+    one_per_line: bool = False,
 ) -> Tables:
     """Stage temperature readings, with states from the folder that holds `geocodes/`."""
     lines = pack_files(spark, small_files)
-    return staging.load_temperatures(spark, temperature_files, lines, lake, countries)
+    return staging.load_temperatures(spark, temperature_files, lines, lake, countries, one_per_line)
 
 
 def code_tables(spark: SparkSession, small_files: str, lake: str) -> DataFrame:
@@ -122,15 +122,36 @@ def arrival_model(spark: SparkSession, lake: str, small_files: str, warehouse: s
     return snowflake.load_snowflake(staged, pack_files(spark, small_files), warehouse)
 
 
+def enriched_arrivals(spark: SparkSession, lake: str, small_files: str) -> DataFrame:
+    """Store the lake's arrivals with their port's city, its temperature and its population."""
+    staged = {name: read_folder(spark, f"{lake}/{name}") for name in enrichment.SOURCES}
+    ports = codes.ports(codes.read_codes(pack_files(spark, small_files)))
+    return enrichment.store_enriched_arrivals(staged, ports, lake)
+
+
 def database_table(
-    spark: SparkSession, warehouse: str, table: str, connections: int = 4
+    spark: SparkSession,
+    warehouse: str,
+    table: str,
+    split_by: str | None = None,
+    connections: int | None = None,
 ) -> DataFrame:
     """Publish a stored table, under its name, to the session's relational database."""
-    rows = read_folder(spark, current_folder(spark, table_path(warehouse, table)))
-    database = replace(Database.of_session(spark), connections=connections)
-    spec = TableSpec.of(table, rows)
-    database.replace(spec, rows)
-    return database.read(spark, spec)
+    rows = read_current(spark, table_path(warehouse, table))
+    database = Database.of_session(spark, connections)
+    database.replace(TableSpec.of(table, rows), rows)
+    return database.read(spark, table, split_by)
+
+
+def database_import(
+    spark: SparkSession, lake: str, tables: tuple[str, ...], connections: int | None = None
+) -> Tables:
+    """Copy tables of the session's relational database into the lake.
+
+    Name each as `table:key`, and its rows are fetched over several connections.
+    """
+    keys = {name: key or None for name, _, key in (table.partition(":") for table in tables)}
+    return import_tables(spark, Database.of_session(spark, connections), keys, lake)
 
 
 def session_history(
@@ -205,6 +226,8 @@ LOADS: dict[str, Callable] = {
     "upsert_star": load_upsert_star,
     "warehouse_star": load_warehouse_star,
     "scheduled_star": load_scheduled_star,
+    "rematching_star": rematch.load_rematching_star,
+    "catalog_delivery": rematch.load_catalog_delivery,
     "play_lake": play_lake,
     "catalog_lake": lake_load.load_catalog_lake,
     "event_lake": lake_load.load_event_lake,
@@ -213,6 +236,7 @@ LOADS: dict[str, Callable] = {
     "rental_exports": rental_exports,
     "sales_star": sales_star,
     "normalized_films": normalized_films,
+    "film_export": rental_loads.load_film_export,
     "rental_parts": rental_loads.load_rental_parts,
     "rental_updates": rental_updates,
     "order_star": load_order_star,
@@ -225,8 +249,10 @@ LOADS: dict[str, Callable] = {
     "temperatures": temperatures,
     "code_tables": code_tables,
     "arrival_model": arrival_model,
+    "enriched_arrivals": enriched_arrivals,
     "access_log": load_access_log,
     "database_table": database_table,
+    "database_import": database_import,
 }
 
 LOOKUPS: dict[str, Callable] = {

@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.operators.profiling import drop_sparse_columns, null_profile, row_counts
-from starwright.plans.arrivals import cleaning, codes, geography, reports, snowflake, staging
+from starwright.plans.arrivals import (
+    cleaning,
+    codes,
+    enrichment,
+    geography,
+    reports,
+    snowflake,
+    staging,
+)
 from starwright.runtime.scratch import fresh_folder
 from starwright.sources import catalog
 from starwright.sources.datasets import read_table, read_tables
@@ -55,6 +63,16 @@ def arrival_snowflake_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_counts(snowflake.load_snowflake(staged, lines, fresh_folder(spark, "snowflake")))
 
 
+def enriched_arrivals_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each arrival with its port's city, that city's temperature then, and its population."""
+    arrivals, readings, lines = read_tables(spark, data_dir, *_ALL_TABLES)
+    lake = fresh_folder(spark, "lake")
+    staged = staging.stage_all(arrivals, readings, lines, lake, enrichment.SOURCES)
+    stored = enrichment.store_enriched_arrivals(staged, codes.ports(codes.read_codes(lines)), lake)
+    added = "port_city", "port_state", "average_temperature", "total_population", "foreign_born"
+    return stored.select("cicid", "i94yr", "i94mon", "i94port", "arrdate", *added)
+
+
 def code_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the code tables of countries, ports, modes and states."""
     return codes.store_code_tables(_lines(spark, data_dir), fresh_folder(spark, "lake"))

@@ -160,6 +160,22 @@ DIM_PORT = f"""
               FROM ({CODE_DIMENSIONS}) WHERE format_name = 'i94prtl'))
 """
 
+ENRICHED_ARRIVALS_LOAD = f"""
+    WITH weather AS (
+        SELECT upper(city) AS place, state, year(dt) AS i94yr, month(dt) AS i94mon,
+               avg(average_temperature) AS average_temperature
+        FROM ({STAGED_TEMPERATURES}) GROUP BY ALL
+    ), people AS (
+        SELECT upper(city) AS place, state_code AS state,
+               max(total_population) AS total_population, max(foreign_born) AS foreign_born
+        FROM ({STAGE_DEMOGRAPHICS}) GROUP BY 1, 2
+    ), ports AS (SELECT code AS i94port, city, upper(city) AS place, state FROM ({DIM_PORT}))
+    SELECT cicid, i94yr, i94mon, i94port, arrdate, city AS port_city, state AS port_state,
+           average_temperature, total_population, foreign_born
+    FROM ({STAGE_ARRIVALS}) LEFT JOIN ports USING (i94port)
+    LEFT JOIN weather USING (place, state, i94yr, i94mon) LEFT JOIN people USING (place, state)
+"""
+
 DIM_GEOGRAPHY = f"""
     SELECT DISTINCT replace(s.path[8:-13], '_', ' ') AS country, s.text AS state, c.text AS city
     FROM ({json_texts("places/[^/]+_states[.]json", "$[*].state_name")}) s

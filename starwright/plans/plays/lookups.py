@@ -1,10 +1,13 @@
 """Three query-first tables, each laid out to answer one question with one small read."""
 
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.operators.joins import union_all
+from starwright.operators.numbering import number_rows
 from starwright.plans.plays.extract import listens, read_daily_files
 from starwright.plans.plays.feeds import EVENT_ORDER
 from starwright.runtime.parallel import run_together
@@ -55,3 +58,23 @@ def load_lookup_tables(
         events = scratch.materialize(read_daily_files(spark, daily_files))
         builds = (partial(build_lookup_table, events, warehouse, spec) for spec in LOOKUP_TABLES)
         return {table.spec.name: table.read() for table in run_together(spark, *builds)}
+
+
+def busiest_key(table: KeyedTable, columns: Sequence[str]) -> tuple | None:
+    """The values of these columns with the most rows, the smallest in a tie; None without rows."""
+    top = table.read().groupBy(*columns).count().orderBy(F.desc("count"), *columns).first()
+    return top and top[:-1]
+
+
+def answers(table: KeyedTable, columns: Sequence[str], keys: Iterable[tuple]) -> DataFrame:
+    """The rows of several keys. Those of a playlist get their `position` in it."""
+
+    def answer(key: tuple) -> DataFrame:
+        rows = table.lookup(**dict(zip(columns, key)))
+        if table.spec != SESSION_PLAYLIST:
+            return rows
+        scratch = Scratch(rows.sparkSession, "playlist")
+        numbered = number_rows(rows, "position", scratch, SESSION_PLAYLIST.sort_by)
+        return numbered.withColumn("position", F.col("position").cast("int"))
+
+    return union_all(map(answer, keys))

@@ -1,13 +1,15 @@
 """The music service's reports over a data folder that holds `play_log` and `song_catalog`."""
 
-from operator import add
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starwright.operators.extension import map_reduce_python
+from starwright.operators.joins import union_all
 from starwright.operators.profiling import describe_columns
-from starwright.plans.plays import catalog_reports, clickstream, dimensions, feeds, lookups
+from starwright.plans.plays import catalog_reports, clickstream, credits, dimensions, feeds, lookups
 from starwright.plans.plays.warehouse_load import expected_row_counts
+from starwright.runtime.parallel import run_together
 from starwright.runtime.scratch import fresh_folder
 from starwright.sources.datasets import read_table
 from starwright.sources.jdbc import Database
@@ -65,11 +67,39 @@ def song_listeners_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_lookup_table(spark, data_dir, lookups.SONG_LISTENERS)
 
 
-def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyed_table_lookups(
+    spark: SparkSession,
+    data_dir: str,
+    session_and_item: tuple[int, int] = (338, 4),
+    user_and_session: tuple[int, int] = (10, 182),
+    song: str = "All Hands Against His Own",
+) -> DataFrame:
+    """Store the three lookup tables, and ask each for a given key and for its busiest one."""
+
+    def ask(name: str, spec: KeyedSpec, key: tuple) -> DataFrame:
+        table = lookups.build_lookup_table(_log(spark, data_dir), warehouse, spec)
+        columns = (*spec.group_by, *spec.sort_by)[: len(key)]
+        keys = {tuple(key), lookups.busiest_key(table, columns)} - {None}
+        return lookups.answers(table, columns, keys).withColumn("lookup", F.lit(name))
+
+    warehouse = fresh_folder(spark, "lookups")
+    found = run_together(
+        spark,
+        partial(ask, "session_item", lookups.SESSION_HISTORY, session_and_item),
+        partial(ask, "session_playlist", lookups.SESSION_PLAYLIST, user_and_session),
+        partial(ask, "song_listeners", lookups.SONG_LISTENERS, (song,)),
+    )
+    key = "lookup", "user_id", "session_id", "item_in_session", "song"
+    return union_all(found).select(*key, "artist", "length", "user_name", "position")
+
+
+def database_round_trip(
+    spark: SparkSession, data_dir: str, connections: int | None = None
+) -> DataFrame:
     """Publish the catalogue's tracks to the session's relational database and read them back."""
-    database = Database.of_session(spark)
+    database = Database.of_session(spark, connections)
     database.replace(_TRACKS, _catalog(spark, data_dir))
-    return database.read(spark, _TRACKS)
+    return database.read(spark, _TRACKS.name, split_by="track_id")
 
 
 def play_star_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,12 +163,8 @@ def song_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listening_time_by_artist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seconds played per artist, by a mapper and a reducer written in plain Python."""
-    timed = feeds.plays(_log(spark, data_dir)).select("artist", "length").dropna()
-    totals = map_reduce_python(
-        timed, lambda play: [(play["artist"], play["length"])], add, "string", "double"
-    )
-    return totals.toDF("artist", "seconds")
+    """Seconds played per artist."""
+    return clickstream.listening_time(_log(spark, data_dir))
 
 
 def describe_play_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,3 +200,8 @@ def recoverable_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 def artist_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artist ids grouped by shared names, to find artists filed under several ids."""
     return catalog_reports.artist_identity_groups(_catalog(spark, data_dir))
+
+
+def artist_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single singers behind each track's artist name, with their own catalogue ids."""
+    return credits.artist_credits(_catalog(spark, data_dir))

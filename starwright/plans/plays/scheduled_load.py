@@ -1,6 +1,7 @@
 """The star that a scheduler reloads every hour, behind a quality gate."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,25 +18,37 @@ SONGPLAYS = TableSpec(
 TABLES = (STAGING_EVENTS, staged_star.STAGING_SONGS, SONGPLAYS, *staged_star.DIMENSIONS)
 
 
+def _entities(events: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "users": dimensions.user_versions(feeds.with_user_numbers(feeds.plays(events))),
+        "songs": dimensions.song_versions(catalog),
+        "artists": dimensions.artist_versions(catalog),
+    }
+
+
 def fill_star(star: Warehouse, append_dimensions: bool = False) -> None:
     """Append the staged plays to the fact, and append to or replace the four dimensions."""
+    _fill(star, star.append if append_dimensions else star.replace)
+
+
+def _fill(star: Warehouse, load_dimensions: Callable[..., None]) -> None:
     events, catalog = star["staging_events"].read(), star["staging_songs"].read()
-    load_dimensions = star.append if append_dimensions else star.replace
 
     def fill_fact_and_time() -> None:
         star.append(songplays=facts.hashed_plays(events, catalog))
         load_dimensions(time=staged_star.play_times(star["songplays"].read()))
 
-    def fill_entities() -> None:
-        load_dimensions(
-            users=dimensions.user_versions(feeds.with_user_numbers(feeds.plays(events))),
-            songs=dimensions.song_versions(catalog),
-            artists=dimensions.artist_versions(catalog),
-        )
-
+    fill_entities = partial(load_dimensions, **_entities(events, catalog))
     run_together(star.spark, fill_fact_and_time, fill_entities)
 
 
+def expected_star_counts(events: DataFrame, catalog: DataFrame) -> dict[str, int]:
+    """The rows that each table must have after a load, worked out from the sender's own copy."""
+    events, catalog = feeds.fit_to_warehouse(events), feeds.fit_to_warehouse(catalog)
+    others = {"staging_events": events, "staging_songs": catalog} | _entities(events, catalog)
+    return dict(staged_star.star_counts(facts.hashed_plays(events, catalog), others).collect())
+
+
 def load_scheduled_star(
     spark: SparkSession,
     song_files: str,
@@ -46,16 +59,17 @@ def load_scheduled_star(
 ) -> dict[str, DataFrame]:
     """Recreate the tables, stage both feeds with cleaned text, fill the star and check it.
 
-    Every run starts from empty tables, so a retry after a stop ends like an undisturbed run. It
-    raises `QualityError` if a table named in `expected_counts` has another number of rows.
+    With `append_dimensions`, the dimensions keep the rows of earlier runs and gain the missing
+    ones. Either way a retry after a stop ends like an undisturbed run. It raises `QualityError` if
+    a table named in `expected_counts` has another number of rows.
     """
     events, catalog = feeds.read_events(spark, event_files), feeds.read_catalog(spark, song_files)
     star = Warehouse(spark, warehouse, TABLES)
-    star.reset()
+    star.reset(keep=[spec.name for spec in staged_star.DIMENSIONS if append_dimensions])
     star.append(
         staging_events=feeds.fit_to_warehouse(events), staging_songs=feeds.fit_to_warehouse(catalog)
     )
-    fill_star(star, append_dimensions)
+    _fill(star, star.insert_missing if append_dimensions else star.replace)
     stored = star.read()
     if expected_counts is not None:
         enforce(check_row_counts(stored, expected_counts))

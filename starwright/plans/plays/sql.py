@@ -61,6 +61,29 @@ SONG_LISTENERS_LOAD = f"""
     QUALIFY row_number() OVER (PARTITION BY song, user_id {NEWEST_FIRST}) = 1
 """
 
+
+def _looked_up(name: str, table: str, columns: str, key: str) -> str:
+    busiest = f"SELECT row({columns}) FROM stored GROUP BY {columns} ORDER BY -count(*), {columns}"
+    return f"""(
+        WITH stored AS ({table}) SELECT '{name}' AS lookup, * FROM stored
+        WHERE row({columns}) = row({key}) OR row({columns}) = ({busiest} LIMIT 1)
+    )"""
+
+
+_ITEMS = _looked_up("session_item", SESSION_HISTORY_LOAD, "session_id, item_in_session", "338, 4")
+_LISTS = _looked_up("session_playlist", SESSION_PLAYLIST_LOAD, "user_id, session_id", "10, 182")
+_FANS = _looked_up("song_listeners", SONG_LISTENERS_LOAD, "song", "'All Hands Against His Own'")
+
+KEYED_TABLE_LOOKUPS = f"""
+    SELECT lookup, user_id, session_id, item_in_session, song, artist, length, user_name, position
+    FROM (
+        FROM {_ITEMS} UNION ALL BY NAME FROM {_FANS} UNION ALL BY NAME
+        SELECT *, row_number() OVER (
+            PARTITION BY user_id, session_id ORDER BY item_in_session)::INT AS position
+        FROM {_LISTS}
+    )
+"""
+
 DATABASE_ROUND_TRIP = "SELECT track_id, song_id, title, artist_id, year, duration FROM song_catalog"
 
 RECORDINGS = f"""
@@ -225,3 +248,25 @@ ARTIST_IDENTITY_GROUPS = """
     SELECT artist_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size
     FROM (SELECT artist_id, min(other_id) AS group_id FROM reached GROUP BY ALL)
 """
+
+ARTIST_CREDITS = r"""
+    WITH parts AS (
+        SELECT track_id, artist_id, trim(unnest(names), ' ') AS credited_name,
+               generate_subscripts(names, 1) AS place
+        FROM (
+            SELECT *,
+                regexp_split_to_array(artist_name, '(?i);| (/|feat\.|featuring|with) ') AS names
+            FROM song_catalog
+        )
+    ), credits AS (
+        SELECT track_id, artist_id, credited_name, count(*) OVER (PARTITION BY track_id) AS singers,
+               row_number() OVER (PARTITION BY track_id ORDER BY min(place))::INT AS position
+        FROM parts WHERE credited_name <> '' GROUP BY track_id, artist_id, credited_name
+    ), own_ids AS (
+        SELECT credited_name, artist_id AS credited_artist_id FROM credits
+        WHERE singers = 1 AND artist_id IS NOT NULL GROUP BY credited_name, artist_id
+        QUALIFY row_number() OVER (PARTITION BY credited_name ORDER BY -count(*), artist_id) = 1
+    )
+    SELECT track_id, position, credited_name, credited_artist_id
+    FROM credits LEFT JOIN own_ids USING (credited_name)
+"""

@@ -1,9 +1,13 @@
 """The dimension tables that both staging loads fill with every distinct version of a row."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starwright.functions.dates import WeekdayNumbering
 from starwright.operators.calendars import TIME_COLUMNS, time_dimension
+from starwright.operators.profiling import row_counts
 from starwright.plans.plays.dimensions import ARTIST_COLUMNS, SONG_COLUMNS, USER_COLUMNS
 from starwright.plans.plays.feeds import CATALOG
 from starwright.sources.tables import TableSpec
@@ -19,3 +23,14 @@ DIMENSIONS = (USERS, SONGS, ARTISTS, TIME)
 def play_times(songplays: DataFrame) -> DataFrame:
     """The time rows of a fact, with Sunday as weekday 0."""
     return time_dimension(songplays, "start_time", WeekdayNumbering.SUNDAY_0)
+
+
+def star_counts(songplays: DataFrame, others: Mapping[str, DataFrame]) -> DataFrame:
+    """The number of rows of a fact, of its time dimension and of some other tables."""
+    # Matching plays is the costly part, so both tables that depend on it share one pass.
+    moments = songplays.groupBy("start_time").count()
+    matched = moments.agg(
+        F.zeroifnull(F.sum("count")).alias("songplays"), F.count("*").alias("time")
+    )
+    counts = row_counts(others)
+    return counts.union(matched.unpivot([], None, *counts.columns))

@@ -4,16 +4,14 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starwright.functions.dates import from_epoch_millis
 from starwright.operators.numbering import number_rows
-from starwright.operators.profiling import row_counts
 from starwright.plans.plays import dimensions, facts, feeds, staged_star
 from starwright.runtime.parallel import run_together
 from starwright.runtime.scratch import Scratch
 from starwright.sources.json_paths import read_json_paths
-from starwright.sources.tables import Table, TableSpec
+from starwright.sources.tables import TableSpec
 from starwright.sources.warehouse import Warehouse
 
 STAGING_EVENTS = TableSpec(
@@ -53,24 +51,9 @@ def described_entities(staged_events: DataFrame, catalog: DataFrame) -> dict[str
 def expected_row_counts(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The rows that a load puts into each table, for sizing it beforehand or checking it after."""
     staged = typed_events(events)
-    # Matching plays is the costly part, so both tables that depend on it share one pass.
-    moments = facts.distinct_matched_plays(staged, catalog).groupBy("start_time").count()
-    matched = moments.agg(
-        F.zeroifnull(F.sum("count")).alias("songplays"), F.count("*").alias("time")
-    )
     others = {"staging_events": staged, "staging_songs": catalog}
-    counts = row_counts(others | described_entities(staged, catalog))
-    return counts.union(matched.unpivot([], None, *counts.columns))
-
-
-def _store_with_identity(songplays: Table, plays: DataFrame) -> None:
-    """Store the plays under unique ids that start at 0. Gaps are allowed, so one write suffices."""
-    songplays.append(plays.withColumn("songplay_id", F.monotonically_increasing_id()))
-    first_id = songplays.read().agg(F.min("songplay_id")).first()[0]
-    if first_id:
-        # The plays are so few that the first task got none.
-        with Scratch(songplays.spark, "songplays") as scratch:
-            songplays.replace(number_rows(plays, "songplay_id", scratch, start=0))
+    others |= described_entities(staged, catalog)
+    return staged_star.star_counts(facts.distinct_matched_plays(staged, catalog), others)
 
 
 def load_warehouse_star(
@@ -95,7 +78,9 @@ def load_warehouse_star(
     staged = star["staging_events"].read(), star["staging_songs"].read()
 
     def fill_fact_and_time() -> None:
-        _store_with_identity(star["songplays"], facts.distinct_matched_plays(*staged))
+        plays = facts.distinct_matched_plays(*staged)
+        with Scratch(spark, "songplays") as scratch:
+            star.append(songplays=number_rows(plays, "songplay_id", scratch, start=0))
         star.append(time=staged_star.play_times(star["songplays"].read()))
 
     run_together(spark, fill_fact_and_time, lambda: star.append(**described_entities(*staged)))

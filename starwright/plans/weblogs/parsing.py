@@ -1,5 +1,6 @@
 """The Common Log Format: `host ident user [28/Jun/2019:08:14:30 -0400] "GET /a HTTP/1.0" 200 61`"""
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,20 @@ FIELDS = (
 )
 TIME_LAYOUT = "dd/MMM/yyyy:HH:mm:ss Z"
 
+# The Combined Log Format's fields in order, and one of them in brackets, in quotes or bare.
+COMBINED_FIELDS = (
+    "host",
+    "client_identd",
+    "user_id",
+    "date_time",
+    "request",
+    "response_code",
+    "content_size",
+    "referrer",
+    "user_agent",
+)
+_TOKEN = re.compile(r' *+(?:\[([^\]]*)\]|"([^"]*)"|([^ \["][^ ]*))')
+
 
 def _values(line: ColumnOrName, fields: tuple[str, ...]) -> Column:
     """The texts of some fields from a single match; all are empty if the line is invalid."""
@@ -44,16 +59,34 @@ def valid_requests(lines: DataFrame, *fields: str) -> DataFrame:
     return found.select(*(found.found[place].alias(name) for place, name in enumerate(fields, 1)))
 
 
-def custom_requests(
-    lines: DataFrame, parser: Callable[[Column], Column], *fields: str
-) -> DataFrame:
-    """The named fields of lines in another format, one column each.
+def split_combined_line(line: str | None) -> dict[str, str]:
+    """The fields that a line of the Combined Log Format has, however damaged or extended it is.
+
+    Nothing is validated. A bracket or quote that is never closed ends the line.
+    """
+    values, position = [], 0
+    while len(values) < len(COMBINED_FIELDS) and (token := _TOKEN.match(line or "", position)):
+        values.append(token[token.lastindex])
+        position = token.end()
+    return dict(zip(COMBINED_FIELDS, values))
+
+
+def parse_with(lines: DataFrame, parser: Callable[[Column], Column], *fields: str) -> DataFrame:
+    """Each `line` with a column per named field, and the number of `fields` that were found.
 
     `parser` maps the line column to a map of fields, or to null for a line to ignore. A Python
     parser fits once it is wrapped in `python_function`.
     """
-    found = lines.select(F.explode(F.array_compact(F.array(parser(F.col("line"))))).alias("found"))
-    return found.select(*(F.try_element_at("found", F.lit(name)).alias(name) for name in fields))
+    found = F.explode(F.array_compact(F.array(parser(F.col("line"))))).alias("found")
+    columns = (F.try_element_at("found", F.lit(name)).alias(name) for name in fields)
+    return lines.select("line", found).select("line", *columns, F.size("found").alias("fields"))
+
+
+def custom_requests(
+    lines: DataFrame, parser: Callable[[Column], Column], *fields: str
+) -> DataFrame:
+    """Only the named fields of lines in another format; see `parse_with`."""
+    return parse_with(lines, parser, *fields).select(*fields)
 
 
 def content_size(text: ColumnOrName) -> Column:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starwright.operators.extension import python_function
 from starwright.plans.weblogs import parsing, reports
 from starwright.sources.datasets import read_table
 
@@ -25,6 +26,14 @@ def access_log_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_traffic(parsing.parse_lines(_lines(spark, data_dir)))
 
 
+def access_log_custom_parse(
+    spark: SparkSession, data_dir: str, fields: tuple[str, ...] = parsing.COMBINED_FIELDS
+) -> DataFrame:
+    """What every line holds, damaged and extended ones too, read by a parser in plain Python."""
+    parser = python_function(parsing.split_combined_line, "map<string, string>")
+    return parsing.parse_with(_lines(spark, data_dir), parser, *fields)
+
+
 def approx_heavy_endpoints(
     spark: SparkSession, data_dir: str, min_share: float = 0.005, tolerance: float = 0.001
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from starwright.functions.dates import WeekdayNumbering
 from starwright.operators.checks import QualityError
 from starwright.operators.profiling import row_counts
 from starwright.plans.plays import extract, feeds, lake_load, lookups, scheduled_load
+from starwright.plans.plays.rematch import RematchingStar
 from starwright.plans.plays.upsert_load import UpsertStar, load_upsert_star
 from starwright.plans.plays.warehouse_load import expected_row_counts, load_warehouse_star
 from starwright.sources.keyed import KeyedTable
@@ -150,6 +151,31 @@ def test_scheduled_star_passes_its_gate_on_a_retry(spark, files, warehouse):
     assert counts(tables.read()).items() >= (expected | {"songplays": 36}).items()
 
 
+def test_appended_dimensions_outlive_a_reload(spark, tmp_path, files, warehouse):
+    scheduled_load.load_scheduled_star(spark, *files, warehouse)
+    write_json_lines(tmp_path / "next hour/a.json", event(9000, "77", "Hit"))
+    for append_dimensions, users in ((True, 4), (True, 4), (False, 1)):
+        later = files[0], str(tmp_path / "next hour")
+        star = scheduled_load.load_scheduled_star(spark, *later, warehouse, append_dimensions)
+        assert (star["users"].count(), star["songs"].count()) == (users, 5)
+
+
+def test_a_later_delivery_identifies_only_unmatched_plays(spark, warehouse):
+    def catalog(track, *songs):
+        artist = {"artist_id": "A", "artist_name": "Ann", "duration": 1.0}
+        rows = ({"track_id": track, "song_id": key, "title": title} for key, title in songs)
+        return source(spark, "song_catalog", *(row | artist for row in rows))
+
+    play = {"page": "NextSong", "user_id": "1", "artist": "Ann", "length": 1.0}
+    plays = (play | {"ts": ts, "song": song} for ts, song in enumerate(["Old", "New", "Never"]))
+    star = RematchingStar(spark, warehouse)
+    star.first_load(source(spark, "play_log", *plays), catalog("T1", ("S5", "Old")))
+    for number in (2, 2, 3):
+        star.add_delivery(catalog("T2", ("S1", "Old"), ("S6", "New")), number)
+        stored = tuples(star.read(), "songplay_id", "song_id", "matched_in")
+        assert stored == [(1, "S5", 1), (2, "S6", 2), (3, None, None)]
+
+
 def test_the_extract_is_fully_quoted_and_replaces_an_older_one(spark, daily_files, warehouse):
     extract.consolidate_daily_files(spark, daily_files, warehouse)
     listens = extract.consolidate_daily_files(spark, daily_files, warehouse)

@@ -66,3 +66,17 @@ def test_heavy_endpoints_respect_their_bounds(spark, request, folder):
     for endpoint, estimate in reported.items():
         assert exact[endpoint] >= 0.004 * total
         assert estimate == pytest.approx(exact[endpoint], abs=0.001 * total)
+
+
+def test_a_parser_in_python_keeps_what_damaged_and_extended_lines_hold(spark, tmp_path):
+    cases = {
+        "": [],
+        '  a - [b c]"" d"e\tf': ["a", "-", "b c", "", 'd"e\tf'],
+        'a "never closed [b]': ["a"],
+        'a [never closed "b"': ["a"],
+        " ".join("abcdefghijk"): list("abcdefghi"),
+    }
+    rows = frame(spark, "log_file string, line string", [("log", line) for line in cases] * 2)
+    rows.write.parquet(f"{tmp_path}/access_log.parquet")
+    expected = [(line, *(found + [None] * 9)[:9], len(found)) for line, found in cases.items()]
+    assert tuples(queries.access_log_custom_parse(spark, str(tmp_path))) == sorted(expected * 2)

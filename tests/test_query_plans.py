@@ -2,18 +2,22 @@
 
 import re
 from itertools import pairwise
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from starwright.jobs import REPORTS
+from starwright.operators import skew
 from starwright.operators.joins import as_lookup
 from starwright.plans.plays import facts
 from starwright.plans.plays.warehouse_load import typed_events
+from starwright.sources.datasets import read_table, read_tables, write_table
 from tests.support.frames import final_plan, source
 
 # Building these already runs their writes, so their plan is only a scan of the stored table.
-STORING = re.compile(r"_load$|^stream_|^stage_|^star_|register|database|normalize|code_dim|tagging")
-USING_PYTHON = {"artist_name_anomalies", "listening_time_by_artist", "recoverable_plays"}
+STORING = re.compile(r"_load$|^stream_|^stage_|^star_|register|database|normalize|code_dim|^keyed")
+USING_PYTHON = {"access_log_custom_parse", "artist_name_anomalies", "recoverable_plays"}
 
 
 def initial_plan(spark, name, data_dir):
@@ -56,6 +60,44 @@ def test_filters_reach_the_scan(spark, sample_dir, name, pushed):
     assert pushed in initial_plan(spark, name, sample_dir)
 
 
+@pytest.fixture(scope="module")
+def flooded_dir(spark, sample_dir, tmp_path_factory):
+    """The rental tables with a flood of one payment, and one of rentals of a single copy."""
+    folder = str(tmp_path_factory.mktemp("flooded"))
+    for name in ("payments", "rentals", "inventory", "films", "renters"):
+        rows = read_table(spark, sample_dir, name)
+        flood = rows.limit(1).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(40_000))))
+        if name == "rentals":
+            flood = flood.withColumn("rental_id", -F.col("copy"))
+        if name in ("payments", "rentals"):
+            rows = rows.union(flood.drop("copy"))
+        write_table(rows, folder, name)
+    return folder
+
+
+@pytest.mark.parametrize(
+    ("name", "pushed"),
+    [
+        ("olap_slice", r"EqualTo\(rating,PG-13\)"),
+        ("olap_dice", r"In\(rating, "),
+        ("olap_dice", r"DataFilters: \[[^\]]*dayofmonth"),
+        ("customer_balance", r"LessThanOrEqual\(rental_date,"),
+    ],
+)
+def test_salting_samples_once_and_lets_filters_pass(spark, monkeypatch, flooded_dir, name, pushed):
+    monkeypatch.setattr(skew, "_draw_sample", draw := Mock(wraps=skew._draw_sample))
+    plan = initial_plan(spark, name, flooded_dir)
+    assert "_salt" in plan and re.search(pushed, plan) and draw.call_count == 1
+
+
+def test_a_flood_within_one_file_is_split_between_join_tasks(spark, settings, flooded_dir):
+    settings({"spark.sql.adaptive.enabled": False})
+    payments, rentals = read_tables(spark, flooded_dir, "payments", "rentals")
+    joined = skew.join_chain(payments, skew.Link.to(rentals, "rental_id", "inventory_id"))
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == payments.join(rentals, "rental_id").count() > 6 * max(sizes)
+
+
 def test_scans_read_only_the_columns_in_use(spark, sample_dir):
     plan = initial_plan(spark, "top_cities", sample_dir)
     assert sorted(re.findall(r"ReadSchema: struct<(.*)>", plan)) == [

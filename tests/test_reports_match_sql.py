@@ -10,6 +10,7 @@ from tests.support.comparison import assert_matches_sql
 
 # These have no single right answer in SQL; their packages' tests check them in other ways.
 CHECKED_ELSEWHERE = {
+    "access_log_custom_parse",
     "approx_distinct_listeners",
     "approx_heavy_endpoints",
     "approx_trip_duration_quantiles",
@@ -18,6 +19,7 @@ CHECKED_ELSEWHERE = {
     "part_of_speech_tagging",
     "recoverable_plays",
     "rental_star_load",
+    "word_tags",
 }
 
 
