@@ -1,5 +1,7 @@
 """DuckDB statements for the parts of the corpus reports that plain SQL can state."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 TEXT_COUNTS = r"""
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS whole,
@@ -24,16 +26,47 @@ SELECT doc_id, len(words) AS n_words, length(array_to_string(words, '')) AS word
 FROM split
 """
 
-VECTOR_LINK_COUNTS = """
-WITH usable AS (
+# Follows `links` (a, b), which holds both directions, to the smallest id that each id reaches.
+_COMPONENTS = """
+reach(id, other) AS (
+    SELECT a, b FROM links UNION SELECT id, b FROM reach JOIN links ON other = a
+), components AS (SELECT id, min(other) AS smallest FROM reach GROUP BY id)
+"""
+
+NEAR_DUPLICATES = rf"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, unnest([
+        array_to_string(words[place : place + 4], ' ')
+        FOR place IN generate_series(1, greatest(len(words) - 4, 1))
+    ]) AS shingle
+    FROM split WHERE len(words) > 0
+), sized AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+), links AS (
+    SELECT x.doc_id AS a, y.doc_id AS b FROM sized x JOIN sized y USING (shingle)
+    GROUP BY x.doc_id, y.doc_id, x.size, y.size
+    HAVING 100 * count(*) >= 85 * (x.size + y.size - count(*))
+), {_COMPONENTS}
+SELECT doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = d.doc_id) AS n_shingles,
+    coalesce(smallest, doc_id) AS component_id, component_id = doc_id AS kept
+FROM documents d LEFT JOIN components ON id = doc_id
+"""
+
+VECTOR_DUPLICATES = f"""
+WITH RECURSIVE usable AS (
     SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
     WHERE list_count(embedding) = len(embedding)
         AND list_bool_and([isfinite(x) FOR x IN embedding])
         AND list_bool_or([x != 0 FOR x IN embedding])
 ), links AS (
-    SELECT a.vec_id FROM usable a JOIN usable b ON a.vec_id != b.vec_id
-    WHERE list_cosine_similarity(a.vector, b.vector) >= 0.9
-)
-SELECT vec_id, count(links.vec_id) AS n_links FROM embeddings LEFT JOIN links USING (vec_id)
-GROUP BY vec_id
+    SELECT x.vec_id AS a, y.vec_id AS b FROM usable x JOIN usable y ON x.vec_id != y.vec_id
+    WHERE list_cosine_similarity(x.vector, y.vector) >= 0.9
+), {_COMPONENTS}
+SELECT vec_id, (SELECT count(*) FROM links WHERE a = vec_id) AS n_links,
+    coalesce(smallest, vec_id) AS component_id, component_id = vec_id AS kept
+FROM embeddings LEFT JOIN components ON id = vec_id
 """

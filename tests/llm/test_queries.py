@@ -23,9 +23,11 @@ def test_text_counts_match_their_statement(spark, sample_dir):
     assert_matches_sql(counts, sql.TEXT_COUNTS, sample_dir)
 
 
-def test_vector_links_match_their_statement(spark, sample_dir):
-    links = queries.vector_duplicates(spark, sample_dir).select("vec_id", "n_links")
-    assert_matches_sql(links, sql.VECTOR_LINK_COUNTS, sample_dir)
+def test_duplicate_groups_match_their_statements(spark, sample_dir):
+    texts = queries.near_duplicates(spark, sample_dir)
+    assert_matches_sql(texts, sql.NEAR_DUPLICATES, sample_dir)
+    vectors = queries.vector_duplicates(spark, sample_dir)
+    assert_matches_sql(vectors, sql.VECTOR_DUPLICATES, sample_dir)
 
 
 def test_every_text_survives_the_round_trip(spark, sample_dir):
