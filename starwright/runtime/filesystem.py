@@ -45,8 +45,10 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
 
 
 def data_files(spark: SparkSession, path: str) -> dict[str, int]:
-    """The names and sizes of the visible files directly under `path`."""
+    """The names and sizes of the visible files directly under `path`; none if it is missing."""
     filesystem, location = _locate(spark, path)
+    if not filesystem.exists(location):
+        return {}
     entries = (entry for entry in filesystem.listStatus(location) if entry.isFile())
     sizes = {entry.getPath().getName(): entry.getLen() for entry in entries}
     return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}

@@ -110,12 +110,15 @@ class Table:
         self._require_same_columns()
         self._leave_note()
         record = table_path(f"{self.path}/_deliveries", delivery)
-        if not (attempt := filesystem.read_note(self.spark, record)):
-            attempt = secrets.token_hex(16)
-            self._arranged(rows.to(self.spec.schema)).write.parquet(f"{record}.{attempt}")
-            filesystem.write_note(self.spark, record, attempt)
-        for name in filesystem.data_files(self.spark, f"{record}.{attempt}"):
-            filesystem.move(self.spark, f"{record}.{attempt}/{name}", f"{self.path}/{name}")
+        if attempt := filesystem.read_note(self.spark, record):
+            self._take_files_from(f"{record}.{attempt}")
+            return
+        attempt = secrets.token_hex(16)
+        aside = filesystem.OwnFolder(self.spark, f"{record}.{attempt}")
+        self._arranged(rows.to(self.spec.schema)).write.parquet(aside.path)
+        filesystem.write_note(self.spark, record, attempt)
+        self._take_files_from(aside.path)
+        aside.remove()
 
     def replace(self, rows: DataFrame) -> None:
         """Store `rows` in place of all earlier ones. They must not be read from this table."""
@@ -158,6 +161,10 @@ class Table:
             conditions.append(listed | F.col(name).isNull() if None in values else listed)
         return self.read().where(reduce(and_, conditions))
 
+    def _take_files_from(self, folder: str) -> None:
+        for name in filesystem.data_files(self.spark, folder):
+            filesystem.move(self.spark, f"{folder}/{name}", f"{self.path}/{name}")
+
     def _require_same_columns(self) -> None:
         stored = noted_spec(self.spark, self.path)
         if stored and stored.schema != self.spec.schema:

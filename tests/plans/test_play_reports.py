@@ -5,6 +5,7 @@ import pytest
 
 from starwright.operators.extension import python_function, register_python_function
 from starwright.plans.plays import clickstream, queries, sql
+from starwright.plans.plays.credits import artist_credits
 from tests.support.comparison import run_duckdb
 from tests.support.frames import source, tuples
 
@@ -83,3 +84,21 @@ def test_listener_estimates_hold_for_many_users(spark):
     )
     overall = clickstream.approximate_listeners(events).where("period = 'all'")
     assert tuples(overall) == [("all", 600_000, pytest.approx(200_000, rel=0.03))]
+
+
+def test_credits_are_split_and_linked_to_each_singers_own_id(spark):
+    names = ["Ann FEAT. Bo; Ann ;; Cy & Di, Jr / with Ed"]
+    names += ["Ann", " Ann ;Ann", "Ann", "Bo", "Bo", ";"]
+    ids = ["A9", "A2", "A2", "A1", "B2", "B1", "X"]
+    tracks = [
+        {"track_id": f"T{number}", "artist_name": name, "artist_id": artist_id}
+        for number, (name, artist_id) in enumerate(zip(names, ids))
+    ]
+    found = artist_credits(source(spark, "song_catalog", *tracks, {"track_id": "T9"}))
+    assert tuples(found.where("track_id = 'T0'").drop("track_id")) == [
+        (1, "Ann", "A2"),
+        (2, "Bo", "B1"),
+        (3, "Cy & Di, Jr", None),
+        (4, "with Ed", None),
+    ]
+    assert found.count() == 9

@@ -47,3 +47,14 @@ def test_groups_lie_together_and_in_order(spark, settings, warehouse):
     groups = [list(group) for _, group in groupby(stored, key=lambda row: row[0])]
     assert len(groups) == 40 and all(group == sorted(group) for group in groups)
     assert max(map(len, files)) < 300
+
+
+def test_a_lookup_skips_the_files_of_other_groups(spark, settings, warehouse):
+    settings({"spark.sql.adaptive.enabled": False})
+    rows = spark.range(8000).selectExpr("id % 2000 AS year", "string(id) AS artist", "'' AS album")
+    table = KeyedTable(spark, warehouse, ALBUMS)
+    table.replace(rows, ())
+    found = table.lookup(year=7)
+    assert len(found.collect()) == 4
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 8000 / 3
