@@ -149,9 +149,9 @@ def _as_rows(sequences: Iterable[tuple[int, tuple[int, list[Piece]]]]) -> pa.Rec
 
 
 class WordEncoder:
-    """Encodes texts word by word, remembering the ids of up to `memory` much-used words."""
+    """Encodes texts word by word, remembering the ids of much-used words in `memory` bytes."""
 
-    def __init__(self, tokenizer: Tokenizer, memory: int = 1_000_000):
+    def __init__(self, tokenizer: Tokenizer, memory: int = 48 * 1024**2):
         self._tokenizer, self._memory = tokenizer, memory
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
@@ -163,12 +163,19 @@ class WordEncoder:
         slots = self._slots(words.dictionary)[words.indices.to_numpy()]
         ids = Ragged.of_lists(self._ids).take(slots)
         self._uses += np.bincount(slots, minlength=len(self._uses))
-        if len(self._words) > self._memory:
-            kept = np.argsort(-self._uses, kind="stable")[: self._memory * 3 // 4]
-            self._words, self._ids = self._words.take(kept), self._ids.take(kept)
-            self._uses = self._uses[kept]
+        if self._words.nbytes + self._ids.nbytes > self._memory:
+            self._forget()
         return Ragged(ids.values, ids.offsets[offsets_of(split.value_lengths().to_numpy())])
 
+    def _forget(self) -> None:
+        """Free a quarter of the memory, starting with the words with the least use per byte."""
+        lengths = pc.binary_length(self._words).to_numpy(), self._ids.value_lengths().to_numpy()
+        sizes = 8 + lengths[0] + 4 * lengths[1]
+        ranked = np.argsort(-self._uses / sizes)
+        kept = ranked[np.cumsum(sizes[ranked]) <= 0.75 * self._memory]
+        self._words, self._ids = self._words.take(kept), self._ids.take(kept)
+        self._uses = self._uses[kept]
+
     def _slots(self, distinct: pa.Array) -> np.ndarray:
         """Where each word is remembered, after learning the new ones."""
         found = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.llm import bwt
-from starwright.llm.hashing import eight_bytes, span_hashes, window_hashes
+from starwright.llm.hashing import chain, eight_bytes, window_hashes
 from starwright.llm.ragged import Ragged, ranges, run_starts
 from starwright.llm.tasks import ROW_KEY, Workspace, map_slices, row_key
 from starwright.operators.joins import as_lookup
@@ -78,9 +78,9 @@ def _repeated_spans(
     distinct = segments.groupBy(*_SEGMENT, "varied", "uses").agg(
         F.count("*").alias("copies"), F.min(F.struct(*ROW_KEY, "start", "end")).alias("example")
     )
-    size = F.col("example.end") - F.col("example.start")
-    whole = F.array(F.struct(F.lit(0).alias("start"), size.alias("end")))
-    repeats = distinct.where("copies > 1").select(*_SEGMENT, whole.alias("spans"))
+    # Null stands for all of a segment.
+    whole = F.lit(None).cast(_SPANS).alias("spans")
+    repeats = distinct.where("copies > 1").select(*_SEGMENT, whole)
 
     if anchor_sizes[0] < window:
         variants = scratch.materialize(_with_bytes(distinct.where("varied"), texts))
@@ -94,8 +94,9 @@ def _repeated_spans(
             deeper = _repeated_spans(as_texts, window, anchor_sizes[1:], crowd, scratch)
             repeats = repeats.union(deeper)
 
+    own = F.array(F.struct(F.lit(0).alias("start"), (F.col("end") - F.col("start")).alias("end")))
     placed = segments.join(repeats, _SEGMENT).select(
-        *ROW_KEY, "start", F.explode("spans").alias("span")
+        *ROW_KEY, "start", F.explode(F.coalesce("spans", own)).alias("span")
     )
     span = F.struct(*((F.col("start") + F.col("span")[end]).alias(end) for end in ("start", "end")))
     return placed.groupBy(*ROW_KEY).agg(F.collect_set(span).alias("spans"))
@@ -120,29 +121,39 @@ def _segments_with_shared_anchor(
 def _cut_segments(batch: pa.RecordBatch, window: int, anchor_size: int) -> pa.RecordBatch:
     texts = Ragged.of_bytes(batch["text"])
     hashes = window_hashes(eight_bytes(texts.values), anchor_size - 7, stride=8)
-    # With the position in the low bits, the minimum also tells where the leftmost anchor lies.
-    lowest = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64)
-    covered, choices = 1, window - anchor_size + 1
-    while covered < choices:
-        step = min(covered, choices - covered)
-        lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-
     windows = ranges(texts.offsets[:-1], np.maximum(texts.sizes - window + 1, 0))
-    anchors = lowest[windows].astype(np.uint32)
+    anchors = _leftmost_minima(hashes, window - anchor_size + 1)[windows]
     first = run_starts(anchors)
-    starts, ends = windows[first], windows[np.roll(first, -1)] + window
+    starts, ends, anchors = windows[first], windows[np.roll(first, -1)] + window, anchors[first]
     owners = np.searchsorted(texts.offsets, starts, "right") - 1
+    digests = (ends - starts).view(np.uint64)
+    for step in range(0, 2 * window - anchor_size, anchor_size):
+        digests = chain(digests, hashes[np.minimum(starts + step, ends - anchor_size)])
+
+    # A row of dashes has a copy of one segment at every byte. The second stands for all later ones.
+    is_new = run_starts(digests) | run_starts(owners)
+    listed = is_new | np.roll(is_new, 1)
+    origins = texts.offsets[owners[listed]]
     return pa.record_batch(
         {
-            **{name: batch[name].take(owners) for name in ROW_KEY},
-            "start": (starts - texts.offsets[owners]).astype(np.int32),
-            "end": (ends - texts.offsets[owners]).astype(np.int32),
-            "anchor": hashes[anchors[first]].view(np.int64),
-            "digest": span_hashes(texts.values, starts, ends - starts).view(np.int64),
+            **{name: batch[name].take(owners[listed]) for name in ROW_KEY},
+            "start": (starts[listed] - origins).astype(np.int32),
+            "end": (ends[np.roll(listed, -1)] - origins).astype(np.int32),
+            "anchor": hashes[anchors[listed]].view(np.int64),
+            "digest": digests[listed].view(np.int64),
         }
     )
 
 
+def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Where the smallest of the `width` hashes from each position on lies, by their upper half."""
+    lowest, covered = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
+    return lowest.astype(np.uint32)
+
+
 def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch each segment's `text` and `shard` from its example, visiting every text once."""
 

@@ -62,7 +62,7 @@ def test_repeated_rows_missing_ids_and_no_rows(spark, tokenizer):
 
 
 def test_a_forgetful_encoder_gives_the_same_ids(tokenizer):
-    encoder, chance = WordEncoder(tokenizer, memory=50), random.Random(0)
+    encoder, chance = WordEncoder(tokenizer, memory=1500), random.Random(0)
     for _ in range(20):
         texts = ["".join(chance.choices(FRAGMENTS, k=30)) for _ in range(30)]
         expected = [text.ids for text in tokenizer.encode_batch(texts, add_special_tokens=False)]

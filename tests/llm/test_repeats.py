@@ -12,6 +12,7 @@ from starwright.llm import bwt
 from starwright.llm.ragged import Ragged
 from starwright.llm.repeats import remove_repeats
 from tests.llm.support import ODD_TEXTS, corpus, numbered, prose
+from tests.support.frames import tuples
 
 STRINGS = st.lists(st.lists(st.sampled_from(b"\0a\xff"), max_size=30).map(bytes), min_size=1)
 
@@ -88,6 +89,12 @@ def test_two_letter_texts_full_of_overlaps(spark):
     assert_exact(spark, list(enumerate(texts)), 30, crowd=100)
 
 
+def test_megabytes_of_one_short_pattern_are_one_span(spark):
+    texts = ["<" + "-" * 3_000_000 + ">", "(" + "ho " * 1_000_000 + ")"]
+    cut = remove_repeats(numbered(spark, texts))
+    assert tuples(cut, "kept", "spans") == [(kept, [(1, 3_000_001)]) for kept in (b"()", b"<>")]
+
+
 @pytest.mark.parametrize("texts", [[], [None, "short"]])
 def test_nothing_to_search(spark, texts):
     assert remove_repeats(numbered(spark, texts)).where("size(spans) = 0").count() == len(texts)
