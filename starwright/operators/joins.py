@@ -8,7 +8,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.runtime.session import will_broadcast
+from starwright.runtime.session import shuffle_partitions, will_broadcast
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -49,12 +49,14 @@ def missing_pairs(
 
     offered = items.groupBy(list_id).agg(F.collect_list(item).alias("_offered"))
     seen = rows.where(F.col(owner).isNotNull()).select(owner, item).distinct()
-    entries = seen.select(owner, list_id, item)
-    if list_count == 1:
-        offered = F.broadcast(offered)
-    else:
+    entries, copies = seen.select(owner, list_id, item), 1
+    if list_count > 1:
         every_list = F.explode(F.sequence(F.lit(0), F.lit(list_count - 1))).alias("_list")
         entries = union_all([entries, seen.select(owner).distinct().select(owner, every_list)])
+        # The lists are few, so each is copied until every task can take a share of the owners.
+        copies = math.ceil(4 * shuffle_partitions(rows.sparkSession) / list_count)
+    offered = offered.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
     held = entries.groupBy(owner, "_list").agg(F.collect_list(item).alias("_held"))
-    missing = F.explode(F.array_except("_offered", "_held")).alias(item)
-    return held.join(offered, "_list").select(owner, missing)
+    held = held.withColumn("_copy", F.pmod(F.hash(owner), F.lit(copies)))
+    pairs = held.join(offered if list_count > 1 else F.broadcast(offered), ["_list", "_copy"])
+    return pairs.select(owner, F.explode(F.array_except("_offered", "_held")).alias(item))

@@ -9,10 +9,14 @@ from starwright.sources.warehouse import create_tables_as
 
 
 def load_station_traffic(
-    spark: SparkSession, trip_files: str, warehouse: str, keep_one_way: bool = False
+    spark: SparkSession,
+    trip_files: str,
+    warehouse: str,
+    keep_one_way: bool = False,
+    one_per_line: bool = False,
 ) -> DataFrame:
     """Reload `trips` from CSV files and, if there are any, replace `station_traffic`."""
-    trips = reload_trips(read_trip_files(spark, trip_files), warehouse)
+    trips = reload_trips(read_trip_files(spark, trip_files, one_per_line), warehouse)
     traffic = reports.station_traffic(trips, keep_one_way)
     return create_tables_as(spark, warehouse, station_traffic=traffic)["station_traffic"]
 

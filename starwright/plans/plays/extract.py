@@ -17,7 +17,7 @@ EXTRACT = TableSpec(
 )
 
 
-def read_daily_files(spark: SparkSession, root: str) -> DataFrame:
+def read_daily_files(spark: SparkSession, root: str, one_per_line: bool = False) -> DataFrame:
     """All daily CSV files as one table; they have the log's columns but for the user agent."""
     # Spreadsheet exports write times like 1.54111E+12, which only a decimal column accepts.
     columns = ", ".join(
@@ -25,7 +25,7 @@ def read_daily_files(spark: SparkSession, root: str) -> DataFrame:
         for field in feeds.EVENTS.schema
         if field.name != "user_agent"
     )
-    events = read_csv(spark, root, columns)
+    events = read_csv(spark, root, columns, line_breaks=not one_per_line)
     return events.withColumn("ts", events.ts.cast("bigint"))
 
 
@@ -35,13 +35,16 @@ def listens(events: DataFrame) -> DataFrame:
     return map_text_columns(named, empty_to_null)
 
 
-def consolidate_daily_files(spark: SparkSession, daily_files: str, output: str) -> DataFrame:
+def consolidate_daily_files(
+    spark: SparkSession, daily_files: str, output: str, one_per_line: bool = False
+) -> DataFrame:
     """Merge the daily files into the CSV extract `listens` under `output`, replacing an older one.
 
     The extract is a folder of parts, each with a header, because one file would need one task.
+    Declare `one_per_line` if no field holds a line break, and large files are split between tasks.
     """
     path = table_path(output, EXTRACT.name)
-    extract = listens(read_daily_files(spark, daily_files)).to(EXTRACT.schema)
+    extract = listens(read_daily_files(spark, daily_files, one_per_line)).to(EXTRACT.schema)
     claim_for_overwrite(spark, path)
     write_csv(extract, path, quote_all=True, mode="overwrite")
-    return read_csv(spark, path, EXTRACT.columns)
+    return read_csv(spark, path, EXTRACT.columns, line_breaks=not one_per_line)
