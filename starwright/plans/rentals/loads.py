@@ -56,10 +56,13 @@ def load_rental_parts(spark: SparkSession, prefix: str, warehouse: str) -> DataF
     return table.read()
 
 
-def load_film_export(spark: SparkSession, export_files: str, warehouse: str) -> DataFrame:
+def load_film_export(
+    spark: SparkSession, export_files: str, warehouse: str, windows_line_ends: bool = False
+) -> DataFrame:
     """Recreate the compressed, columnar `films` table from the database's CSV export."""
     table = Table(spark, warehouse, FILMS)
-    table.replace(read_database_csv(spark, export_files, FILMS.columns))
+    line_end = "\r\n" if windows_line_ends else "\n"
+    table.replace(read_database_csv(spark, export_files, FILMS.columns, line_end))
     return table.read()
 
 

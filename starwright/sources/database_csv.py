@@ -14,10 +14,17 @@ _ELEMENT = r'(?s)"(?:[^"\\]++|\\.)*+"|[^\s{},"\\]++'
 _LIST = rf"\A\{{(?:(?:{_ELEMENT})(?:,(?:{_ELEMENT}))*+)?\}}\z"
 
 
-def read_database_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Headerless exports under their declared types. A value that does not fit stops the read."""
+def read_database_csv(
+    spark: SparkSession, path: str, schema: str, line_end: str = "\n"
+) -> DataFrame:
+    """Headerless exports under their declared types. A value that does not fit stops the read.
+
+    The `line_end` is declared, since Spark would guess it from a line break inside the first record
+    and then alter such breaks in all values.
+    """
     columns = StructType.fromDDL(schema)
-    options = csv_tree_options(header=False) | {"nullValue": _NEVER, "emptyValue": ""}
+    exact = {"nullValue": _NEVER, "emptyValue": "", "lineSep": line_end}
+    options = csv_tree_options(header=False) | exact
     as_text = ", ".join(f"`{name}` string" for name in columns.names)
     fields = spark.read.options(**options).csv(path, as_text)
     return fields.select(*(_typed(fields[c.name], c.dataType).alias(c.name) for c in columns))

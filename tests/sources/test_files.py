@@ -98,6 +98,19 @@ def test_a_database_export_keeps_null_and_empty_apart(spark, tmp_path):
             read_database_csv(spark, str(tmp_path), wrong).collect()
 
 
+@pytest.mark.parametrize("text", ["a\rb", "a\r\nb", "a\nb"])
+def test_a_line_break_in_an_exports_first_record_is_kept(spark, tmp_path, text):
+    (tmp_path / "export.csv").write_bytes(f'"{text}",1\n"{text}",2\n'.encode())
+    rows = read_database_csv(spark, str(tmp_path), "t string, n int")
+    assert tuples(rows) == [(text, 1), (text, 2)]
+
+
+def test_an_export_with_windows_line_ends(spark, tmp_path):
+    (tmp_path / "export.csv").write_bytes(b"1,{a}\r\n2,\r\n")
+    rows = read_database_csv(spark, str(tmp_path), "n int, l array<string>", line_end="\r\n")
+    assert tuples(rows) == [(1, ["a"]), (2, None)]
+
+
 def test_json_with_a_repeated_key_is_read_and_a_broken_file_is_not(spark):
     texts = {
         "repeats": '{"items": [{"name": "a", "x": 1, "x": 2}], "status": 1, "status": 2}',
