@@ -35,22 +35,29 @@ FUNCTION_WORDS = {
     "WP": "what which who",
 }
 
-# A word with all that stands between it and the word before.
-_SPACED_WORD = r"\G\P{L}*+\p{L}++"
+_LEXICON = {word: tag for tag, words in FUNCTION_WORDS.items() for word in words.split()}
+_WORD = r"\p{L}+"
 # Only so many of the commonest clues get weights, which bounds the model whatever it learns from.
 _MAX_CLUES = 2**15
 
 
 def words_in_context(texts: DataFrame, *keep: str, column: str = "text") -> DataFrame:
     """Every run of letters as `position` (from 1) and `word`, with the `clues` to its tag."""
-    split = texts.select(*keep, F.regexp_extract_all(column, F.lit(_SPACED_WORD), 0).alias("_all"))
-    placed = split.select("*", F.posexplode_outer("_all").alias("_at", "_own"))
-    tokens = placed.where("_own IS NOT NULL").select(
+    split = texts.select(
         *keep,
-        (F.col("_at") + 1).alias("position"),
-        *_gap_and_word(F.col("_own"), "gap", "word"),
-        *_gap_and_word(F.get("_all", F.col("_at") - 1), "earlier_gap", "earlier"),
-        *_gap_and_word(F.get("_all", F.col("_at") + 1), "later_gap", "later"),
+        F.regexp_extract_all(column, F.lit(_WORD), 0).alias("_words"),
+        F.split(column, _WORD).alias("_gaps"),
+    )
+    placed = split.select("*", F.posexplode_outer("_words").alias("_at", "word"))
+    at = F.col("_at")
+    tokens = placed.where("word IS NOT NULL").select(
+        *keep,
+        (at + 1).alias("position"),
+        "word",
+        F.get("_words", at - 1).alias("earlier"),
+        F.get("_gaps", at).alias("gap"),
+        F.get("_gaps", at + 1).alias("later_gap"),
+        F.get("_words", at + 1).alias("later"),
     )
     beside = tokens.withColumns(
         {"before": _neighbour("gap", "earlier"), "after": _neighbour("later_gap", "later")}
@@ -61,12 +68,6 @@ def words_in_context(texts: DataFrame, *keep: str, column: str = "text") -> Data
     return described.select(*keep, "position", "word", _clues().alias("clues"))
 
 
-def _gap_and_word(spaced: Column, *names: str) -> list[Column]:
-    start = F.regexp_instr(spaced, F.lit(r"\p{L}"))
-    parts = F.substring(spaced, 1, start - 1), F.substr(spaced, start)
-    return [part.alias(name) for part, name in zip(parts, names)]
-
-
 def _neighbour(gap: str, word: str) -> Column:
     """The word beyond a gap, or else a full stop, comma or zero for what comes between."""
     return (
@@ -83,10 +84,13 @@ def _neighbour(gap: str, word: str) -> Column:
 def _kind(name: str) -> Column:
     """A function word's class, a mark itself, or the case of any other word."""
     token, lowered = F.col(name), F.col(f"{name}_lowered")
-    kind = F.when(token.isin(*".'0,"), token)
-    for word_class, words in FUNCTION_WORDS.items():
-        kind = kind.when(lowered.isin(words.split()), word_class)
-    return kind.when(F.ascii(token) == F.ascii(lowered), "small").otherwise("capital")
+    classes = F.map_from_arrays(F.lit(list(_LEXICON)), F.lit(list(_LEXICON.values())))
+    return (
+        F.when(lowered.isin(*_LEXICON), classes[lowered])
+        .when(F.contains(F.lit(".'0,"), token), token)
+        .when(F.ascii(token) == F.ascii(lowered), "small")
+        .otherwise("capital")
+    )
 
 
 def _clues() -> Column:
@@ -126,7 +130,7 @@ def tagged_words(sentences: DataFrame, *keep: str, column: str = "text") -> Data
     spelt = F.transform(tokens, lambda token: F.regexp_replace(token, r"/[^/]+\z", ""))
 
     def tags_of(token: Column, spelling: Column) -> Column:
-        runs = F.regexp_count(spelling, F.lit(r"\p{L}+"))
+        runs = F.regexp_count(spelling, F.lit(_WORD))
         return F.array_repeat(F.substring_index(token, "/", -1), runs)
 
     parsed = sentences.where(~F.col(column).startswith("#")).select(
