@@ -11,12 +11,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from starwright.llm.ragged import Ragged, offsets_of, ranges
-from starwright.llm.tasks import ROW_KEY, Workspace, map_batches, row_key
+from starwright.llm.tasks import ROW_KEY, Workspace, map_batches, row_key, slices
 from starwright.llm.tokenizer import encode_words
 
 # Cuts before white space, and between a letter and sentence punctuation. The byte-level
@@ -31,11 +32,13 @@ MAX_COMMON_WORD_BYTES = 32
 def word_table(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Every distinct `word` of the texts, with its number of `uses` and its `packed` ids."""
     _require_byte_level(tokenizer)
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    # Sent as text, because workers hold on to a broadcast and a built tokenizer is large.
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer.to_str())
 
     def add_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = Tokenizer.from_str(shared.value)
         for batch in batches:
-            ids = Ragged.of_lists(encode_words(shared.value, batch["word"]))
+            ids = Ragged.of_lists(encode_words(own, batch["word"]))
             yield batch.append_column("packed", ids.to_binary())
 
     words = docs.select(F.explode(_words()).alias("word"))
@@ -55,16 +58,23 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, common_words: int = 400_000) -
     with Workspace(spark, "bpe-words") as scratch:
         table = scratch.materialize(word_table(docs, tokenizer))
         short = table.where(F.octet_length("word") <= MAX_COMMON_WORD_BYTES)
-        common = _most_used(short, common_words).drop("uses")
+        common = _most_used(short, common_words)
         rare = Workspace(spark, "bpe").materialize(_rare_ids(texts, common, table))
-        shared = spark.sparkContext.broadcast(common.toArrow().combine_chunks())
+        by_use = common.toArrow().sort_by([("uses", "descending")]).drop_columns("uses")
+        shared = spark.sparkContext.broadcast(by_use.combine_chunks())
+
+    def abbreviate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_with_row_numbers(batch, shared.value) for batch in batches)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_join_by_position(batch, shared.value) for batch in batches)
+        for batch in batches:
+            for part in slices(batch["numbers"]):
+                yield _join_by_position(batch[part], shared.value)
 
-    joined = texts.join(rare.hint("shuffle_hash"), ROW_KEY, "left")
-    words = joined.select(F.col("doc_id").cast("long"), _words().alias("words"), "rare")
-    return map_batches(words, assemble, "doc_id long, ids array<int>, packed binary")
+    words = texts.select(*ROW_KEY, F.col("doc_id").cast("long"), _words().alias("words"))
+    schema = f"{words.drop('words').schema.toDDL()}, numbers binary"
+    joined = map_batches(words, abbreviate, schema).join(rare.hint("shuffle_hash"), ROW_KEY, "left")
+    return map_batches(joined, assemble, "doc_id long, ids array<int>, packed binary")
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -144,19 +154,31 @@ def _rare_ids(texts: DataFrame, common: DataFrame, table: DataFrame) -> DataFram
     return by_text.groupBy(*ROW_KEY).agg(in_order["packed"].alias("rare"))
 
 
-def _join_by_position(docs: pa.RecordBatch, common: pa.Table) -> pa.RecordBatch:
-    """Join the broadcast table to each position's word; the gaps take the rare ids in order."""
+def _with_row_numbers(docs: pa.RecordBatch, common: pa.Table) -> pa.RecordBatch:
+    """Replace each word by its row in the broadcast table, counted from 1; 0 marks a rare word.
+
+    Compressed, these numbers take about half the room that the text would take in a shuffle.
+    """
     words = docs["words"].flatten().dictionary_encode()
-    in_batch = pc.index_in(common["word"], words.dictionary)
-    matches = common["packed"].filter(in_batch.is_valid()).combine_chunks()
-    sources = np.full(len(words.dictionary), -1)
-    sources[in_batch.drop_null().to_numpy()] = np.arange(len(matches))
-    sources = sources[words.indices.to_numpy()]
-    rare = docs["rare"].flatten()
-    sources[sources < 0] = len(matches) + np.arange(len(rare))
-
-    packed = Ragged.of_bytes(pa.concat_arrays([matches, rare]).take(sources))
-    bounds = offsets_of(docs["words"].value_lengths().fill_null(0).to_numpy())
+    in_batch = pc.index_in(common["word"], words.dictionary).fill_null(-1).to_numpy()
+    rows = np.zeros(len(words.dictionary), np.uint32)
+    rows[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0) + 1
+    sizes = docs["words"].value_lengths().fill_null(0).to_numpy()
+    # Bytes of the same significance are kept together, since the upper ones are mostly zero.
+    digits = Ragged.of_sizes(rows[words.indices.to_numpy()].view(np.uint8).reshape(-1, 4), sizes)
+    compressor = zstandard.ZstdCompressor(level=1)
+    numbers = [compressor.compress(digits.row(row).T.tobytes()) for row in range(digits.rows)]
+    return docs.drop_columns("words").append_column("numbers", pa.array(numbers, pa.binary()))
+
+
+def _join_by_position(docs: pa.RecordBatch, common: pa.Table) -> pa.RecordBatch:
+    """Give each position the ids in its row of the broadcast table, or the next rare word's."""
+    numbers = map(zstandard.ZstdDecompressor().decompress, docs["numbers"].to_pylist())
+    digits = [np.frombuffer(one, np.uint8).reshape(4, -1) for one in numbers]
+    rows = np.hstack(digits).T.flatten().view(np.int32) - 1
+    known = common["packed"].take(pa.array(rows, mask=rows < 0)).combine_chunks()
+    packed = Ragged.of_bytes(pc.replace_with_mask(known, known.is_null(), docs["rare"].flatten()))
+    bounds = offsets_of([one.shape[1] for one in digits])
     ids = Ragged(packed.values.view(np.int32), packed.offsets[bounds] // 4)
     columns = [docs["doc_id"], ids.to_lists(), ids.to_binary()]
     return pa.record_batch(columns, ["doc_id", "ids", "packed"])
