@@ -165,6 +165,8 @@ class WordEncoder:
         self._uses += np.bincount(slots, minlength=len(self._uses))
         if self._words.nbytes + self._ids.nbytes > self._memory:
             self._forget()
+        # The tables grow with each batch, so Arrow could never reuse the room of their last copies.
+        pa.default_memory_pool().release_unused()
         return Ragged(ids.values, ids.offsets[offsets_of(split.value_lengths().to_numpy())])
 
     def _forget(self) -> None:
