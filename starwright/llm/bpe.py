@@ -6,6 +6,8 @@ words, which are all the hot keys, are joined by a broadcast of bounded size; on
 of the others are shuffled. Decoding joins ids to the vocabulary's pieces.
 """
 
+import ctypes
+import platform
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +30,9 @@ _WORD = rf"(?U)\s*+\p{{L}}++(?=[\s{_PUNCTUATION}])|\s*+\S++|\s++"
 # Longer words are never broadcast, which bounds the broadcast's bytes as well as its rows.
 MAX_COMMON_WORD_BYTES = 32
 
+# Compressed word numbers turn into about ten times their size in ids.
+_NUMBER_BYTES_PER_SLICE = 64 * 1024
+
 
 def word_table(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Every distinct `word` of the texts, with its number of `uses` and its `packed` ids."""
@@ -37,7 +42,9 @@ def word_table(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     def add_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Tokenizer.from_str(shared.value)
-        for batch in batches:
+        # No word comes twice, and the library's cache of words would outlive the tokenizer.
+        own.model._resize_cache(0)
+        for batch in _releasing_memory(batches):
             ids = Ragged.of_lists(encode_words(own, batch["word"]))
             yield batch.append_column("packed", ids.to_binary())
 
@@ -64,11 +71,11 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, common_words: int = 400_000) -
         shared = spark.sparkContext.broadcast(by_use.combine_chunks())
 
     def abbreviate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_with_row_numbers(batch, shared.value) for batch in batches)
+        return (_with_row_numbers(batch, shared.value) for batch in _releasing_memory(batches))
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["numbers"]):
+        for batch in _releasing_memory(batches):
+            for part in slices(batch["numbers"], _NUMBER_BYTES_PER_SLICE):
                 yield _join_by_position(batch[part], shared.value)
 
     words = texts.select(*ROW_KEY, F.col("doc_id").cast("long"), _words().alias("words"))
@@ -128,6 +135,19 @@ def _require_byte_level(tokenizer: Tokenizer) -> None:
         raise ValueError("expected a plain byte-level tokenizer whose tokens lie within words")
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system, since encoding into a decoder takes two workers."""
+    pa.default_memory_pool().release_unused()
+    if platform.system() == "Linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
+def _releasing_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch
+        _release_memory()
+
+
 def _words() -> Column:
     return F.regexp_extract_all("text", F.lit(_WORD), 0)
 
@@ -213,6 +233,7 @@ def _whole_documents(
 
 
 def _gather_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    _release_memory()
     for rows, offsets in _whole_documents(batches):
         docs = rows.take(offsets[:-1])
         pieces = Ragged.of_bytes(rows["piece"].take(pc.index_in(docs["ids"].flatten(), rows["id"])))

@@ -86,8 +86,8 @@ def text_function(
     return F.arrow_udf(apply, return_type)
 
 
-def slices(texts: pa.Array) -> list[slice]:
-    """Consecutive runs of whole texts with about `SLICE_BYTES` each."""
-    filled = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // SLICE_BYTES
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
+    """Consecutive runs of whole texts with about `size` bytes each."""
+    filled = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // size
     cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1), len(texts)]
     return [slice(start, end) for start, end in pairwise(cuts)]
