@@ -22,6 +22,7 @@ from pyspark.sql.types import DataType
 from starwright.llm.license_templates import CUES, DECISIVE_WORDS, Template, standard_templates
 from starwright.llm.tasks import ROW_KEY, Workspace, map_batches, row_key, text_function
 from starwright.operators.joins import as_lookup
+from starwright.runtime.session import shuffle_partitions
 
 # So many of the best-ranked templates are compared with a block.
 SHORTLIST = 12
@@ -73,7 +74,9 @@ def scan_licenses(
     texts = Workspace(docs.sparkSession, "licenses").materialize(texts)
     blocks = texts.select(*ROW_KEY, F.explode("blocks").alias("block"))
     blocks = blocks.withColumn("digest", F.md5("block"))
-    distinct = blocks.select("digest", "block").distinct()
+    # Blocks are small but costly; going by their bytes, Spark would give them to very few tasks.
+    tasks = shuffle_partitions(docs.sparkSession)
+    distinct = blocks.select("digest", "block").distinct().repartition(tasks, "digest")
     examined = map_batches(distinct, examine, f"digest string, findings {_FINDINGS}")
 
     found = blocks.join(as_lookup(examined.where(F.size("findings") > 0)), "digest")
