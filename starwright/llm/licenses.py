@@ -2,11 +2,13 @@
 
 A block of text that holds a notice compresses much better when the compressor already knows that
 notice. The candidate blocks are the stretches of legal vocabulary around a cue word. Each distinct
-block is compressed with every template as a raw Zstandard dictionary, the templates are ranked by
-what they save, and the best are compared word by word, as one word can make it another licence.
+block is compressed with every template for which it has enough words, as a raw Zstandard
+dictionary. These templates are ranked by what they save, and all of them are compared word by word
+in that order, as one word can make it another licence.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from itertools import pairwise
@@ -24,8 +26,6 @@ from starwright.llm.tasks import ROW_KEY, Workspace, map_batches, row_key, text_
 from starwright.operators.joins import as_lookup
 from starwright.runtime.session import shuffle_partitions
 
-# So many of the best-ranked templates are compared with a block.
-SHORTLIST = 12
 # So many words in a row that no template has end a block.
 MAX_GAP = 6
 
@@ -120,22 +120,37 @@ def _candidate_blocks(notices: list[tuple[str, list[str]]], cues: Sequence[str])
 
 
 class Matcher:
-    """Ranks the templates for a block by compression, and confirms the best by their wording."""
+    """Ranks the templates for a block by compression, and confirms them by their wording."""
 
     def __init__(self, notices: list[tuple[str, list[str]]], tolerance: float):
-        self._notices, self._tolerance, self._stride = notices, tolerance, _stride(notices)
+        self._notices, self._stride = notices, _stride(notices)
+        self._allowed = [int(tolerance * len(words)) for _, words in notices]
+        self._counts = [Counter(words) for _, words in notices]
+        self._essential = [set(filter(_is_essential, words)) for _, words in notices]
         texts = [_spaced(words) for _, words in notices]
         self._plain = _compressor(_spaced([]))
         self._informed = [_compressor(text) for text in texts]
-        self._most = [max(self._savings(text)[index], 1) for index, text in enumerate(texts)]
+        self._most = [max(*self._savings(text, [index]), 1) for index, text in enumerate(texts)]
 
-    def _savings(self, block: bytes) -> list[int]:
+    def _savings(self, block: bytes, indexes: list[int]) -> list[int]:
         alone = len(self._plain.compress(block))
-        return [alone - len(compressor.compress(block)) for compressor in self._informed]
+        return [alone - len(self._informed[index].compress(block)) for index in indexes]
+
+    def _possible(self, words: list[str]) -> list[int]:
+        """All templates that `compare` could accept: what the words lack, it must find missing."""
+        present, counts = set(words), Counter(words)
+        return [
+            index
+            for index, allowed in enumerate(self._allowed)
+            if self._essential[index] <= present
+            and (self._counts[index] - counts).total() <= allowed
+        ]
 
     def ranking(self, words: list[str]) -> list[tuple[int, int]]:
         """Templates and the bytes they save, ranked relative to what they save on themselves."""
-        helpful = [entry for entry in enumerate(self._savings(_spaced(words))) if entry[1] > 0]
+        possible = self._possible(words)
+        savings = zip(possible, self._savings(_spaced(words), possible))
+        helpful = [entry for entry in savings if entry[1] > 0]
         return sorted(helpful, key=lambda entry: -entry[1] / self._most[entry[0]])
 
     def findings(self, block: list[str]) -> Iterator[tuple[str, int, list[str], list[str]]]:
@@ -153,9 +168,9 @@ class Matcher:
 
     def _best(self, words: list[str]) -> tuple[str, int, Wording] | None:
         best, most = None, 0
-        for index, saved in self.ranking(words)[:SHORTLIST]:
+        for index, saved in self.ranking(words):
             name, template = self._notices[index]
-            if wording := compare(template, words, int(self._tolerance * len(template))):
+            if wording := compare(template, words, self._allowed[index]):
                 agreement = len(template) - 2 * len(wording.missing) - len(wording.added)
                 if agreement > most:
                     best, most = (name, saved, wording), agreement
@@ -177,14 +192,18 @@ def compare(template: list[str], words: list[str], allowed: int) -> Wording | No
     missing += template[runs[-1].a + runs[-1].size :]
 
     start, end = origin + runs[0].b, origin + runs[-1].b + runs[-1].size
-    decisive = any(word in DECISIVE_WORDS for word in missing + added)
-    other_version = any(word[0].isdigit() for word in missing)
+    decisive = any(map(_is_essential, missing)) or not DECISIVE_WORDS.isdisjoint(added)
     denied = words[max(start - 1, 0) : start] == ["not"]
-    if max(len(missing), len(added)) > allowed or decisive or other_version or denied:
+    if max(len(missing), len(added)) > allowed or decisive or denied:
         return None
     return Wording(start, end, missing, added)
 
 
+def _is_essential(word: str) -> bool:
+    """Whether a notice means something else without the word, as it does without its version."""
+    return word in DECISIVE_WORDS or word[0].isdigit()
+
+
 def _spaced(words: list[str]) -> bytes:
     # Zstandard finds no matches that begin in the last few bytes of a block or a dictionary.
     return f" {' '.join(words)} ".encode() + b"\n" * 16

@@ -1,9 +1,11 @@
 import textwrap
 
 import pytest
+from pyspark.sql import functions as F
 
 from starwright.llm.license_templates import Template, standard_templates
 from starwright.llm.licenses import scan_licenses
+from starwright.llm.tables import read_documents
 from tests.llm.support import ODD_TEXTS, corpus, numbered, prose
 from tests.support.frames import tuples
 
@@ -50,6 +52,30 @@ def test_several_notices_anywhere_in_a_long_text(spark):
     assert licenses(spark, texts) == expected
 
 
+def assert_every_licence_line_is_reported(spark, data_dir):
+    docs = read_documents(spark, data_dir)
+    lines = [(name, text.lower()) for name, text in TEMPLATES]
+    stated = [
+        (doc_id, sorted({name for name, line in lines if line in text}))
+        for doc_id, text in tuples(docs.withColumn("text", F.lower("text")), "doc_id", "text")
+    ]
+    assert any(names for _, names in stated)
+    assert tuples(scan_licenses(docs), "doc_id", "licenses") == stated
+
+
+def test_every_licence_line_of_the_sample_is_reported(spark, sample_dir):
+    assert_every_licence_line_is_reported(spark, sample_dir)
+
+
+def test_a_notice_is_found_however_many_templates_compress_its_block_better(spark):
+    # This source header is made up for the test.
+    header = """All rights reserved. This program is free software; you can redistribute it and/or
+        modify it under the terms of the GNU General Public License version 2 only, as published by
+        the Free Software Foundation. This program is distributed in the hope that it will be
+        useful, but without any warranty. See the GNU General Public License for more details."""
+    assert licenses(spark, [header]) == [["LicenseRef-Proprietary"]]
+
+
 def test_odd_rows(spark):
     notice = "Released under the MIT License."
     rows = [*enumerate(ODD_TEXTS), (20, notice), (20, notice), (20, "none"), (None, notice)]
