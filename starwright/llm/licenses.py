@@ -147,11 +147,13 @@ class Matcher:
         ]
 
     def ranking(self, words: list[str]) -> list[tuple[int, int]]:
-        """Templates and the bytes they save, ranked relative to what they save on themselves."""
+        """Templates and the bytes they save, ranked relative to what they save on themselves.
+
+        Those that save nothing come last: in a short block, even an exact notice may save no byte.
+        """
         possible = self._possible(words)
         savings = zip(possible, self._savings(_spaced(words), possible))
-        helpful = [entry for entry in savings if entry[1] > 0]
-        return sorted(helpful, key=lambda entry: -entry[1] / self._most[entry[0]])
+        return sorted(savings, key=lambda entry: -entry[1] / self._most[entry[0]])
 
     def findings(self, block: list[str]) -> Iterator[tuple[str, int, list[str], list[str]]]:
         """Take out the best notice, then search what lies before it and what lies after it."""

@@ -76,6 +76,12 @@ def test_a_notice_is_found_however_many_templates_compress_its_block_better(spar
     assert licenses(spark, [header]) == [["LicenseRef-Proprietary"]]
 
 
+def test_a_notice_is_found_although_its_template_saves_nothing(spark, larger_dir):
+    findings = scan_licenses(read_documents(spark, larger_dir)).select(F.inline("findings"))
+    assert not findings.where("saved_bytes <= 0").isEmpty()
+    assert_every_licence_line_is_reported(spark, larger_dir)
+
+
 def test_odd_rows(spark):
     notice = "Released under the MIT License."
     rows = [*enumerate(ODD_TEXTS), (20, notice), (20, notice), (20, "none"), (None, notice)]
