@@ -26,9 +26,6 @@ from starwright.llm.tasks import ROW_KEY, Workspace, map_batches, row_key, text_
 from starwright.operators.joins import as_lookup
 from starwright.runtime.session import shuffle_partitions
 
-# So many words in a row that no template has end a block.
-MAX_GAP = 6
-
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
 _FINDINGS = (
     "array<struct<license: string, saved_bytes: int, missing: array<string>, added: array<string>>>"
@@ -67,10 +64,12 @@ def scan_licenses(
     def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(notices, tolerance)
         for batch in batches:
-            found = [list(matcher.findings(block.split())) for block in batch["block"].to_pylist()]
+            parts = (block.split("|") for block in batch["block"].to_pylist())
+            found = [list(matcher.findings(block.split(), lead.split())) for lead, block in parts]
             yield batch.select(["digest"]).append_column("findings", pa.array(found, findings_type))
 
-    texts = docs.select(*row_key(), "doc_id", _candidate_blocks(notices, cues).alias("blocks"))
+    candidates = _candidate_blocks(notices, cues, tolerance)
+    texts = docs.select(*row_key(), "doc_id", candidates.alias("blocks"))
     texts = Workspace(docs.sparkSession, "licenses").materialize(texts)
     blocks = texts.select(*ROW_KEY, F.explode("blocks").alias("block"))
     blocks = blocks.withColumn("digest", F.md5("block"))
@@ -96,20 +95,33 @@ def _stride(notices: list[tuple[str, list[str]]]) -> int:
     return 2 * max(len(words) for _, words in notices)
 
 
-def _candidate_blocks(notices: list[tuple[str, list[str]]], cues: Sequence[str]) -> Column:
-    """The blocks of the `text`, as words in lower case. Only texts with a cue go to Python."""
+def _allowances(notices: list[tuple[str, list[str]]], tolerance: float) -> list[int]:
+    """How many words each template may lose, and how many it may gain."""
+    return [int(tolerance * len(words)) for _, words in notices]
+
+
+def _candidate_blocks(
+    notices: list[tuple[str, list[str]]], cues: Sequence[str], tolerance: float
+) -> Column:
+    """The blocks of the `text`, as words in lower case. Only texts with a cue go to Python.
+
+    Each follows a `|` and, before that, the words of its stretch that lead up to it.
+    """
     vocabulary = {word for _, words in notices for word in words}
     cues, stride = tuple(cues), _stride(notices)
+    # A block ends only at more unknown words in a row than any notice may gain.
+    max_gap = max(_allowances(notices, tolerance))
 
     def blocks_of(words: list[str]) -> Iterator[str]:
         known = [at for at, word in enumerate(words) if word in vocabulary]
-        gaps = [at for at in range(1, len(known)) if known[at] - known[at - 1] > MAX_GAP]
+        gaps = [at for at in range(1, len(known)) if known[at] - known[at - 1] - 1 > max_gap]
         for first, after in pairwise([0, *gaps, len(known)] if known else []):
             stretch = words[known[first] : known[after - 1] + 1]
             for start in range(0, max(len(stretch) - stride + 1, 1), stride):
                 block = stretch[start : start + 2 * stride]
                 if any(word.startswith(cues) for word in block):
-                    yield " ".join(block)
+                    lead = stretch[max(start - stride, 0) : start]
+                    yield f"{' '.join(lead)}|{' '.join(block)}"
 
     def cut(texts: pa.Array) -> pa.Array:
         blocks = [sorted(set(blocks_of(_words(text or "")))) for text in texts.to_pylist()]
@@ -124,7 +136,7 @@ class Matcher:
 
     def __init__(self, notices: list[tuple[str, list[str]]], tolerance: float):
         self._notices, self._stride = notices, _stride(notices)
-        self._allowed = [int(tolerance * len(words)) for _, words in notices]
+        self._allowed = _allowances(notices, tolerance)
         self._counts = [Counter(words) for _, words in notices]
         self._essential = [set(filter(_is_essential, words)) for _, words in notices]
         texts = [_spaced(words) for _, words in notices]
@@ -155,16 +167,22 @@ class Matcher:
         savings = zip(possible, self._savings(_spaced(words), possible))
         return sorted(savings, key=lambda entry: -entry[1] / self._most[entry[0]])
 
-    def findings(self, block: list[str]) -> Iterator[tuple[str, int, list[str], list[str]]]:
-        """Take out the best notice, then search what lies before it and what lies after it."""
+    def findings(
+        self, block: list[str], lead: Sequence[str] = ()
+    ) -> Iterator[tuple[str, int, list[str], list[str]]]:
+        """Take out the best notice, then search what lies before it and what lies after it.
+
+        The `lead` shows whether a notice at the block's start began earlier, or is denied.
+        """
         # The second half of a full block opens the next one, which sees how a notice there ends.
-        own = self._stride if len(block) == 2 * self._stride else len(block)
-        pending = [(0, len(block))]
+        own = len(lead) + (self._stride if len(block) == 2 * self._stride else len(block))
+        words = [*lead, *block]
+        pending = [(0, len(words))]
         while pending:
             start, end = pending.pop()
-            if start < min(end, own) and (best := self._best(block[start:end])):
+            if start < min(end, own) and (best := self._best(words[start:end])):
                 name, saved, wording = best
-                if start + wording.start < own:
+                if len(lead) <= start + wording.start < own:
                     yield name, saved, wording.missing, wording.added
                 pending += [(start, start + wording.start), (start + wording.end, end)]
 
@@ -180,10 +198,29 @@ class Matcher:
 
 
 def compare(template: list[str], words: list[str], allowed: int) -> Wording | None:
-    """How the words differ from the template, unless over `allowed` or decisive ones do."""
-    in_template, in_words, _ = SequenceMatcher(None, template, words, False).find_longest_match()
-    origin = max(in_words - in_template - allowed, 0)
-    nearby = words[origin : in_words - in_template + len(template) + allowed]
+    """How the words differ from the template, unless over `allowed` or decisive ones do.
+
+    The two are aligned on their longest common run. If that place is rejected, the words on either
+    side of the run are searched in turn, since a block can mention a licence more than once.
+    """
+    matcher, needed = SequenceMatcher(None, template, words, False), Counter(template)
+    pending = [(0, len(words))]
+    while pending:
+        start, end = pending.pop()
+        run = matcher.find_longest_match(blo=start, bhi=end)
+        if run.size and (needed - Counter(words[start:end])).total() <= allowed:
+            origin = max(run.b - run.a - allowed, start)
+            limit = min(run.b - run.a + len(template) + allowed, end)
+            if wording := _compare_at(template, words, origin, limit, allowed):
+                return wording
+            pending += [(run.b + run.size, end), (start, run.b)]
+    return None
+
+
+def _compare_at(
+    template: list[str], words: list[str], origin: int, limit: int, allowed: int
+) -> Wording | None:
+    nearby = words[origin:limit]
     runs = SequenceMatcher(None, template, nearby, False).get_matching_blocks()[:-1]
     if not runs:
         return None

@@ -82,6 +82,40 @@ def test_a_notice_is_found_although_its_template_saves_nothing(spark, larger_dir
     assert_every_licence_line_is_reported(spark, larger_dir)
 
 
+@pytest.mark.parametrize("tolerance, allowed", [(0.15, 14), (0.3, 29)])
+def test_added_words_within_the_tolerance_do_not_split_a_notice(spark, tolerance, allowed):
+    holder = (
+        "the University of California, Lawrence Berkeley National Laboratory, U.S. Dept. of Energy"
+    )
+    texts = [LONGEST["BSD-3-Clause"].replace("the copyright holder", holder)]
+    for added in (allowed, allowed + 1):
+        texts.append(LONGEST["BSD-3-Clause"].replace("holder", "holder" + " vu" * added))
+    scanned = scan_licenses(numbered(spark, texts), tolerance=tolerance)
+    assert tuples(scanned, "doc_id", "licenses") == [
+        (0, ["BSD-3-Clause"]),
+        (1, ["BSD-3-Clause"]),
+        (2, ["BSD-2-Clause"]),
+    ]
+
+
+def test_a_rejected_mention_does_not_hide_a_notice_beside_it(spark):
+    denied = "This is not released under the MIT License.{} Released under the MIT License."
+    older = (
+        "Licensed under the Apache Software License, Version 2.0.{} "
+        "Licensed under the Apache License, Version 1.1."
+    )
+    texts = [text.format(" vu" * gap) for text in (denied, older) for gap in (0, 8, 40)]
+    assert licenses(spark, texts) == [["MIT"]] * 3 + [["Apache-2.0"]] * 3
+
+
+def test_cutting_a_long_stretch_neither_doubles_a_notice_nor_drops_its_denial(spark):
+    notices = "Licensed under the Apache License, Version 2.0, not released under the MIT License."
+    texts = ["the " * offset + notices + " the" * 300 for offset in range(180, 200)]
+    scanned = scan_licenses(numbered(spark, texts))
+    found = [[(one.license, one.missing) for one in row.findings] for row in scanned.collect()]
+    assert found == [[("Apache-2.0", [])]] * len(texts)
+
+
 def test_odd_rows(spark):
     notice = "Released under the MIT License."
     rows = [*enumerate(ODD_TEXTS), (20, notice), (20, notice), (20, "none"), (None, notice)]
