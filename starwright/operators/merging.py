@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starwright.operators.joins import join_null_safe
+from starwright.operators.joins import join_null_safe, union_all
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
@@ -27,35 +27,41 @@ def upsert(
     key: Sequence[str],
     newest_by: Sequence[str] = (),
     on_update: Mapping[str, Column] | None = None,
+    *,
+    columns: Sequence[str] = (),
+    unique: bool = False,
 ) -> DataFrame:
-    """The stored rows after the batch has updated known keys and inserted new ones.
+    """The stored rows after the batch has updated known keys and inserted new ones, in key order.
 
     A batch row replaces every column, even with null. With `newest_by` it only replaces a stored
     row that is not newer, which makes the order and repetition of batches irrelevant. `on_update`
     gives constants, such as the run time, to set on updated rows but not on inserted ones.
-    """
-    names = stored.columns
-
-    def packed(rows: DataFrame, side: str) -> DataFrame:
-        keys = (F.col(name).alias(f"{side}_{name}") for name in key)
-        return rows.select(*keys, F.struct(*names).alias(side))
 
-    def version(side: str) -> Column:
-        return F.struct(*(f"{side}.{name}" for name in newest_by))
-
-    changes = latest_per_key(batch.select(*names), key, newest_by)
-    same_key = [F.col(f"old_{name}").eqNullSafe(F.col(f"new_{name}")) for name in key]
-    pairs = packed(stored, "old").join(packed(changes, "new"), same_key, "full")
+    A batch may bring only some `columns`, among them `key` and `newest_by`. In the others, updated
+    rows keep their values and inserted ones are null. `unique` declares that it repeats no key.
+    """
+    brought = columns or stored.columns
+    changes = batch.select(*brought)
+    if not unique:
+        changes = latest_per_key(changes, key, newest_by)
+    rows = union_all(
+        [stored.withColumn("_is_new", F.lit(False)), changes.withColumn("_is_new", F.lit(True))]
+    )
 
-    old, new = F.col("old"), F.col("new")
-    keeps_old = new.isNull()
+    # One shuffle by ranges both pairs and sorts the rows; a join would need a second one to sort.
+    is_new, change, same_key = F.col("_is_new"), F.col("_change"), Window.partitionBy(*key)
+    paired = rows.repartitionByRange(*key).withColumns(
+        {
+            "_change": F.first(F.when(is_new, F.struct(*brought)), ignorenulls=True).over(same_key),
+            "_is_insert": F.min(is_new).over(same_key),
+        }
+    )
+    is_updated = ~is_new & change.isNotNull()
     if newest_by:
-        keeps_old |= version("old") > version("new")
-    updated = new
-    for name, value in (on_update or {}).items():
-        updated = updated.withField(name, value)
-    row = F.when(old.isNull(), new).when(keeps_old, old).otherwise(updated)
-    return pairs.select(row.alias("row")).select("row.*")
+        is_updated &= F.struct(*newest_by) <= F.struct(*(f"_change.{name}" for name in newest_by))
+    values = {name: change[name] for name in brought} | dict(on_update or {})
+    updated = {name: F.when(is_updated, new).otherwise(F.col(name)) for name, new in values.items()}
+    return paired.where(~is_new | F.col("_is_insert")).withColumns(updated).select(*stored.columns)
 
 
 def new_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:

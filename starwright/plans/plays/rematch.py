@@ -35,18 +35,22 @@ class RematchingStar:
         logged = [name for name in SONGPLAYS.schema.names if name in events.columns]
         plays = feeds.user_plays(events).select(*dict.fromkeys([*feeds.EVENT_ORDER, *logged]))
         with Scratch(self.spark, "plays") as scratch:
-            numbered = number_rows(plays, "songplay_id", scratch, feeds.EVENT_ORDER)
-            matched = join_chain(numbered, self._recordings(1, "left", scratch))
-            self.songplays.replace(matched.withColumn("start_time", from_epoch_millis("ts")))
+            matched = join_chain(plays, self._recordings(1, "left", scratch))
+            # Numbering comes last, so that its sort is also the one that the table needs.
+            numbered = number_rows(matched, "songplay_id", scratch, feeds.EVENT_ORDER)
+            timed = numbered.withColumn("start_time", from_epoch_millis("ts"))
+            # Matched plays never change, so in files of their own no delivery has to rewrite them.
+            apart = timed.where("song_id IS NOT NULL").union(timed.where("song_id IS NULL"))
+            self.songplays.replace(apart, arranged=True)
 
     def add_delivery(self, catalog: DataFrame, number: int) -> None:
         """Merge a delivery and fill in the plays that match only now; safe to repeat."""
         self.dimensions.add_catalog(catalog)
         unmatched = self.songplays.read().where("song_id IS NULL")
-        unmatched = unmatched.drop("song_id", "artist_id", "matched_in")
+        unmatched = unmatched.select(*SONGPLAYS.key, *facts.RECORDING)
         with Scratch(self.spark, "recordings") as scratch:
             found = join_chain(unmatched, self._recordings(number, "inner", scratch))
-            self.songplays.upsert(found)
+            self.songplays.upsert(found, columns=found.drop(*facts.RECORDING).columns)
 
     def read(self) -> DataFrame:
         """The stored plays."""

@@ -94,10 +94,13 @@ class Table:
         else:
             self._leave_note()
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows; adding them again stores them again."""
+    def append(self, rows: DataFrame, arranged: bool = False) -> None:
+        """Add rows; adding them again stores them again.
+
+        Rows that come `arranged` for the table's layout are written as they are, without a shuffle.
+        """
         self._require_same_columns()
-        self._write(rows, "append")
+        self._write(rows, "append", arranged)
 
     def append_delivery(self, rows: DataFrame, delivery: str) -> None:
         """Add all of `rows`, unless a delivery of that name was added before.
@@ -170,10 +173,11 @@ class Table:
         if stored and stored.schema != self.spec.schema:
             raise ValueError(f"{self.path} was stored with other columns: {stored.schema.toDDL()}")
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, arranged: bool = False, **options: str) -> None:
         if mode == "overwrite":
             claim_for_overwrite(self.spark, self.path)
-        writer = self._arranged(rows.to(self.spec.schema)).write.mode(mode).options(**options)
+        rows = rows.to(self.spec.schema)
+        writer = (rows if arranged else self._arranged(rows)).write.mode(mode).options(**options)
         # By default all writes stage their files in one folder, and this one's commit would also
         # publish whatever a killed job had finished there.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))

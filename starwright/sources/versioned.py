@@ -10,7 +10,7 @@ lists the others, which stay where they are.
 
 import json
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -91,24 +91,41 @@ class VersionedTable:
         version.create()
         self._retire_behind(folder)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows`, which may be computed from this table, its current version."""
-        self._add_version(rows, shared={})
+    def replace(self, rows: DataFrame, arranged: bool = False) -> None:
+        """Make `rows`, which may be computed from this table, its current version.
 
-    def upsert(self, rows: DataFrame, on_update: Mapping[str, Column] | None = None) -> None:
-        """Update or insert by the spec's key; its `newest_by` columns decide between two rows."""
+        Rows that come `arranged` in long runs of ascending keys are not sorted again.
+        """
+        self._add_version(rows, {}, arranged)
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        on_update: Mapping[str, Column] | None = None,
+        columns: Sequence[str] = (),
+    ) -> None:
+        """Update or insert by the spec's key; its `newest_by` columns decide between two rows.
+
+        The rows may bring only some `columns`, among them the key and `newest_by`. In the others,
+        updated rows keep their values and inserted ones are null.
+        """
         spec = self.spec
         if not spec.key:
             raise ValueError(f"Table {spec.name} declares no key to merge by")
-        batch = latest_per_key(rows.to(spec.schema), spec.key, spec.newest_by)
+        brought = rows.to(spec.schema).select(*(columns or spec.schema.names))
+        batch = latest_per_key(brought, spec.key, spec.newest_by)
         if not (files := self._files()):
             self.replace(batch)
             return
         with Scratch(self.spark, "changes") as scratch:
             batch = scratch.materialize(batch)
             touched = self._files_to_rewrite(files, batch)
-            merged = upsert(self._read_files(touched), batch, spec.key, spec.newest_by, on_update)
-            self._add_version(merged, {name: files[name] for name in files.keys() - touched})
+            stored = self._read_files(touched)
+            merged = upsert(
+                stored, batch, spec.key, spec.newest_by, on_update, columns=columns, unique=True
+            )
+            shared = {name: files[name] for name in files.keys() - touched}
+            self._add_version(merged, shared, arranged=not spec.sort_by)
 
     def outdated_versions(self) -> list[str]:
         """The paths of the earlier versions that the current one does not use, for retention."""
@@ -139,11 +156,11 @@ class VersionedTable:
         small = {path for path, size in files.items() if size < _SMALL_FILE_BYTES}
         return touched | small if len(small) > _MAX_SMALL_FILES else touched
 
-    def _add_version(self, rows: DataFrame, shared: dict[str, int]) -> None:
+    def _add_version(self, rows: DataFrame, shared: dict[str, int], arranged: bool) -> None:
         folder, version = self._next_version()
         if shared:
             filesystem.write_note(self.spark, f"{version.path}/{_SHARED_NOTE}", json.dumps(shared))
-        version.append(rows)
+        version.append(rows, arranged)
         self._retire_behind(folder)
 
     def _next_version(self) -> tuple[filesystem.OwnFolder, Table]:

@@ -3,7 +3,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starwright.operators.merging import latest_per_key, new_rows, upsert
-from tests.support.frames import frame, tuples
+from tests.support.frames import final_plan, frame, tuples
 
 COLUMNS = "id int, at int, name string"
 
@@ -43,3 +43,19 @@ def test_known_keys_are_skipped_even_when_null(spark):
     stored = frame(spark, COLUMNS, [(1, 0, "a"), (None, 0, "b")])
     batch = frame(spark, COLUMNS, [(1, 1, "c"), (None, 1, "d"), (2, 1, "e")])
     assert tuples(new_rows(stored, batch, ["id"])) == [(2, 1, "e")]
+
+
+def test_a_batch_of_some_columns_leaves_the_others(spark):
+    stored = frame(spark, COLUMNS, [(1, 5, "a"), (1, 6, "twin"), (2, 5, "b"), (None, 5, "c")])
+    batch = frame(spark, "id int, at int", [(1, None), (3, 7), (3, 8), (None, 9)])
+    merged = upsert(stored, batch, ["id"], columns=["id", "at"])
+    updated = [(None, 9, "c"), (1, None, "a"), (1, None, "twin")]
+    assert tuples(merged) == [*updated, (2, 5, "b"), (3, 8, None)]
+
+
+def test_one_shuffle_both_merges_and_sorts(spark):
+    stored = spark.range(0, 200, 2, 3).selectExpr("198 - id AS id", "'old' AS name")
+    batch = spark.range(0, 200, 3, 3).selectExpr("id", "'new' AS name")
+    merged = upsert(stored, batch, ["id"], unique=True)
+    assert final_plan(merged).count("Exchange") == 1
+    assert merged.collect() == sorted((dict(tuples(stored)) | dict(tuples(batch))).items())

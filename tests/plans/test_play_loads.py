@@ -176,6 +176,24 @@ def test_a_later_delivery_identifies_only_unmatched_plays(spark, warehouse):
         assert stored == [(1, "S5", 1), (2, "S6", 2), (3, None, None)]
 
 
+def test_a_delivery_does_not_rewrite_the_plays_matched_at_first(spark, warehouse):
+    def catalog(title):
+        artist = {"artist_id": "A", "artist_name": "Ann", "duration": 1.0}
+        song = dict.fromkeys(("track_id", "song_id", "title"), title)
+        return source(spark, "song_catalog", song | artist)
+
+    titles = ["Old", "New", "Never"] * 2
+    play = {"page": "NextSong", "user_id": "1", "artist": "Ann", "length": 1.0, "location": "Rome"}
+    plays = (play | {"ts": ts, "song": song} for ts, song in enumerate(titles))
+    star = RematchingStar(spark, warehouse)
+    star.first_load(source(spark, "play_log", *plays), catalog("Old"))
+    star.add_delivery(catalog("New"), 2)
+    rewritten = stored_files(f"{star.songplays.path}/v0000000002", "songplay_id")
+    assert [number for rows in rewritten for (number,) in rows] == [2, 3, 5, 6]
+    expected = [(at, song, "Rome") for at, song in enumerate(["Old", "New", None] * 2, 1)]
+    assert tuples(star.read(), "songplay_id", "song_id", "location") == expected
+
+
 def test_the_extract_is_fully_quoted_and_replaces_an_older_one(spark, daily_files, warehouse):
     extract.consolidate_daily_files(spark, daily_files, warehouse)
     listens = extract.consolidate_daily_files(spark, daily_files, warehouse)
