@@ -6,8 +6,10 @@ sample of English; a treebank in the same format gives a better one. A tag depen
 outside its text, so tagging is one pass without a shuffle.
 """
 
+from collections import defaultdict
 from dataclasses import dataclass
 from importlib.resources import files
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
@@ -15,7 +17,9 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, LongType, MapType
 
+from starwright.operators.constants import constant_array, look_up
 from starwright.plans.texts.counting import PROPER_NOUN_TAGS
 
 # English closed-class words by Penn Treebank tag.
@@ -39,10 +43,20 @@ _LEXICON = {word: tag for tag, words in FUNCTION_WORDS.items() for word in words
 _WORD = r"\p{L}+"
 # Only so many of the commonest clues get weights, which bounds the model whatever it learns from.
 _MAX_CLUES = 2**15
+# More lookups than these in one step are too long for the JVM to optimise.
+_LOOKUPS_PER_STEP = 4
+_WEIGHTS = ArrayType(DoubleType(), containsNull=False)
+_WEIGHTS_BY_CODE = MapType(LongType(), _WEIGHTS, valueContainsNull=False)
 
 
 def words_in_context(texts: DataFrame, *keep: str, column: str = "text") -> DataFrame:
     """Every run of letters as `position` (from 1) and `word`, with the `clues` to its tag."""
+    clues = F.array(*(F.concat_ws("|", *parts) for parts in _clues())).alias("clues")
+    return _described_words(texts, *keep, column=column).select(*keep, "position", "word", clues)
+
+
+def _described_words(texts: DataFrame, *keep: str, column: str) -> DataFrame:
+    """Every word with the columns that its clues are made of."""
     split = texts.select(
         *keep,
         F.regexp_extract_all(column, F.lit(_WORD), 0).alias("_words"),
@@ -65,7 +79,15 @@ def words_in_context(texts: DataFrame, *keep: str, column: str = "text") -> Data
     described = beside.withColumns(
         {f"{name}_lowered": F.lower(name) for name in ("word", "before", "after")}
     ).withColumns({f"{name}_kind": _kind(name) for name in ("word", "before", "after")})
-    return described.select(*keep, "position", "word", _clues().alias("clues"))
+    return described.drop("earlier", "gap", "later_gap", "later", "after")
+
+
+def _fenced(rows: DataFrame) -> DataFrame:
+    """The same rows, as a step that Spark merges neither with the next one nor into a filter.
+
+    Merged, the steps of tagging are too long for the JVM to compile, and run several times slower.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))
 
 
 def _neighbour(gap: str, word: str) -> Column:
@@ -88,12 +110,14 @@ def _kind(name: str) -> Column:
     return (
         F.when(lowered.isin(*_LEXICON), classes[lowered])
         .when(F.contains(F.lit(".'0,"), token), token)
-        .when(F.ascii(token) == F.ascii(lowered), "small")
+        .when((token == lowered) | (F.ascii(token) == F.ascii(lowered)), "small")
         .otherwise("capital")
     )
 
 
-def _clues() -> Column:
+def _clues() -> list[list[Column]]:
+    """The parts of each clue to a word's tag, of which the first is the clue's number."""
+
     def ending(name: str, letters: int) -> Column:
         return F.right(f"{name}_lowered", F.lit(letters))
 
@@ -117,8 +141,12 @@ def _clues() -> Column:
         [own, ending("word", 1), F.col("before_kind")],
         [own, ending("word", 1), ending("before", 1)],
     ]
-    numbered = enumerate(of_word + of_context)
-    return F.array(*(F.concat_ws("|", F.lit(str(number)), *parts) for number, parts in numbered))
+    return [[F.lit(str(number)), *parts] for number, parts in enumerate(of_word + of_context)]
+
+
+def _code(clue: Column) -> Column:
+    """The 64-bit hash of a written clue, which equals that of its separate parts."""
+    return F.xxhash64(F.split(clue, r"\|"))
 
 
 def tagged_words(sentences: DataFrame, *keep: str, column: str = "text") -> DataFrame:
@@ -166,13 +194,52 @@ class Tagger:
 
     def tag_words(self, words: DataFrame) -> DataFrame:
         """Words in context with their likeliest `tag` in place of their clues."""
-        tags = F.lit(list(self.model.stages[0].labels))
-        tag = tags[F.col("prediction").cast("int")].alias("tag")
-        return self.model.transform(words).select(*words.drop("clues").columns, tag)
+        codes = [_code(F.get("clues", number)) for number in range(len(_clues()))]
+        return self._tagged(words, words.drop("clues").columns, codes)
 
     def tag_texts(self, texts: DataFrame, *keep: str, column: str = "text") -> DataFrame:
-        """Every word of every text as the `keep` columns, `position`, `word` and `tag`."""
-        return self.tag_words(words_in_context(texts, *keep, column=column))
+        """Every word of every text as the `keep` columns, `position`, `word` and `tag`.
+
+        A filter on the result runs after tagging, so filter the texts where that is possible.
+        """
+        words = _described_words(texts, *keep, column=column)
+        codes = [F.xxhash64(*parts) for parts in _clues()]
+        return self._tagged(words, [*keep, "position", "word"], codes)
+
+    def _tagged(self, words: DataFrame, keep: list[str], codes: list[Column]) -> DataFrame:
+        """The predictions of `model.transform`, without its texts and vector for every word."""
+        spark = words.sparkSession
+        intercepts, known = self._weights(spark)
+        zeros = constant_array(spark, [0.0] * len(intercepts), _WEIGHTS)
+        names = {number: f"_weights_{number}" for number in sorted(known)}
+
+        def weights(number: int) -> Column:
+            found = look_up(spark, F.col("_codes")[number], known[number], _WEIGHTS_BY_CODE)
+            # The empty array is never reached; it lets Spark leave out its tests for null.
+            return F.coalesce(found, zeros, F.array())
+
+        rows = _fenced(words.select(*keep, F.array(*codes).alias("_codes")))
+        for step in batched(names, _LOOKUPS_PER_STEP):
+            rows = _fenced(rows.withColumns({names[number]: weights(number) for number in step}))
+        scores = [
+            F.expr(" + ".join(f"{name}[{label}]" for name in names.values())) + intercept
+            for label, intercept in enumerate(intercepts)
+        ]
+        best = F.array_position(F.array(*scores), F.greatest(*scores)).cast("int")
+        tag = F.element_at(F.lit(list(self.model.stages[0].labels)), best)
+        return _fenced(rows.select(*keep, tag.alias("tag")))
+
+    def _weights(self, spark: SparkSession) -> tuple[list[float], dict[int, dict[int, list]]]:
+        """Each tag's intercept, and what a clue adds to each, by the clue's number and code."""
+        _, vectorizer, regression = self.model.stages
+        clues, matrix = vectorizer.vocabulary, regression.coefficientMatrix.toArray()
+        codes = spark.createDataFrame(pa.table({"clue": clues})).select(_code(F.col("clue")))
+        # With only two tags, Spark scores the second against a zero for the first.
+        first = [0.0] * (regression.numClasses - len(matrix))
+        known = defaultdict(dict)
+        for clue, (code,), added in zip(clues, codes.collect(), matrix.T.tolist()):
+            known[int(clue.partition("|")[0])][code] = first + added
+        return first + regression.interceptVector.toArray().tolist(), known
 
 
 def count_proper_nouns(
@@ -180,7 +247,5 @@ def count_proper_nouns(
 ) -> DataFrame:
     """Tag all words, by default as English, and count the proper nouns per `word` and `tag`."""
     tagged = (tagger or Tagger.for_english(texts.sparkSession)).tag_texts(texts, column=column)
-    # Filtering inside an array keeps Spark from running the model again for the filter.
-    names = F.filter(F.array("tag"), lambda tag: tag.isin(*PROPER_NOUN_TAGS))
-    found = tagged.select("word", F.explode(names).alias("tag"))
+    found = tagged.where(F.col("tag").isin(*PROPER_NOUN_TAGS))
     return found.groupBy("word", "tag").agg(F.count("*").alias("occurrences"))

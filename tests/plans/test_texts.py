@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from starwright.operators.extension import python_function
 from starwright.plans.texts import counting, queries, tagging
 from starwright.plans.texts.tagging import Tagger
-from tests.support.frames import frame, tuples
+from tests.support.frames import final_plan, frame, tuples
 
 SENTENCE_PATTERNS = (
     "NNP VBD DT JJ NN",
@@ -92,6 +92,13 @@ def test_on_held_out_english_the_model_beats_the_capitalisation_rule(spark, engl
     assert tags == names | {("bill", "NN"), ("apple", "NN")}
 
 
+def test_names_are_counted_without_a_vector_for_every_word(spark, english):
+    texts = frame(spark, "text string", [("She met Ann.",)]).repartition(2)
+    names = tagging.count_proper_nouns(texts, tagger=english)
+    assert not re.search("UDF|concat_ws", final_plan(names))
+    assert tuples(names) == [("Ann", "NNP", 1)]
+
+
 def test_function_words_keep_their_tags_among_unknown_words(spark, sample_dir):
     counts = Counter(tuples(queries.word_tags(spark, sample_dir), "word", "tag"))
     sure = {"the": "DT", "of": "IN", "and": "CC", "it": "PRP", "is": "VBZ", "was": "VBD"}
