@@ -99,6 +99,22 @@ def test_names_are_counted_without_a_vector_for_every_word(spark, english):
     assert tuples(names) == [("Ann", "NNP", 1)]
 
 
+@pytest.mark.parametrize("two_tags", [False, True])
+def test_words_get_the_models_own_predictions_without_its_vectors(spark, english, two_tags):
+    sentences = spark.read.text(str(Path(__file__).with_name("held_out_english.txt"))).toDF("text")
+    examples = tagging.tagged_words(sentences).selectExpr("clues", "if(tag = 'NNP', tag, 'NN') tag")
+    tagger = Tagger.train(examples) if two_tags else english
+    # This jumble of scripts and marks is made up for the test.
+    jumble = frame(spark, "text string", [("İt's 3 ǅa|b, THE Straße; Σας\n東京 𝒜x’ of",)])
+    texts = sentences.selectExpr("regexp_replace(text, '/[A-Z$]+', '') AS text").union(jumble)
+
+    predicted = tagger.model.transform(tagging.words_in_context(texts, "text"))
+    expected = tuples(predicted, "text", "position", "word", "prediction")
+    labels, tagged = tagger.model.stages[0].labels, tagger.tag_texts(texts, "text")
+    assert tuples(tagged) == [(*word, labels[int(label)]) for *word, label in expected]
+    assert not re.search("UDF|concat_ws", final_plan(tagged))
+
+
 def test_function_words_keep_their_tags_among_unknown_words(spark, sample_dir):
     counts = Counter(tuples(queries.word_tags(spark, sample_dir), "word", "tag"))
     sure = {"the": "DT", "of": "IN", "and": "CC", "it": "PRP", "is": "VBZ", "was": "VBD"}
