@@ -25,6 +25,8 @@ PLAY_DETAILS = """
 """
 # The log's columns that tell which recording was played.
 RECORDING = ("song", "artist", "length")
+# The details that make up most of a play's bytes, although few values are common.
+LONG_DETAILS = ("location", "user_agent")
 
 _DETAILS = ("user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent")
 _NAMES = ("song", "artist")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.dates import WeekdayNumbering, from_epoch_millis
+from starwright.operators.abbreviations import Abbreviations
 from starwright.operators.calendars import TIME_COLUMNS, time_dimension
 from starwright.operators.numbering import number_rows
 from starwright.plans.plays import dimensions, facts, feeds
@@ -66,6 +67,8 @@ class UpsertStar:
     def add_events(self, events: DataFrame) -> None:
         """Append the batch's plays, numbered on from the stored ones, and update users and time."""
         batch = feeds.user_plays(events).drop("auth", "method", "page", "registration", "status")
+        details = Abbreviations.of(batch, *facts.LONG_DETAILS)
+        batch = details.shorten(batch)
         recordings = facts.recordings(self.songs.read(), self.artists.read())
         first_id = self._last_songplay_id() + 1
         with Scratch(self.spark, "plays") as scratch:
@@ -79,7 +82,7 @@ class UpsertStar:
                 self.spark, partial(self.users.upsert, plays), partial(self.add_times, plays)
             )
             # The one step that must not be repeated comes last, so a stopped batch can be retried.
-            self.songplays.append(facts.identified_plays(plays, known))
+            self.songplays.append(details.restore(facts.identified_plays(plays, known)))
 
     def add_times(
         self, plays: DataFrame, weekdays: WeekdayNumbering = WeekdayNumbering.MONDAY_0
