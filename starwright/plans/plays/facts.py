@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starwright.functions.dates import MILLIS_PER_SECOND, from_epoch_millis
 from starwright.functions.keys import md5_key
 from starwright.functions.numbers import nearest_whole
+from starwright.operators.abbreviations import Abbreviations
 from starwright.operators.joins import as_lookup
 from starwright.operators.merging import latest_per_key
 from starwright.operators.skew import Link, join_chain
@@ -31,6 +32,7 @@ LONG_DETAILS = ("location", "user_agent")
 _DETAILS = ("user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent")
 _NAMES = ("song", "artist")
 _IDS = ("song_id", "artist_id")
+_UNABBREVIATED = Abbreviations({})
 
 
 def recordings(songs: DataFrame, artists: DataFrame) -> DataFrame:
@@ -48,12 +50,16 @@ def identified_plays(user_plays: DataFrame, known_recordings: DataFrame) -> Data
     return matched.withColumn("start_time", from_epoch_millis("ts")).drop(*RECORDING)
 
 
-def distinct_matched_plays(staged_events: DataFrame, catalog: DataFrame) -> DataFrame:
+def distinct_matched_plays(
+    staged_events: DataFrame, catalog: DataFrame, details: Abbreviations = _UNABBREVIATED
+) -> DataFrame:
     """Each distinct pairing of a play with a catalogue row of the same title and artist.
 
-    The events are typed already: `ts` is a timestamp and `user_id` a number.
+    The events are typed already: `ts` is a timestamp and `user_id` a number. `details` shortens
+    the plays while they are joined.
     """
-    pairs = join_chain(plays(staged_events), Link(as_lookup(_by_name(catalog).distinct()), _NAMES))
+    candidates = Link(as_lookup(_by_name(catalog).distinct()), _NAMES)
+    pairs = details.restore(join_chain(details.shorten(plays(staged_events)), candidates))
     return pairs.select(F.col("ts").alias("start_time"), *_DETAILS).distinct()
 
 

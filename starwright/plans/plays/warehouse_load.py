@@ -6,6 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.functions.dates import from_epoch_millis
+from starwright.operators.abbreviations import Abbreviations
 from starwright.operators.numbering import number_rows
 from starwright.plans.plays import dimensions, facts, feeds, staged_star
 from starwright.runtime.parallel import run_together
@@ -78,7 +79,9 @@ def load_warehouse_star(
     staged = star["staging_events"].read(), star["staging_songs"].read()
 
     def fill_fact_and_time() -> None:
-        plays = facts.distinct_matched_plays(*staged)
+        staged_events, staged_songs = staged
+        details = Abbreviations.of(staged_events, *facts.LONG_DETAILS)
+        plays = facts.distinct_matched_plays(staged_events, staged_songs, details)
         with Scratch(spark, "songplays") as scratch:
             star.append(songplays=number_rows(plays, "songplay_id", scratch, start=0))
         star.append(time=staged_star.play_times(star["songplays"].read()))
