@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starwright.operators.abbreviations import Abbreviations
 from starwright.operators.checks import check_row_counts, enforce
 from starwright.plans.plays import dimensions, facts, feeds, staged_star
 from starwright.runtime.parallel import run_together
@@ -35,7 +36,8 @@ def _fill(star: Warehouse, load_dimensions: Callable[..., None]) -> None:
     events, catalog = star["staging_events"].read(), star["staging_songs"].read()
 
     def fill_fact_and_time() -> None:
-        star.append(songplays=facts.hashed_plays(events, catalog))
+        details = Abbreviations.of(events, *facts.LONG_DETAILS)
+        star.append(songplays=details.restore(facts.hashed_plays(details.shorten(events), catalog)))
         load_dimensions(time=staged_star.play_times(star["songplays"].read()))
 
     fill_entities = partial(load_dimensions, **_entities(events, catalog))

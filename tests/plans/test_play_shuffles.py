@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starwright.plans.plays import facts
+from starwright.plans.plays.scheduled_load import load_scheduled_star
 from starwright.plans.plays.upsert_load import load_upsert_star
 from starwright.plans.plays.warehouse_load import load_warehouse_star
 from tests.support.frames import tuples, write_json_lines
@@ -12,6 +13,7 @@ from tests.support.play_files import event, track
 LOADS = [
     load_upsert_star,
     load_warehouse_star,
+    load_scheduled_star,
 ]
 
 
