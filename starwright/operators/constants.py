@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, LongType, MapType, StringType, StructType
 
 _KEYS_PER_MAP = 4
+_SLOTS_PER_HASH = 4
 
 
 def constant_array(spark: SparkSession, values: list, data_type: ArrayType) -> Column:
@@ -28,3 +29,21 @@ def look_up(spark: SparkSession, key: Column, known: Mapping, data_type: MapType
         maps[(crc32(name.encode()) if is_text else name) % len(maps)].append((name, value))
     place = F.pmod(F.crc32(key.cast("binary")) if is_text else key, F.lit(len(maps)))
     return constant_array(spark, maps, ArrayType(data_type, False))[place.cast("int")][key]
+
+
+def look_up_hash(spark: SparkSession, code: Column, known: Mapping, value_type: DataType) -> Column:
+    """Like `look_up`, but faster, for a column of evenly spread 64-bit hashes.
+
+    Each hash lies in the first free slot from the one that its lowest bits name.
+    """
+    mask = 2 ** (len(known) * _SLOTS_PER_HASH).bit_length() - 1
+    taken, slot, reach = {}, -1, 1
+    for key in sorted(known, key=lambda key: key & mask):
+        slot = max(slot + 1, key & mask)
+        taken[slot], reach = key, max(reach, slot - (key & mask) + 1)
+    slots = [taken.get(slot) for slot in range(mask + reach)]
+    keys = constant_array(spark, slots, ArrayType(LongType()))
+    values = constant_array(spark, [known.get(key) for key in slots], ArrayType(value_type))
+    home = code.bitwiseAND(mask).cast("int")
+    places = [home + step for step in range(reach)]
+    return values[F.coalesce(*(F.when(keys[place] == code, place) for place in places))]

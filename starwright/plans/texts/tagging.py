@@ -17,9 +17,9 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, MapType
+from pyspark.sql.types import ArrayType, DoubleType, MapType, StringType
 
-from starwright.operators.constants import constant_array, look_up
+from starwright.operators.constants import constant_array, look_up, look_up_hash
 from starwright.plans.texts.counting import PROPER_NOUN_TAGS
 
 # English closed-class words by Penn Treebank tag.
@@ -43,15 +43,36 @@ _LEXICON = {word: tag for tag, words in FUNCTION_WORDS.items() for word in words
 _WORD = r"\p{L}+"
 # Only so many of the commonest clues get weights, which bounds the model whatever it learns from.
 _MAX_CLUES = 2**15
-# More lookups than these in one step are too long for the JVM to optimise.
-_LOOKUPS_PER_STEP = 4
+# The columns that each clue is made of. A model knows a clue by its place in this list.
+_CLUES = (
+    ("word",),
+    ("_word_lowered",),
+    ("_word_kind",),
+    ("_own",),
+    ("_word_kind", "_word_end_1"),
+    ("_word_kind", "_word_end_2"),
+    ("_word_kind", "_word_end_3"),
+    ("_word_end_2",),
+    ("_own", "_word_end_1"),
+    ("_before_lowered",),
+    ("_after_lowered",),
+    ("_own", "_before_kind"),
+    ("_own", "_after_kind"),
+    ("_own", "_after_end_2"),
+    ("_own", "_word_end_1", "_before_kind"),
+    ("_own", "_word_end_1", "_before_end_1"),
+)
+# Each clue of a chain implies all that follow it, so their weights can be added up beforehand.
+_CHAINS = ((0, 1), (9,), (6, 5, 7), (10,), (15, 8, 4, 2), (12,), (14, 11, 3), (13,))
+# More chains than these in one step are too long for the JVM to optimise.
+_CHAINS_PER_STEP = 2
 _WEIGHTS = ArrayType(DoubleType(), containsNull=False)
-_WEIGHTS_BY_CODE = MapType(LongType(), _WEIGHTS, valueContainsNull=False)
 
 
 def words_in_context(texts: DataFrame, *keep: str, column: str = "text") -> DataFrame:
     """Every run of letters as `position` (from 1) and `word`, with the `clues` to its tag."""
-    clues = F.array(*(F.concat_ws("|", *parts) for parts in _clues())).alias("clues")
+    written = (F.concat_ws("|", F.lit(str(number)), *parts) for number, parts in enumerate(_CLUES))
+    clues = F.array(*written).alias("clues")
     return _described_words(texts, *keep, column=column).select(*keep, "position", "word", clues)
 
 
@@ -75,19 +96,27 @@ def _described_words(texts: DataFrame, *keep: str, column: str) -> DataFrame:
     )
     beside = tokens.withColumns(
         {"before": _neighbour("gap", "earlier"), "after": _neighbour("later_gap", "later")}
-    )
-    described = beside.withColumns(
-        {f"{name}_lowered": F.lower(name) for name in ("word", "before", "after")}
-    ).withColumns({f"{name}_kind": _kind(name) for name in ("word", "before", "after")})
-    return described.drop("earlier", "gap", "later_gap", "later", "after")
+    ).drop("earlier", "gap", "later_gap", "later")
+    places = ("word", "before", "after")
+    lowered = _fenced(beside).withColumns({f"_{name}_lowered": F.lower(name) for name in places})
+    kinds = {f"_{name}_kind": _kind(texts.sparkSession, name) for name in places}
+    endings = {
+        f"_{name}_end_{letters}": F.substring(f"_{name}_lowered", -letters, letters)
+        for name, letters in (("word", 1), ("word", 2), ("word", 3), ("before", 1), ("after", 2))
+    }
+    # At the start of a sentence a capital says little, so the two cases are kept apart.
+    kind = F.col("_word_kind")
+    own = F.when(F.col("before") == ".", F.concat(kind, F.lit(" first"))).otherwise(kind)
+    described = _fenced(_fenced(lowered).withColumns(kinds)).withColumns({**endings, "_own": own})
+    return _fenced(described.drop("before", "after"))
 
 
 def _fenced(rows: DataFrame) -> DataFrame:
-    """The same rows, as a step that Spark merges neither with the next one nor into a filter.
+    """The same rows, as a step that Spark does not merge with the next one.
 
     Merged, the steps of tagging are too long for the JVM to compile, and run several times slower.
     """
-    return rows.select(F.inline(F.array(F.struct("*"))))
+    return rows.select("*", F.explode(F.lit([0])).alias("_once")).drop("_once")
 
 
 def _neighbour(gap: str, word: str) -> Column:
@@ -103,50 +132,34 @@ def _neighbour(gap: str, word: str) -> Column:
     )
 
 
-def _kind(name: str) -> Column:
+def _kind(spark: SparkSession, name: str) -> Column:
     """A function word's class, a mark itself, or the case of any other word."""
-    token, lowered = F.col(name), F.col(f"{name}_lowered")
-    classes = F.map_from_arrays(F.lit(list(_LEXICON)), F.lit(list(_LEXICON.values())))
+    token, lowered = F.col(name), F.col(f"_{name}_lowered")
+    function_class = look_up(spark, lowered, _LEXICON, MapType(StringType(), StringType()))
     return (
-        F.when(lowered.isin(*_LEXICON), classes[lowered])
+        F.when(lowered.isin(*_LEXICON), function_class)
         .when(F.contains(F.lit(".'0,"), token), token)
         .when((token == lowered) | (F.ascii(token) == F.ascii(lowered)), "small")
         .otherwise("capital")
     )
 
 
-def _clues() -> list[list[Column]]:
-    """The parts of each clue to a word's tag, of which the first is the clue's number."""
+def _parts(clue: Column, number: int) -> dict[str, Column]:
+    """The columns that a written clue was made of."""
+    pieces = F.split(clue, r"\|")
+    return {name: F.get(pieces, place) for place, name in enumerate(_CLUES[number], 1)}
 
-    def ending(name: str, letters: int) -> Column:
-        return F.right(f"{name}_lowered", F.lit(letters))
 
-    # At the start of a sentence a capital says little, so the two cases are kept apart.
-    own = F.concat("word_kind", F.when(F.col("before") == ".", " first").otherwise(""))
-    of_word = [
-        [F.col("word")],
-        [F.col("word_lowered")],
-        [F.col("word_kind")],
-        [own],
-        *([F.col("word_kind"), ending("word", letters)] for letters in (1, 2, 3)),
-        [ending("word", 2)],
-        [own, ending("word", 1)],
-    ]
-    of_context = [
-        [F.col("before_lowered")],
-        [F.col("after_lowered")],
-        [own, F.col("before_kind")],
-        [own, F.col("after_kind")],
-        [own, ending("after", 2)],
-        [own, ending("word", 1), F.col("before_kind")],
-        [own, ending("word", 1), ending("before", 1)],
-    ]
-    return [[F.lit(str(number)), *parts] for number, parts in enumerate(of_word + of_context)]
-
-
-def _code(clue: Column) -> Column:
-    """The 64-bit hash of a written clue, which equals that of its separate parts."""
-    return F.xxhash64(F.split(clue, r"\|"))
+def _implied_codes(clue: Column, chain: tuple[int, ...]) -> Column:
+    """The 64-bit hashes of all clues of a chain, from the written first one."""
+    parts = _parts(clue, chain[0])
+    if "word" in parts:
+        parts["_word_lowered"] = F.lower(parts["word"])
+    if "_word_end_3" in parts:
+        parts["_word_end_2"] = F.substring(parts["_word_end_3"], -2, 2)
+    if "_own" in parts:
+        parts["_word_kind"] = F.substring_index(parts["_own"], " ", 1)
+    return F.array(*(F.xxhash64(*(parts[name] for name in _CLUES[number])) for number in chain))
 
 
 def tagged_words(sentences: DataFrame, *keep: str, column: str = "text") -> DataFrame:
@@ -194,16 +207,17 @@ class Tagger:
 
     def tag_words(self, words: DataFrame) -> DataFrame:
         """Words in context with their likeliest `tag` in place of their clues."""
-        codes = [_code(F.get("clues", number)) for number in range(len(_clues()))]
+        clues = (_parts(F.get("clues", number), number) for number in range(len(_CLUES)))
+        codes = [F.xxhash64(*parts.values()) for parts in clues]
         return self._tagged(words, words.drop("clues").columns, codes)
 
     def tag_texts(self, texts: DataFrame, *keep: str, column: str = "text") -> DataFrame:
         """Every word of every text as the `keep` columns, `position`, `word` and `tag`.
 
-        A filter on the result runs after tagging, so filter the texts where that is possible.
+        Words that a filter on the other columns rules out are not tagged, but remain as context.
         """
         words = _described_words(texts, *keep, column=column)
-        codes = [F.xxhash64(*parts) for parts in _clues()]
+        codes = [F.xxhash64(*parts) for parts in _CLUES]
         return self._tagged(words, [*keep, "position", "word"], codes)
 
     def _tagged(self, words: DataFrame, keep: list[str], codes: list[Column]) -> DataFrame:
@@ -211,34 +225,48 @@ class Tagger:
         spark = words.sparkSession
         intercepts, known = self._weights(spark)
         zeros = constant_array(spark, [0.0] * len(intercepts), _WEIGHTS)
-        names = {number: f"_weights_{number}" for number in sorted(known)}
+        names = {chain: f"_weights_{chain[0]}" for chain in _CHAINS}
 
-        def weights(number: int) -> Column:
-            found = look_up(spark, F.col("_codes")[number], known[number], _WEIGHTS_BY_CODE)
+        def weights(chain: tuple[int, ...]) -> Column:
+            found = (
+                look_up_hash(spark, F.col(f"_code_{number}"), known[number], _WEIGHTS)
+                for number in chain
+            )
             # The empty array is never reached; it lets Spark leave out its tests for null.
-            return F.coalesce(found, zeros, F.array())
+            return F.coalesce(*found, zeros, F.array())
 
-        rows = _fenced(words.select(*keep, F.array(*codes).alias("_codes")))
-        for step in batched(names, _LOOKUPS_PER_STEP):
-            rows = _fenced(rows.withColumns({names[number]: weights(number) for number in step}))
+        coded = (code.alias(f"_code_{number}") for number, code in enumerate(codes))
+        rows = _fenced(words.select(*keep, *coded))
+        for step in batched(_CHAINS, _CHAINS_PER_STEP):
+            rows = _fenced(rows.withColumns({names[chain]: weights(chain) for chain in step}))
         scores = [
             F.expr(" + ".join(f"{name}[{label}]" for name in names.values())) + intercept
             for label, intercept in enumerate(intercepts)
         ]
         best = F.array_position(F.array(*scores), F.greatest(*scores)).cast("int")
-        tag = F.element_at(F.lit(list(self.model.stages[0].labels)), best)
-        return _fenced(rows.select(*keep, tag.alias("tag")))
+        tag = F.element_at(F.lit(list(self.model.stages[0].labels)), best).alias("_tag")
+        # Exploding keeps a filter on the tag from working out the scores again.
+        return rows.select(*keep, tag).select(*keep, F.explode(F.array("_tag")).alias("tag"))
 
     def _weights(self, spark: SparkSession) -> tuple[list[float], dict[int, dict[int, list]]]:
-        """Each tag's intercept, and what a clue adds to each, by the clue's number and code."""
+        """Each tag's intercept, and what a clue and those it implies add, by number and code."""
         _, vectorizer, regression = self.model.stages
         clues, matrix = vectorizer.vocabulary, regression.coefficientMatrix.toArray()
-        codes = spark.createDataFrame(pa.table({"clue": clues})).select(_code(F.col("clue")))
+        numbers = [int(clue.partition("|")[0]) for clue in clues]
+        implied = {number: chain[at:] for chain in _CHAINS for at, number in enumerate(chain)}
+        cases = (
+            F.when(F.col("number") == number, _implied_codes(F.col("clue"), chain))
+            for number, chain in implied.items()
+        )
+        vocabulary = spark.createDataFrame(pa.table({"clue": clues, "number": numbers}))
+        coded = vocabulary.select("number", F.coalesce(*cases)).collect()
+        alone = {(number, codes[0]): added for (number, codes), added in zip(coded, matrix.T)}
         # With only two tags, Spark scores the second against a zero for the first.
         first = [0.0] * (regression.numClasses - len(matrix))
         known = defaultdict(dict)
-        for clue, (code,), added in zip(clues, codes.collect(), matrix.T.tolist()):
-            known[int(clue.partition("|")[0])][code] = first + added
+        for number, codes in coded:
+            added = sum(alone.get(clue, 0.0) for clue in zip(implied[number], codes))
+            known[number][codes[0]] = first + added.tolist()
         return first + regression.interceptVector.toArray().tolist(), known
 
 

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, MapType, StringType
 
-from starwright.operators.constants import look_up
+from starwright.operators.constants import look_up, look_up_hash
 from tests.support.frames import assert_maps
 
 
@@ -18,3 +18,11 @@ def test_every_known_key_is_found_and_no_other(spark, key_type, keys, unknown):
     known = {key: at for at, key in enumerate(keys)}
     found = look_up(spark, F.col("x"), known, MapType(key_type, IntegerType()))
     assert_maps(spark, found, key_type.simpleString(), known | {unknown: None, None: None})
+
+
+@pytest.mark.parametrize("count", [0, 3])
+def test_hashes_that_share_the_first_or_last_slot_are_all_found(spark, count):
+    keys = [(high << 40) + low for high in range(count) for low in (0, 1, -1, -(2**63))]
+    known = {key: at for at, key in enumerate(keys)}
+    found = look_up_hash(spark, F.col("x"), known, IntegerType())
+    assert_maps(spark, found, "long", known | dict.fromkeys([2, 1 << 50, 2**63 - 1, None]))

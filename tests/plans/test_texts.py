@@ -115,6 +115,29 @@ def test_words_get_the_models_own_predictions_without_its_vectors(spark, english
     assert not re.search("UDF|concat_ws", final_plan(tagged))
 
 
+def test_a_score_adds_up_fewer_weights_than_a_word_has_clues(spark, english):
+    texts = frame(spark, "text string", [("She met Ann.",)]).repartition(2)
+    clues = tagging.words_in_context(texts).first().clues
+    added = set(re.findall(r"_weights_\d+", final_plan(english.tag_texts(texts))))
+    assert 0 < len(added) <= len(clues) / 2
+
+
+def test_a_model_that_lacks_some_implied_clues_keeps_its_predictions(spark):
+    sentences = spark.read.text(str(Path(__file__).with_name("held_out_english.txt"))).toDF("text")
+    words = tagging.tagged_words(sentences.selectExpr("text", "text AS line"), "line")
+    tagger = Tagger.train(words.selectExpr("filter(clues, c -> crc32(c) % 3 > 0) AS clues", "tag"))
+
+    expected = tuples(tagger.model.transform(words), "line", "position", "word", "prediction")
+    labels, tagged = tagger.model.stages[0].labels, tagger.tag_words(words.drop("tag"))
+    assert tuples(tagged) == [(*word, labels[int(label)]) for *word, label in expected]
+
+
+def test_words_that_are_filtered_out_remain_as_context(spark, english):
+    tagged = english.tag_texts(as_frames(spark, tagged_texts(seed=3, count=20))[0], "id")
+    expected = [row for row in tuples(tagged) if row[1] % 2 == 0]
+    assert expected and tuples(tagged.where("position % 2 = 0")) == expected
+
+
 def test_function_words_keep_their_tags_among_unknown_words(spark, sample_dir):
     counts = Counter(tuples(queries.word_tags(spark, sample_dir), "word", "tag"))
     sure = {"the": "DT", "of": "IN", "and": "CC", "it": "PRP", "is": "VBZ", "was": "VBD"}
