@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, MapType
 
 from starwright.functions import ColumnOrName
+from starwright.operators.constants import look_up
 from starwright.operators.layout import sort_evenly
 from starwright.runtime.scratch import Scratch
 
@@ -29,9 +31,11 @@ def number_rows(
             {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
         )
     )
-    # One row per task: small enough for a single window and for a broadcast.
-    parts = placed.groupBy("_part").agg(F.count("*").alias("size"), F.min("_place").alias("first"))
-    rows_before = F.sum("size").over(Window.orderBy("_part")) - F.col("size")
-    shifts = parts.select("_part", (rows_before + start - F.col("first")).alias("_shift"))
-    number = (F.col("_place") + F.col("_shift")).alias(name)
-    return placed.join(F.broadcast(shifts), "_part").select(number, *rows.columns)
+    # One row per task. Fetching them now spares each reader of the result from counting again.
+    parts = placed.groupBy("_part").agg(F.count("*"), F.min("_place")).collect()
+    shifts, next_number = {}, start
+    for part, size, first_place in sorted(parts):
+        shifts[part] = next_number - first_place
+        next_number += size
+    shift = look_up(rows.sparkSession, F.col("_part"), shifts, MapType(IntegerType(), LongType()))
+    return placed.select((F.col("_place") + shift).alias(name), *rows.columns)

@@ -72,14 +72,18 @@ class UpsertStar:
         recordings = facts.recordings(self.songs.read(), self.artists.read())
         first_id = self._last_songplay_id() + 1
         with Scratch(self.spark, "plays") as scratch:
-            # Numbering stores the plays, which spares the three tables from parsing files again.
-            plays, known = run_together(
+            # Stored first, or the sort would parse the files a second time to choose its ranges.
+            parsed, known = run_together(
                 self.spark,
-                partial(number_rows, batch, "songplay_id", scratch, feeds.EVENT_ORDER, first_id),
+                partial(scratch.materialize, batch),
                 partial(scratch.materialize, recordings),
             )
-            run_together(
-                self.spark, partial(self.users.upsert, plays), partial(self.add_times, plays)
+            unnamed = parsed.drop("first_name", "last_name", "gender")
+            plays, _, _ = run_together(
+                self.spark,
+                partial(number_rows, unnamed, "songplay_id", scratch, feeds.EVENT_ORDER, first_id),
+                partial(self.users.upsert, parsed),
+                partial(self.add_times, parsed),
             )
             # The one step that must not be repeated comes last, so a stopped batch can be retried.
             self.songplays.append(details.restore(facts.identified_plays(plays, known)))

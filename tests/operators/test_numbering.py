@@ -20,3 +20,10 @@ def test_empty_tasks_leave_no_gaps(spark):
         numbered = number_rows(rows, "n", scratch, start=0)
         assert tuples(numbered, "n") == [(number,) for number in range(450)]
         assert number_rows(rows.limit(0), "n", scratch).isEmpty()
+
+
+def test_reading_numbered_rows_does_not_count_them_again(spark):
+    with Scratch(spark, "test") as scratch:
+        numbered = number_rows(spark.range(100, numPartitions=4), "n", scratch, ["id"])
+        plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
