songplays_rematch: do not search the fact for plays read from it

Symptom: After matching the stored plays, a delivery merged them back as if they were an unknown batch, and scanned the whole fact again to find their files.
Evidence: On 1.5 million log rows, 441,647 plays with unique ids were shuffled to remove repeats, and then sort-merge joined to all 1,237,086 stored ids.
Fix: read_for_update marks each row with its file, and upsert(located=True) takes such rows as they are and rewrites the files that they name.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1086 -> 884 s, shuffle 4.80 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 3.93 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3928 -> 2761 s, shuffle 30.30 -> 28.45 GB, spill 0.83 -> 0.00 GB, read 27.83 -> 26.17 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 839 -> 269 MB; with hot keys, at 1 GB of input CPU 1155 -> 736 s, shuffle 4.85 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 3.97 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -9,7 +9,7 @@ from starwright.operators.skew import Link, join_chain
 from starwright.plans.plays import facts, feeds, upsert_load
 from starwright.runtime.scratch import Scratch
 from starwright.sources.tables import TableSpec
-from starwright.sources.versioned import VersionedTable
+from starwright.sources.versioned import FILE_MARK, VersionedTable
 
 # Each play keeps the names under which it was logged, so that the log is never needed again.
 SONGPLAYS = TableSpec(
@@ -46,11 +46,13 @@ class RematchingStar:
     def add_delivery(self, catalog: DataFrame, number: int) -> None:
         """Merge a delivery and fill in the plays that match only now; safe to repeat."""
         self.dimensions.add_catalog(catalog)
-        unmatched = self.songplays.read().where("song_id IS NULL")
-        unmatched = unmatched.select(*SONGPLAYS.key, *facts.RECORDING)
+        unmatched = self.songplays.read_for_update().where("song_id IS NULL")
+        unmatched = unmatched.select(*SONGPLAYS.key, *facts.RECORDING, FILE_MARK)
         with Scratch(self.spark, "recordings") as scratch:
             found = join_chain(unmatched, self._recordings(number, "inner", scratch))
-            self.songplays.upsert(found, columns=found.drop(*facts.RECORDING).columns)
+            changed = found.drop(*facts.RECORDING, FILE_MARK).columns
+            # A recording has one pair of ids, so no play is found twice.
+            self.songplays.upsert(found, columns=changed, located=True)
 
     def read(self) -> DataFrame:
         """The stored plays."""

@@ -12,6 +12,7 @@ import json
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,9 @@ _SHARED_NOTE = "_shared.json"
 _MAX_SMALL_FILES = 64
 _SMALL_FILE_BYTES = 4 * 1024**2
 
+# A checksum of the name of the file that holds a row. Files that share one are rewritten together.
+FILE_MARK = "_file_mark"
+
 
 def _versions(spark: SparkSession, path: str) -> list[str]:
     return [name for name in filesystem.subfolders(spark, path) if re.fullmatch(r"v\d{10}", name)]
@@ -85,6 +89,10 @@ class VersionedTable:
         """The rows of the current version; none before the first write."""
         return self._read_files(self._files())
 
+    def read_for_update(self) -> DataFrame:
+        """The current rows with a column `FILE_MARK`, for an `upsert` of `located` rows."""
+        return self._read_marked(self._files())
+
     def reset(self) -> None:
         """Drop and recreate: afterwards the current version has no rows."""
         folder, version = self._next_version()
@@ -103,17 +111,26 @@ class VersionedTable:
         rows: DataFrame,
         on_update: Mapping[str, Column] | None = None,
         columns: Sequence[str] = (),
+        located: bool = False,
     ) -> None:
         """Update or insert by the spec's key; its `newest_by` columns decide between two rows.
 
         The rows may bring only some `columns`, among them the key and `newest_by`. In the others,
         updated rows keep their values and inserted ones are null.
+
+        `located` declares that the rows come from `read_for_update` since the last change, with
+        their key and `FILE_MARK`, and that neither they nor the table repeat a key. Then the table
+        need not be searched for them.
         """
         spec = self.spec
         if not spec.key:
             raise ValueError(f"Table {spec.name} declares no key to merge by")
-        brought = rows.to(spec.schema).select(*(columns or spec.schema.names))
-        batch = latest_per_key(brought, spec.key, spec.newest_by)
+        names = columns or spec.schema.names
+        if located:
+            typed = (F.col(name).cast(spec.schema[name].dataType) for name in names)
+            batch = rows.select(*typed, FILE_MARK)
+        else:
+            batch = latest_per_key(rows.to(spec.schema).select(*names), spec.key, spec.newest_by)
         if not (files := self._files()):
             self.replace(batch)
             return
@@ -146,13 +163,18 @@ class VersionedTable:
             return self.spark.read.schema(self.spec.schema).parquet(*paths)
         return no_rows(self.spark, self.spec.schema)
 
+    def _read_marked(self, files: dict[str, int]) -> DataFrame:
+        name = F.col("_metadata.file_name") if files else F.lit(None)
+        return self._read_files(files).withColumn(FILE_MARK, F.crc32(name.cast("binary")))
+
     def _files_to_rewrite(self, files: dict[str, int], batch: DataFrame) -> set[str]:
-        """Those with a key of the batch, found by reading nothing but the key columns."""
-        key = self.spec.key
-        stored = self._read_files(files).select(*key, F.col("_metadata.file_name").alias("_file"))
-        hits = join_null_safe(stored, batch.select(*key), key, "left_semi").select("_file")
-        names = {name for (name,) in hits.distinct().collect()}
-        touched = {path for path in files if path.rpartition("/")[2] in names}
+        """Those with a key of the batch, found by its marks or else by the stored key columns."""
+        key, hits = self.spec.key, batch
+        if FILE_MARK not in batch.columns:
+            stored = self._read_marked(files).select(*key, FILE_MARK)
+            hits = join_null_safe(stored, batch.select(*key), key, "left_semi")
+        marks = {mark for (mark,) in hits.select(FILE_MARK).distinct().collect()}
+        touched = {path for path in files if crc32(path.rpartition("/")[2].encode()) in marks}
         small = {path for path, size in files.items() if size < _SMALL_FILE_BYTES}
         return touched | small if len(small) > _MAX_SMALL_FILES else touched
 

@@ -1,8 +1,14 @@
 """The loads must not go over their plays more often than needed, however odd the plays are."""
 
+from unittest.mock import Mock
+
+import pytest
 from pyspark.sql import functions as F
 
+from starwright.operators import skew
+from starwright.plans.plays.rematch import RematchingStar
 from starwright.plans.plays.upsert_load import UpsertStar
+from starwright.sources import versioned
 from tests.support.frames import source, tuples
 
 # These tracks and plays are made up for the tests.
@@ -45,3 +51,38 @@ def test_the_upsert_star_numbers_null_repeated_and_no_plays(spark, warehouse):
         star.add_events(source(spark, "play_log", *plays))
     songs = ["Hit", "Hit", "Hit", None, None, "Hit"]
     assert tuples(star.songplays.read(), "songplay_id", "song_id") == list(enumerate(songs, 1))
+
+
+def test_a_delivery_does_not_search_the_fact_for_plays_just_read(spark, monkeypatch, warehouse):
+    star = RematchingStar(spark, warehouse)
+    star.first_load(source(spark, "play_log", PLAY), catalog(spark, "Other"))
+    search = Mock(wraps=versioned.join_null_safe)
+    monkeypatch.setattr(versioned, "join_null_safe", search)
+    star.add_delivery(catalog(spark, "Hit"), 2)
+    assert {call.args[2] for call in search.call_args_list} == {("song_id",), ("artist_id",)}
+    assert tuples(star.read(), "song_id", "matched_in") == [("Hit", 2)]
+
+
+@pytest.mark.parametrize(("plays", "matched_in"), [(ODD_PLAYS, [2, 2, 2, None, None]), ([], [])])
+def test_a_delivery_keeps_null_repeated_and_no_plays(spark, warehouse, plays, matched_in):
+    star = RematchingStar(spark, warehouse)
+    star.first_load(source(spark, "play_log", *plays), catalog(spark))
+    for number in (2, 3):
+        star.add_delivery(catalog(spark, "Hit", "Hit", "", None), number)
+    assert tuples(star.read(), "songplay_id", "matched_in") == list(enumerate(matched_in, 1))
+
+
+def test_a_delivery_may_come_before_any_play_is_stored(spark, warehouse):
+    star = RematchingStar(spark, warehouse)
+    star.add_delivery(catalog(spark, "Hit"), 2)
+    assert star.read().isEmpty()
+
+
+def test_a_delivery_finds_each_play_of_a_salted_hit_once(spark, settings, warehouse):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    flood = skew.MIN_HOT_ROWS + 1
+    plays = spark.range(flood).crossJoin(source(spark, "play_log", PLAY)).drop("id")
+    star = RematchingStar(spark, warehouse)
+    star.first_load(plays, catalog(spark))
+    star.add_delivery(catalog(spark, "Hit"), 2)
+    assert tuples(star.read(), "songplay_id", "song_id") == list(enumerate(["Hit"] * flood, 1))

@@ -170,6 +170,19 @@ def test_a_small_merge_leaves_other_files_untouched(spark, settings, warehouse,
     assert f"{table.path}/v0000000001" not in table.outdated_versions()
 
 
+def test_located_rows_rewrite_only_their_own_files(spark, settings, warehouse):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    table = VersionedTable(spark, warehouse, PLAIN)
+    table.upsert(spark.range(800).selectExpr("1 AS month", "nullif(id, 0) AS id"))
+    first_files = set(table.read().inputFiles())
+    for month, which in ((2, "id IS NULL"), (3, "id = 799")):
+        rows = table.read_for_update().where(which).replace(1, month, "month")
+        table.upsert(rows, located=True)
+    assert len(first_files) == 8 and len(first_files & set(table.read().inputFiles())) == 6
+    assert tuples(table.read().where("month > 1")) == [(2, None), (3, 799)]
+    assert table.read().count() == 800
+
+
 def test_small_files_are_merged_once_there_are_many(spark, monkeypatch, warehouse, things):
     monkeypatch.setattr(versioned, "_MAX_SMALL_FILES", 2)
     table = VersionedTable(spark, warehouse, PLAIN)
